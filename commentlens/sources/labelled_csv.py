@@ -1,0 +1,55 @@
+"""CSV files of labelled comments, with the header ``comment,sentiment``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from commentlens.sources.files import read_files, stream_files
+
+_SCHEMA = "comment string, sentiment string, malformed_record string"
+
+# Spark settles on one line ending per file. Ending records at LF serves LF and CRLF even when they
+# are mixed; the CR left behind is then cut from the last field, and makes a blank line a comment.
+_DIALECT = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "comment": "\r",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "malformed_record",
+}
+
+
+def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record of the files under ``path``.
+
+    Quoted fields may hold commas, line breaks and doubled quotes. Values are not trimmed, and empty
+    ones are null. A record without exactly two fields has ``is_malformed`` set, null values, and its
+    text in ``malformed_record``. ``source_file`` and ``arrived_at`` tell where it came from.
+    """
+    return _tidy(read_files(spark, path, _SCHEMA, "csv", **_DIALECT))
+
+
+def stream_labelled_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """As ``read_labelled_csv``, over files as they arrive."""
+    return _tidy(stream_files(spark, path, _SCHEMA, "csv", **_DIALECT, **options))
+
+
+def _tidy(parsed: DataFrame) -> DataFrame:
+    # Fields are counted only if all are read. The generator keeps a later select from pruning any.
+    records = parsed.select(
+        F.inline(F.array(F.struct(*parsed.columns))),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+    is_malformed = F.col("malformed_record").isNotNull()
+    sentiment = F.nullif(F.regexp_replace("sentiment", r"\r\z", ""), F.lit(""))
+    return records.withColumns(
+        {
+            "comment": F.when(~is_malformed, F.col("comment")),
+            "sentiment": F.when(~is_malformed, sentiment),
+            "is_malformed": is_malformed,
+        }
+    )
