@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from commentlens.functions.lookup import literal_lookup
+from commentlens.functions.text import is_ascii
 
 
 class EmojiCatalog:
@@ -20,38 +21,41 @@ class EmojiCatalog:
 
     def __init__(self, names: Mapping[str, str]) -> None:
         self._labels = {emoji: f":{name}:" for emoji, name in names.items() if emoji}
-        self._pattern = _longest_match_pattern(self._labels)
+        # One look at a coarse class spares ordinary letters from being tried against every emoji.
+        self._starts = "".join(sorted({_neighbourhood(emoji[0]) for emoji in self._labels}))
+        self._pattern = f"(?=[{self._starts}])(?:{_longest_first(self._labels)})"
 
     def count(self, text: Column) -> Column:
         """The number of emoji in the text; 0 for null."""
-        return F.coalesce(F.regexp_count(text, F.lit(self._pattern)), F.lit(0))
+        return self._if_possible(text, F.regexp_count(text, F.lit(self._pattern)), F.lit(0))
 
     def strip(self, text: Column) -> Column:
         """The text without its emoji. Everything else stays as it is."""
-        return F.regexp_replace(text, self._pattern, "")
+        return self._if_possible(text, F.regexp_replace(text, self._pattern, ""), text)
 
     def name(self, text: Column) -> Column:
         """The text with each emoji replaced by ``:its_name:``. No spaces are added."""
         label_of = literal_lookup(self._labels, "string")
-        pieces = F.zip_with(
-            F.split(text, self._pattern),
-            F.regexp_extract_all(text, F.lit(self._pattern), 0),
-            lambda between, emoji: F.concat_ws("", between, label_of(emoji)),
-        )
-        return F.when(text.rlike(self._pattern), F.array_join(pieces, "")).otherwise(text)
-
-
-def _longest_match_pattern(emoji: Collection[str]) -> str:
-    """A regular expression that matches the longest of ``emoji`` at a position."""
-    if not emoji:
-        return "(?!)"
+        emoji_or_stretch = f"{self._pattern}|(?s:.)[^{self._starts}]*+"
+        pieces = F.regexp_extract_all(text, F.lit(emoji_or_stretch), 0)
+        named = F.transform(pieces, lambda piece: F.coalesce(label_of(piece), piece))
+        return self._if_possible(text, F.array_join(named, ""), text)
+
+    def _if_possible(self, text: Column, with_emoji: Column, without: Column) -> Column:
+        """Scan only text that could hold an emoji. Plain ASCII, the most common kind, seldom can."""
+        if not self._labels:
+            return without
+        lists_ascii = any(emoji.isascii() for emoji in self._labels)
+        possible = text.isNotNull() if lists_ascii else ~is_ascii(text)
+        return F.when(possible, with_emoji).otherwise(without)
+
+
+def _longest_first(emoji: Collection[str]) -> str:
+    """Alternatives that match the longest of ``emoji``, grouped by their first code point."""
     endings = defaultdict(list)
     for sequence in sorted(emoji, key=lambda sequence: (-len(sequence), sequence)):
         endings[sequence[0]].append(_escape(sequence[1:]))
-    branches = "|".join(f"{_escape(first)}(?:{'|'.join(rest)})" for first, rest in endings.items())
-    # One look at a coarse class spares ordinary letters from being tried against every branch.
-    starts = "".join(sorted({_neighbourhood(first) for first in endings}))
-    return f"(?=[{starts}])(?:{branches})"
+    return "|".join(f"{_escape(first)}(?:{'|'.join(rest)})" for first, rest in endings.items())
 
 
 def _neighbourhood(character: str) -> str:

@@ -68,7 +68,8 @@ def strip_urls(text: Column) -> Column:
 
 def strip_symbols(text: Column) -> Column:
     """Delete all but word characters and white space. No space is put in their place."""
-    return F.regexp_replace(text, f"[^{WORD}{WHITE_SPACE}]+", "")
+    # Letters and plain spaces, nearly all of a text, never reach the slow test of the whole class.
+    return F.regexp_replace(text, rf"[\P{{L}}&&[^ ]&&[^{WORD}{WHITE_SPACE}]]+", "")
 
 
 def collapse_spaces(text: Column) -> Column:

@@ -27,17 +27,18 @@ log = logging.getLogger(__name__)
 MAX_TERMS = 1 << 18
 
 # Words that negate what follows, in the languages that the library detects.
-NEGATIONS = (
+NEGATIONS = tuple(
     "not no never dont doesnt didnt isnt wasnt cant wont nunca não pas jamais nicht nie kein "
-    "değil asla не никогда لا ليس أبدا না"
-).split()
+    "değil asla не никогда لا ليس أبدا না".split()
+)
 
 # Words and emoji. One that follows a negation within two words is a term of its own, so that "not
-# very good" does not count for "good". This is SQL so that it is exported with the model.
+# very good" does not count for "good". Every text also has the empty term, so there is always one.
+# This is SQL so that it is exported with the model.
 _TERMS = rf"""
-SELECT * EXCEPT (_words), transform(_words, (word, place) ->
-    if(get(_words, place - 1) IN {tuple(NEGATIONS)} OR get(_words, place - 2) IN {tuple(NEGATIONS)},
-       concat('not ', word), word)) AS _terms
+SELECT * EXCEPT (_words), array_append(transform(_words, (word, place) ->
+    if(get(_words, place - 1) IN {NEGATIONS} OR get(_words, place - 2) IN {NEGATIONS},
+       concat('not ', word), word)), '') AS _terms
 FROM (
     SELECT *, regexp_extract_all(
         replace(replace(lower(coalesce(comment, '')), chr(39)), '’'),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import cached_property
 from typing import Any
@@ -23,13 +24,12 @@ def fetch_if_small(entries: DataFrame, max_entries: int) -> dict[str, Any] | Non
 
     The bounds are applied by the executors, so an oversized table is never fetched.
     """
-    entry = F.struct("key", "value")
-    fits = F.octet_length(F.to_json(entry)) <= MAX_ENTRY_BYTES
-    bounded = entries.select(F.when(fits, entry)).limit(max_entries + 1).toArrow().column(0)
-    if len(bounded) > max_entries or bounded.null_count:
+    entry = F.to_json(F.struct("key", "value"))
+    bounded = entries.select(F.when(F.octet_length(entry) <= MAX_ENTRY_BYTES, entry))
+    fetched = bounded.limit(max_entries + 1).toArrow().column(0)
+    if len(fetched) > max_entries or fetched.null_count:
         return None
-    keys, values = bounded.flatten()
-    return dict(zip(keys.to_pylist(), values.to_pylist()))
+    return {entry["key"]: entry.get("value") for entry in map(json.loads, fetched.to_pylist())}
 
 
 class Dictionary:

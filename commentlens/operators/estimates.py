@@ -81,14 +81,14 @@ def frequent_texts(rows: DataFrame, text: str, min_share: float) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # Spark cannot combine no sketches at all. Grouped by a constant, no input gives no row.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
         F.sum("total").alias("total"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_results))
     return (
-        merged.where(F.col("total") > 0)
-        .select(F.inline(leaders), "total")
+        merged.select(F.inline(leaders), "total")
         .where(F.col("count") >= 0.75 * min_share * F.col("total"))
         .select(F.col("item").alias(text), F.col("count").alias("estimate"), "total")
     )

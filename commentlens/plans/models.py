@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.polarity import LABELS, UNKNOWN
-from commentlens.ml import evaluation, language, sentiment
+from commentlens.ml import categories, evaluation, language, sentiment
 from commentlens.ml.exchange import export_model, load_model
+from commentlens.operators.reports import current_results
 from commentlens.operators.scoring import with_sentiment
 from commentlens.plans.text import comment_texts
 from commentlens.plans.workspace import Workspace
@@ -132,6 +133,15 @@ def language_model(spark: SparkSession, data_dir: str, model_path: str | None =
     )
 
 
+def comment_categories(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Categories discovered from what people write under the videos, with the sentiment in each."""
+    data = DataFolder(spark, data_dir)
+    writes = data.table("stored_results")
+    texts = current_results(writes, "video_id", "translated_comment")
+    discovered = categories.discover_categories(texts, data.table("language_words"), k)
+    return categories.category_sentiment(current_results(writes, "video_id", "sentiment"), discovered)
+
+
 def _reloaded(spark: SparkSession, model: PipelineModel, path: str | None = None) -> PipelineModel:
     return load_model(export_model(model, path or work_folder(spark, "model")))
 

@@ -75,7 +75,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of polarity thresholds from 0 to 0.6 on the English hand-labelled comments."""
     data = DataFolder(spark, data_dir)
     english = data.table("labelled_comments").where(F.col("language") == ENGLISH)
-    scored = scoring.with_polarity(calibration.usable(english), data.vocabulary.lexicon)
+    examples = spread(calibration.usable(english).select("comment", "label"))
+    scored = scoring.with_polarity(examples, data.vocabulary.lexicon)
     return calibration.threshold_accuracy(scored, range(0, 601, 50))
 
 

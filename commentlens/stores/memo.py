@@ -17,6 +17,10 @@ _SCHEMA = (
     "language string, cleaned_comment string, translation string, first_run int, uses bigint"
 )
 
+# The entries that are broadcast: 10 MB at the most.
+POPULAR_ENTRIES = 1_000
+MAX_POPULAR_BYTES = 10_000
+
 
 class TranslationMemo:
     """Translations by language and cleaned text, kept under ``path``. Nothing is evicted.
@@ -32,17 +36,16 @@ class TranslationMemo:
     def translate(self, rows: DataFrame, commit: Commit | None = None) -> DataFrame:
         """Run once over the rows, and return them with ``translated_comment`` from the memo.
 
-        The rows are read twice, so they should be cheap to read. This method is itself a translator.
-        Repeating a ``commit`` neither translates nor counts anything again.
+        The rows are read several times, so they should be cheap to read. Repeating a
+        ``commit`` neither translates nor counts anything again.
         """
         commit = commit or Commit()
         earlier_runs = self._table.commits()
         if commit.name not in earlier_runs:
             self._table.upsert(self._entries_for(rows, len(earlier_runs) + 1), commit)
-        answers = self._table.read_commit(commit.name).select(*_KEY, "translation", "first_run")
         translated = F.when(F.col("first_run").isNotNull(), F.col("translation"))
         return (
-            join_lookup(rows, answers, _KEY)
+            _attach(rows, self._table.read_commit(commit.name))
             .withColumn("translated_comment", translated.otherwise(F.col("cleaned_comment")))
             .drop("translation", "first_run")
         )
@@ -69,6 +72,15 @@ class TranslationMemo:
         return looked_up.where(is_known).unionByName(new_entries)
 
 
+def _attach(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Give each row its entry. The most used entries are broadcast, so a flood is never shuffled."""
+    size = F.octet_length(F.concat_ws("", *_KEY, "translation"))
+    popular = entries.where(size <= MAX_POPULAR_BYTES).orderBy(F.desc("uses"), *_KEY)
+    popular = F.broadcast(popular.limit(POPULAR_ENTRIES).drop("uses"))
+    others = join_lookup(rows.join(popular, _KEY, "left_anti"), entries.drop("uses"), _KEY)
+    return rows.join(popular, _KEY).unionByName(others)
+
+
 def _merge(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*_KEY).agg(
         F.min_by("translation", "first_run").alias("translation"),
