@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from commentlens.ml import evaluation, sentiment
 from commentlens.ml.exchange import export_model, load_model
 from commentlens.operators.messages import decode_enriched
-from commentlens.operators.translation import Translator, with_backend_translation
+from commentlens.operators.translation import Backend, Translator, with_backend_translation
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.plans.catalog import named_queries
 from commentlens.session import build_session
@@ -147,7 +147,7 @@ def enrich(
     vocabulary: str,
     topic: str,
     quarantine: str,
-    backend: Callable[[str, str], str | None] | None = None,
+    backend: Backend | None = None,
     memo: str | None = None,
 ) -> Job:
     """Clean, detect, locate and translate the raw topic into the preprocessed topic."""
@@ -238,7 +238,7 @@ def chain(
     table: str,
     quarantine: str,
     page_format: str = "parquet",
-    backend: Callable[[str, str], str | None] | None = None,
+    backend: Backend | None = None,
     memo: str | None = None,
 ) -> Job:
     """Take landed pages through ingest, enrichment and scoring into a results table."""
@@ -372,6 +372,7 @@ def build_parser() -> argparse.ArgumentParser:
                 sub.add_argument("--checkpoint", required=True, help="folder for the job's progress")
                 sub.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches")
                 sub.add_argument("--once", action="store_true", help="stop at the end of the input")
+                sub.add_argument("--horizon", help="forget state, and pass over rows, older than this")
             elif name != "spark":
                 is_required = parameter.default is parameter.empty
                 default = None if is_required else parameter.default
@@ -388,8 +389,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("commentlens").setLevel(logging.INFO)
     command = arguments.pop("command")
     if "checkpoint" in arguments:
-        checkpoint, interval, once = (arguments.pop(n) for n in ("checkpoint", "interval", "once"))
-        arguments["schedule"] = Schedule(checkpoint, None if once else interval)
+        checkpoint, interval, once, horizon = map(arguments.pop, ("checkpoint", "interval", "once", "horizon"))
+        arguments["schedule"] = Schedule(checkpoint, None if once else interval, horizon)
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = SparkSession.getActiveSession() or build_session()
     outcome = command(**arguments)
@@ -407,7 +408,7 @@ def _vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
 
 
 def _translator(
-    spark: SparkSession, backend: Callable[[str, str], str | None] | None, memo: str | None
+    spark: SparkSession, backend: Backend | None, memo: str | None
 ) -> Translator | None:
     if backend is None:
         if memo:

@@ -5,14 +5,13 @@ from __future__ import annotations
 import heapq
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.functions.language import UNKNOWN_LANGUAGE
 from commentlens.functions.polarity import LABELS
 from commentlens.functions.text import tokens
-from commentlens.ml.sentiment import MAX_TERMS, class_index, classifier
+from commentlens.ml.sentiment import class_index, classifier, fit_vectorizer
 from commentlens.operators.common import cached
 from commentlens.operators.reports import EVERY
 
@@ -79,15 +78,13 @@ def strongest_terms(examples: DataFrame, k: int, min_examples: int = 5) -> DataF
 
     Only tokens found in ``min_examples`` examples take part, as rarer ones earn weight by chance.
     """
-    terms = examples.select(F.array_distinct(tokens(F.col("comment"))).alias("terms"), class_index())
+    terms = examples.select(F.array_distinct(tokens(F.col("comment"))).alias("_terms"), class_index())
     ranked = []
     with cached(terms):
-        vectorizer = CountVectorizer(
-            inputCol="terms", outputCol="_features", minDF=min_examples, vocabSize=MAX_TERMS
-        ).fit(terms)
+        vectorizer, count = fit_vectorizer(terms, min_examples)
         vocabulary = vectorizer.vocabulary
         if vocabulary:
-            fitted = classifier(1 / terms.count()).fit(vectorizer.transform(terms))
+            fitted = classifier(1 / count).fit(vectorizer.transform(terms))
             for label, weights in zip(LABELS, fitted.coefficientMatrix.toArray()):
                 heaviest = heapq.nsmallest(k, zip(-weights, vocabulary))
                 ranked += [
@@ -96,7 +93,7 @@ def strongest_terms(examples: DataFrame, k: int, min_examples: int = 5) -> DataF
                 ]
     weights = examples.sparkSession.createDataFrame(pa.Table.from_pylist(ranked, _WEIGHTS))
     return (
-        terms.select(F.explode("terms").alias("term"))
+        terms.select(F.explode("_terms").alias("term"))
         .join(F.broadcast(weights), "term")
         .groupBy(*weights.columns)
         .agg(F.count("*").alias("n_examples"))

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.functions.text import is_substantial
 
+# The model holds one weight per bucket and language.
 BUCKETS = 1 << 16
+MAX_LANGUAGES = 500
 
 # Every run of one to four characters in the text's words. Links and handles are in no language.
 _GRAMS = r"""
@@ -40,10 +42,10 @@ def language_examples(examples: DataFrame) -> DataFrame:
 
 def train_detector(examples: DataFrame) -> PipelineModel:
     """Fit a detector to rows with a ``comment`` and its ``language``."""
-    indexer = StringIndexer(inputCol="language", outputCol="_class", stringOrderType="alphabetAsc")
-    codes = indexer.fit(examples)
-    if not codes.labels:
-        raise ValueError("there are no examples with a language to train on")
+    found = examples.select("language").distinct().limit(MAX_LANGUAGES + 1).collect()
+    if not 0 < len(found) <= MAX_LANGUAGES:
+        raise ValueError(f"the examples must be in 1 to {MAX_LANGUAGES} languages")
+    codes = StringIndexerModel.from_labels(sorted(row.language for row in found), "language", "_class")
     features = [
         SQLTransformer(statement=_GRAMS),
         HashingTF(inputCol="_grams", outputCol="_features", numFeatures=BUCKETS, binary=True),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 # The most frequent terms that a model keeps. This bounds its size, whatever the amount of text.
 MAX_TERMS = 1 << 18
 
+# The most terms that are fetched from the executors in order to choose those.
+MAX_CANDIDATE_TERMS = 16 * MAX_TERMS
+
 # Words that negate what follows, in the languages that the library detects.
 NEGATIONS = tuple(
     "not no never dont doesnt didnt isnt wasnt cant wont nunca não pas jamais nicht nie kein "
@@ -139,6 +143,23 @@ def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
+def fit_vectorizer(examples: DataFrame, min_examples: int = 1) -> tuple[CountVectorizerModel, int]:
+    """A vectorizer from ``_terms`` to ``_features``, and the number of examples.
+
+    On very much text the bar for a term rises above ``min_examples``: no more than n terms can each
+    make up an n-th of all occurrences.
+    """
+    count, occurrences = examples.agg(F.count("*"), F.sum(F.array_size("_terms"))).first()
+    vectorizer = CountVectorizer(
+        inputCol="_terms",
+        outputCol="_features",
+        binary=True,
+        minDF=max(min_examples, math.ceil((occurrences or 0) / MAX_CANDIDATE_TERMS)),
+        vocabSize=MAX_TERMS,
+    )
+    return vectorizer.fit(examples), count
+
+
 def classifier(strength: float) -> LogisticRegression:
     """The estimator, from ``_features`` to ``_class``.
 
@@ -170,12 +191,9 @@ def _featurized(examples: DataFrame) -> Iterator[tuple[DataFrame, CountVectorize
     """The examples as ``_features`` and ``_class``, with their vectorizer and their number."""
     terms = SQLTransformer(statement=_TERMS).transform(examples).select("*", class_index())
     with cached(terms.drop("comment", "label")) as kept:
-        count = kept.count()
+        vectorizer, count = fit_vectorizer(kept)
         if count == 0:
             raise ValueError("there are no usable examples to train on")
-        vectorizer = CountVectorizer(
-            inputCol="_terms", outputCol="_features", binary=True, vocabSize=MAX_TERMS
-        ).fit(kept)
         yield vectorizer.transform(kept), vectorizer, count
 
 

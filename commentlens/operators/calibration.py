@@ -129,7 +129,8 @@ def propagate_polarity(
     vocabulary_size = words.count()
 
     # Every pass reads this one shuffle. While the scores can be broadcast, no edge moves again.
-    edges = mentions.repartition("comment_id")
+    listed = broadcast_if_few(words.select("word"), vocabulary_size)
+    edges = join_lookup(mentions, listed, ["word"], "left_semi").repartition("comment_id")
     scores = words.withColumn("score", F.coalesce("seed", F.lit(0.0)))
     for _ in range(passes):
         known = broadcast_if_few(scores, vocabulary_size)

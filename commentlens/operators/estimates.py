@@ -105,11 +105,9 @@ def sampled_sentiment_shares(
     resolution = 1 << 32
     draw = F.pmod(F.xxhash64(F.lit(seed), "comment_id"), F.lit(resolution))
     is_drawn = draw < int(fraction * resolution)
-    population = comments.select(
-        "comment_id", "video_id", F.when(is_drawn, F.col("comment")).alias("comment")
-    ).distinct()
-    outcomes = with_outcome(population.where(is_drawn), vocabulary).select("video_id", "outcome")
-    others = population.where(~is_drawn).select("video_id")
+    sample = comments.where(is_drawn).select("comment_id", "video_id", "comment").distinct()
+    outcomes = with_outcome(sample, vocabulary).select("video_id", "outcome")
+    others = comments.where(~is_drawn).select("comment_id", "video_id").distinct().select("video_id")
     per_video = (
         outcomes.unionByName(others, allowMissingColumns=True)
         .groupBy("video_id")

@@ -18,13 +18,13 @@ from commentlens.functions.text import is_substantial, tokens
 from commentlens.operators.common import compute_once
 from commentlens.operators.dictionary import Dictionary
 from commentlens.operators.enrichment import assess
-from commentlens.operators.user_code import FAILED, SKIPPED, guarded_call
+from commentlens.operators.user_code import FAILED, SKIPPED, Batched, guarded_call
 from commentlens.operators.vocabulary import Vocabulary
 
 DROPPED = "dropped"
 
 # Takes a text and answers with its label. It may raise.
-Scorer = Callable[[str], str]
+Scorer = Callable[[str], str] | Batched
 
 
 def with_polarity(rows: DataFrame, lexicon: Dictionary, text: str = "comment") -> DataFrame:
@@ -32,14 +32,9 @@ def with_polarity(rows: DataFrame, lexicon: Dictionary, text: str = "comment") -
 
     Text without hits has polarity 0; null text has none.
     """
-    rows = lexicon.look_up(rows, tokens(F.col(text)), "_roles")
-    rows = compute_once(rows, "_values", hit_values(F.col("_roles")))
-    return rows.withColumns(
-        {
-            "hits": F.coalesce(F.array_size("_values"), F.lit(0)),
-            "polarity": mean_polarity(F.col("_values")),
-        }
-    ).drop("_roles", "_values")
+    values = F.col("_values")
+    scores = {"hits": F.coalesce(F.array_size(values), F.lit(0)), "polarity": mean_polarity(values)}
+    return _with_hit_values(rows, lexicon, text).withColumns(scores).drop("_values")
 
 
 def with_sentiment(
@@ -50,9 +45,14 @@ def with_sentiment(
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Add or replace the label ``into``. Null or very short text is ``unknown``."""
-    label = F.when(is_substantial(F.col(text)), polarity_label(F.col("polarity"), threshold))
-    scored = with_polarity(rows, lexicon, text)
-    return compute_once(scored, into, label.otherwise(UNKNOWN)).drop("hits", "polarity")
+    label = polarity_label(mean_polarity(F.col("_values")), threshold)
+    guarded = F.when(is_substantial(F.col(text)), label).otherwise(UNKNOWN)
+    return compute_once(_with_hit_values(rows, lexicon, text), into, guarded).drop("_values")
+
+
+def _with_hit_values(rows: DataFrame, lexicon: Dictionary, text: str) -> DataFrame:
+    rows = lexicon.look_up(rows, tokens(F.col(text)), "_roles")
+    return compute_once(rows, "_values", hit_values(F.col("_roles"))).drop("_roles")
 
 
 def with_custom_sentiment(rows: DataFrame, scorer: Scorer, text: str = "comment") -> DataFrame:

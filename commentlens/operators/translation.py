@@ -14,14 +14,15 @@ from commentlens.functions.language import needs_translation
 from commentlens.functions.text import is_short
 from commentlens.operators.common import compute_once, top_per_group
 from commentlens.operators.dictionary import Dictionary
-from commentlens.operators.user_code import FAILED, SKIPPED, guarded_call
+from commentlens.operators.user_code import FAILED, SKIPPED, Batched, guarded_call
 
 TRANSLATED = "translated"
 
 # Takes a text and its language code, and answers in English. It may raise or answer None.
-Backend = Callable[[str, str], str | None]
+Backend = Callable[[str, str], str | None] | Batched
 
 # Adds ``translated_comment`` to rows with ``cleaned_comment`` and ``language``, keeping every row.
+# One that can fail also adds a ``status``.
 Translator = Callable[[DataFrame], DataFrame]
 
 

@@ -78,7 +78,8 @@ def translate_backend(
     written = materialize(
         kept.select("comment_id", "language", "translated_comment", "status"), "translations"
     )
-    log.warning("translation failed for %d comments", calls.get["failed"])
+    failed = calls.get["failed"]
+    log.log(logging.WARNING if failed else logging.INFO, "translation failed for %d comments", failed)
     return written
 
 

@@ -40,12 +40,13 @@ class Dashboard:
 
     def refresh(self, writes: DataFrame, videos: DataFrame) -> int:
         """Merge writes to the results table into the summary; returns the comments that changed."""
-        grouped = (
-            reports.with_category(writes, videos)
-            .withColumn("day", utc_day(F.col("ts")))
-            .fillna({"sentiment": UNKNOWN})
-        )
-        return self._totals.apply(grouped, Commit())
+
+        def with_group(news: DataFrame) -> DataFrame:
+            placed = reports.with_category(news, videos).withColumn("day", utc_day(F.col("ts")))
+            return placed.fillna({"sentiment": UNKNOWN})
+
+        needed = writes.select("comment_id", "write_id", "video_id", "ts", "sentiment")
+        return self._totals.apply(needed, Commit(), with_group)
 
     def summary(self) -> DataFrame:
         """``n`` for each day, category and sentiment that has comments."""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.language import needs_translation
 from commentlens.operators.common import join_lookup
-from commentlens.operators.translation import Translator
-from commentlens.operators.user_code import FAILED
+from commentlens.operators.translation import TRANSLATED, Translator
+from commentlens.operators.user_code import FAILED, SKIPPED
 from commentlens.sources.commits import Commit
 from commentlens.sources.tables import KeyedTable
 
@@ -34,21 +34,22 @@ class TranslationMemo:
         self._translator = translator
 
     def translate(self, rows: DataFrame, commit: Commit | None = None) -> DataFrame:
-        """Run once over the rows, and return them with ``translated_comment`` from the memo.
+        """Run once over the rows, and return them with ``translated_comment`` and a ``status``.
 
-        The rows are read several times, so they should be cheap to read. Repeating a
-        ``commit`` neither translates nor counts anything again.
+        The rows are read several times, so they should be cheap to read. Repeating a ``commit``
+        neither translates nor counts anything again.
         """
         commit = commit or Commit()
         earlier_runs = self._table.commits()
         if commit.name not in earlier_runs:
             self._table.upsert(self._entries_for(rows, len(earlier_runs) + 1), commit)
-        translated = F.when(F.col("first_run").isNotNull(), F.col("translation"))
-        return (
-            _attach(rows, self._table.read_commit(commit.name))
-            .withColumn("translated_comment", translated.otherwise(F.col("cleaned_comment")))
-            .drop("translation", "first_run")
-        )
+        is_known, text = F.col("first_run").isNotNull(), F.col("cleaned_comment")
+        outcome = {
+            "translated_comment": F.when(is_known, F.col("translation")).otherwise(text),
+            "status": F.when(is_known, TRANSLATED).when(_is_wanted(), FAILED).otherwise(SKIPPED),
+        }
+        served = _attach(rows, self._table.read_commit(commit.name))
+        return served.withColumns(outcome).drop("translation", "first_run")
 
     def entries(self) -> DataFrame:
         """The whole memo."""
@@ -56,8 +57,7 @@ class TranslationMemo:
 
     def _entries_for(self, rows: DataFrame, run: int) -> DataFrame:
         """One entry per distinct text of this run. Only those that the memo lacks are translated."""
-        foreign = needs_translation(F.col("language")) & F.col("cleaned_comment").isNotNull()
-        wanted = rows.where(foreign).groupBy(*_KEY).agg(F.count("*").alias("uses"))
+        wanted = rows.where(_is_wanted()).groupBy(*_KEY).agg(F.count("*").alias("uses"))
         looked_up = wanted.join(self.entries().drop("uses"), _KEY, "left")
         is_known = F.col("first_run").isNotNull()
 
@@ -72,6 +72,10 @@ class TranslationMemo:
         return looked_up.where(is_known).unionByName(new_entries)
 
 
+def _is_wanted() -> Column:
+    return needs_translation(F.col("language")) & F.col("cleaned_comment").isNotNull()
+
+
 def _attach(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Give each row its entry. The most used entries are broadcast, so a flood is never shuffled."""
     size = F.octet_length(F.concat_ws("", *_KEY, "translation"))

@@ -37,13 +37,21 @@ class RevisedTotals:
         self._counters = counters
         self._tally = tally
 
-    def apply(self, writes: DataFrame, commit: Commit) -> int:
-        """Take in a load of writes, and return the number of comments that it added or revised."""
+    def apply(
+        self,
+        writes: DataFrame,
+        commit: Commit,
+        describe: Callable[[DataFrame], DataFrame] = lambda news: news,
+    ) -> int:
+        """Take in a load of writes, and return the number of comments that it added or revised.
+
+        ``describe`` derives any fields that the writes lack. It sees only the writes that are news.
+        """
         self._update_counters()
         if commit.name in self._ledger.commits():
             return 0
-        incoming = writes.select("comment_id", "write_id", F.struct(*self._fields).alias("counted"))
-        changed = self._ledger.upsert(self._news(incoming), commit)
+        news = describe(self._news(writes)).withColumn("counted", F.struct(*self._fields))
+        changed = self._ledger.upsert(news, commit)
         self._update_counters()
         return changed
 

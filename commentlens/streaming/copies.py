@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.functions.text import digest
+from commentlens.streaming.runner import Schedule
 
 
-def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass on one row per key. The stream's state holds the keys seen, and nothing else.
+def drop_copies(rows: DataFrame, key: Sequence[str], schedule: Schedule, time: str = "ts") -> DataFrame:
+    """Pass on one row per key and ``time``. The stream's state holds those, and nothing else.
 
     Spark's streaming deduplication sends every copy to the one task that owns its key. A flood of
     copies is therefore thinned out first, where it is read, to one row per Arrow batch.
     """
-    key = list(key)
+    key = [*key, time]
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -26,10 +27,10 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].to_numpy())
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
+    return schedule.within_horizon(rows.mapInArrow(thin_out, rows.schema), time).dropDuplicates(key)
 
 
-def drop_resent(messages: DataFrame) -> DataFrame:
+def drop_resent(messages: DataFrame, schedule: Schedule) -> DataFrame:
     """Pass on one of all messages with the same ``comment_id``, ``ts`` and ``value``.
 
     An edit differs in time or value, and passes. So does any message without a ``comment_id``.
@@ -40,4 +41,4 @@ def drop_resent(messages: DataFrame) -> DataFrame:
             "_alone": F.when(F.col("comment_id").isNull(), F.col("message_id")),
         }
     )
-    return drop_copies(marked, ["comment_id", "ts", "_value", "_alone"]).drop("_value", "_alone")
+    return drop_copies(marked, ["comment_id", "_value", "_alone"], schedule).drop("_value", "_alone")

@@ -1,8 +1,7 @@
 """Live counts over the topics and the results, each kept in tables under its own ``path``.
 
-No watermark is set: comments arrive days late, and each must still reach its window. State is
-therefore one small row per window, or per key where copies are dropped, and it is never evicted.
-Windowed counts only grow, so of two rows for a window the one with the greater ``n`` is the newer.
+Comments arrive days late and must still reach their window, so tables are corrected rather than
+written once. Windowed counts only grow: of two rows for a window, that with the greater ``n`` is newer.
 """
 
 from __future__ import annotations
@@ -45,7 +44,8 @@ class SentimentWindows:
     def start(self, labelled: DataFrame, schedule: Schedule) -> Job:
         """Follow a stream with ``ts`` and ``sentiment``."""
         counts = (
-            labelled.groupBy(F.window("ts", self._length), "sentiment")
+            schedule.within_horizon(labelled)
+            .groupBy(F.window("ts", self._length), "sentiment")
             .agg(F.count("*").alias("n"))
             .select(F.col("window.start").alias("window_start"), "sentiment", "n")
         )
@@ -71,7 +71,8 @@ class TrafficWindows:
         """Follow a topic. Payloads are measured, never parsed."""
         sizes = messages.select("ts", F.coalesce(F.octet_length("value"), F.lit(0)).alias("bytes"))
         counts = (
-            sizes.groupBy(F.window("ts", self._length, self._slide))
+            schedule.within_horizon(sizes)
+            .groupBy(F.window("ts", self._length, self._slide))
             .agg(F.count("*").alias("n"), F.sum("bytes").alias("total_bytes"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
@@ -97,7 +98,7 @@ class NegativeAlerts:
         )
         # An hour that has had enough complaints keeps being written, so its alert can be withdrawn.
         candidates = (
-            drop_copies(placed, ["write_id"])
+            drop_copies(placed, ["write_id"], schedule)
             .groupBy("video_id", F.window("ts", "1 hour"))
             .agg(F.count("*").alias("n"), count_label(NEGATIVE))
             .where(F.col(NEGATIVE) >= self._at_least)
@@ -123,25 +124,26 @@ class CommentBursts:
         self, spark: SparkSession, path: str, pause_minutes: int = 30, at_least: int = 3
     ) -> None:
         schema = (
-            "video_id bigint, slot bigint, first_ts timestamp, last_ts timestamp, n bigint, "
+            "video_id bigint, slot timestamp, first_ts timestamp, last_ts timestamp, n bigint, "
             "likes bigint"
         )
         self._slots = latest_table(spark, path, schema, ["video_id", "slot"], "n")
-        self._pause = pause_minutes * MINUTE
+        self._pause_minutes = pause_minutes
         self._at_least = at_least
 
     def start(self, comments: DataFrame, schedule: Schedule) -> Job:
         """Follow the landed comments. Copies of a comment count once."""
         timed = comments.select("comment_id", "video_id", "ts", "like_count").dropna(subset=["ts"])
         slots = (
-            drop_copies(timed, ["comment_id"])
-            .groupBy("video_id", whole_periods(F.unix_micros("ts"), self._pause).alias("slot"))
+            drop_copies(timed, ["comment_id"], schedule)
+            .groupBy("video_id", F.window("ts", f"{self._pause_minutes} minutes"))
             .agg(
                 F.min("ts").alias("first_ts"),
                 F.max("ts").alias("last_ts"),
                 F.count("*").alias("n"),
                 F.sum(F.coalesce("like_count", F.lit(0))).alias("likes"),
             )
+            .withColumn("slot", F.col("window.start"))
         )
         return _start_updates("comment bursts", slots, self._slots, schedule)
 
@@ -151,7 +153,7 @@ class CommentBursts:
         pause = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_order))
         return (
             self._slots.read()
-            .withColumn("follows_pause", pause > self._pause)
+            .withColumn("follows_pause", pause > self._pause_minutes * MINUTE)
             .withColumn("burst", F.count_if("follows_pause").over(in_order))
             .groupBy("video_id", "burst")
             .agg(
@@ -180,9 +182,16 @@ class DailyClose:
         self._grace = grace_hours * HOUR
 
     def start(self, writes: DataFrame, schedule: Schedule) -> Job:
-        """Follow the write log of the results. A write that is replayed counts once."""
+        """Follow the write log of the results. A write that is replayed counts once.
+
+        A horizon applies to ``stored_at``, so that a late comment is not lost to it.
+        """
         closes_at = (whole_periods(F.unix_micros("ts"), DAY) + 1) * DAY + self._grace
-        is_late = F.unix_micros("stored_at") >= closes_at
+        is_late, is_undated = F.unix_micros("stored_at") >= closes_at, F.col("ts").isNull()
+        # Writes that are on time are only counted, so their text need not be shuffled.
+        slim = writes.withColumns(
+            {name: F.when(is_late | is_undated, F.col(name)) for name in ("comment", "translated_comment")}
+        )
 
         def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
             with cached(batch):
@@ -196,10 +205,10 @@ class DailyClose:
                 return {
                     "updated": self._counts.upsert(ones, commit),
                     "late": self.late_writes.write(batch.where(is_late), commit),
-                    "undated": self.undated.write(batch.where(F.col("ts").isNull()), commit),
+                    "undated": self.undated.write(batch.where(is_undated), commit),
                 }
 
-        return start("daily close", drop_copies(writes, ["write_id"]), handle, schedule)
+        return start("daily close", drop_copies(slim, ["write_id"], schedule, "stored_at"), handle, schedule)
 
     def read(self) -> DataFrame:
         """``on_time`` and ``late`` per ``day`` and ``sentiment``."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,16 +26,25 @@ class Schedule:
     """Where a job saves its progress and state, and how often it looks for input.
 
     With ``interval`` None the job handles what is available and stops.
+
+    By default a row counts however late it comes, so state is never evicted. A ``horizon``, such as
+    ``"14 days"``, bounds the state of a job that has any: it forgets what is that much older than
+    its newest row, and passes over rows that come later still.
     """
 
     checkpoint: str
     interval: str | None = DEFAULT_INTERVAL
+    horizon: str | None = None
 
     @classmethod
     def once(cls, checkpoint: str) -> Schedule:
         """Handle what is available, then stop."""
         return cls(checkpoint, None)
 
+    def within_horizon(self, rows: DataFrame, time: str = "ts") -> DataFrame:
+        """The stream with a watermark on ``time``, if there is a horizon."""
+        return rows.withWatermark(time, self.horizon) if self.horizon else rows
+
 
 @dataclass(frozen=True)
 class Job:
@@ -62,14 +72,16 @@ def start(
     A micro-batch is an ordinary DataFrame, so one read of the source can feed several sinks.
     """
     counts: Counter[str] = Counter()
+    stream_id: Future[str] = Future()
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        # The id is kept in the checkpoint, so a replay after a restart has the same commit.
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        written = handle(batch, Commit(f"{number:010d}", stream_id))
+        written = handle(batch, Commit(f"{number:010d}", stream_id.result()))
         counts.update(written)
         log.info("%s, batch %d: %s", name, number, dict(written))
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-    return Job(writer.option("checkpointLocation", schedule.checkpoint).start(), counts)
+    query = writer.option("checkpointLocation", schedule.checkpoint).start()
+    # The id is kept in the checkpoint, so a replay after a restart has the same commit.
+    stream_id.set_result(query.id)
+    return Job(query, counts)

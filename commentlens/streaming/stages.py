@@ -19,6 +19,7 @@ from commentlens.operators.dictionary import Dictionary
 from commentlens.operators.scoring import with_sentiment
 from commentlens.operators.threads import flatten_threads, outgoing_comments
 from commentlens.operators.translation import Translator
+from commentlens.operators.user_code import FAILED
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.sources.commits import Commit, Sink
 from commentlens.streaming.copies import drop_resent
@@ -34,7 +35,7 @@ def start_copy(rows: DataFrame, sink: Sink, schedule: Schedule) -> Job:
 
 def start_deduplication(messages: DataFrame, topic: Sink, schedule: Schedule) -> Job:
     """Pass a topic on without its re-sent messages. The only stage with state: the keys seen."""
-    return start_copy(drop_resent(messages), topic, schedule)
+    return start_copy(drop_resent(messages, schedule), topic, schedule)
 
 
 def start_enrichment(
@@ -52,6 +53,7 @@ def start_enrichment(
             return {
                 "published": topic.write(M.encode(M.accepted(outcomes), *M.ENRICHED_FIELDS), commit),
                 "rejected": quarantine.write(M.rejected(outcomes), commit),
+                **_translation_failures(outcomes),
             }
 
     return start("enrichment", raw, handle, schedule)
@@ -171,6 +173,7 @@ def start_whole_chain(
                 "stored": results.write(scored, commit),
                 "rejected": quarantine.write(M.encode(M.rejected(outcomes), "comment"), commit),
                 **_stage_counts(outcomes),
+                **_translation_failures(outcomes),
             }
 
     return start("whole chain", pages, handle, schedule)
@@ -184,6 +187,13 @@ def _store(outcomes: DataFrame, table: Sink, quarantine: Sink, commit: Commit) -
         }
 
 
+def _translation_failures(outcomes: DataFrame) -> dict[str, int]:
+    """How many rows kept their own text because a backend failed. A glossary reports no status."""
+    if "status" not in outcomes.columns:
+        return {}
+    return {"translation_failures": outcomes.where(F.col("status") == FAILED).count()}
+
+
 def _stage_counts(outcomes: DataFrame) -> dict[str, int]:
     def passed(*stages: str) -> Column:
         return F.count("*") - F.count_if(F.col("stage").isin(*stages))

@@ -53,7 +53,8 @@ def test_from_json_pages_to_stored_results_with_the_starter_vocabulary(spark, ru
 
     backend = "--backend commentlens.examples:word_reversing_backend --memo @memo"
     whole_chain = f"chain {pages} {backend} --table @results --quarantine @q8 --checkpoint @c8 --once"
-    assert run(whole_chain) == {"threads": 5, "ingested": 4, "cleaned": 3, "translated": 3, "stored": 3, "rejected": 2}
+    per_stage = {"threads": 5, "ingested": 4, "cleaned": 3, "translated": 3, "translation_failures": 0}
+    assert run(whole_chain) == {**per_stage, "stored": 3, "rejected": 2}
     assert run(whole_chain) == {}
     results = results_log_table(spark, f"{tmp_path}/results").read()
     assert rows_of(results, "position", "translated_comment")[2] == (2, "colombia de vídeo un es este hola!")

@@ -199,6 +199,27 @@ def test_an_alert_is_withdrawn_when_later_writes_outweigh_it(spark, tmp_path):
     assert standing == [[(3, 3)], [], [(9, 6)]]
 
 
+@pytest.mark.parametrize(
+    ("kind", "source"),
+    [
+        (monitors.SentimentWindows, "stored_results"),
+        (monitors.NegativeAlerts, "stored_results"),
+        (monitors.CommentBursts, "video_comments"),
+    ],
+)
+def test_a_horizon_bounds_the_state_and_leaves_closed_windows_alone(spark, tmp_path, kind, source):
+    for lot, day in enumerate([1, 10, 10, 1, 9]):
+        spark.range(3 * lot, 3 * lot + 3).selectExpr(
+            "id write_id", "id comment_id", "1L video_id", f"timestamp_seconds({day} * 86400) ts", "'negative' sentiment"
+        ).coalesce(1).write.parquet(f"{tmp_path}/rows/{lot}")
+    rows = stream_files(spark, f"{tmp_path}/rows", TABLES[source], maxFilesPerTrigger="1")
+    monitor = kind(spark, f"{tmp_path}/tables")
+    job = monitor.start(rows, Schedule(f"{tmp_path}/progress", None, horizon="2 days"))
+    job.wait()
+    assert rows_of(monitor.read(), "n") == [(3,), (3,), (6,)]
+    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_a_job_on_an_interval_keeps_going_until_stopped(spark, vocabulary, topic, tmp_path):
     source = FolderTopic(spark, f"{tmp_path}/source")
     message = spark.sql("""SELECT binary('{"translated_comment": "good"}') AS value""")

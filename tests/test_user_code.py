@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from commentlens.operators.enrichment import assess
 from commentlens.operators.scoring import with_custom_sentiment
 from commentlens.operators.translation import drop_short_translations, with_backend_translation
+from commentlens.operators.user_code import Batched
 from tests.building import in_order, numbered
 
 
@@ -41,6 +42,22 @@ def test_backend_answers_are_kept_as_they_are_unless_too_short(spark):
     ]
 
 
+def test_a_batched_backend_gets_one_language_at_a_time_and_bad_texts_are_isolated(spark):
+    def backend(texts, language):
+        if "raises" in texts:
+            raise TimeoutError
+        return [f"{text} {language} {len(texts)}" for text in texts if text != "vanishes"]
+
+    texts = [("es", word) for word in "a b c d a e raises f vanishes".split()] + [("fr", "a"), ("en", "a")]
+    rows = spark.createDataFrame([(n, *t) for n, t in enumerate(texts)], "n int, language string, cleaned_comment string")
+    translated = with_backend_translation(rows.coalesce(1), Batched(backend, size=4))
+    assert in_order(translated, "translated_comment") == [
+        *(f"{word} es 4" for word in "abcda"),
+        *("e es 1", "raises", "f es 1", "vanishes", "a fr 1", "a"),
+    ]
+    assert in_order(translated.where("status = 'failed'"), "cleaned_comment") == ["raises", "vanishes"]
+
+
 def test_the_backend_sees_each_foreign_comment_once_and_no_other(spark, vocabulary, tmp_path):
     calls = tmp_path / "calls"
 
