@@ -13,13 +13,14 @@ from functools import partial
 from typing import Any
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.ml import evaluation, sentiment
+from commentlens.ml import evaluation, language, sentiment
 from commentlens.ml.exchange import export_model, load_model
+from commentlens.operators.enrichment import Plugins
 from commentlens.operators.messages import decode_enriched
-from commentlens.operators.translation import Backend, Translator, with_backend_translation
+from commentlens.operators.translation import Backend, with_backend_translation
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.plans.catalog import named_queries
 from commentlens.session import build_session
@@ -32,8 +33,9 @@ from commentlens.sources.starter import write_starter_vocabulary
 from commentlens.sources.tables import ConnectorTable, Console
 from commentlens.sources.topics import FolderTopic, KafkaTopic, Topic
 from commentlens.stores import tables
-from commentlens.stores.dashboard import Dashboard
+from commentlens.stores.dashboard import VIEWS, Dashboard
 from commentlens.stores.memo import TranslationMemo
+from commentlens.stores.threads import ThreadStore
 from commentlens.streaming import ingest, monitors, stages
 from commentlens.streaming.runner import DEFAULT_INTERVAL, Job, Schedule
 
@@ -62,11 +64,23 @@ _MONITORS = {
     "videos": monitors.VideoTotals,
 }
 
+# The tables that jobs keep, by what they hold.
+_TABLES = {
+    "quarantine": tables.quarantine_table,
+    "comments": tables.comments_table,
+    "comments-by-text": tables.comments_by_text_table,
+    "results": tables.results_log_table,
+    "current-results": tables.current_results_table,
+    "threads": ThreadStore,
+    "leaderboard": monitors.CategoryLeaderboard,
+    **_MONITORS,
+}
+
 # Every parameter that a command can have. One without a default in its command is required.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"help": "topic to read: a folder, or kafka://HOST:PORT/NAME"},
     "topic": {"help": "topic to publish to: a folder, or kafka://HOST:PORT/NAME"},
-    "table": {"help": "folder of the table to write"},
+    "table": {"help": "folder of the table"},
     "quarantine": {"help": "folder of the table for rows that are turned down"},
     "vocabulary": {"help": "folder of emoji_names, language_words, glossary and lexicon"},
     "pages": {"help": "folder in which pages of the comment service land"},
@@ -77,17 +91,19 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "videos": {"help": "Parquet table of videos"},
     "examples": {"help": "Parquet table of labelled comments"},
     "csv": {"help": "the examples are CSV files, all used for training", "action": "store_true"},
-    "model": {"help": "folder of the exported sentiment model"},
+    "model": {"help": "folder of the exported model"},
     "load": {"help": "name of this load; repeating it sends nothing twice"},
     "max_bytes": {"help": "largest comment that the topic takes", "type": int},
     "backend": {"help": "translate with MODULE:FUNCTION instead of the glossary", "type": _function},
     "memo": {"help": "folder of a memo that spares the backend repeated texts"},
+    "detector": {"help": "folder of an exported language detector, for text that the rules cannot place"},
     "tap": {"help": "print messages at this point", "choices": stages.TAPS, "action": "append"},
     "member": {"help": "JSON member with the text; original_comment on the results topic"},
     "by_text": {"help": "keep one row per distinct text", "action": "store_true"},
     "connector": {"help": "insert through this Spark connector; --table is then its table name"},
     "option": {"help": "KEY=VALUE for the connector", "type": _setting, "action": "append"},
     "kind": {"help": "what to watch", "choices": list(_MONITORS)},
+    "holding": {"help": "what the table holds, or a dashboard view", "choices": [*_TABLES, *VIEWS]},
     "since": {"help": "take only writes stored at or after this time", "type": _instant},
     "cutoff": {"help": "take only writes stored before this time", "type": _instant},
     "name": {"help": "the query, as listed by the queries command"},
@@ -149,6 +165,7 @@ def enrich(
     quarantine: str,
     backend: Backend | None = None,
     memo: str | None = None,
+    detector: str | None = None,
 ) -> Job:
     """Clean, detect, locate and translate the raw topic into the preprocessed topic."""
     return stages.start_enrichment(
@@ -157,7 +174,7 @@ def enrich(
         open_topic(spark, topic),
         tables.quarantine_table(spark, quarantine),
         schedule,
-        _translator(spark, backend, memo),
+        _plugins(spark, backend, memo, detector),
     )
 
 
@@ -240,6 +257,7 @@ def chain(
     page_format: str = "parquet",
     backend: Backend | None = None,
     memo: str | None = None,
+    detector: str | None = None,
 ) -> Job:
     """Take landed pages through ingest, enrichment and scoring into a results table."""
     return stages.start_whole_chain(
@@ -248,7 +266,7 @@ def chain(
         tables.results_log_table(spark, table),
         tables.quarantine_table(spark, quarantine),
         schedule,
-        _translator(spark, backend, memo),
+        _plugins(spark, backend, memo, detector),
     )
 
 
@@ -295,6 +313,22 @@ def dashboard(
     return {"changed": changed}
 
 
+def merge_threads(
+    spark: SparkSession, pages: str, table: str, page_format: str = "parquet"
+) -> Mapping[str, int]:
+    """Merge landed pages into a table with the current state of each thread."""
+    landed = read_files(spark, pages, schemas.THREAD_PAGE, page_format)
+    return {"threads": ThreadStore(spark, table).merge(landed)}
+
+
+def show(spark: SparkSession, holding: str, table: str, output: str | None = None) -> None:
+    """Show the current content of a table that a job keeps, or export it as plain Parquet."""
+    if holding in VIEWS:
+        _deliver(Dashboard(spark, table).view(holding), output)
+    else:
+        _deliver(_TABLES[holding](spark, table).read(), output)
+
+
 def train(spark: SparkSession, examples: str, model: str, csv: bool = False) -> Mapping[str, Any]:
     """Train the sentiment model on labelled comments, export it, and test the export."""
     if csv:
@@ -307,6 +341,14 @@ def train(spark: SparkSession, examples: str, model: str, csv: bool = False) ->
     return {**counts, "held_out_accuracy": evaluation.accuracy(held_out)}
 
 
+def train_detector(spark: SparkSession, examples: str, model: str) -> Mapping[str, Any]:
+    """Train a language detector on labelled comments, export it, and test the export."""
+    rows = language.language_examples(read_files(spark, examples, schemas.TABLES["labelled_comments"]))
+    export_model(language.train_detector(rows.where(~F.col("is_test"))), model)
+    held_out = language.detect(rows.where(F.col("is_test")), load_model(model))
+    return {"held_out_accuracy": evaluation.accuracy(held_out, "language")}
+
+
 def starter_vocabulary(spark: SparkSession, output: str) -> Mapping[str, int]:
     """Write a small vocabulary to begin with."""
     return write_starter_vocabulary(spark, output)
@@ -317,11 +359,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     known = named_queries()
     if name not in known:
         raise SystemExit(f"there is no query {name!r}; the queries command lists them")
-    result = known[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=80)
+    _deliver(known[name](spark, data), output)
 
 
 def queries() -> None:
@@ -344,7 +382,10 @@ COMMANDS = (
     monitor,
     leaderboard,
     dashboard,
+    merge_threads,
+    show,
     train,
+    train_detector,
     starter_vocabulary,
     query,
     queries,
@@ -362,6 +403,7 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each of ``COMMANDS``, with an option for each of its parameters."""
     parser = argparse.ArgumentParser("commentlens", description=__doc__)
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark KEY=VALUE")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         summary = _summary(command)
@@ -387,12 +429,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("commentlens").setLevel(logging.INFO)
-    command = arguments.pop("command")
+    command, settings = arguments.pop("command"), dict(arguments.pop("conf"))
     if "checkpoint" in arguments:
-        checkpoint, interval, once, horizon = map(arguments.pop, ("checkpoint", "interval", "once", "horizon"))
-        arguments["schedule"] = Schedule(checkpoint, None if once else interval, horizon)
+        checkpoint, interval, horizon = map(arguments.pop, ("checkpoint", "interval", "horizon"))
+        arguments["schedule"] = Schedule(checkpoint, None if arguments.pop("once") else interval, horizon)
     if "spark" in inspect.signature(command).parameters:
-        arguments["spark"] = SparkSession.getActiveSession() or build_session()
+        arguments["spark"] = SparkSession.getActiveSession() or build_session(settings=settings)
     outcome = command(**arguments)
     if isinstance(outcome, Job):
         try:
@@ -403,19 +445,25 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(json.dumps(outcome))
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=80)
+
+
 def _vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     return DataFolder(spark, folder).vocabulary
 
 
-def _translator(
-    spark: SparkSession, backend: Backend | None, memo: str | None
-) -> Translator | None:
-    if backend is None:
-        if memo:
-            raise SystemExit("--memo needs --backend")
-        return None
-    direct = partial(with_backend_translation, backend=backend)
-    return TranslationMemo(spark, memo, direct).translate if memo else direct
+def _plugins(spark: SparkSession, backend: Backend | None, memo: str | None, detector: str | None) -> Plugins:
+    if memo and not backend:
+        raise SystemExit("--memo needs --backend")
+    translator = partial(with_backend_translation, backend=backend) if backend else None
+    return Plugins(
+        TranslationMemo(spark, memo, translator).translate if memo else translator,
+        partial(language.with_fallback, detector=load_model(detector)) if detector else None,
+    )
 
 
 def _summary(function: Callable[..., Any]) -> str:

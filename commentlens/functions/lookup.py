@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ENTRIES_PER_BUCKET = 8
+ENTRIES_PER_BUCKET = 4
 
 
 def literal_lookup(mapping: Mapping[str, Any], value_type: str) -> Callable[[Column], Column]:

@@ -61,6 +61,25 @@ def category_sentiment(results: DataFrame, categories: DataFrame) -> DataFrame:
     return sum_per_key(labelled, ["category"]).withColumn("net_sentiment", net_sentiment())
 
 
+def suggest_categories(videos: DataFrame, categories: DataFrame) -> DataFrame:
+    """For each video without a category, the commonest one among the videos discovered to be like it.
+
+    ``agreement`` is the share of those that have it, and ``like_videos`` their number.
+    """
+    placed = videos.join(categories.withColumnRenamed("category", "discovered"), "video_id")
+    counts = placed.dropna(subset=["category"]).groupBy("discovered", "category").count()
+    rated = counts.withColumn("like_videos", F.sum("count").over(Window.partitionBy("discovered")))
+    commonest = top_per_group(rated, ["discovered"], [F.desc("count"), "category"], 1)
+    unlabelled = placed.where(F.col("category").isNull()).select("video_id", "discovered")
+    return unlabelled.join(F.broadcast(commonest), "discovered").select(
+        "video_id",
+        "discovered",
+        F.col("category").alias("suggested"),
+        "like_videos",
+        (F.col("count") / F.col("like_videos")).alias("agreement"),
+    )
+
+
 def _mentions(results: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The number ``n`` of each video's comments that hold a ``term``."""
     terms = F.explode(F.array_distinct(tokens(F.col("translated_comment")))).alias("term")

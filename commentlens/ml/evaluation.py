@@ -20,9 +20,9 @@ _WEIGHTS = pa.schema(
 )
 
 
-def accuracy(predictions: DataFrame) -> float | None:
-    """The share of rows whose ``predicted`` is their ``label``; None without rows."""
-    is_right = (F.col("predicted") == F.col("label")).cast("int")
+def accuracy(predictions: DataFrame, truth: str = "label") -> float | None:
+    """The share of rows whose ``predicted`` equals the column ``truth``; None without rows."""
+    is_right = (F.col("predicted") == F.col(truth)).cast("int")
     return predictions.agg(F.avg(is_right)).first()[0]
 
 

@@ -12,7 +12,9 @@ from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringI
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.functions.language import UNKNOWN_LANGUAGE
 from commentlens.functions.text import is_substantial
+from commentlens.operators.common import compute_once
 
 # The model holds one weight per bucket and language.
 BUCKETS = 1 << 16
@@ -67,3 +69,18 @@ def train_detector(examples: DataFrame) -> PipelineModel:
 def detect(rows: DataFrame, detector: PipelineModel) -> DataFrame:
     """Add ``predicted``, the most probable language of ``comment`` among those seen in training."""
     return detector.transform(rows).drop(*_WORKING_COLUMNS)
+
+
+def with_fallback(rows: DataFrame, text: str, detector: PipelineModel) -> DataFrame:
+    """Let the detector name the ``language`` of text that the rules have left ``unknown``.
+
+    It is asked only about text with Latin letters. Any other is in a script that it has probably
+    never seen, and it would still pick one of its languages.
+    """
+    comment, known = F.col(text), F.col("language")
+    undecided = (known == UNKNOWN_LANGUAGE) & is_substantial(comment) & comment.rlike(r"\p{IsLatin}")
+    # The model reads a column named comment, so the rows' own columns are put out of its way.
+    asked = rows.select(F.struct("*").alias("_row"), F.when(undecided, comment).alias("comment"))
+    guess = F.when(F.col("comment").isNotNull(), F.col("predicted")).alias("_guess")
+    answered = detect(asked, detector).select("_row.*", guess)
+    return compute_once(answered, "language", F.coalesce("_guess", known)).drop("_guess")

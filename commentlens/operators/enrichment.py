@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,31 +24,35 @@ from commentlens.operators.vocabulary import Vocabulary
 DROP_REASONS = ("blank", "too_short", "digits_only", "short_translation")
 
 
+@dataclass(frozen=True)
+class Plugins:
+    """What may be plugged into enrichment, beyond the word tables.
+
+    A ``translator`` takes the glossary's place. A ``detector`` is given the rows and the name of their
+    text column once the rules have set ``language``, and may improve on it.
+    """
+
+    translator: Translator | None = None
+    detector: Callable[[DataFrame, str], DataFrame] | None = None
+
+
+NO_PLUGINS = Plugins()
+
+
 def enrich(
-    rows: DataFrame,
-    vocabulary: Vocabulary,
-    text: str = "comment",
-    translator: Translator | None = None,
+    rows: DataFrame, vocabulary: Vocabulary, text: str = "comment", plugins: Plugins = NO_PLUGINS
 ) -> DataFrame:
     """Add ``cleaned_comment``, ``language``, ``country`` and ``translated_comment``.
 
     Rows without content, or with too short a translation, are dropped. Language and country come
-    from the uncleaned text. The glossary translates, unless a ``translator`` is given.
+    from the uncleaned text.
     """
-    return (
-        rows.transform(clean, vocabulary.emoji, text)
-        .transform(with_language, vocabulary.stop_words, text)
-        .transform(translator or _glossary_translator(vocabulary))
-        .transform(drop_short_translations)
-        .transform(with_country, text)
-    )
+    cleaned = clean(rows, vocabulary.emoji, text)
+    return drop_short_translations(_locate_and_translate(cleaned, vocabulary, text, plugins))
 
 
 def assess(
-    rows: DataFrame,
-    vocabulary: Vocabulary,
-    text: str = "comment",
-    translator: Translator | None = None,
+    rows: DataFrame, vocabulary: Vocabulary, text: str = "comment", plugins: Plugins = NO_PLUGINS
 ) -> DataFrame:
     """Enrich without dropping: add the ``stage`` and ``reason`` for which ``enrich`` would drop.
 
@@ -66,9 +71,7 @@ def assess(
         rows.transform(with_cleaned_text, vocabulary.emoji, text)
         .withColumn("reason", no_content)
         .withColumn("cleaned_comment", F.when(has_content, cleaned))
-        .transform(with_language, vocabulary.stop_words, text)
-        .transform(translator or _glossary_translator(vocabulary))
-        .transform(with_country, text)
+        .transform(_locate_and_translate, vocabulary, text, plugins)
         .withColumns(
             {
                 "stage": F.when(~has_content, "clean").when(lost_in_translation, "translate"),
@@ -78,8 +81,17 @@ def assess(
     )
 
 
-def _glossary_translator(vocabulary: Vocabulary) -> Translator:
-    return partial(with_glossary_translation, glossary=vocabulary.glossary)
+def _locate_and_translate(
+    rows: DataFrame, vocabulary: Vocabulary, text: str, plugins: Plugins
+) -> DataFrame:
+    rows = with_language(rows, vocabulary.stop_words, text)
+    if plugins.detector:
+        rows = plugins.detector(rows, text)
+    if plugins.translator:
+        rows = plugins.translator(rows)
+    else:
+        rows = with_glossary_translation(rows, vocabulary.glossary)
+    return with_country(rows, text)
 
 
 def funnel(assessed: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ for accepted rows, so that a job can route each row to exactly one place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +18,8 @@ from commentlens.functions.polarity import UNKNOWN
 from commentlens.functions.text import trim
 from commentlens.operators.common import compute_once
 from commentlens.operators.dictionary import Dictionary
-from commentlens.operators.enrichment import assess
+from commentlens.operators.enrichment import NO_PLUGINS, Plugins, assess
 from commentlens.operators.scoring import with_sentiment
-from commentlens.operators.translation import Translator
 from commentlens.operators.vocabulary import Vocabulary
 
 OK = "ok"
@@ -32,8 +34,8 @@ ENRICHED_FIELDS = (
     "sentiment",
 )
 
-# Offsets per task when looking for gaps, so that no topic partition is sorted in one piece.
-OFFSETS_PER_BLOCK = 1 << 16
+# When looking for gaps, offsets are compared within blocks of these sizes, one size after the other.
+OFFSET_BLOCKS = (1 << 12, 1 << 24)
 
 
 def as_text(messages: DataFrame) -> DataFrame:
@@ -128,21 +130,21 @@ def decode_or_reject(messages: DataFrame, text_member: str = "comment") -> DataF
 
 
 def enrich_accepted(
-    rows: DataFrame, vocabulary: Vocabulary, text: str, translator: Translator | None = None
+    rows: DataFrame, vocabulary: Vocabulary, text: str, plugins: Plugins = NO_PLUGINS
 ) -> DataFrame:
     """Assess rows that have been through an earlier stage, whose verdict comes first."""
     earlier = rows.withColumnsRenamed({"stage": "_stage", "reason": "_reason"})
     verdict = {name: F.coalesce(f"_{name}", name) for name in ("stage", "reason")}
-    assessed = assess(earlier, vocabulary, text, translator)
+    assessed = assess(earlier, vocabulary, text, plugins)
     return assessed.withColumns(verdict).drop("_stage", "_reason")
 
 
 def enrich_raw(
-    messages: DataFrame, vocabulary: Vocabulary, translator: Translator | None = None
+    messages: DataFrame, vocabulary: Vocabulary, plugins: Plugins = NO_PLUGINS
 ) -> DataFrame:
     """Decode and enrich raw messages into the six enriched fields, or turn them down."""
     decoded = decode_or_reject(messages).withColumnRenamed("comment", "original_comment")
-    return enrich_accepted(decoded, vocabulary, "original_comment", translator)
+    return enrich_accepted(decoded, vocabulary, "original_comment", plugins)
 
 
 def score_enriched(messages: DataFrame, lexicon: Dictionary) -> DataFrame:
@@ -157,32 +159,28 @@ def storable(messages: DataFrame, text_member: str = "comment") -> DataFrame:
     return reject(trimmed, "store", F.when(F.col("comment") == "", "blank"))
 
 
-def offset_gaps(messages: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
+def offset_gaps(messages: DataFrame, block_sizes: Sequence[int] = OFFSET_BLOCKS) -> DataFrame:
     """One row per run of absent offsets within a ``topic`` and ``partition_no``.
 
-    One partition may hold most messages, so neighbours are compared within blocks of offsets. Only
-    the two ends of each block go on to be compared across blocks.
+    One partition may hold most messages, so it is never sorted in one piece. Neighbours are compared
+    within small blocks of offsets; then only the ends of those blocks, within larger ones; and so on.
+    Each size must be a multiple of the one before.
     """
     place = F.struct("offset_no", "message_id", "ts")
-    blocks = messages.select(
-        "topic",
-        "partition_no",
-        F.call_function("div", F.col("offset_no"), F.lit(block_size)).alias("block"),
-        place.alias("after"),
-    )
-    in_block = Window.partitionBy("topic", "partition_no", "block").orderBy("after")
-    within = blocks.withColumn("before", F.lag("after").over(in_block))
-    across = (
-        blocks.groupBy("topic", "partition_no", "block")
-        .agg(F.min("after").alias("after"), F.max("after").alias("last"))
-        .withColumn(
-            "before", F.lag("last").over(Window.partitionBy("topic", "partition_no").orderBy("block"))
+    spans = messages.select("topic", "partition_no", place.alias("first"), place.alias("last"))
+    blocks = [F.call_function("div", F.col("first.offset_no"), F.lit(size)) for size in block_sizes]
+    neighbours = []
+    for block in (*blocks, F.lit(0)):
+        group = ["topic", "partition_no", "block"]
+        spans = spans.withColumn("block", block)
+        before = F.lag("last").over(Window.partitionBy(*group).orderBy("first"))
+        neighbours.append(
+            spans.select("topic", "partition_no", before.alias("before"), F.col("first").alias("after"))
         )
-        .drop("last")
-    )
+        spans = spans.groupBy(*group).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     below, above = F.col("before.offset_no"), F.col("after.offset_no")
     return (
-        within.unionByName(across)
+        reduce(DataFrame.union, neighbours)
         .where(above - below > 1)
         .select(
             "topic",

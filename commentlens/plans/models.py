@@ -9,9 +9,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlens.functions.language import UNKNOWN_LANGUAGE
 from commentlens.functions.polarity import LABELS, UNKNOWN
 from commentlens.ml import categories, evaluation, language, sentiment
 from commentlens.ml.exchange import export_model, load_model
+from commentlens.operators.origin import with_language
 from commentlens.operators.reports import current_results
 from commentlens.operators.scoring import with_sentiment
 from commentlens.plans.text import comment_texts
@@ -95,7 +97,7 @@ def model_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 def model_score_batch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The scored table: every landed comment's label and probabilities by an exported model.
 
-    Without ``model_path``, a model is first trained and exported. So it is in the next two queries.
+    Without ``model_path``, a model is first trained and exported; likewise in the next two queries.
     """
     data = DataFolder(spark, data_dir)
     scored = sentiment.classify(comment_texts(data), _exported_model(data, model_path))
@@ -133,13 +135,46 @@ def language_model(spark: SparkSession, data_dir: str, model_path: str | None =
     )
 
 
+def language_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, how many held-out examples the rules place rightly, alone and with the detector.
+
+    This shows whether it pays to give enrichment a detector for what the rules leave ``unknown``.
+    """
+    data = DataFolder(spark, data_dir)
+    examples = language.language_examples(data.table("labelled_comments"))
+    detector = language.train_detector(examples.where(~F.col("is_test")))
+    held_out = examples.where(F.col("is_test")).select("comment", F.col("language").alias("given"))
+    by_rules = with_language(held_out, data.vocabulary.stop_words).withColumn("by_rules", F.col("language"))
+    given, ruled = F.col("given"), F.col("by_rules")
+    return (
+        language.with_fallback(by_rules, "comment", detector)
+        .groupBy("given")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(ruled == UNKNOWN_LANGUAGE).alias("left_unknown"),
+            F.count_if(ruled == given).alias("right_by_rules"),
+            F.count_if(F.col("language") == given).alias("right_with_detector"),
+        )
+        .withColumnRenamed("given", "language")
+    )
+
+
 def comment_categories(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Categories discovered from what people write under the videos, with the sentiment in each."""
     data = DataFolder(spark, data_dir)
-    writes = data.table("stored_results")
-    texts = current_results(writes, "video_id", "translated_comment")
-    discovered = categories.discover_categories(texts, data.table("language_words"), k)
-    return categories.category_sentiment(current_results(writes, "video_id", "sentiment"), discovered)
+    results = current_results(data.table("stored_results"), "video_id", "sentiment")
+    return categories.category_sentiment(results, _discovered(data, k))
+
+
+def category_suggestions(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """A category for each video that has none, from the videos whose comments are like its own."""
+    data = DataFolder(spark, data_dir)
+    return categories.suggest_categories(data.table("videos"), _discovered(data, k))
+
+
+def _discovered(data: DataFolder, k: int) -> DataFrame:
+    texts = current_results(data.table("stored_results"), "video_id", "translated_comment")
+    return categories.discover_categories(texts, data.table("language_words"), k)
 
 
 def _reloaded(spark: SparkSession, model: PipelineModel, path: str | None = None) -> PipelineModel:

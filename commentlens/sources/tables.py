@@ -79,7 +79,8 @@ class KeyedTable:
 
     An upsert adds only the batch's own rows, as a new part; ``merge`` settles each key across the
     parts on reading, for instance by keeping the latest row or by adding up counters. Parts are folded
-    together as they pile up, so that their number stays logarithmic in the number of writes.
+    together as they pile up, so that their number stays logarithmic in the number of writes. The
+    oldest, which may be a huge first load, is rewritten only by ``compact``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge) -> None:
@@ -109,10 +110,14 @@ class KeyedTable:
         return self._scan([part for part in self._parts() if part.commit == name])
 
     def commits(self) -> list[str]:
-        """The names of all commits, oldest first."""
+        """The names of the commits whose folders are kept, oldest first."""
         by_age = sorted(self._parts(), key=lambda part: part.last)
         return [part.commit for part in by_age if part.commit]
 
+    def write_count(self) -> int:
+        """The number of writes so far, whether or not their folders are still kept."""
+        return max((part.last for part in self._parts()), default=0)
+
     def compact(self) -> None:
         """Fold the table into one part, which reads without a shuffle and with any Parquet tool."""
         live = self._live(self._parts())
@@ -122,8 +127,7 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """Folders that reads no longer use. They may be removed while no job or reader is active."""
         parts = self._parts()
-        live = self._live(parts)
-        newest = max((part.last for part in parts), default=0)
+        live, newest = self._live(parts), self.write_count()
         # The newest commit is how a replay of it is recognised.
         unused = [part for part in parts if part not in live and part.last < newest]
         return [f"{self._folder.path}/{part.name}" for part in unused]
@@ -134,7 +138,7 @@ class KeyedTable:
         if any(part.commit == commit.name for part in parts):
             return skip_replay(rows, commit)
         live = self._live(parts)
-        while not replace and self._is_due(live[-PARTS_PER_FOLD:]):
+        while not replace and self._is_due(live[1:][-PARTS_PER_FOLD:]):
             live[-PARTS_PER_FOLD:] = [self._fold(live[-PARTS_PER_FOLD:])]
         number = live[-1].last + 1 if live else 1
         part = _Part(1 if replace else number, number, commit.name)

@@ -40,9 +40,8 @@ class TranslationMemo:
         neither translates nor counts anything again.
         """
         commit = commit or Commit()
-        earlier_runs = self._table.commits()
-        if commit.name not in earlier_runs:
-            self._table.upsert(self._entries_for(rows, len(earlier_runs) + 1), commit)
+        if commit.name not in self._table.commits():
+            self._table.upsert(self._entries_for(rows, self._table.write_count() + 1), commit)
         is_known, text = F.col("first_run").isNotNull(), F.col("cleaned_comment")
         outcome = {
             "translated_comment": F.when(is_known, F.col("translation")).otherwise(text),

@@ -16,9 +16,9 @@ from commentlens.ml.sentiment import classify
 from commentlens.operators import messages as M
 from commentlens.operators.common import cached, spread
 from commentlens.operators.dictionary import Dictionary
+from commentlens.operators.enrichment import NO_PLUGINS, Plugins
 from commentlens.operators.scoring import with_sentiment
 from commentlens.operators.threads import flatten_threads, outgoing_comments
-from commentlens.operators.translation import Translator
 from commentlens.operators.user_code import FAILED
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.sources.commits import Commit, Sink
@@ -44,12 +44,12 @@ def start_enrichment(
     topic: Sink,
     quarantine: Sink,
     schedule: Schedule,
-    translator: Translator | None = None,
+    plugins: Plugins = NO_PLUGINS,
 ) -> Job:
     """Enrich raw messages and publish them with all six fields, nulls written out."""
 
     def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
-        with cached(M.enrich_raw(spread(batch), vocabulary, translator)) as outcomes:
+        with cached(M.enrich_raw(spread(batch), vocabulary, plugins)) as outcomes:
             return {
                 "published": topic.write(M.encode(M.accepted(outcomes), *M.ENRICHED_FIELDS), commit),
                 "rejected": quarantine.write(M.rejected(outcomes), commit),
@@ -157,7 +157,7 @@ def start_whole_chain(
     results: Sink,
     quarantine: Sink,
     schedule: Schedule,
-    translator: Translator | None = None,
+    plugins: Plugins = NO_PLUGINS,
 ) -> Job:
     """Take landed pages through ingest, enrichment and scoring into a table, with no topic between.
 
@@ -167,7 +167,7 @@ def start_whole_chain(
 
     def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
         comments = outgoing_comments(flatten_threads(spread(batch)), vocabulary.emoji)
-        with cached(M.enrich_accepted(comments, vocabulary, "comment", translator)) as outcomes:
+        with cached(M.enrich_accepted(comments, vocabulary, "comment", plugins)) as outcomes:
             scored = with_sentiment(M.accepted(outcomes), vocabulary.lexicon, "translated_comment")
             return {
                 "stored": results.write(scored, commit),

@@ -171,7 +171,14 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         (99, 3, "Music", "no comments", START),
     ]
     comments = [
-        (n, chance.randint(1, 7), _maybe(chance, n % 9), _maybe(chance, _instant(chance)), text(chance), _likes(chance))
+        (
+            n,
+            chance.randint(1, 7),
+            _maybe(chance, n % 9),
+            _maybe(chance, _instant(chance)),
+            text(chance),
+            _likes(chance),
+        )
         for n in range(600)
     ]
     labels = ["positive", " Negative ", "neutral", "NEUTRAL", "\tpositive", "mixed", "", None]

@@ -8,7 +8,7 @@ from collections.abc import Callable
 import pytest
 
 from commentlens import cli
-from commentlens.plans import reports_sql
+from commentlens.plans import ingest_sql, reports_sql
 from commentlens.plans.catalog import named_queries
 from commentlens.sources.topics import KafkaTopic
 from commentlens.stores.dashboard import Dashboard
@@ -29,49 +29,66 @@ def run(spark, awkward_dir, tmp_path, capsys) -> Callable[[str], dict]:
     return run_line
 
 
-def test_from_json_pages_to_stored_results_with_the_starter_vocabulary(spark, run, tmp_path):
+@pytest.fixture
+def drain(run) -> Callable[[str], dict]:
+    """Run a streaming command over all available input, with a checkpoint of its own."""
+    return lambda line: run(f"{line} --checkpoint @progress/{line.split()[0]} --once")
+
+
+def test_from_json_pages_to_stored_results_with_the_starter_vocabulary(spark, run, drain, tmp_path):
     # The comments are made up for the test.
-    texts = ["This is really great 👍", "I do not love it, it is awful", "Hola, este es un vídeo de Colombia", "👍", None]
-    items = [{"id": str(n), "snippet": {"topLevelComment": {"snippet": {"textDisplay": t}}}} for n, t in enumerate(texts)]
+    texts = ["This is really great 👍", "I do not love it, awful", "Hola, este es un vídeo de Colombia", "👍", None]
+    items = [
+        {"id": str(place), "snippet": {"topLevelComment": {"snippet": {"textDisplay": text}}}}
+        for place, text in enumerate(texts)
+    ]
     (tmp_path / "pages").mkdir()
     (tmp_path / "pages" / "1.json").write_text(json.dumps({"page_id": 1, "video_id": 5, "items": items}))
-
     assert run("starter-vocabulary --output @words")["emoji_names"] > 2000
+
     pages = "--pages @pages --page-format json --vocabulary @words"
-    assert run(f"ingest-pages {pages} --topic @raw --quarantine @q1 --checkpoint @c1 --once") == {"sent": 4, "failed": 1}
-    assert run("deduplicate --source @raw --topic @unique --checkpoint @c2 --once") == {"written": 4}
-    enriched = run("enrich --source @unique --vocabulary @words --topic @enriched --quarantine @q3 --checkpoint @c3 --once")
+    assert drain(f"ingest-pages {pages} --topic @raw --quarantine @q1") == {"sent": 4, "failed": 1}
+    assert drain("deduplicate --source @raw --topic @unique") == {"written": 4}
+    enriched = drain("enrich --source @unique --vocabulary @words --topic @enriched --quarantine @q2")
     assert enriched == {"published": 3, "rejected": 1}
-    assert run("score --source @enriched --vocabulary @words --topic @scored --tap raw --checkpoint @c4 --once")["raw"] == 3
-    run("store --source @scored --member original_comment --table @stored --quarantine @q5 --checkpoint @c5 --once")
-    assert [row[2] for row in rows_of(comments_table(spark, f"{tmp_path}/stored").read())] == ["positive", "negative", "neutral"]
-    assert run("monitor --kind sentiment --source @scored --table @counts --checkpoint @c6 --once")
+    assert drain("score --source @enriched --vocabulary @words --topic @scored --tap raw")["raw"] == 3
+    drain("store --source @scored --member original_comment --table @stored --quarantine @q3")
+    stored = rows_of(comments_table(spark, f"{tmp_path}/stored").read())
+    assert [label for _, _, label in stored] == ["positive", "negative", "neutral"]
+    assert drain("monitor --kind sentiment --source @scored --table @counts")
 
-    run("upsert --source @enriched --vocabulary @words --table @current --quarantine @q7 --checkpoint @c7 --once")
+    drain("upsert --source @enriched --vocabulary @words --table @current --quarantine @q4")
     current = current_results_table(spark, f"{tmp_path}/current").read()
     assert rows_of(current, "position", "language", "country")[2] == (2, "es", "Colombia")
 
     backend = "--backend commentlens.examples:word_reversing_backend --memo @memo"
-    whole_chain = f"chain {pages} {backend} --table @results --quarantine @q8 --checkpoint @c8 --once"
+    whole_chain = f"chain {pages} {backend} --table @results --quarantine @q5"
     per_stage = {"threads": 5, "ingested": 4, "cleaned": 3, "translated": 3, "translation_failures": 0}
-    assert run(whole_chain) == {**per_stage, "stored": 3, "rejected": 2}
-    assert run(whole_chain) == {}
+    assert drain(whole_chain) == {**per_stage, "stored": 3, "rejected": 2}
+    assert drain(whole_chain) == {}
     results = results_log_table(spark, f"{tmp_path}/results").read()
     assert rows_of(results, "position", "translated_comment")[2] == (2, "colombia de vídeo un es este hola!")
 
 
-def test_from_csv_to_a_model_and_its_labels(spark, run, tmp_path):
+def test_from_csv_to_a_model_and_its_labels(spark, run, drain, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "a.csv").write_text("comment,sentiment\n" + "great,positive\nawful,negative\n" * 5 + "odd\n")
-    assert run("train --examples @files --csv --model @model") == {"usable": 10, "no_comment": 1, "held_out_accuracy": None}
-    assert run("ingest-csv --files @files --topic @raw --quarantine @q1 --checkpoint @c1 --once") == {"sent": 10, "failed": 1}
-    run("classify --source @raw --model @model --topic @scored --table @table --quarantine @q2 --checkpoint @c2 --once")
+    training = run("train --examples @files --csv --model @model")
+    assert training == {"usable": 10, "no_comment": 1, "held_out_accuracy": None}
+    assert drain("ingest-csv --files @files --topic @raw --quarantine @q1") == {"sent": 10, "failed": 1}
+    drain("classify --source @raw --model @model --topic @scored --table @table --quarantine @q2")
     labels = rows_of(comments_table(spark, f"{tmp_path}/table").read(), "comment", "sentiment")
     assert set(labels) == {("great", "positive"), ("awful", "negative")}
-    run("store --source @scored --connector json --option path=@json --table t --quarantine @q3 --checkpoint @c3 --once")
+    drain("store --source @scored --connector json --option path=@json --table t --quarantine @q3")
     assert rows_of(spark.read.json(f"{tmp_path}/json")) == labels
 
 
+def test_enrichment_with_a_trained_detector(run, drain):
+    assert 0 < run("train-detector --examples %labelled_comments.parquet --model @detector")["held_out_accuracy"] < 1
+    line = "enrich --source %raw_messages.parquet --vocabulary % --detector @detector --topic @out --quarantine @q"
+    assert drain(line)["published"] > 0
+
+
 def test_a_named_load_is_published_once(run):
     line = "publish --comments %video_comments.parquet --topic @raw --quarantine @q --load monday --max-bytes 40"
     assert min(run(line).values()) > 0
@@ -80,14 +97,23 @@ def test_a_named_load_is_published_once(run):
 
 def test_dashboard_in_two_refreshes(spark, run, awkward_dir, tmp_path):
     for span in ("--cutoff 2025-04-01", "--since 2025-04-01"):
-        assert run(f"dashboard --results %stored_results.parquet --videos %videos.parquet --table @board {span}")["changed"]
+        counts = run(f"dashboard --results %stored_results.parquet --videos %videos.parquet --table @board {span}")
+        assert counts["changed"] > 0
     assert_matches_sql(Dashboard(spark, f"{tmp_path}/board").summary(), reports_sql.DASHBOARD_SUMMARY_SQL, awkward_dir)
+    run("show --holding sentiment_over_time --table @board --output @view")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/view"), reports_sql.DAILY_SENTIMENT_SQL, awkward_dir)
+
+
+def test_merged_threads_can_be_exported(spark, run, awkward_dir, tmp_path):
+    assert run("merge-threads --pages %thread_pages.parquet --table @threads")["threads"] > 0
+    run("show --holding threads --table @threads --output @export")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/export"), ingest_sql.CURRENT_THREADS_SQL, awkward_dir)
 
 
-def test_monitors_of_tables(run):
-    assert run("monitor --kind videos --source %stored_results.parquet --table @t1 --checkpoint @c1 --once")["changed"]
+def test_monitors_of_tables(drain):
+    assert drain("monitor --kind videos --source %stored_results.parquet --table @t1")["changed"]
     sources = "--source %enriched_messages.parquet --vocabulary % --videos %videos.parquet"
-    assert run(f"leaderboard {sources} --table @t2 --checkpoint @c2 --once")["ranked"]
+    assert drain(f"leaderboard {sources} --table @t2")["ranked"]
 
 
 def test_a_query_by_name(spark, run, awkward_dir, tmp_path):

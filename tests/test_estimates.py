@@ -35,7 +35,8 @@ def test_commenters(spark, data_dir):
 
 
 def test_polarity_quantiles(spark, data_dir):
-    exact = f"SELECT coalesce(language, 'unknown'), polarity FROM ({with_polarity(RESULTS, 'translated_comment')}) WHERE hits > 0"
+    scored = with_polarity(RESULTS, "translated_comment")
+    exact = f"SELECT coalesce(language, 'unknown'), polarity FROM ({scored}) WHERE hits > 0"
     polarities = defaultdict(list)
     for language, polarity in rows_of(run_sql(exact, data_dir)):
         polarities[language].append(polarity)
@@ -44,7 +45,8 @@ def test_polarity_quantiles(spark, data_dir):
         (language, percent, len(values)) for language, values in polarities.items() for percent in (5, 25, 50, 75, 95)
     ]
     for language, percent, n, polarity in estimated:
-        places = range(bisect_left(polarities[language], polarity) + 1, bisect_right(polarities[language], polarity) + 1)
+        ordered = polarities[language]
+        places = range(bisect_left(ordered, polarity) + 1, bisect_right(ordered, polarity) + 1)
         assert min(abs(place - n * percent / 100) for place in places) <= 0.01 * n + 1
 
 

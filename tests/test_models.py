@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from commentlens.functions.polarity import LABELS
 from commentlens.ml import categories, evaluation, language, sentiment
 from commentlens.ml.exchange import export_model, load_model
+from commentlens.operators.enrichment import Plugins, enrich
 from commentlens.operators.messages import decode_raw
+from commentlens.operators.reports import current_results
 from commentlens.plans import models
 from commentlens.sources.data_folder import DataFolder
 from commentlens.sources.topics import FolderTopic
@@ -108,7 +111,8 @@ def test_tuning_exports_its_best_candidate(spark, data, sample_dir, tmp_path):
     assert [row.test_accuracy is None for row in candidates] == [not row.is_best for row in candidates]
     examples, exported = data.table("labelled_comments"), load_model(f"{tmp_path}/best")
     assert best.n_train == sentiment.training_set(examples).count()
-    assert best.test_accuracy == evaluation.accuracy(sentiment.predict(sentiment.held_out_set(examples), exported)) > 0.7
+    held_out = sentiment.predict(sentiment.held_out_set(examples), exported)
+    assert best.test_accuracy == evaluation.accuracy(held_out) > 0.7
 
 
 def test_the_strongest_terms_have_their_labels_sign(spark, sample_dir):
@@ -116,7 +120,8 @@ def test_the_strongest_terms_have_their_labels_sign(spark, sample_dir):
     assert [(row.label, row.rank) for row in terms] == [(label, n) for label in sorted(LABELS) for n in range(1, 21)]
     assert all(row.n_examples >= 5 for row in terms)
     assert all(a.weight >= b.weight for a, b in zip(terms, terms[1:]) if a.label == b.label)
-    signs = [(row.polarity_milli > 0) == (row.label == "positive") for row in terms if row.polarity_milli and row.label != "neutral"]
+    opinions = [row for row in terms if row.polarity_milli and row.label != "neutral"]
+    signs = [(row.polarity_milli > 0) == (row.label == "positive") for row in opinions]
     assert sum(signs) / len(signs) > 0.9
 
 
@@ -166,6 +171,33 @@ def test_the_language_detector_is_accurate_and_repeatable(spark, data, sample_di
     assert rows_of(again, "example_id", "language", "predicted") == predictions
 
 
+def test_the_detector_rescues_text_that_the_rules_cannot_place(spark, sample_dir):
+    totals = models.language_fallback(spark, sample_dir).groupBy().sum().first()
+    _, left_unknown, right_by_rules, right_with_detector = totals
+    assert right_with_detector - right_by_rules > left_unknown / 2 > 0
+
+
+def test_enrichment_asks_the_detector_only_where_the_rules_fail(spark, vocabulary):
+    examples = spark.createDataFrame([("bueno malo", "es"), ("oven song", "en")], "comment string, language string")
+    plugins = Plugins(detector=partial(language.with_fallback, detector=language.train_detector(examples)))
+    rows = numbered(spark, ["¡Bueno!", "the bueno", "好看好看"], "text").withColumn("comment", F.lit("kept"))
+    assert in_order(enrich(rows, vocabulary, "text", plugins), "country", "translated_comment", "comment") == [
+        ("Spain", "Good!", "kept"),
+        ("United States", "the bueno", "kept"),
+        ("Unknown", "好看好看", "kept"),
+    ]
+
+
+def test_hidden_categories_are_suggested_far_better_than_by_chance(data):
+    videos, is_hidden = data.table("videos").dropna(subset=["category"]), F.col("video_id") % 3 == 0
+    texts = current_results(data.table("stored_results"), "video_id", "translated_comment")
+    discovered = categories.discover_categories(texts, data.table("language_words"))
+    hiding = videos.withColumn("category", F.when(~is_hidden, F.col("category")))
+    suggested = categories.suggest_categories(hiding, discovered).join(videos, "video_id").collect()
+    assert len(suggested) > 20 and all(row.video_id % 3 == 0 and 0 < row.agreement <= 1 for row in suggested)
+    assert sum(row.suggested == row.category for row in suggested) / len(suggested) > 3 / 12
+
+
 def test_planted_subjects_are_discovered(spark):
     subjects = [["oven", "dough", "flour"], ["goal", "striker", "offside"], ["chord", "guitar", "chorus"]]
     chance, common = random.Random(4), "the great awful video thanks really watch again love hate".split()
@@ -178,7 +210,8 @@ def test_planted_subjects_are_discovered(spark):
     results = spark.createDataFrame(rows, "video_id bigint, translated_comment string, sentiment string")
 
     found = categories.discover_categories(results, spark.sql("SELECT 'the' AS word"), k=3)
-    assert {video: set(name.split(" / ")) for video, name in rows_of(found)} == {v: set(subjects[v % 3]) for v in range(30)}
+    names = {video: set(name.split(" / ")) for video, name in rows_of(found)}
+    assert names == {video: set(subjects[video % 3]) for video in range(30)}
     report = categories.category_sentiment(results, found)
     assert report.agg(F.sum("n")).first()[0] == len(rows)
     assert rows_of(report.where(F.col("category") == categories.UNCATEGORIZED), "videos", "n") == [(2, 3)]
@@ -189,3 +222,4 @@ def test_category_report_counts_every_comment(spark, sample_dir, empty_dir):
     report = models.comment_categories(spark, sample_dir).collect()
     assert len(report) > 5 and sum(row.n for row in report) == comments
     assert models.comment_categories(spark, empty_dir).isEmpty()
+    assert models.category_suggestions(spark, empty_dir).isEmpty()

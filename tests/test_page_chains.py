@@ -18,13 +18,16 @@ def walk_by_hand(pages: list[tuple]) -> list[tuple]:
         fetches[fetch_id, video_id].setdefault(token, (following, len(items or [])))
     outcomes = []
     for fetch, links in sorted(fetches.items()):
-        visited, token, status = set(), None, None if None in links else "no_start"
-        while status is None:
+        visited, token = set(), None
+        while token in links and token not in visited:
             visited.add(token)
             token = links[token][0]
-            status = "complete" if token is None else "loop" if token in visited else None if token in links else "broken"
-        threads = sum(links[page][1] for page in visited)
-        outcomes.append((*fetch, status, len(visited), len(links) - len(visited), threads, token if status == "broken" else None))
+        if token is None:
+            status = "complete" if visited else "no_start"
+        else:
+            status = "loop" if token in visited else "broken"
+        counts = len(visited), len(links) - len(visited), sum(links[page][1] for page in visited)
+        outcomes.append((*fetch, status, *counts, token if status == "broken" else None))
     return outcomes
 
 

@@ -105,7 +105,7 @@ def test_ingested_payloads_hold_the_comment_alone(spark, awkward_dir):
 
 def test_gaps_do_not_depend_on_the_block_size(spark, awkward_dir):
     messages = DataFolder(spark, awkward_dir).table("raw_messages").withColumn("topic", F.lit("raw"))
-    gaps = [rows_of(M.offset_gaps(messages, size)) for size in (1, 7, 1 << 40)]
+    gaps = [rows_of(M.offset_gaps(messages, sizes)) for sizes in ((), (1,), (7, 21, 2100))]
     assert gaps[0] and gaps[0] == gaps[1] == gaps[2]
 
 

@@ -41,7 +41,8 @@ def run_roughly(spark, awkward_dir, tmp_path) -> Callable[..., Counter]:
     """
 
     def run(name: str, start: Callable[[DataFrame, Schedule], Job]) -> Counter:
-        table, landing, progress = pq.read_table(f"{awkward_dir}/{name}.parquet"), tmp_path / name, tmp_path / "progress"
+        table = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        landing, progress = tmp_path / name, tmp_path / "progress"
         landing.mkdir()
         order = random.Random(11).sample(range(table.num_rows), table.num_rows)
         counts = Counter()
@@ -66,7 +67,9 @@ def quarantine(spark, tmp_path):
     return tables.quarantine_table(spark, f"{tmp_path}/quarantine")
 
 
-def test_enrichment_publishes_or_quarantines_every_message(spark, awkward_dir, vocabulary, run_roughly, topic, quarantine):
+def test_enrichment_publishes_or_quarantines_every_message(
+    spark, awkward_dir, vocabulary, run_roughly, topic, quarantine
+):
     counts = run_roughly("raw_messages", lambda raw, s: stages.start_enrichment(raw, vocabulary, topic, quarantine, s))
 
     published = M.decode_enriched(topic.read()).select("message_id", *M.ENRICHED_FIELDS)
@@ -81,10 +84,12 @@ def test_enrichment_publishes_or_quarantines_every_message(spark, awkward_dir, v
 
 def test_scoring_publishes_the_same_with_taps(spark, awkward_dir, vocabulary, run_roughly, topic, tmp_path):
     tap = tables.comments_table(spark, f"{tmp_path}/tap")
-    run_roughly("enriched_messages", lambda m, s: stages.start_scoring(m, vocabulary.lexicon, topic, s, {"scored": tap}))
+    taps = {"scored": tap}
+    run_roughly("enriched_messages", lambda m, s: stages.start_scoring(m, vocabulary.lexicon, topic, s, taps))
 
     published = M.decode_enriched(topic.read()).select("message_id", *M.ENRICHED_FIELDS)
-    assert_matches_sql(published, f"SELECT * EXCLUDE (member_count) FROM ({stages_sql.SCORED_MESSAGES_SQL})", awkward_dir)
+    expected = f"SELECT * EXCLUDE (member_count) FROM ({stages_sql.SCORED_MESSAGES_SQL})"
+    assert_matches_sql(published, expected, awkward_dir)
     assert rows_of(tap.read(), "message_id", "sentiment") == rows_of(published, "message_id", "sentiment")
     assert b'{"sentiment":"unknown"}' in {bytes(message.value) for message in topic.read().collect()}
 
@@ -106,7 +111,8 @@ def test_results_upsert(spark, awkward_dir, vocabulary, run_roughly, quarantine,
     fields = ("video_id", "comment", "language", "country", "sentiment")
     table = tables.current_results_table(spark, f"{tmp_path}/results")
     table.upsert(current_results(DataFolder(spark, awkward_dir).table("stored_results"), *fields), Commit())
-    run_roughly("enriched_messages", lambda m, s: stages.start_results_upsert(m, vocabulary.lexicon, table, quarantine, s))
+    lexicon = vocabulary.lexicon
+    run_roughly("enriched_messages", lambda m, s: stages.start_results_upsert(m, lexicon, table, quarantine, s))
     table.compact()
 
     expected = f"SELECT * EXCLUDE (action), action <> 'inserted' AS was_loaded FROM ({stages_sql.UPSERTED_RESULTS_SQL})"
@@ -124,7 +130,9 @@ def test_deduplication_and_its_repetition(spark, awkward_dir, run_roughly, topic
     assert counts == {"written": passed.count()}
 
 
-def test_the_whole_chain_equals_its_stages_joined_by_topics(spark, awkward_dir, vocabulary, run_roughly, quarantine, tmp_path):
+def test_the_whole_chain_equals_its_stages_joined_by_topics(
+    spark, awkward_dir, vocabulary, run_roughly, quarantine, tmp_path
+):
     results = tables.results_log_table(spark, f"{tmp_path}/results")
     counts = run_roughly("thread_pages", lambda p, s: stages.start_whole_chain(p, vocabulary, results, quarantine, s))
     columns = run_sql(ingest_sql.PAGE_RESULTS_SQL, awkward_dir).column_names
@@ -182,7 +190,8 @@ def test_sentiment_windows_with_a_lexicon_too_large_to_embed(spark, awkward_dir,
 
 
 def test_leaderboard(spark, awkward_dir, vocabulary, run_roughly, tmp_path):
-    board, videos = monitors.CategoryLeaderboard(spark, f"{tmp_path}/tables"), DataFolder(spark, awkward_dir).table("videos")
+    board = monitors.CategoryLeaderboard(spark, f"{tmp_path}/tables")
+    videos = DataFolder(spark, awkward_dir).table("videos")
     run_roughly("enriched_messages", lambda m, s: board.start(m, vocabulary.lexicon, videos, s))
     assert_matches_sql(board.read(), monitors_sql.WEEKLY_LEADERS_SQL, awkward_dir)
 
@@ -210,7 +219,7 @@ def test_an_alert_is_withdrawn_when_later_writes_outweigh_it(spark, tmp_path):
 def test_a_horizon_bounds_the_state_and_leaves_closed_windows_alone(spark, tmp_path, kind, source):
     for lot, day in enumerate([1, 10, 10, 1, 9]):
         spark.range(3 * lot, 3 * lot + 3).selectExpr(
-            "id write_id", "id comment_id", "1L video_id", f"timestamp_seconds({day} * 86400) ts", "'negative' sentiment"
+            "id write_id", "id comment_id", "1L video_id", f"timestamp({day * 86400}) ts", "'negative' sentiment"
         ).coalesce(1).write.parquet(f"{tmp_path}/rows/{lot}")
     rows = stream_files(spark, f"{tmp_path}/rows", TABLES[source], maxFilesPerTrigger="1")
     monitor = kind(spark, f"{tmp_path}/tables")
@@ -224,7 +233,8 @@ def test_a_job_on_an_interval_keeps_going_until_stopped(spark, vocabulary, topic
     source = FolderTopic(spark, f"{tmp_path}/source")
     message = spark.sql("""SELECT binary('{"translated_comment": "good"}') AS value""")
     source.write(message, Commit())
-    job = stages.start_scoring(source.stream(), vocabulary.lexicon, topic, Schedule(f"{tmp_path}/progress", "100 milliseconds"))
+    schedule = Schedule(f"{tmp_path}/progress", "100 milliseconds")
+    job = stages.start_scoring(source.stream(), vocabulary.lexicon, topic, schedule)
     deadline = time.monotonic() + 60
     for expected in (1, 2):
         while job.counts["published"] < expected and time.monotonic() < deadline:

@@ -26,7 +26,7 @@ def test_a_repeated_commit_adds_nothing(spark, tmp_path):
 
 def test_a_failed_write_leaves_nothing_visible_and_can_be_repeated(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
-    failing = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
         table.write(failing, Commit("load"))
     assert table.read().isEmpty()

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from commentlens.operators.enrichment import assess
+from commentlens.operators.enrichment import Plugins, assess
 from commentlens.operators.scoring import with_custom_sentiment
 from commentlens.operators.translation import drop_short_translations, with_backend_translation
 from commentlens.operators.user_code import Batched
@@ -49,7 +49,8 @@ def test_a_batched_backend_gets_one_language_at_a_time_and_bad_texts_are_isolate
         return [f"{text} {language} {len(texts)}" for text in texts if text != "vanishes"]
 
     texts = [("es", word) for word in "a b c d a e raises f vanishes".split()] + [("fr", "a"), ("en", "a")]
-    rows = spark.createDataFrame([(n, *t) for n, t in enumerate(texts)], "n int, language string, cleaned_comment string")
+    schema = "n int, language string, cleaned_comment string"
+    rows = spark.createDataFrame([(n, *text) for n, text in enumerate(texts)], schema)
     translated = with_backend_translation(rows.coalesce(1), Batched(backend, size=4))
     assert in_order(translated, "translated_comment") == [
         *(f"{word} es 4" for word in "abcda"),
@@ -67,7 +68,7 @@ def test_the_backend_sees_each_foreign_comment_once_and_no_other(spark, vocabula
         return "very good"
 
     rows = numbered(spark, ["¡Muy bueno!", "the song", "oven", "el!!", "Это плохо"])
-    assessed = assess(rows, vocabulary, translator=partial(with_backend_translation, backend=backend))
+    assessed = assess(rows, vocabulary, plugins=Plugins(partial(with_backend_translation, backend=backend)))
     english = in_order(assessed.where("reason IS NULL"), "translated_comment")
     assert english == ["very good", "the song", "oven", "very good"]
     assert sorted(calls.read_text().splitlines()) == ["es muy bueno", "ru это плохо"]
