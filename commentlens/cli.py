@@ -461,7 +461,7 @@ def _plugins(spark: SparkSession, backend: Backend | None, memo: str | None, det
         raise SystemExit("--memo needs --backend")
     translator = partial(with_backend_translation, backend=backend) if backend else None
     return Plugins(
-        TranslationMemo(spark, memo, translator).translate if memo else translator,
+        TranslationMemo(spark, memo, translator).for_batches() if memo else translator,
         partial(language.with_fallback, detector=load_model(detector)) if detector else None,
     )
 

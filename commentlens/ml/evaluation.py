@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from commentlens.functions.language import UNKNOWN_LANGUAGE
 from commentlens.functions.polarity import LABELS
 from commentlens.functions.text import tokens
-from commentlens.ml.sentiment import class_index, classifier, fit_vectorizer
-from commentlens.operators.common import cached
+from commentlens.ml.sentiment import class_index, classifier, fit_vectorizer, packed
+from commentlens.operators.common import cached, spread
 from commentlens.operators.reports import EVERY
 
 _WEIGHTS = pa.schema(
@@ -78,13 +78,14 @@ def strongest_terms(examples: DataFrame, k: int, min_examples: int = 5) -> DataF
 
     Only tokens found in ``min_examples`` examples take part, as rarer ones earn weight by chance.
     """
-    terms = examples.select(F.array_distinct(tokens(F.col("comment"))).alias("_terms"), class_index())
+    distinct_tokens = F.array_distinct(tokens(F.col("comment"))).alias("_terms")
+    terms = spread(examples.select("comment", "label")).select(distinct_tokens, class_index())
     ranked = []
     with cached(terms):
         vectorizer, count = fit_vectorizer(terms, min_examples)
         vocabulary = vectorizer.vocabulary
         if vocabulary:
-            fitted = classifier(1 / count).fit(vectorizer.transform(terms))
+            fitted = classifier(1 / count).fit(vectorizer.transform(packed(terms, count)))
             for label, weights in zip(LABELS, fitted.coefficientMatrix.toArray()):
                 heaviest = heapq.nsmallest(k, zip(-weights, vocabulary))
                 ranked += [

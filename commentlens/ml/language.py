@@ -1,6 +1,6 @@
 """A language detector learnt from labelled comments, for text that has no stop words.
 
-It is naive Bayes on the character sequences of a text. Training only adds up whole numbers, in one
+It is naive Bayes on words and character trigrams. Training only adds up whole numbers, in one
 pass, so it gives the same model however the examples are partitioned.
 """
 
@@ -14,19 +14,16 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.language import UNKNOWN_LANGUAGE
 from commentlens.functions.text import is_substantial
-from commentlens.operators.common import compute_once
+from commentlens.operators.common import compute_once, spread
 
 # The model holds one weight per bucket and language.
 BUCKETS = 1 << 16
 MAX_LANGUAGES = 500
 
-# Every run of one to four characters in the text's words. Links and handles are in no language.
+# The text's words, and every run of three characters in them. Links and handles are in no language.
 _GRAMS = r"""
 SELECT * EXCEPT (_letters), concat(
-    regexp_extract_all(_letters, r'(\S)'),
-    regexp_extract_all(_letters, r'(?=(..))'),
-    regexp_extract_all(_letters, r'(?=(...))'),
-    regexp_extract_all(_letters, r'(?=(....))')) AS _grams
+    regexp_extract_all(_letters, r'(?=(...))'), regexp_extract_all(_letters, r'(\S+)')) AS _grams
 FROM (
     SELECT *, regexp_replace(
         concat(' ', lower(coalesce(comment, '')), ' '),
@@ -60,7 +57,7 @@ def train_detector(examples: DataFrame) -> PipelineModel:
         predictionCol="_choice",
         smoothing=0.01,
     )
-    indexed = codes.transform(examples.select("comment", "language"))
+    indexed = codes.transform(spread(examples.select("comment", "language")))
     fitted = bayes.fit(PipelineModel(features).transform(indexed))
     names = IndexToString(inputCol="_choice", outputCol="predicted", labels=codes.labels)
     return PipelineModel([*features, fitted, names])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from commentlens.functions.polarity import LABELS, UNKNOWN
 from commentlens.functions.text import is_substantial
 from commentlens.operators.calibration import usable, with_label
-from commentlens.operators.common import cached
+from commentlens.operators.common import cached, spread
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,9 @@ MAX_TERMS = 1 << 18
 # The most terms that are fetched from the executors in order to choose those.
 MAX_CANDIDATE_TERMS = 16 * MAX_TERMS
 
+# Fitting runs a job per iteration, so a task should have at least this many examples to work on.
+EXAMPLES_PER_TASK = 20_000
+
 # Words that negate what follows, in the languages that the library detects.
 NEGATIONS = tuple(
     "not no never dont doesnt didnt isnt wasnt cant wont nunca não pas jamais nicht nie kein "
@@ -160,6 +163,11 @@ def fit_vectorizer(examples: DataFrame, min_examples: int = 1) -> tuple[CountVec
     return vectorizer.fit(examples), count
 
 
+def packed(examples: DataFrame, count: int) -> DataFrame:
+    """The examples in no more partitions than their ``count`` can keep busy."""
+    return examples.coalesce(math.ceil(count / EXAMPLES_PER_TASK))
+
+
 def classifier(strength: float) -> LogisticRegression:
     """The estimator, from ``_features`` to ``_class``.
 
@@ -189,12 +197,12 @@ def class_index() -> Column:
 @contextmanager
 def _featurized(examples: DataFrame) -> Iterator[tuple[DataFrame, CountVectorizerModel, int]]:
     """The examples as ``_features`` and ``_class``, with their vectorizer and their number."""
-    terms = SQLTransformer(statement=_TERMS).transform(examples).select("*", class_index())
+    terms = SQLTransformer(statement=_TERMS).transform(spread(examples)).select("*", class_index())
     with cached(terms.drop("comment", "label")) as kept:
         vectorizer, count = fit_vectorizer(kept)
         if count == 0:
             raise ValueError("there are no usable examples to train on")
-        yield vectorizer.transform(kept), vectorizer, count
+        yield vectorizer.transform(packed(kept, count)), vectorizer, count
 
 
 def _assemble(vectorizer: CountVectorizerModel, fitted: LogisticRegressionModel) -> PipelineModel:

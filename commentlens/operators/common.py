@@ -22,7 +22,10 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for text work on an input of few splits. Larger inputs are not shuffled."""
+    """Use all cores for text work on an input of few splits. Larger inputs are not shuffled.
+
+    Meant for rows as they come from a source: to count partitions, Spark runs any shuffle before them.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 

@@ -13,6 +13,7 @@ from commentlens.functions.language import UNKNOWN_LANGUAGE
 from commentlens.functions.polarity import LABELS, UNKNOWN
 from commentlens.ml import categories, evaluation, language, sentiment
 from commentlens.ml.exchange import export_model, load_model
+from commentlens.operators.common import spread
 from commentlens.operators.origin import with_language
 from commentlens.operators.reports import current_results
 from commentlens.operators.scoring import with_sentiment
@@ -130,7 +131,7 @@ def language_model(spark: SparkSession, data_dir: str, model_path: str | None =
     examples = language.language_examples(DataFolder(spark, data_dir).table("labelled_comments"))
     is_test = F.col("is_test")
     detector = _reloaded(spark, language.train_detector(examples.where(~is_test)), model_path)
-    return language.detect(examples.where(is_test), detector).select(
+    return language.detect(spread(examples.where(is_test)), detector).select(
         "example_id", "language", "predicted"
     )
 

@@ -80,10 +80,11 @@ class CommitFolder:
             return []
         statuses = self._fs.listStatus(self._entry(within))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        if not paths:
+            return []
         # Printed as "{path,path}" by the JVM, a listing takes one call instead of three per entry.
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        parent = self._fs.makeQualified(self._entry(within)).toString()
-        entries = re.findall(re.escape(parent) + r"/([^,}]+)", listing)
+        entries = re.findall(re.escape(paths[0].getParent().toString()) + r"/([^,}]+)", listing)
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
     def publish(self, rows: DataFrame, name: str) -> int:

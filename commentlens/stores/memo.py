@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.language import needs_translation
-from commentlens.operators.common import join_lookup
+from commentlens.operators.common import MAX_BROADCAST_ROWS, join_lookup
 from commentlens.operators.translation import TRANSLATED, Translator
 from commentlens.operators.user_code import FAILED, SKIPPED
 from commentlens.sources.commits import Commit
@@ -50,14 +52,35 @@ class TranslationMemo:
         served = _attach(rows, self._table.read_commit(commit.name))
         return served.withColumns(outcome).drop("translation", "first_run")
 
-    def entries(self) -> DataFrame:
-        """The whole memo."""
-        return self._table.read().where(F.col("first_run").isNotNull())
+    def for_batches(self) -> Translator:
+        """A translator for a stream: each batch is a run, and stays cached until the next one."""
+        held: list[DataFrame] = []
+
+        def translate(batch: DataFrame) -> DataFrame:
+            while held:
+                held.pop().unpersist()
+            held.append(batch.persist())
+            return self.translate(batch)
+
+        return translate
+
+    def entries(self, where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The whole memo, or the part to which ``where`` narrows it."""
+        return self._table.read(where).where(F.col("first_run").isNotNull())
 
     def _entries_for(self, rows: DataFrame, run: int) -> DataFrame:
         """One entry per distinct text of this run. Only those that the memo lacks are translated."""
-        wanted = rows.where(_is_wanted()).groupBy(*_KEY).agg(F.count("*").alias("uses"))
-        looked_up = wanted.join(self.entries().drop("uses"), _KEY, "left")
+        foreign = rows.where(_is_wanted())
+        wanted = foreign.groupBy(*_KEY).agg(F.count("*").alias("uses"))
+
+        def concerned(memo: DataFrame) -> DataFrame:
+            # A small run spares the memo from being shuffled: only entries with a wanted hash go on.
+            if run == 1 or foreign.count() > MAX_BROADCAST_ROWS:
+                return memo
+            hashes = F.broadcast(foreign.select(F.xxhash64(*_KEY).alias("hash")))
+            return memo.join(hashes, F.xxhash64(*_KEY) == hashes["hash"], "left_semi")
+
+        looked_up = wanted.join(self.entries(concerned).drop("uses"), _KEY, "left")
         is_known = F.col("first_run").isNotNull()
 
         fresh = self._translator(looked_up.where(~is_known).select(*_KEY, "uses"))
@@ -72,7 +95,8 @@ class TranslationMemo:
 
 
 def _is_wanted() -> Column:
-    return needs_translation(F.col("language")) & F.col("cleaned_comment").isNotNull()
+    language = F.col("language")
+    return language.isNotNull() & needs_translation(language) & F.col("cleaned_comment").isNotNull()
 
 
 def _attach(rows: DataFrame, entries: DataFrame) -> DataFrame:
@@ -80,8 +104,10 @@ def _attach(rows: DataFrame, entries: DataFrame) -> DataFrame:
     size = F.octet_length(F.concat_ws("", *_KEY, "translation"))
     popular = entries.where(size <= MAX_POPULAR_BYTES).orderBy(F.desc("uses"), *_KEY)
     popular = F.broadcast(popular.limit(POPULAR_ENTRIES).drop("uses"))
-    others = join_lookup(rows.join(popular, _KEY, "left_anti"), entries.drop("uses"), _KEY)
-    return rows.join(popular, _KEY).unionByName(others)
+    foreign = rows.where(_is_wanted())
+    others = join_lookup(foreign.join(popular, _KEY, "left_anti"), entries.drop("uses"), _KEY)
+    served = foreign.join(popular, _KEY).unionByName(others)
+    return served.unionByName(rows.where(~_is_wanted()), allowMissingColumns=True)
 
 
 def _merge(entries: DataFrame) -> DataFrame:
