@@ -7,6 +7,8 @@ import importlib
 import inspect
 import json
 import logging
+import signal
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -437,14 +439,29 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["spark"] = SparkSession.getActiveSession() or build_session(settings=settings)
     outcome = command(**arguments)
     if isinstance(outcome, Job):
-        try:
-            outcome = outcome.wait()
-        except KeyboardInterrupt:
-            outcome = outcome.stop()
+        outcome = _run_until_stopped(outcome)
     if outcome is not None:
         print(json.dumps(outcome))
 
 
+def _run_until_stopped(job: Job) -> Mapping[str, int]:
+    """Wait for the job to end, or stop it on Ctrl-C or SIGTERM.
+
+    The handlers only take note. One that raised would break the call to the JVM that it interrupts.
+    """
+    asked_to_stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = [signal.signal(number, lambda *_: asked_to_stop.set()) for number in signals]
+    try:
+        while not job.query.awaitTermination(1):
+            if asked_to_stop.is_set():
+                return job.stop()
+        return job.wait()
+    finally:
+        for number, handler in zip(signals, handlers):
+            signal.signal(number, handler)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

@@ -11,7 +11,7 @@ ENGLISH = "en"
 UNKNOWN_LANGUAGE = "unknown"
 
 # Languages that are told by their script alone, with its Unicode block.
-SCRIPTS = {"ru": r"Ѐ-ӿ", "ar": r"؀-ۿ", "bn": r"ঀ-৿"}
+SCRIPTS = {"ru": r"\x{0400}-\x{04FF}", "ar": r"\x{0600}-\x{06FF}", "bn": r"\x{0980}-\x{09FF}"}
 
 
 def script_language(text: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.language import UNKNOWN_LANGUAGE
 from commentlens.operators import estimates
+from commentlens.operators.common import spread
 from commentlens.operators.reports import current_results
 from commentlens.operators.scoring import with_polarity
 from commentlens.session import materialize
@@ -26,7 +27,9 @@ def approx_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of polarity per language, among stored comments that hold an opinion word."""
     data = DataFolder(spark, data_dir)
-    scored = with_polarity(data.table("stored_results"), data.vocabulary.lexicon, "translated_comment")
+    writes = data.table("stored_results").select("comment_id", "write_id", "language", "translated_comment")
+    # Scored first, so that finding each comment's latest write shuffles numbers instead of text.
+    scored = with_polarity(spread(writes), data.vocabulary.lexicon, "translated_comment")
     opinions = (
         current_results(scored, "language", "hits", "polarity")
         .where(F.col("hits") > 0)

@@ -3,8 +3,9 @@
 The functions here and in the neighbouring modules take a query and return one with more columns.
 """
 
+from commentlens.functions.text import DIGIT
+
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
-DIGIT = r"\p{Nd}²³¹፩-፱᧚⁰⁴-⁹₀-₉①-⑨⑴-⑼⒈-⒐⓪⓵-⓽⓿❶-❾➀-➈➊-➒"
 
 COMMENTS = "SELECT * FROM video_comments"
 DISTINCT_COMMENTS = "SELECT DISTINCT * FROM video_comments"

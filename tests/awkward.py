@@ -18,12 +18,12 @@ EMOJI_NAMES = {
     "👍": "thumbs_up",
     "👍🏽": "thumbs_up_medium_skin_tone",
     "❤": "red_heart",
-    "❤️": "red_heart",
-    "❤️‍🔥": "heart_on_fire",
+    "❤\ufe0f": "red_heart",
+    "❤\ufe0f\u200d🔥": "heart_on_fire",
     "🔥": "fire",
-    "#️⃣": "keycap_#",
-    "*️⃣": "keycap_*",
-    "1️⃣": "keycap_1",
+    "#\ufe0f\u20e3": "keycap_#",
+    "*\ufe0f\u20e3": "keycap_*",
+    "1\ufe0f\u20e3": "keycap_1",
     "🇨🇴": "Colombia",
     "©": "copy$1\\right",
     "🦖": "T-Rex 👍",
@@ -75,12 +75,12 @@ WORDS = [
     *(word for words in STOP_WORDS.values() for word in words),
     *(word for _, word in GLOSSARY),
     *EMOJI_NAMES,
-    *"GOOD Not don't don’t song oven ভালো رائع Плохо COLOMBIA Punjabi İYİ café 𝐛𝐨𝐥𝐝 𝟏𝟐".split(),
+    *"GOOD Not don't don’t song oven ভালো رائع Плохо COLOMBIA Punjabi İYİ cafe\u0301 𝐛𝐨𝐥𝐝 𝟏𝟐".split(),
     *"http://a.example/x?y=1 www.colombia.example awwww HTTP://A.EXAMPLE www 1,000 ²³ ½ ① ___".split(),
-    *["🦩", "🏽", "‍", "🇨", "1", "#", "​", '"', "\\", "好看"],
+    *["🦩", "🏽", "\u200d", "🇨", "1", "#", "\u200b", '"', "\\", "好看"],
 ]
-GAPS = [" "] * 8 + ["", ",", "! ", "? ", "\n", "\r\n", " ", "　 ", "\x1f", "\x85", "\t"]
-NO_CONTENT = [None, "", " ", " \x1c", "ok", " a ", "123", "١٢٣", "👍", "ладно", "el!!"]
+GAPS = [" "] * 8 + ["", ",", "! ", "? ", "\n", "\r\n", "\u00a0", "\u3000 ", "\x1f", "\x85", "\t"]
+NO_CONTENT = [None, "", " ", "\u2003\x1c", "ok", " a ", "123", "١٢٣", "👍", "ладно", "el!!"]
 
 BAD_PAYLOADS = [
     None,

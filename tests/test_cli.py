@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
+import signal
+import threading
+import time
 from collections.abc import Callable
 
 import pytest
@@ -89,6 +93,19 @@ def test_enrichment_with_a_trained_detector(run, drain):
     assert drain(line)["published"] > 0
 
 
+def test_a_live_job_stops_cleanly_on_ctrl_c(spark, run, tmp_path):
+    def interrupt_after_the_first_batch():
+        deadline = time.monotonic() + 60
+        while not (tmp_path / "progress/commits/0").exists() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        os.kill(os.getpid(), signal.SIGINT)
+
+    threading.Thread(target=interrupt_after_the_first_batch, daemon=True).start()
+    counts = run("store --source %raw_messages.parquet --table @table --quarantine @q --checkpoint @progress")
+    assert counts["stored"] == comments_table(spark, f"{tmp_path}/table").read().count() > 0
+    assert not spark.streams.active
+
+
 def test_a_named_load_is_published_once(run):
     line = "publish --comments %video_comments.parquet --topic @raw --quarantine @q --load monday --max-bytes 40"
     assert min(run(line).values()) > 0

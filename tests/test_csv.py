@@ -23,7 +23,7 @@ def write_files(folder: Path, names: range) -> Counter:
     for name in names:
         chance = random.Random(name)
         records = [chance.choices(FIELDS, k=chance.choice([1, 2, 2, 2, 2, 3])) for _ in range(chance.randint(0, 12))]
-        lines = [chance.choice(["", "﻿"])]
+        lines = [chance.choice(["", "\ufeff"])]
         for record in [["comment", "sentiment"], *records]:
             lines += chance.choices(["\n", "\r\n"], k=chance.choice([0, 0, 0, 1, 2]))
             lines += [",".join(quoted(field, chance, len(record)) for field in record), chance.choice(["\n", "\r\n"])]
@@ -41,7 +41,7 @@ def quoted(field: str, chance: random.Random, width: int) -> str:
 
 def test_records_come_back_as_written(spark, tmp_path):
     expected = write_files(tmp_path, range(150))
-    for name, content in (("empty", ""), ("mark", "﻿"), ("header", "comment,sentiment")):
+    for name, content in (("empty", ""), ("mark", "\ufeff"), ("header", "comment,sentiment")):
         (tmp_path / f"{name}.csv").write_text(content, "utf-8")
     rows = read_labelled_csv(spark, str(tmp_path)).collect()
     assert Counter((Path(r.source_file).name, r.comment, r.sentiment, r.is_malformed) for r in rows) == expected

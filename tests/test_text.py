@@ -28,7 +28,7 @@ CLEANED = {
     "HTTP://A.EXAMPLE": "httpaexample",
     "awwww so cute": "a so cute",
     "awww so cute": "awww so cute",
-    "http://a.example kept": "kept",
+    "http://a.example\u00a0kept": "kept",
     "don't like it": "dont like it",
     "good,bad": "goodbad",
     "ok!": None,
@@ -41,10 +41,10 @@ CLEANED = {
     "½½½": "½½½",
     "___": "___",
     "¡Qué BUENO!": "qué bueno",
-    "café": "cafe",
+    "cafe\u0301": "cafe",
     "খুব ভালো": "খব ভল",
-    "one \t\ntwo": "one two",
-    "İYİ": "i̇yi̇",
+    "one\u00a0\t\ntwo": "one two",
+    "İYİ": "i\u0307yi\u0307",
     "ΟΔΟΣ ΣΟΣ": "οδος σος",
     "good👍": "goodthumbs_up",
     "👍👍🏽": "thumbs_upthumbs_up_medium_skin_tone",
