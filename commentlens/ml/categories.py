@@ -81,12 +81,12 @@ def suggest_categories(videos: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _mentions(results: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The number ``n`` of each video's comments that hold a ``term``."""
+    """The number ``n`` of each video's comments that hold a ``term``, a word of plausible length."""
     terms = F.explode(F.array_distinct(tokens(F.col("translated_comment")))).alias("term")
     return (
         results.where(F.col("video_id").isNotNull())
         .select("video_id", terms)
-        .where(F.col("term").rlike(r"\A\p{L}{3,}\z"))
+        .where(F.col("term").rlike(r"\A\p{L}{3,40}\z"))
         .groupBy("video_id", "term")
         .agg(F.count("*").alias("n"))
         .join(stop_words, F.col("term") == stop_words["word"], "left_anti")

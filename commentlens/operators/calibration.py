@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.polarity import LABELS, polarity_label
 from commentlens.functions.text import tokens
-from commentlens.operators.common import broadcast_if_few, compute_once, join_lookup
+from commentlens.operators.common import (
+    COLUMN_BYTES,
+    KEY_ROW_BYTES,
+    broadcast_if_small,
+    compute_once,
+    join_lookup,
+)
 from commentlens.operators.scoring import DROPPED, with_outcome, with_sentiment
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.session import materialize
@@ -126,14 +132,15 @@ def propagate_polarity(
         .select("word", "n_comments", "is_listed", (F.col("polarity_milli") / 1000).alias("seed")),
         "words",
     )
-    vocabulary_size = words.count()
+    row_bytes = F.octet_length("word") + KEY_ROW_BYTES + COLUMN_BYTES * len(words.columns)
+    vocabulary_size = words.agg(F.sum(row_bytes)).first()[0] or 0
 
     # Every pass reads this one shuffle. While the scores can be broadcast, no edge moves again.
-    listed = broadcast_if_few(words.select("word"), vocabulary_size)
+    listed = broadcast_if_small(words.select("word"), vocabulary_size)
     edges = join_lookup(mentions, listed, ["word"], "left_semi").repartition("comment_id")
     scores = words.withColumn("score", F.coalesce("seed", F.lit(0.0)))
     for _ in range(passes):
-        known = broadcast_if_few(scores, vocabulary_size)
+        known = broadcast_if_small(scores, vocabulary_size)
         scores = (
             join_lookup(edges, known, ["word"], "inner")
             .withColumn("score", F.avg("score").over(Window.partitionBy("comment_id")))

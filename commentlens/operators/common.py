@@ -8,8 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of a few fixed-width columns that may be broadcast: some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
+
+# What Spark needs for a row of one number, and for each further column of fixed width.
+KEY_ROW_BYTES = 16
+COLUMN_BYTES = 8
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -40,9 +43,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their known ``count`` allows; else leave them to shuffle."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark rows for broadcast if their measured ``size`` in bytes allows; else leave them to shuffle."""
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
 def join_lookup(

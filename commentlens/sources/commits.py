@@ -87,6 +87,10 @@ class CommitFolder:
         entries = re.findall(re.escape(paths[0].getParent().toString()) + r"/([^,}]+)", listing)
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in the named subfolder."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def publish(self, rows: DataFrame, name: str) -> int:
         """Write the rows as the subfolder ``name``, and return their number."""
         staged = f"{_STAGING}/{uuid.uuid4().hex}"

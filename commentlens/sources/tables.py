@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from commentlens.operators.common import KEY_ROW_BYTES, MAX_BROADCAST_BYTES
 from commentlens.sources.commits import Commit, CommitFolder, CountedRows, skip_replay
 from commentlens.sources.files import read_files
 
@@ -18,6 +20,9 @@ Merge = Callable[[DataFrame], DataFrame]
 # This many parts of equal age are folded into one.
 PARTS_PER_FOLD = 16
 
+# An oldest part that is this many times the size of all others is worth keeping out of a shuffle.
+DOMINANT_RATIO = 8
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows."""
@@ -83,9 +88,12 @@ class KeyedTable:
     oldest, which may be a huge first load, is rewritten only by ``compact``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge: Merge
+    ) -> None:
         self.spark = spark
         self.schema = schema
+        self._key = key
         self._merge = merge
         self._folder = CommitFolder(spark, path)
 
@@ -99,10 +107,31 @@ class KeyedTable:
         """Make the rows the table's whole content, unless this commit is already there."""
         return self._add(rows, commit, replace=True)
 
-    def read(self, where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current row of each key. ``where`` narrows the keys down before they are merged."""
+    def read(self) -> DataFrame:
+        """The current row of each key.
+
+        Where a few upserts lie on top of a large table, its untouched rows are not shuffled.
+        """
+        parts = self._live(self._parts())
+        if len(parts) <= 1:
+            return self._scan(parts)
+        oldest_size, *newer_sizes = (self._folder.size(part.name) for part in parts)
+        oldest, newer = self._scan(parts[:1]), self._scan(parts[1:])
+        if oldest_size < DOMINANT_RATIO * sum(newer_sizes) or not self._are_few(newer):
+            return self._merge(self._scan(parts))
+        merged = self._merge(self._match(oldest, newer, "left_semi").union(newer))
+        return self._match(oldest, newer, "left_anti").unionByName(merged)
+
+    def read_for(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
+        """The current rows of the given keys, and possibly of others.
+
+        Few keys spare the table from being shuffled. ``within``, a condition that all of the keys
+        meet, lets the scan skip files.
+        """
         parts = self._live(self._parts())
-        rows = self._scan(parts) if where is None else where(self._scan(parts))
+        rows = self._scan(parts) if within is None else self._scan(parts).where(within)
+        if parts and self._are_few(keys):
+            rows = self._match(rows, keys, "left_semi")
         return rows if len(parts) <= 1 else self._merge(rows)
 
     def read_commit(self, name: str) -> DataFrame:
@@ -145,13 +174,26 @@ class KeyedTable:
         merged = self._merge(rows.to(StructType.fromDDL(self.schema)))
         return self._folder.publish(merged, part.name)
 
+    def _match(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
+        """Filter by a broadcast of key hashes, whose size does not depend on the keys' length.
+
+        Should two keys share a hash, one row too many is merged, which does no harm.
+        """
+        key_hash = F.xxhash64(*self._key)
+        hashes = F.broadcast(few.select(key_hash.alias("_key_hash")))
+        return rows.join(hashes, key_hash == F.col("_key_hash"), how)
+
     def _fold(self, parts: list[_Part]) -> _Part:
         folded = _Part(parts[0].first, parts[-1].last, "")
         self._folder.publish(self._merge(self._scan(parts)), folded.name)
         return folded
 
     def _parts(self) -> list[_Part]:
-        return [_Part.named(name) for name in self._folder.names()]
+        parts = [_Part.named(name) for name in self._folder.names()]
+        numbers = [part.last for part in parts if part.commit]
+        if len(set(numbers)) < len(numbers):
+            raise ValueError(f"two jobs have written to {self._folder.path} at the same time")
+        return parts
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
@@ -159,6 +201,10 @@ class KeyedTable:
         paths = [f"{self._folder.path}/{part.name}" for part in parts]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    @staticmethod
+    def _are_few(keys: DataFrame) -> bool:
+        return keys.count() * KEY_ROW_BYTES <= MAX_BROADCAST_BYTES
+
     @staticmethod
     def _is_due(newest: list[_Part]) -> bool:
         return len(newest) == PARTS_PER_FOLD and len({p.last - p.first for p in newest}) == 1

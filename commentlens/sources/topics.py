@@ -53,7 +53,8 @@ class FolderTopic(AppendTable):
 class KafkaTopic:
     """A Kafka topic, which needs Spark's Kafka connector. Delivery is at least once.
 
-    Lost offsets fail the job unless ``options`` sets ``failOnDataLoss`` to ``false``.
+    Offsets that the broker has lost are passed over, and ``offset_gaps`` finds them afterwards. To
+    fail instead, set ``failOnDataLoss`` to ``true`` in ``options``.
     """
 
     spark: SparkSession
@@ -67,6 +68,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
             "includeHeaders": "true",
             "maxOffsetsPerTrigger": "100000000",
             **self.options,

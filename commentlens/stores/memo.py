@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.language import needs_translation
-from commentlens.operators.common import MAX_BROADCAST_ROWS, join_lookup
+from commentlens.operators.common import join_lookup
 from commentlens.operators.translation import TRANSLATED, Translator
 from commentlens.operators.user_code import FAILED, SKIPPED
 from commentlens.sources.commits import Commit
@@ -32,7 +30,7 @@ class TranslationMemo:
     """
 
     def __init__(self, spark: SparkSession, path: str, translator: Translator) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, _merge)
+        self._table = KeyedTable(spark, path, _SCHEMA, _KEY, _merge)
         self._translator = translator
 
     def translate(self, rows: DataFrame, commit: Commit | None = None) -> DataFrame:
@@ -64,23 +62,15 @@ class TranslationMemo:
 
         return translate
 
-    def entries(self, where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The whole memo, or the part to which ``where`` narrows it."""
-        return self._table.read(where).where(F.col("first_run").isNotNull())
+    def entries(self) -> DataFrame:
+        """The whole memo."""
+        return self._table.read().where(F.col("first_run").isNotNull())
 
     def _entries_for(self, rows: DataFrame, run: int) -> DataFrame:
         """One entry per distinct text of this run. Only those that the memo lacks are translated."""
         foreign = rows.where(_is_wanted())
         wanted = foreign.groupBy(*_KEY).agg(F.count("*").alias("uses"))
-
-        def concerned(memo: DataFrame) -> DataFrame:
-            # A small run spares the memo from being shuffled: only entries with a wanted hash go on.
-            if run == 1 or foreign.count() > MAX_BROADCAST_ROWS:
-                return memo
-            hashes = F.broadcast(foreign.select(F.xxhash64(*_KEY).alias("hash")))
-            return memo.join(hashes, F.xxhash64(*_KEY) == hashes["hash"], "left_semi")
-
-        looked_up = wanted.join(self.entries(concerned).drop("uses"), _KEY, "left")
+        looked_up = wanted.join(self._table.read_for(foreign).drop("uses"), _KEY, "left")
         is_known = F.col("first_run").isNotNull()
 
         fresh = self._translator(looked_up.where(~is_known).select(*_KEY, "uses"))

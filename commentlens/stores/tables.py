@@ -26,18 +26,18 @@ def latest_table(
 ) -> KeyedTable:
     """A table in which a key's row of the greatest ``version`` wins, in whatever order rows come."""
     return KeyedTable(
-        spark, path, schema, lambda rows: latest_per_key(rows, key, F.struct(*version))
+        spark, path, schema, key, lambda rows: latest_per_key(rows, key, F.struct(*version))
     )
 
 
 def counter_table(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> KeyedTable:
     """A table whose other columns are counters: an upsert adds to them."""
-    return KeyedTable(spark, path, schema, partial(sum_per_key, key=key))
+    return KeyedTable(spark, path, schema, key, partial(sum_per_key, key=key))
 
 
 def snapshot_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
     """A small table that is only ever replaced whole."""
-    return KeyedTable(spark, path, schema, lambda rows: rows)
+    return KeyedTable(spark, path, schema, [], lambda rows: rows)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
@@ -75,4 +75,4 @@ def current_results_table(spark: SparkSession, path: str) -> KeyedTable:
         )
         return merged.select("comment_id", "latest.*", "was_loaded").select(*rows.columns)
 
-    return KeyedTable(spark, path, f"{RESULT}, was_loaded boolean", merge)
+    return KeyedTable(spark, path, f"{RESULT}, was_loaded boolean", ["comment_id"], merge)

@@ -30,8 +30,10 @@ class ThreadStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._threads = KeyedTable(spark, f"{path}/threads", _THREADS, _merge_threads)
-        self._sightings = KeyedTable(spark, f"{path}/sightings", _SIGHTINGS, DataFrame.distinct)
+        self._threads = KeyedTable(spark, f"{path}/threads", _THREADS, _KEY, _merge_threads)
+        self._sightings = KeyedTable(
+            spark, f"{path}/sightings", _SIGHTINGS, [*_KEY, "fetch_id", "text_digest"], DataFrame.distinct
+        )
         self._fetches = latest_table(
             spark, f"{path}/fetches", _FETCHES, ["video_id"], "fetched_at", "page_id"
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from commentlens.operators.common import broadcast_if_few, latest_per_key
+from commentlens.operators.common import latest_per_key
 from commentlens.sources.commits import Commit
 from commentlens.sources.tables import KeyedTable
 from commentlens.stores.tables import latest_table
@@ -60,15 +60,9 @@ class RevisedTotals:
         latest = latest_per_key(incoming, ["comment_id"], "write_id")
         if not self._ledger.commits():
             return latest
-        ids = incoming.select("comment_id")
-        count, low, high = ids.agg(F.count("*"), F.min("comment_id"), F.max("comment_id")).first()
-
-        def concerned(ledger: DataFrame) -> DataFrame:
-            # The range skips most files, and a small load spares the rest from being shuffled.
-            nearby = ledger.where(F.col("comment_id").between(low, high))
-            return nearby.join(broadcast_if_few(ids, count), "comment_id", "left_semi")
-
-        known = self._ledger.read(concerned).select(
+        # Ids rise with time and revisions follow soon, so their range skips most of the ledger.
+        low, high = incoming.agg(F.min("comment_id"), F.max("comment_id")).first()
+        known = self._ledger.read_for(incoming, F.col("comment_id").between(low, high)).select(
             "comment_id", F.col("write_id").alias("former_id"), F.col("counted").alias("former")
         )
         is_news = F.col("former_id").isNull() | (F.col("write_id") > F.col("former_id"))

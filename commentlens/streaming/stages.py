@@ -11,7 +11,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.functions.payloads import utf8_text
 from commentlens.ml.sentiment import classify
 from commentlens.operators import messages as M
 from commentlens.operators.common import cached, spread
@@ -86,7 +85,7 @@ def start_scoring(
             return publish(scored, commit)
         with cached(scored):
             views = {
-                "raw": scored.select("message_id", utf8_text(F.col("value")).alias("raw_data")),
+                "raw": M.as_text(scored).select("message_id", "key_text", F.col("value_text").alias("raw_data")),
                 "parsed": scored.withColumn("sentiment", F.col("_incoming")).select(
                     "message_id", *M.ENRICHED_FIELDS
                 ),

@@ -19,7 +19,8 @@ from tests import awkward
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "commentlens tests",
-        "local[*]",
+        # A task may fail once, as when its executor is lost.
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",

@@ -129,10 +129,10 @@ def test_foreign_kafka_records_get_ids_that_rise_with_the_offset(spark):
 
 
 def test_kafka_options(spark):
-    topic = KafkaTopic(spark, "broker.example:9092", "raw", {"failOnDataLoss": "false", "kafka.client.id": "a"})
-    assert {"subscribe": "raw", "startingOffsets": "earliest", "failOnDataLoss": "false"}.items() <= (
-        topic.read_options().items()
-    )
+    defaults = {"subscribe": "raw", "startingOffsets": "earliest", "failOnDataLoss": "false"}
+    assert defaults.items() <= KafkaTopic(spark, "broker.example:9092", "raw").read_options().items()
+    topic = KafkaTopic(spark, "broker.example:9092", "raw", {"failOnDataLoss": "true", "kafka.client.id": "a"})
+    assert topic.read_options()["failOnDataLoss"] == "true"
     assert topic.write_options() == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "topic": "raw",

@@ -94,10 +94,10 @@ def test_a_hot_key_is_split_when_the_lookup_side_is_too_large_to_broadcast(spark
         assert "skew=true" in plan_of(counted)
 
 
-def test_only_a_counted_few_are_broadcast(spark):
+def test_only_rows_of_a_small_measured_size_are_broadcast(spark):
     rows = spark.range(1)
-    assert common.broadcast_if_few(rows, common.MAX_BROADCAST_ROWS) is not rows
-    assert common.broadcast_if_few(rows, common.MAX_BROADCAST_ROWS + 1) is rows
+    assert common.broadcast_if_small(rows, common.MAX_BROADCAST_BYTES) is not rows
+    assert common.broadcast_if_small(rows, common.MAX_BROADCAST_BYTES + 1) is rows
 
 
 def test_input_that_is_already_split_is_not_shuffled(spark):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from commentlens.sources import tables
@@ -33,6 +35,17 @@ def test_a_failed_write_leaves_nothing_visible_and_can_be_repeated(spark, tmp_pa
     assert table.write(spark.range(100), Commit("load")) == table.read().count() == 100
 
 
+def test_a_task_that_dies_halfway_is_neither_written_nor_counted_twice(spark, tmp_path):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    assert table.write(spark.range(0, 100, 1, 4).mapInArrow(die_on_the_first_attempt, "id bigint"), Commit()) == 100
+    assert rows_of(table.read()) == [(n,) for n in range(100)]
+
+
 def test_a_table_refuses_a_stream_with_another_checkpoint(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.write(spark.range(1), Commit("0", "first-stream"))
@@ -73,6 +86,34 @@ def test_upserts_survive_folding(spark, tmp_path, monkeypatch):
     assert counters.upsert(batch, Commit("batch-13")) == 0
 
 
+@pytest.mark.parametrize("few", [True, False], ids=["few upserts", "too many to broadcast"])
+def test_a_large_table_is_read_without_shuffling_its_untouched_rows(spark, tmp_path, monkeypatch, few):
+    if not few:
+        monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+    table = latest_table(spark, str(tmp_path), "id bigint, version int, note string", ["id"], "version")
+    table.upsert(spark.range(20_000).selectExpr("nullif(id, 0) id", "1 version", "sha(string(id)) note"), Commit())
+    changes = spark.createDataFrame([(None, 2, "newer"), (1, 0, "older"), (2, 2, "newer"), (-1, 0, "new")], table.schema)
+    table.upsert(changes.coalesce(1), Commit())
+
+    current = table.read()
+    assert ("LeftAnti" in current._jdf.queryExecution().optimizedPlan().toString()) == few
+    assert current.count() == 20_001
+    changed = [(-1, 0, "new"), (2, 2, "newer"), (None, 2, "newer")]
+    assert rows_of(current.where("version <> 1")) == changed
+    asked_for = table.read_for(changes)
+    assert rows_of(asked_for.where("version <> 1")) == changed
+    assert asked_for.count() == (4 if few else 20_001)
+
+
+def test_two_writers_at_once_are_noticed(spark, tmp_path):
+    table = counter_table(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.upsert(spark.range(1), Commit("mine"))
+    [part] = tmp_path.glob("*-mine")
+    shutil.copytree(part, part.with_name(part.name.replace("mine", "theirs")))
+    with pytest.raises(ValueError, match="at the same time"):
+        table.read()
+
+
 def test_replacing_hides_all_earlier_rows(spark, tmp_path):
     table = snapshot_table(spark, str(tmp_path), "id bigint")
     for size in (3, 0, 2):
