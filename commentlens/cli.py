@@ -237,13 +237,22 @@ def store(
 
 
 def upsert(
-    spark: SparkSession, schedule: Schedule, source: str, vocabulary: str, table: str, quarantine: str
+    spark: SparkSession,
+    schedule: Schedule,
+    source: str,
+    vocabulary: str,
+    table: str,
+    quarantine: str,
+    results: str | None = None,
 ) -> Job:
-    """Score the preprocessed topic into a table with one row per comment."""
+    """Score the preprocessed topic into a table with one row per comment, begun from --results."""
+    current = tables.current_results_table(spark, table)
+    if results:
+        tables.load_starting_results(current, read_files(spark, results, schemas.RESULT_WRITE))
     return stages.start_results_upsert(
         open_topic(spark, source).stream(),
         _vocabulary(spark, vocabulary).lexicon,
-        tables.current_results_table(spark, table),
+        current,
         tables.quarantine_table(spark, quarantine),
         schedule,
     )

@@ -74,7 +74,7 @@ def audit_labels(examples: DataFrame) -> dict[str, int]:
     """Count the examples that are ``usable``, and the others by their problem."""
     verdict = F.coalesce("problem", F.lit("usable"))
     counts = dict(with_label(examples).groupBy(verdict).count().collect())
-    log.info("labelled examples: %s", counts)
+    log.log(logging.WARNING if counts.keys() - {"usable"} else logging.INFO, "labelled examples: %s", counts)
     return counts
 
 

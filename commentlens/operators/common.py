@@ -14,6 +14,9 @@ MAX_BROADCAST_BYTES = 32 << 20
 KEY_ROW_BYTES = 16
 COLUMN_BYTES = 8
 
+# Keeps a small batch on a large cluster from becoming thousands of tiny tasks and files.
+MAX_TASKS_PER_SPLIT = 8
+
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add or replace a column that is costly to compute.
@@ -25,12 +28,14 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for text work on an input of few splits. Larger inputs are not shuffled.
+    """Put idle cores to work on an input of few splits. Larger inputs are not shuffled.
 
     Meant for rows as they come from a source: to count partitions, Spark runs any shuffle before them.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if splits == 0 or 2 * splits > cores:
+        return rows
+    return rows.repartition(min(cores, MAX_TASKS_PER_SPLIT * splits))
 
 
 @contextmanager

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.payloads import utf8_text
 from commentlens.operators.messages import ENRICHED_FIELDS, decode_enriched
-from commentlens.operators.reports import current_results
 from commentlens.plans.workspace import Workspace
-from commentlens.sources.commits import Commit
 from commentlens.sources.data_folder import DataFolder
 from commentlens.sources.tables import AppendTable
-from commentlens.stores.tables import comments_by_text_table, comments_table, current_results_table
+from commentlens.stores.tables import (
+    comments_by_text_table,
+    comments_table,
+    current_results_table,
+    load_starting_results,
+)
 from commentlens.streaming import stages
 
 
@@ -75,8 +78,7 @@ def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = DataFolder(spark, data_dir), Workspace(spark, "results-upsert")
     fields = ("video_id", "comment", "language", "country", "sentiment")
     table = current_results_table(spark, work.path("results"))
-    stored = current_results(data.table("stored_results"), "ts", "translated_comment", *fields)
-    table.upsert(stored, Commit("start"))
+    load_starting_results(table, data.table("stored_results"))
     stages.start_results_upsert(
         data.stream("enriched_messages"), data.vocabulary.lexicon, table, work.quarantine, work.schedule
     ).wait()

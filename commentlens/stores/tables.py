@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.operators.common import latest_per_key, sum_per_key
+from commentlens.operators.reports import current_results
 from commentlens.sources import schemas
+from commentlens.sources.commits import Commit
 from commentlens.sources.tables import AppendTable, KeyedTable
 
 COMMENT = "message_id bigint, comment string, sentiment string"
@@ -76,3 +78,9 @@ def current_results_table(spark: SparkSession, path: str) -> KeyedTable:
         return merged.select("comment_id", "latest.*", "was_loaded").select(*rows.columns)
 
     return KeyedTable(spark, path, f"{RESULT}, was_loaded boolean", ["comment_id"], merge)
+
+
+def load_starting_results(table: KeyedTable, writes: DataFrame) -> int:
+    """Fill a ``current_results_table`` with each comment's latest write. Doing it again adds nothing."""
+    fields = ("video_id", "ts", "comment", "translated_comment", "language", "country", "sentiment")
+    return table.upsert(current_results(writes, *fields), Commit("start"))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 import pytest
 
 from commentlens import cli
-from commentlens.plans import ingest_sql, reports_sql
+from commentlens.plans import ingest_sql, reports_sql, stages_sql
 from commentlens.plans.catalog import named_queries
 from commentlens.sources.topics import KafkaTopic
 from commentlens.stores.dashboard import Dashboard
@@ -106,6 +106,16 @@ def test_a_live_job_stops_cleanly_on_ctrl_c(spark, run, tmp_path):
     assert not spark.streams.active
 
 
+def test_upserts_onto_earlier_results_across_two_runs(spark, drain, awkward_dir, tmp_path):
+    sources = "--source %enriched_messages.parquet --results %stored_results.parquet --vocabulary %"
+    line = f"upsert {sources} --table @current --quarantine @q"
+    assert drain(line)["stored"] > 0
+    assert drain(line) == {}
+    current = current_results_table(spark, f"{tmp_path}/current").read().select("comment_id", "comment", "sentiment")
+    expected = f"SELECT comment_id, comment, sentiment FROM ({stages_sql.UPSERTED_RESULTS_SQL})"
+    assert_matches_sql(current, expected, awkward_dir)
+
+
 def test_a_named_load_is_published_once(run):
     line = "publish --comments %video_comments.parquet --topic @raw --quarantine @q --load monday --max-bytes 40"
     assert min(run(line).values()) > 0

@@ -100,11 +100,12 @@ def test_only_rows_of_a_small_measured_size_are_broadcast(spark):
     assert common.broadcast_if_small(rows, common.MAX_BROADCAST_BYTES + 1) is rows
 
 
-def test_input_that_is_already_split_is_not_shuffled(spark):
-    cores = spark.sparkContext.defaultParallelism
-    rows = spark.range(0, 100, 1, cores)
-    assert common.spread(rows) is rows
-    assert 2 * common.spread(rows.coalesce(1)).rdd.getNumPartitions() > cores
+@pytest.mark.parametrize(("cores", "splits", "tasks"), [(8, 1, 8), (8, 4, 8), (8, 5, 5), (8, 40, 40), (4000, 2, 16)])
+def test_only_input_of_few_splits_is_spread(spark, monkeypatch, cores, splits, tasks):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    rows = spark.range(0, 100, 1, splits)
+    assert common.spread(rows).rdd.getNumPartitions() == tasks
+    assert (common.spread(rows) is rows) == (tasks == splits)
 
 
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
