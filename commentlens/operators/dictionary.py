@@ -18,6 +18,12 @@ from commentlens.operators.common import join_lookup
 MAX_EMBEDDED_ENTRIES = 50_000
 MAX_ENTRY_BYTES = 250
 
+# By default JSON drops microseconds, and rows that differ only in those would look like copies.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def fetch_if_small(entries: DataFrame, max_entries: int) -> dict[str, Any] | None:
     """The ``key`` and ``value`` columns as a dict, or None if they exceed the size bounds.
@@ -64,28 +70,30 @@ class Dictionary:
         return literal_lookup(mapping, self._entries.schema["value"].dataType.simpleString())
 
     def _join(self, rows: DataFrame, keys: Column, into: str) -> DataFrame:
-        """Look up each distinct list of keys once, and hand the answer to all rows that have it.
+        """Split each row into its words, join those, and put the row together again, in one pass.
 
-        Lists are known by their content, which a retried task finds again, unlike generated row
-        numbers.
+        A row is known by its content and its task, which a retried task finds again, unlike a
+        generated number. Exact copies within a task therefore become one, and are counted.
         """
-        keyed = rows.withColumn("_keys", keys).withColumn(
-            "_list", digest(F.to_json(F.struct("_keys")))
-        )
-        words = (
-            keyed.select("_list", "_keys")
-            .distinct()
-            .select("_list", F.posexplode("_keys").alias("place", "key"))
-        )
-        answers = (
-            join_lookup(words, self._entries, ["key"])
-            .groupBy("_list")
-            .agg(F.collect_list(F.struct("place", "value")).alias("found"))
-            .select("_list", F.array_sort("found")["value"].alias(into))
-        )
-        no_keys = F.when(F.col("_keys").isNotNull(), F.array().cast(answers.schema[into].dataType))
-        return (
-            join_lookup(keyed, answers, ["_list"])
-            .withColumn(into, F.coalesce(into, no_keys))
-            .drop("_list", "_keys")
+        row, listed = F.col("_row"), F.col("_keys")
+        identity = digest(F.to_json(F.struct(row, F.spark_partition_id()), _EXACT_TIMES))
+        packed = rows.select(F.struct("*").alias("_row"), keys.alias("_keys"))
+
+        # The row itself travels with its first word only, or alone if it has none.
+        def piece(key: Column, place: Column) -> Column:
+            head = F.when(place == 0, F.struct(row, F.array_size(listed).alias("words")))
+            return F.struct(key.alias("key"), place.alias("place"), head.alias("head"))
+
+        at_least_one = F.when(F.array_size(listed) > 0, listed).otherwise(F.array(F.lit(None)))
+        pieces = packed.withColumn("_id", identity).select("_id", F.inline(F.transform(at_least_one, piece)))
+        rebuilt = (
+            join_lookup(pieces, self._entries, ["key"])
+            .groupBy("_id")
+            .agg(
+                F.first("head", ignorenulls=True).alias("head"),
+                F.count("head").alias("copies"),
+                F.array_sort(F.collect_set(F.struct("place", "value")))["value"].alias("found"),
+            )
         )
+        copied = rebuilt.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+        return copied.select("head._row.*", F.slice("found", 1, F.col("head.words")).alias(into))

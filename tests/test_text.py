@@ -20,6 +20,7 @@ from commentlens.operators.vocabulary import Vocabulary
 from commentlens.sources.data_folder import DataFolder
 from tests import awkward, by_hand
 from tests.building import in_order, numbered
+from tests.comparing import rows_of
 
 CLEANED = {
     "  Great VIDEO!!!  ": "great video",
@@ -201,6 +202,21 @@ def test_the_end_of_a_very_long_text_counts(spark, vocabulary):
     assert english.endswith("thumbs_up a video es very Good!")
 
 
+def test_copies_and_near_copies_keep_their_own_rows(spark, either_vocabulary):
+    rows = spark.range(0, 40, 1, 2).selectExpr(
+        "timestamp_micros(id % 2) AS ts", "get(array('good', 'bad bad', '', NULL, 'good'), int(id % 5)) AS comment"
+    )
+    scored = with_polarity(rows, either_vocabulary.lexicon)
+    expected = rows.selectExpr("*", "CASE comment WHEN 'good' THEN 1 WHEN 'bad bad' THEN 2 ELSE 0 END AS hits")
+    assert rows_of(scored, "ts", "comment", "hits") == rows_of(expected)
+
+
+def test_the_input_is_read_once_however_many_tables_are_consulted(spark, either_vocabulary):
+    rows = spark.range(10).selectExpr("string(id) AS comment")
+    scored = with_sentiment(enrich(rows, either_vocabulary), either_vocabulary.lexicon, "translated_comment")
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 10") == 1
+
+
 def test_one_oversized_entry_is_enough_to_join_instead(spark):
     glossary = spark.createDataFrame([("es", "uno", "one" * 100)], "language string, word string, translation string")
     assert not Vocabulary(lambda name: glossary).glossary.is_embedded
