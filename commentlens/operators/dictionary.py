@@ -90,7 +90,8 @@ class Dictionary:
             join_lookup(pieces, self._entries, ["key"])
             .groupBy("_id")
             .agg(
-                F.first("head", ignorenulls=True).alias("head"),
+                # All heads are equal. Unlike first(), this does not copy the row again for each word.
+                F.mode("head").alias("head"),
                 F.count("head").alias("copies"),
                 F.array_sort(F.collect_set(F.struct("place", "value")))["value"].alias("found"),
             )

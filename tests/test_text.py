@@ -194,9 +194,10 @@ def test_scoring_agrees_with_exact_fractions(spark, either_vocabulary, random_te
     assert labels == list(map(by_hand.label, random_texts))
 
 
-def test_the_end_of_a_very_long_text_counts(spark, vocabulary):
+def test_the_end_of_a_very_long_text_counts(spark, either_vocabulary):
     text = "oven 👍 " * 50_000 + " " * 200_000 + "el video es muy bueno"
-    scored = with_polarity(enrich(numbered(spark, [text]), vocabulary), vocabulary.lexicon, "translated_comment")
+    enriched = enrich(numbered(spark, [text]), either_vocabulary)
+    scored = with_polarity(enriched, either_vocabulary.lexicon, "translated_comment")
     [(language, english, hits)] = in_order(scored, "language", "translated_comment", "hits")
     assert (language, hits) == ("es", 50_001)
     assert english.endswith("thumbs_up a video es very Good!")
@@ -204,11 +205,13 @@ def test_the_end_of_a_very_long_text_counts(spark, vocabulary):
 
 def test_copies_and_near_copies_keep_their_own_rows(spark, either_vocabulary):
     rows = spark.range(0, 40, 1, 2).selectExpr(
-        "timestamp_micros(id % 2) AS ts", "get(array('good', 'bad bad', '', NULL, 'good'), int(id % 5)) AS comment"
+        "timestamp_micros(id % 2) AS ts",
+        "get(array('good', 'bad bad', '', NULL, 'good'), int(id % 5)) AS comment",
+        "map('bytes', binary('x')) AS extra",
     )
     scored = with_polarity(rows, either_vocabulary.lexicon)
     expected = rows.selectExpr("*", "CASE comment WHEN 'good' THEN 1 WHEN 'bad bad' THEN 2 ELSE 0 END AS hits")
-    assert rows_of(scored, "ts", "comment", "hits") == rows_of(expected)
+    assert rows_of(scored.drop("polarity")) == rows_of(expected)
 
 
 def test_the_input_is_read_once_however_many_tables_are_consulted(spark, either_vocabulary):
