@@ -1,0 +1,103 @@
+"""Searching all vectors for a set of queries, in tiles of bounded size.
+
+Vectors are dealt into shards and queries into blocks by a hash of their id, so a crowd of equal vectors is
+spread like any others. A task searches one shard for one block, and the best of all shards are merged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from commentlens.llm.batches import ranges
+from commentlens.operators.common import top_per_group
+
+SHARD_VECTORS = 16_384
+BLOCK_QUERIES = 4_096
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """Distinct rows in the order of ``ids``, padded with zeros to one width."""
+
+    ids: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, width: int) -> Vectors:
+        """From the columns ``vec_id`` and ``embedding``."""
+        rows = rows.sort_by("vec_id")
+        lists = rows["embedding"].combine_chunks()
+        lengths, flat = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()
+        values = np.zeros(len(rows) * width, flat.dtype)
+        values[ranges(np.arange(len(rows)) * width, lengths)] = flat
+        return cls(rows["vec_id"].to_numpy(), values.reshape(len(rows), width))
+
+
+# Given a block of queries and a shard, yields for each query in turn its best places in the shard and their scores.
+type TileSearch = Callable[[Vectors, Vectors], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+
+def finite_vectors(rows: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` of the rows that have both, without a null or non-finite component."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    return rows.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & finite)
+
+
+def best_first(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` highest scores, ties to the smaller id."""
+    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+    return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]
+
+
+class Tiling:
+    """The tiles for searching ``vectors``. Of rows that share an id, the one with the greatest vector counts."""
+
+    def __init__(self, vectors: DataFrame, queries: DataFrame, shard_vectors: int, block_queries: int) -> None:
+        sizes = [F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(0))]
+        (count, width), (self.query_count, query_width) = (rows.agg(*sizes).first() for rows in (vectors, queries))
+        self.width = max(width, query_width, 1)
+        self._shards, self._block_queries = max(1, -(-count // shard_vectors)), block_queries
+        self.vectors, self.queries = (
+            rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding")) for rows in (vectors, queries)
+        )
+
+    def nearest(self, search: TileSearch, k: int, score_type: str, queries: DataFrame | None = None) -> DataFrame:
+        """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best over all shards.
+
+        ``queries``, if given, must be few enough for one block.
+        """
+        width, shards = self.width, self._shards
+        blocks = 1 if queries else max(1, -(-self.query_count // self._block_queries))
+        schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": {"long": "int64"}.get(score_type, "double")})
+
+        def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+            if not (len(block) and len(shard)):
+                return schema.empty_table()
+            asked, held = Vectors.of(block, width), Vectors.of(shard, width)
+            places, scores = zip(*search(asked, held))
+            askers = np.repeat(asked.ids, [len(found) for found in places])
+            return pa.table([askers, held.ids[np.concatenate(places)], np.concatenate(scores)], schema=schema)
+
+        def tiled(rows: DataFrame, shard: Column, block: Column):
+            dealt = rows.withColumn("shard", shard).withColumn("block", block)
+            return dealt.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
+
+        asking = tiled(queries or self.queries, _every(shards), _one_of(blocks))
+        found = asking.cogroup(tiled(self.vectors, _one_of(shards), _every(blocks)))
+        found = found.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
+        ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _one_of(count: int) -> Column:
+    return F.pmod(F.hash("vec_id"), F.lit(count))
+
+
+def _every(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
