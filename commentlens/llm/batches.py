@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 # A task's working arrays are a few dozen times this size, or that of its longest text.
 SLICE_BYTES = 2 << 20
 
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# Masks that keep the first 0 to 8 bytes of a little-endian integer.
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 _LONG_WORD_BYTES = 64
 
 
@@ -91,19 +93,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def eights_of(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as a little-endian integer, with zeros past the end."""
+    return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
+
+
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of bytes, taken eight bytes at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
-    lengths = ends - starts
-    hashes = scramble(scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64))
+    eights, lengths = eights_of(data), ends - starts
+    hashes = scramble(scramble(eights[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64))
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):
         left = lengths[longer] - done
-        hashes[longer] = scramble(hashes[longer] ^ (eights[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]))
+        hashes[longer] = scramble(hashes[longer] ^ (eights[starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)]))
         longer = longer[left > 8]
     for run in longer:
-        hashes[run] = xxhash.xxh3_64_intdigest(padded[starts[run] : ends[run]])
+        hashes[run] = xxhash.xxh3_64_intdigest(data[starts[run] : ends[run]])
     return hashes
 
 

@@ -1,12 +1,15 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A sentence's probability is a logistic function of its words. A document's is their noisy-or,
-``1 - (1 - leak) * prod(1 - p)``, where the leak stands for labels that no sentence explains. Only documents
-are labelled; fitting the noisy-or to them teaches the sentence model, which then points at the offenders.
+Cues are words and their stems, so that an insult is known in any inflection. Each cued word makes its sentence
+toxic with its own probability, and a document's score is the noisy-or of its sentences',
+``1 - (1 - leak) * prod(1 - p)``, where the leak stands for labels that no sentence explains. Only documents are
+labelled; fitting the noisy-or to them teaches the sentence model, which then points at the offenders. A
+sentence without a cue adds nothing, so length alone never makes a document toxic.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,21 +19,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.llm.adam import minimise, sigmoid
-from commentlens.llm.batches import find_runs, hash_runs, offsets_of, text_bytes, text_slices, with_analysis
+from commentlens.llm.batches import (
+    LOW_BYTES,
+    eights_of,
+    find_runs,
+    hash_runs,
+    offsets_of,
+    scramble,
+    text_bytes,
+    text_slices,
+    with_analysis,
+)
 from commentlens.operators.common import top_per_group
 
 THRESHOLD = 0.7
 SAMPLE_DOCUMENTS = 6_000
-SAMPLE_BYTES = 16 << 20
+SAMPLE_BYTES = 12 << 20
 
-# A word enters the model if it leans towards toxic documents, at this expected share of false discoveries.
-_FALSE_DISCOVERIES = 0.2
+# A stem is the start of a longer word.
+_STEM_BYTES = range(4, 9)
 
-# An ordinary sentence must count for so little that the longest clean document stays clean.
-_SENTENCE_BIAS = -16.0
+# A cue is as likely real as not if it has the evidence that the best of all cues has by chance. One that falls
+# short by less than this, in nats, is still fitted, in case nothing else explains its documents.
+_DOUBTFUL_MARGIN = 4.0
 
-# Each word's weight is drawn gently towards where it started.
-_PULL = 0.02
+# The prior on a real cue: so many more documents that hold nothing else, and the share of them that is toxic.
+# Until the labels say more, one such word is therefore not enough to reject a document, and two are.
+_PRIOR_DOCUMENTS = 3.0
+_PRIOR_PROBABILITY = 0.55
+
+# Cues weaker than this are noise, which would add up over a long document.
+_MIN_PROBABILITY = 0.05
 
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _IN_SENTENCE = np.array([chr(byte) not in ".!?\n\r" for byte in range(256)])
@@ -44,31 +63,39 @@ _FIELDS = "score double, predicted int, toxic_sentences array<struct<start: long
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of the sorted word hashes ``terms``, and the leak."""
+    """Hashes of ``cues``, the surest first, the hazard ``-log(1 - p)`` of each, and the leak."""
 
-    terms: np.ndarray
-    weights: np.ndarray
+    cues: np.ndarray
+    hazards: np.ndarray
     leak: float
 
 
+def _cues(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word numbers and their cues: first the whole words, then the stems of each length."""
+    hashes, heads, lengths = words
+    yield np.arange(len(hashes)), hashes
+    for length in _STEM_BYTES:
+        longer = np.flatnonzero(lengths > length)
+        yield longer, scramble(heads[longer] & LOW_BYTES[length])
+
+
 class _Sentences:
-    """The sentences of some texts and the hashes of their words, in lower case."""
+    """The sentences of some texts. ``words`` has each word's hash, first eight bytes and length, in lower case."""
 
     def __init__(self, texts: pa.Array) -> None:
-        data, self._offsets = text_bytes(texts)
-        self._data = data
-        self._starts, self._ends = find_runs(_IN_SENTENCE.take(data), self._offsets)
+        self._data, self._offsets = text_bytes(texts)
+        self._starts, self._ends = find_runs(_IN_SENTENCE.take(self._data), self._offsets)
         self.text_of = np.searchsorted(self._offsets, self._starts, "right") - 1
 
         # Lower case can change a text's length but not its sentences, which are found in it again.
         lower, offsets = text_bytes(pc.utf8_lower(texts))
+        self._lower_starts, _ = find_runs(_IN_SENTENCE.take(lower), offsets)
         in_word = _IN_WORD.take(lower)
         for lead, length in _SYMBOL_LEADS.items():
             in_word[np.flatnonzero(lower == lead)[:, None] + np.arange(length)] = False
-        self._word_starts, word_ends = find_runs(in_word, offsets)
-        same = np.array_equal(offsets, self._offsets) and np.array_equal(lower < 128, data < 128)
-        self._lower_starts = self._starts if same else find_runs(_IN_SENTENCE.take(lower), offsets)[0]
-        self.words = hash_runs(lower, self._word_starts, word_ends)
+        self._word_starts, ends = find_runs(in_word, offsets)
+        hashes, heads = hash_runs(lower, self._word_starts, ends), eights_of(lower)[self._word_starts]
+        self.words = np.stack([hashes, heads, (ends - self._word_starts).view(np.uint64)])
 
     def holding(self, words: np.ndarray) -> np.ndarray:
         """The sentence in which each of the words with these numbers stands."""
@@ -81,15 +108,18 @@ class _Sentences:
         origin, start, end = (places - np.searchsorted(trailing, places) for places in bounds)
         return start - origin, end - origin
 
-
-def _find_terms(terms: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words are terms, and the numbers of those terms."""
-    likely = np.zeros(1 << 16, bool)
-    likely[terms >> 48] = True
-    found = np.flatnonzero(likely.take((words >> 48).view(np.int64)))
-    numbers = np.minimum(np.searchsorted(terms, words[found]), len(terms) - 1)
-    real = terms[numbers] == words[found]
-    return found[real], numbers[real]
+    def find(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word that has one of ``cues``, its sentence and the number of the first that it has."""
+        order, likely = np.argsort(cues), np.zeros(1 << 16, bool)
+        likely[cues >> 48] = True
+        first = np.full(self.words.shape[1], len(cues))
+        for words, hashes in _cues(self.words):
+            found = np.flatnonzero(likely.take((hashes >> 48).view(np.int64)))
+            numbers = order[np.minimum(np.searchsorted(cues, hashes[found], sorter=order), len(cues) - 1)]
+            real = cues[numbers] == hashes[found]
+            np.minimum.at(first, words[found[real]], numbers[real])
+        cued = np.flatnonzero(first < len(cues))
+        return self.holding(cued), first[cued]
 
 
 def train_toxicity(
@@ -117,59 +147,76 @@ def train_toxicity(
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
     # Weights that give the classes the shares which they have among all labels.
     importance = np.array([class_sizes.get(label, 0) / max((toxic == label).sum(), 1) for label in (0, 1)])[1 * toxic]
-    return _fit(examples["text"].combine_chunks(), toxic, importance / importance.mean())
+    return fit_noisy_or(examples["text"].combine_chunks(), toxic, importance / importance.mean())
+
 
+def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> ToxicityModel:
+    """Maximise the likelihood of the texts' labels, each weighted by its ``importance``.
 
-def _fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> ToxicityModel:
-    hashes, in_sentence, in_text, sentences, seen = [], [], [], 0, 0
+    A word counts by its surest cue alone, since a word and its stems are one piece of evidence.
+    """
+    cues, belief = _screen(texts, toxic)
+    in_text, numbers, seen = [], [], 0
     for part in text_slices(texts):
         split = _Sentences(part)
-        hashes.append(split.words)
-        in_sentence.append(sentences + split.holding(np.arange(len(split.words))))
-        in_text.append(seen + split.text_of)
-        sentences, seen = sentences + len(split.text_of), seen + len(part)
-    vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
-    sentence_of, text_of = np.concatenate(in_sentence), np.concatenate(in_text)
-
-    terms, precision = _screen(words, text_of[sentence_of], toxic, importance, len(vocabulary))
-    hits, term = _find_terms(vocabulary[terms], vocabulary[words])
-    marked, sentence = np.unique(sentence_of[hits], return_inverse=True)
-    text = text_of[marked]
-
-    start = np.log(precision / (1 - precision)) - _SENTENCE_BIAS
-    weights, leak_logit = start.copy(), np.array([-3.0])
+        sentences, found = split.find(cues)
+        in_text.append(seen + split.text_of[sentences])
+        numbers.append(found)
+        seen += len(part)
+    pairs, times = np.unique(np.concatenate(numbers) * len(texts) + np.concatenate(in_text), return_counts=True)
+    cue, text = np.divmod(pairs, len(texts))
+    logits, leak_logit = np.full(len(cues), -2.0), np.array([-4.0])
 
     def gradients() -> list[np.ndarray]:
-        logits = _SENTENCE_BIAS + np.bincount(sentence, weights[term], len(marked))
-        hazard = np.logaddexp(0, leak_logit) + np.bincount(text, np.logaddexp(0, logits), len(toxic))
+        hazard = np.logaddexp(0, leak_logit) + np.bincount(text, times * np.logaddexp(0, logits)[cue], len(texts))
         # The log-likelihood of a document is -hazard if it is clean and log(1 - exp(-hazard)) if it is toxic.
         slope = importance * np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-9, 50)), 1)
-        by_term = np.bincount(term, (slope[text] * sigmoid(logits))[sentence], len(weights))
-        return [by_term + _PULL * (weights - start), slope.sum() * sigmoid(leak_logit)]
+        by_cue = np.bincount(cue, times * slope[text], len(cues))
+        return [sigmoid(logits) * (by_cue + _PRIOR_DOCUMENTS) - _PRIOR_DOCUMENTS * _PRIOR_PROBABILITY * belief, sigmoid(leak_logit) * (slope.sum() + 1)]
 
-    minimise([weights, leak_logit], gradients, steps=300, rate=0.3)
-    return ToxicityModel(vocabulary[terms], weights, float(sigmoid(leak_logit)[0]))
+    minimise([logits, leak_logit], gradients, steps=300, rate=0.2)
+    strong = sigmoid(logits) >= _MIN_PROBABILITY
+    return ToxicityModel(cues, np.logaddexp(0, logits) * strong, float(sigmoid(leak_logit)[0]))
 
 
-def _screen(
-    words: np.ndarray, texts: np.ndarray, toxic: np.ndarray, importance: np.ndarray, vocabulary: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The words that toxic texts hold more often than their length explains, and how often they mean toxic.
+def _screen(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cues that lean towards toxic texts, the surest first, and the probability that each does so not by chance.
 
-    The test is a likelihood ratio of document frequencies, with the Benjamini-Hochberg bar.
+    A word counts once between the same two neighbours, so copies and repeated lines prove nothing. A cue is
+    tested against the words that it is found among, so a language or subject with many toxic texts does not
+    make its ordinary words suspect.
     """
-    pairs = np.sort(words * len(toxic) + texts)
-    word, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(toxic))
-    in_all, in_toxic = np.bincount(word, minlength=vocabulary), np.bincount(word, toxic[text], vocabulary)
-    chance = np.clip(toxic[text].sum() / max(len(text), 1), 1e-6, 1 - 1e-6)
-    share = np.clip(in_toxic / np.maximum(in_all, 1), 1e-9, 1 - 1e-9)
-    evidence = in_toxic * np.log(share / chance) + (in_all - in_toxic) * np.log((1 - share) / (1 - chance))
-    tested = np.flatnonzero((share > chance) & (in_toxic > 1))
-    tested = tested[np.argsort(-evidence[tested], kind="stable")]
-    passing = np.flatnonzero(np.exp(-evidence[tested]) * len(tested) <= _FALSE_DISCOVERIES * np.arange(1, len(tested) + 1))
-    terms = np.sort(tested[: passing.max(initial=-1) + 1])
-    weighted = [np.bincount(word, (importance * side)[text], vocabulary)[terms] for side in (toxic, True)]
-    return terms, (weighted[0] + 0.05) / (weighted[1] + 0.1)
+    words, in_text, seen = [], [], 0
+    for part in text_slices(texts):
+        split = _Sentences(part)
+        words.append(split.words)
+        in_text.append(seen + split.text_of[split.holding(np.arange(split.words.shape[1]))])
+        seen += len(part)
+    words, text = np.hstack(words), np.concatenate(in_text)
+    settings = scramble(scramble(np.roll(words[0], 1)) + words[0]) + np.roll(words[0], -1)
+    _, distinct = np.unique(settings + toxic[text], return_index=True)
+    words, text = words[:, distinct], text[distinct]
+
+    cues, evidence, purity, tested, usual = [], [], [], 1, None
+    for having, hashes in _cues(words):
+        values, cue, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        in_toxic = np.bincount(cue, toxic[text[having]], len(values))
+        if usual is None:
+            # The toxic share of a text's words elsewhere, in which common words have most say.
+            elsewhere = np.bincount(text, in_toxic[cue] - toxic[text] + 1, len(texts))
+            usual = elsewhere / np.bincount(text, counts[cue] + 1, len(texts)).clip(1)
+        chance = np.clip(np.bincount(cue, usual[text[having]], len(values)) / counts, 1e-6, 1 - 1e-6)
+        share = np.clip(in_toxic / counts, 1e-9, 1 - 1e-9)
+        ratio = in_toxic * np.log(share / chance) + (counts - in_toxic) * np.log((1 - share) / (1 - chance))
+        leaning = (share > np.maximum(chance, 0.5)) & (counts > 1)
+        cues.append(values[leaning])
+        evidence.append(ratio[leaning])
+        purity.append((in_toxic / (counts + 2))[leaning])
+        tested += np.count_nonzero(counts > 1)
+    cues, odds = np.concatenate(cues), np.concatenate(evidence) - np.log(tested)
+    kept = np.flatnonzero(odds > -_DOUBTFUL_MARGIN)
+    kept = kept[np.argsort(-(sigmoid(odds) * np.concatenate(purity))[kept], kind="stable")]
+    return cues[kept], sigmoid(odds[kept])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -180,15 +227,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     Each row is scored on its own; other columns pass through, unless they are named like a result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.Array) -> list[pa.Array | np.ndarray]:
-        fitted, split = shared.value, _Sentences(texts)
-        hits, term = _find_terms(fitted.terms, split.words)
-        logits = _SENTENCE_BIAS + np.bincount(split.holding(hits), fitted.weights[term], len(split.text_of))
-        scores = 1 - (1 - fitted.leak) * np.exp(-np.bincount(split.text_of, np.logaddexp(0, logits), len(texts)))
-        offending = np.flatnonzero(logits > 0)
-        spans = pa.StructArray.from_arrays([*split.spans(offending), sigmoid(logits[offending])], fields=list(_SENTENCE))
-        per_text = offsets_of(np.bincount(split.text_of[offending], minlength=len(texts)))
-        return [scores, (scores >= threshold).astype(np.int32), pa.ListArray.from_arrays(per_text, spans)]
-
-    return with_analysis(docs, score, _FIELDS)
+    return with_analysis(docs, lambda texts: judge(texts, shared.value, threshold), _FIELDS)
+
+
+def judge(texts: pa.Array, model: ToxicityModel, threshold: float = THRESHOLD) -> list[pa.Array | np.ndarray]:
+    """The results of ``score_toxicity`` for a slice of texts."""
+    split = _Sentences(texts)
+    sentences, cues = split.find(model.cues)
+    hazards = np.bincount(sentences, model.hazards[cues], len(split.text_of)).astype(float)
+    scores = 1 - (1 - model.leak) * np.exp(-np.bincount(split.text_of, hazards, len(texts)))
+    offending = np.flatnonzero(hazards > np.log(2))
+    spans = pa.StructArray.from_arrays([*split.spans(offending), -np.expm1(-hazards[offending])], fields=list(_SENTENCE))
+    per_text = offsets_of(np.bincount(split.text_of[offending], minlength=len(texts)))
+    return [scores, (scores >= threshold).astype(np.int32), pa.ListArray.from_arrays(per_text, spans)]
