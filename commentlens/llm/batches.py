@@ -86,6 +86,11 @@ def find_runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(inside & ~continued[:-1]), np.flatnonzero(inside & ~continued[1:]) + 1
 
 
+def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of anything but ASCII white space."""
+    return find_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

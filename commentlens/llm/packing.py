@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from commentlens.llm.batches import id_blobs, ranges, row_slices
-from commentlens.llm.tokens import END_ID, TOKENIZE_BYTES, shared_encoder
+from commentlens.llm.tokens import END_ID, shared_encoder
 from commentlens.session import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -89,7 +89,7 @@ def cut_pieces(
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_slices(batches, TOKENIZE_BYTES):
+        for rows in row_slices(batches):
             ids, offsets = encoder().encode(rows["text"], end_id)
             counts = -(-np.diff(offsets) // capacity)
             owner, piece = np.repeat(np.arange(len(rows)), counts), ranges(np.zeros_like(counts), counts)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from commentlens.llm.batches import find_runs, hash_runs, scramble, text_bytes
+from commentlens.llm.batches import find_words, hash_runs, scramble, text_bytes
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_PRODUCT = 2048
@@ -21,7 +21,7 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> Iterator[np.ndarray
     Words are runs of anything but ASCII white space, with A to Z in lower case.
     """
     data, offsets = text_bytes(pc.ascii_lower(texts))
-    starts, ends = find_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+    starts, ends = find_words(data, offsets)
     words = hash_runs(data, starts, ends)
     shingles = _windows(words, words_per_shingle)
     for first, last in pairwise(np.searchsorted(starts, offsets).tolist()):

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from commentlens.llm.batches import id_blobs, offsets_of, row_slices
 from commentlens.llm.range_coder import CorruptBlockError, decode_block, encode_block
-from commentlens.llm.tokens import END_ID, TOKENIZE_BYTES, shared_encoder
+from commentlens.llm.tokens import END_ID, shared_encoder
 from commentlens.operators.common import COLUMN_BYTES, KEY_ROW_BYTES, broadcast_if_small
 
+# Larger blocks give the coder more to learn from; smaller ones make a single document cheaper to read.
+BLOCK_TEXT_BYTES = 4 << 20
+
 _BLOCKS = "part int, part_start long, n_tokens long, doc_ids array<long>, lengths array<long>, payload binary"
 _INDEX = "part int, start long"
 
@@ -30,7 +33,7 @@ def write_token_files(
     path: str,
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
-    block_text_bytes: int = TOKENIZE_BYTES,
+    block_text_bytes: int = BLOCK_TEXT_BYTES,
 ) -> None:
     """Tokenise each ``text``, append ``end_id``, and write the ids to the new token folder ``path``.
 

@@ -1,41 +1,59 @@
-"""Token ids of whole texts from a ``tokenizers`` file, with each distinct word encoded once per worker."""
+"""Token ids of whole texts from a ``tokenizers`` file. Each worker remembers the ids of the words it has met."""
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from commentlens.llm.batches import offsets_of, ranges, sums_by_text
+from commentlens.llm.batches import (
+    LOW_BYTES,
+    eights_of,
+    find_words,
+    offsets_of,
+    ranges,
+    scramble,
+    text_bytes,
+    text_slices,
+)
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
-# Each call looks through the whole memory of words, so it should be given this much text.
-TOKENIZE_BYTES = 4 << 20
+# The memory is a table in which a new word takes the place of an old one; results do not depend on it. It has
+# room for words of up to 16 bytes and 8 ids, and takes 64 MB for a vocabulary of 16 bits.
+_MEMORY_BITS = 21
+_MEMORY_IDS = 8
 
-# When the memory is full, the words that were used least are forgotten. Results do not depend on it.
-_MEMORY_WORDS = 800_000
-_MEMORY_BYTES = 32 << 20
+# Small enough for the working arrays to stay in the processor's cache.
+_SLICE_BYTES = 256 << 10
+
+# Latin-1 letters and then punctuation: most words, and ones whose normal form is just their lower case.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_SIMPLE_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
+
+# Byte-level vocabularies spell the bytes that do not print with the code points from 256 on.
+_UNPRINTED = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
+_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTED)}
 
-_WORDS_PER_CALL = 128
-_SEPARATORS = ("¶", "§", "†", "™", "®", "°")
 _SPACED_PROBE = "It's  a\tprobe,\r\nof 12 words\x0b\x0c(é) .\n\n the end "
+_SIMPLE_PROBE = ["The", "end.", "so,", "What?!", "x;:", "".join(re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1")))]
 
 
 class TextEncoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
-    A tokenizer that drops white space encodes each word on its own, so a word's ids can be remembered.
-    Any other tokenizer is given the texts as they are.
+    Two shortcuts are taken if probes show that they suit the tokenizer. One that drops white space encodes each
+    word on its own, so a word's ids can be remembered. One that lower-cases and splits off punctuation can have
+    simple words put straight to its model.
     """
 
     def __init__(self, definition: str) -> None:
@@ -43,58 +61,77 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        whole, *words = self._plain([_SPACED_PROBE, *_SPACED_PROBE.split()])
-        marks = [(mark, ids[0]) for mark, ids in zip(_SEPARATORS, self._plain(_SEPARATORS)) if len(ids) == 1]
-        self._separator = marks[0] if marks and whole == list(chain(*words)) else None
-        self._words = pa.array([], pa.string())
-        self._ids = np.empty(0, np.uint32)
-        self._lengths = np.empty(0, np.int32)
-        self._uses = np.empty(0, np.int64)
+
+        whole, *words = self._in_full([_SPACED_PROBE, *_SPACED_PROBE.split()])
+        self._is_by_word = whole == list(chain(*words))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._takes_simple_words = self._is_by_word and not any(_SIMPLE_WORD.fullmatch(f"a{token}") for token in added)
+        self._takes_simple_words &= self._encode_words(_SIMPLE_PROBE) == self._in_full(_SIMPLE_PROBE)
+
+        # Ids are kept plus one, so that zero marks the unused places. No word has a key of zeros.
+        self._keys = np.zeros((1 << _MEMORY_BITS, 2), np.uint64)
+        self._ids = np.zeros((1 << _MEMORY_BITS, _MEMORY_IDS), np.min_scalar_type(max(self.vocabulary_size, 256)))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the offsets of the texts among them. Null is empty."""
-        texts = texts.cast(pa.string()).fill_null("")
-        ids, offsets = self._by_word(texts) if self._separator else _flat(self._plain(texts.to_pylist()))
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _plain(self, texts: list[str] | tuple[str, ...]) -> list[list[int]]:
+        parts, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for part in text_slices(texts, _SLICE_BYTES):
+            if self._is_by_word:
+                ids, offsets = self._by_word(part)
+            else:
+                ids, offsets = _flat(self._in_full(part.fill_null("").to_pylist()))
+            parts.append(np.insert(ids, offsets[1:], end_id))
+            lengths.append(np.diff(offsets) + 1)
+        return np.concatenate(parts), offsets_of(np.concatenate(lengths))
+
+    def _in_full(self, texts: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split, known = pc.ascii_split_whitespace(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new = [self._encode_words(coded.dictionary[at : at + 8192]) for at in range(known, len(coded.dictionary), 8192)]
-        self._words = coded.dictionary
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in new)])
-        self._lengths = np.concatenate([self._lengths, *(lengths for _, lengths in new)], dtype=np.int32)
-
-        words = coded.indices.to_numpy()[known:]
-        uses = np.bincount(words, minlength=len(self._words))
-        uses[:known] += self._uses
-        self._uses = uses
-        starts, lengths = offsets_of(self._lengths), self._lengths[words]
-        ids = self._ids[ranges(starts[words], lengths)]
-        if len(self._words) > _MEMORY_WORDS or self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._forget(starts)
-        return ids, offsets_of(sums_by_text(lengths, split.offsets.to_numpy()))
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and their number for each word. Words go to the library in strings, with a mark after each."""
-        mark, mark_id = self._separator
-        plain = words.to_pylist()
-        ids, _ = _flat(self._plain([f" {mark} ".join((*group, "")) for group in batched(plain, _WORDS_PER_CALL)]))
-        marks = np.flatnonzero(ids == mark_id)
-        if len(marks) == len(plain):
-            return ids[ids != mark_id], np.diff(marks, prepend=-1) - 1
-        ids, offsets = _flat(self._plain(plain))
-        return ids, np.diff(offsets)
-
-    def _forget(self, starts: np.ndarray) -> None:
-        order = np.argsort(-self._uses, kind="stable")[: _MEMORY_WORDS * 3 // 4]
-        sizes = pc.binary_length(self._words).to_numpy()[order] + 4 * self._lengths[order] + 4
-        kept = order[np.cumsum(sizes) <= _MEMORY_BYTES * 3 // 4]
-        self._ids = self._ids[ranges(starts[kept], self._lengths[kept])]
-        self._words, self._lengths, self._uses = self._words.take(kept), self._lengths[kept], self._uses[kept]
+        data, offsets = text_bytes(texts)
+        starts, ends = find_words(data, offsets)
+        # A key is the word's bytes inverted, which UTF-8 never makes zero, and then zeros.
+        eights, sizes = eights_of(data), ends - starts
+        head = ~eights[starts] & LOW_BYTES.take(sizes, mode="clip")
+        rest = ~eights[np.minimum(starts + 8, len(data))] & LOW_BYTES.take(sizes - 8, mode="clip")
+        slots = (scramble(head + rest * np.uint64(0x9E3779B97F4A7C15)) >> 64 - _MEMORY_BITS).view(np.int64)
+        held, remembered = self._keys.take(slots, axis=0), self._ids.take(slots, axis=0)
+        missed = np.flatnonzero((held[:, 0] != head) | (held[:, 1] != rest) | (sizes > 16))
+        remembered[missed] = 0
+        used = remembered != 0
+        lengths = np.bitwise_count(used.view(np.uint64).ravel()).astype(np.int64)
+
+        spelt = [None, pa.py_buffer(offsets_of(sizes[missed])), pa.py_buffer(data[ranges(starts[missed], sizes[missed])])]
+        new = pa.Array.from_buffers(pa.large_string(), len(missed), spelt).dictionary_encode()
+        new_ids, new_offsets = _flat(self._encode_words(new.dictionary.to_pylist()))
+        which = new.indices.to_numpy()
+        lengths[missed] = counts = np.diff(new_offsets)[which]
+        found = new_ids[ranges(new_offsets[which], counts)]
+
+        places = offsets_of(lengths)
+        ids, is_old = np.empty(places[-1], np.uint32), np.ones(places[-1], bool)
+        filled = ranges(places[missed], counts)
+        ids[filled], is_old[filled] = found, False
+        ids[is_old] = remembered.ravel().compress(used.ravel()) - 1
+
+        fitting = missed[(sizes[missed] <= 16) & (counts <= _MEMORY_IDS)]
+        taken, first = np.unique(slots[fitting], return_index=True)
+        fitting = fitting[first]
+        self._keys[taken], self._ids[taken] = np.column_stack([head[fitting], rest[fitting]]), 0
+        self._ids.put(ranges(taken * _MEMORY_IDS, lengths[fitting]), ids[ranges(places[fitting], lengths[fitting])] + 1)
+        return ids, places[np.searchsorted(starts, offsets)]
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        matches = [self._takes_simple_words and _SIMPLE_WORD.fullmatch(word) for word in words]
+        others = iter(self._in_full([word for word, match in zip(words, matches) if not match]))
+        tokenize = self._tokenizer.model.tokenize
+
+        def simple(letters: str, marks: str) -> list[int]:
+            lower = letters.lower()
+            tokens = tokenize(lower if lower.isascii() else lower.encode().decode("latin-1").translate(_BYTE_SPELLING))
+            return [token.id for token in (tokens + tokenize(marks) if marks else tokens)]
+
+        return [simple(*match.groups()) if match else next(others) for match in matches]
 
 
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
