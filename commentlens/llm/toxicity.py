@@ -182,7 +182,7 @@ def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) ->
 def _screen(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cues that lean towards toxic texts, the surest first, and the probability that each does so not by chance.
 
-    A word counts once between the same two neighbours, so copies and repeated lines prove nothing. A cue is
+    A word counts only once beside the same neighbour, so near copies and repeated lines prove nothing. A cue is
     tested against the words that it is found among, so a language or subject with many toxic texts does not
     make its ordinary words suspect.
     """
@@ -193,8 +193,10 @@ def _screen(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         in_text.append(seen + split.text_of[split.holding(np.arange(split.words.shape[1]))])
         seen += len(part)
     words, text = np.hstack(words), np.concatenate(in_text)
-    settings = scramble(scramble(np.roll(words[0], 1)) + words[0]) + np.roll(words[0], -1)
-    _, distinct = np.unique(settings + toxic[text], return_index=True)
+    distinct = np.arange(len(text))
+    for neighbours in (np.roll(words[0], 1), np.roll(words[0], -1)):
+        pairs = scramble(neighbours) + words[0] + toxic[text]
+        distinct = distinct[np.unique(pairs[distinct], return_index=True)[1]]
     words, text = words[:, distinct], text[distinct]
 
     cues, evidence, purity, tested, usual = [], [], [], 1, None
