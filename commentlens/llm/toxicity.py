@@ -30,7 +30,6 @@ from commentlens.llm.batches import (
     text_slices,
     with_analysis,
 )
-from commentlens.operators.common import top_per_group
 
 THRESHOLD = 0.7
 SAMPLE_DOCUMENTS = 6_000
@@ -127,20 +126,21 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the model to the ``text`` of documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    It is fitted on whole texts, at most ``sample_documents`` of them and ``sample_bytes`` in all, chosen by hash
+    It is fitted on whole texts, about ``sample_documents`` of them and at most ``sample_bytes``, chosen by hash
     and evenly from both classes. Other labels and null ids are passed over, copies of a text count once, and
     an id with both labels is toxic. Without a toxic example the model finds nothing toxic.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    chosen = top_per_group(known, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], sample_documents // 2)
+    class_sizes = dict(known.groupBy("toxic").count().collect())
+    class_size = F.when(F.col("toxic") == 1, class_sizes.get(1, 1)).otherwise(class_sizes.get(0, 1))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), class_size) < sample_documents // 2)
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= sample_bytes // 2)
     distinct = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
     in_order = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
     sample = distinct.withColumn("bytes", F.sum(F.octet_length("text")).over(in_order))
     examples = sample.where(F.col("bytes") <= sample_bytes // 2).toArrow()
     examples = examples.sort_by([("toxic", "ascending"), ("bytes", "ascending"), ("text", "ascending")])
-    class_sizes = dict(known.groupBy("toxic").count().collect())
 
     toxic = examples["toxic"].to_numpy().astype(bool)
     if not toxic.any():
