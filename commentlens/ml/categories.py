@@ -7,20 +7,27 @@ complaints among them, turn up under any video; only those that keep to a few vi
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions.polarity import LABELS, count_label, net_sentiment
 from commentlens.functions.text import tokens
-from commentlens.operators.common import cached, join_lookup, sum_per_key, top_per_group
+from commentlens.operators.common import (
+    KEY_ROW_BYTES,
+    broadcast_if_small,
+    cached,
+    join_lookup,
+    sum_per_key,
+    top_per_group,
+)
 from commentlens.session import materialize
 from commentlens.sources.tables import empty_table
 
 UNCATEGORIZED = "Uncategorized"
 
-# The subject terms kept. This bounds their broadcast, and the length of a video's profile.
-MAX_SUBJECT_TERMS = 20_000
+# A video's subject terms are hashed into a profile of this length.
+PROFILE_BUCKETS = 1 << 16
 
 # A subject term is found under this many videos, and recurs under one this much more than by chance.
 MIN_VIDEOS = 3
@@ -31,6 +38,9 @@ MAX_VIDEO_SHARE = 0.03
 
 TERMS_PER_NAME = 3
 
+# A term's categories are taken to be those of all videos, as firmly as if this many videos had shown it.
+PRIOR_VIDEOS = 8.0
+
 
 def discover_categories(
     results: DataFrame, stop_words: DataFrame, k: int = 12, seed: int = 0
@@ -40,7 +50,9 @@ def discover_categories(
     A category is named after its most telling terms, such as ``oven / dough / flour``.
     """
     mentions = materialize(_mentions(results, stop_words), "video-terms")
-    subjects = materialize(mentions.join(F.broadcast(_subject_terms(mentions)), "term"), "subjects")
+    terms = materialize(_subject_terms(mentions), "subject-terms")
+    size = terms.agg(F.sum(F.octet_length("term") + KEY_ROW_BYTES)).first()[0] or 0
+    subjects = materialize(mentions.join(broadcast_if_small(terms, size), "term"), "subjects")
     if subjects.isEmpty():
         return empty_table(results.sparkSession, "video_id bigint, category string")
     clusters = materialize(_cluster(subjects, k, seed), "video-clusters")
@@ -61,32 +73,48 @@ def category_sentiment(results: DataFrame, categories: DataFrame) -> DataFrame:
     return sum_per_key(labelled, ["category"]).withColumn("net_sentiment", net_sentiment())
 
 
-def suggest_categories(videos: DataFrame, categories: DataFrame) -> DataFrame:
-    """For each video without a category, the commonest one among the videos discovered to be like it.
+def suggest_categories(videos: DataFrame, results: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """One row per video without a category: the ``suggested`` one with its ``confidence``, or the ``reason`` for none.
 
-    ``agreement`` is the share of those that have it, and ``like_videos`` their number.
+    It is naive Bayes on the words under the videos that have a category, each counted once per video.
+    ``shared_terms`` is how many of a video's words the videos of the suggested category also have.
     """
-    placed = videos.join(categories.withColumnRenamed("category", "discovered"), "video_id")
-    counts = placed.dropna(subset=["category"]).groupBy("discovered", "category").count()
-    rated = counts.withColumn("like_videos", F.sum("count").over(Window.partitionBy("discovered")))
-    commonest = top_per_group(rated, ["discovered"], [F.desc("count"), "category"], 1)
-    unlabelled = placed.where(F.col("category").isNull()).select("video_id", "discovered")
-    return unlabelled.join(F.broadcast(commonest), "discovered").select(
+    terms = _mentions(results, stop_words).select("video_id", "term")
+    evidence = materialize(join_lookup(terms, videos.select("video_id", "category"), ["video_id"], "inner"), "evidence")
+
+    counts = evidence.dropna(subset=["category"]).groupBy("term", "category").agg(F.count("*").alias("videos"))
+    sizes = counts.groupBy("category").agg(F.sum("videos").alias("size"))
+    share = F.col("size") / max(evidence.dropna(subset=["category"]).count(), 1)
+    weights = join_lookup(counts, sizes, ["category"]).select(
+        "term", "category", F.log(share).alias("prior"), F.log1p(F.col("videos") / (PRIOR_VIDEOS * share)).alias("weight")
+    )
+    asked = evidence.where(F.col("category").isNull()).drop("category")
+    scores = (
+        join_lookup(asked, weights, ["term"], "inner")
+        .groupBy("video_id", "category")
+        .agg((F.max("prior") + F.sum("weight")).alias("score"), F.count("*").alias("shared_terms"))
+    )
+    of_video = Window.partitionBy("video_id")
+    odds = scores.withColumn("odds", F.exp(F.col("score") - F.max("score").over(of_video)))
+    rated = odds.withColumn("confidence", F.col("odds") / F.sum("odds").over(of_video))
+    best = top_per_group(rated, ["video_id"], [F.desc(F.round("score", 9)), "category"], 1)
+    worded = asked.groupBy("video_id").agg(F.lit("nothing_in_common").alias("reason"))
+    unplaced = videos.where(F.col("category").isNull()).select("video_id").join(worded, "video_id", "left")
+    return unplaced.join(best, "video_id", "left").select(
         "video_id",
-        "discovered",
         F.col("category").alias("suggested"),
-        "like_videos",
-        (F.col("count") / F.col("like_videos")).alias("agreement"),
+        "confidence",
+        F.coalesce("shared_terms", F.lit(0)).alias("shared_terms"),
+        F.when(F.col("category").isNull(), F.coalesce("reason", F.lit("no_words"))).alias("reason"),
     )
 
 
 def _mentions(results: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The number ``n`` of each video's comments that hold a ``term``, a word of plausible length."""
+    """The number ``n`` of each video's comments that hold a ``term``."""
     terms = F.explode(F.array_distinct(tokens(F.col("translated_comment")))).alias("term")
     return (
         results.where(F.col("video_id").isNotNull())
         .select("video_id", terms)
-        .where(F.col("term").rlike(r"\A\p{L}{3,40}\z"))
         .groupBy("video_id", "term")
         .agg(F.count("*").alias("n"))
         .join(stop_words, F.col("term") == stop_words["word"], "left_anti")
@@ -115,8 +143,6 @@ def _subject_terms(mentions: DataFrame) -> DataFrame:
         )
         .where(F.col("videos") >= MIN_VIDEOS)
         .where(F.col("recurrence") * all_weight > MIN_CONCENTRATION * F.col("total") ** 2)
-        .orderBy(F.desc("videos"), "term")
-        .limit(MAX_SUBJECT_TERMS)
         .select("term")
     )
 
@@ -126,14 +152,17 @@ def _cluster(subjects: DataFrame, k: int, seed: int) -> DataFrame:
 
     A profile of one or two terms says little, so long ones weigh far more in placing the centres.
     """
-    repeats = F.array_repeat("term", F.ceil(F.log2(F.col("n") + 1)).cast("int"))
+    # Terms that share a bucket are merged first, so that no video gathers more than a profile's length.
+    buckets = subjects.groupBy("video_id", F.pmod(F.hash("term"), F.lit(PROFILE_BUCKETS)).alias("bucket"))
+    repeats = F.array_repeat("bucket", F.ceil(F.log2(F.col("n") + 1)).cast("int"))
     profiles = (
-        subjects.groupBy("video_id")
+        buckets.agg(F.sum("n").alias("n"))
+        .groupBy("video_id")
         .agg(F.flatten(F.collect_list(repeats)).alias("terms"))
         .withColumn("weight", F.array_size("terms") ** 2)
     )
     with cached(profiles):
-        counts = CountVectorizer(inputCol="terms", outputCol="counts").fit(profiles).transform(profiles)
+        counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=PROFILE_BUCKETS).transform(profiles)
         # The first centres are picked by plain distance, even for the cosine measure.
         features = Normalizer(inputCol="counts", outputCol="features").transform(counts)
         means = KMeans(

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import heapq
-
 import pyarrow as pa
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.functions.language import UNKNOWN_LANGUAGE
 from commentlens.functions.polarity import LABELS
 from commentlens.functions.text import tokens
-from commentlens.ml.sentiment import class_index, classifier, fit_vectorizer, packed
-from commentlens.operators.common import cached, spread
+from commentlens.ml.sentiment import class_index, classifier, packed
+from commentlens.operators.common import cached, join_lookup, spread, top_per_group
 from commentlens.operators.reports import EVERY
+from commentlens.session import materialize
 
-_WEIGHTS = pa.schema(
-    [("label", pa.string()), ("rank", pa.int32()), ("term", pa.string()), ("weight", pa.float64())]
-)
+# The labelled examples from which the weights of single terms are fitted.
+MAX_FITTED_EXAMPLES = 2_000_000
 
 
 def accuracy(predictions: DataFrame, truth: str = "label") -> float | None:
@@ -73,29 +72,41 @@ def agreement(labelled: DataFrame) -> DataFrame:
     )
 
 
-def strongest_terms(examples: DataFrame, k: int, min_examples: int = 5) -> DataFrame:
+def strongest_terms(
+    examples: DataFrame, k: int, min_examples: int = 5, max_fitted_examples: int = MAX_FITTED_EXAMPLES
+) -> DataFrame:
     """Each label's ``k`` heaviest terms in a regression on plain tokens, with their ``n_examples``.
 
-    Only tokens found in ``min_examples`` examples take part, as rarer ones earn weight by chance.
+    Every token found in ``min_examples`` of all examples is a term; rarer ones earn weight by chance. The
+    regression has a weight for each term, so it is fitted on a random sample of about ``max_fitted_examples``
+    examples if there are more. A term that the sample lacks has weight 0.
     """
-    distinct_tokens = F.array_distinct(tokens(F.col("comment"))).alias("_terms")
-    terms = spread(examples.select("comment", "label")).select(distinct_tokens, class_index())
-    ranked = []
-    with cached(terms):
-        vectorizer, count = fit_vectorizer(terms, min_examples)
-        vocabulary = vectorizer.vocabulary
-        if vocabulary:
-            fitted = classifier(1 / count).fit(vectorizer.transform(packed(terms, count)))
-            for label, weights in zip(LABELS, fitted.coefficientMatrix.toArray()):
-                heaviest = heapq.nsmallest(k, zip(-weights, vocabulary))
-                ranked += [
-                    {"label": label, "rank": rank, "term": term, "weight": -negated}
-                    for rank, (negated, term) in enumerate(heaviest, start=1)
-                ]
-    weights = examples.sparkSession.createDataFrame(pa.Table.from_pylist(ranked, _WEIGHTS))
-    return (
-        terms.select(F.explode("_terms").alias("term"))
-        .join(F.broadcast(weights), "term")
-        .groupBy(*weights.columns)
-        .agg(F.count("*").alias("n_examples"))
+    distinct_tokens = F.array_distinct(tokens(F.col("comment"))).alias("tokens")
+    tokenized = spread(examples.select("comment", "label")).select(distinct_tokens, "label")
+    tokenized = materialize(tokenized.withColumn("example", F.monotonically_increasing_id()), "tokens")
+    counted = tokenized.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count("*").alias("n_examples"))
+    terms = materialize(counted.where(F.col("n_examples") >= min_examples), "terms")
+
+    every = F.greatest(F.lit(tokenized.count() / max_fitted_examples), F.lit(1))
+    sample = tokenized.where(F.pmod(F.xxhash64("example"), F.lit(1 << 40)) * every < 1 << 40)
+    mentions = join_lookup(sample.select("example", "label", F.explode_outer("tokens").alias("term")), terms, ["term"])
+    known = F.collect_list(F.when(F.col("n_examples").isNotNull(), F.col("term"))).alias("_terms")
+    weights = _term_weights(mentions.groupBy("example", "label").agg(known).select("_terms", class_index()))
+
+    weighed = terms.join(weights, "term", "left").fillna(0.0, LABELS).unpivot(terms.columns, LABELS, "label", "weight")
+    return top_per_group(weighed, ["label"], [F.desc("weight"), "term"], k).select(
+        "label", "rank", "term", "weight", "n_examples"
     )
+
+
+def _term_weights(examples: DataFrame) -> DataFrame:
+    """One row per ``term`` of the examples, with a column of weights for each label."""
+    vocabulary, weights = [], [[] for _ in LABELS]
+    with cached(examples):
+        count, occurrences = examples.agg(F.count("*"), F.sum(F.array_size("_terms"))).first()
+        if occurrences:
+            vectorizer = CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=2**31 - 1).fit(examples)
+            fitted = classifier(1 / count).fit(vectorizer.transform(packed(examples, count)))
+            vocabulary, weights = vectorizer.vocabulary, fitted.coefficientMatrix.toArray()
+    columns = {label: pa.array(row, pa.float64()) for label, row in zip(LABELS, weights)}
+    return examples.sparkSession.createDataFrame(pa.table({"term": pa.array(vocabulary, pa.string()), **columns}))

@@ -1,7 +1,7 @@
 """A language detector learnt from labelled comments, for text that has no stop words.
 
-It is naive Bayes on words and character trigrams. Training only adds up whole numbers, in one
-pass, so it gives the same model however the examples are partitioned.
+It is naive Bayes on words, character trigrams and letters that are not Latin.
+Training only adds up whole numbers, so it gives the same model however the examples are partitioned.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ MAX_LANGUAGES = 500
 # The text's words, and every run of three characters in them. Links and handles are in no language.
 _GRAMS = r"""
 SELECT * EXCEPT (_letters), concat(
-    regexp_extract_all(_letters, r'(?=(...))'), regexp_extract_all(_letters, r'(\S+)')) AS _grams
+    regexp_extract_all(_letters, r'(?=(...))'), regexp_extract_all(_letters, r'(\S+)'),
+    regexp_extract_all(_letters, r'([^\p{IsLatin} ])')) AS _grams
 FROM (
     SELECT *, regexp_replace(
         concat(' ', lower(coalesce(comment, '')), ' '),
@@ -31,6 +32,13 @@ FROM (
     FROM __THIS__)
 """
 
+# Whether the text has a letter of a script that was seen in training. Links and handles do not count.
+_FAMILIAR = r"""
+SELECT *, coalesce(regexp_replace(comment, r'(?i)(?:https?:|www\.|@)\S+', '') RLIKE r'[\p{{L}}&&[{scripts}]]', false)
+    AS is_familiar
+FROM __THIS__
+"""
+
 _WORKING_COLUMNS = ("_grams", "_features", "_margins", "_probabilities", "_choice")
 
 
@@ -39,11 +47,14 @@ def language_examples(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("language").isNotNull() & is_substantial(F.col("comment")))
 
 
-def train_detector(examples: DataFrame) -> PipelineModel:
-    """Fit a detector to rows with a ``comment`` and its ``language``."""
-    found = examples.select("language").distinct().limit(MAX_LANGUAGES + 1).collect()
-    if not 0 < len(found) <= MAX_LANGUAGES:
-        raise ValueError(f"the examples must be in 1 to {MAX_LANGUAGES} languages")
+def train_detector(examples: DataFrame, max_languages: int = MAX_LANGUAGES) -> PipelineModel:
+    """Fit a detector to rows with a ``comment`` and its ``language``.
+
+    Each language adds half a megabyte to the model, so more than ``max_languages`` are refused.
+    """
+    found = examples.select("language").distinct().limit(max_languages + 1).collect()
+    if not 0 < len(found) <= max_languages:
+        raise ValueError(f"the examples must be in 1 to {max_languages} languages")
     codes = StringIndexerModel.from_labels(sorted(row.language for row in found), "language", "_class")
     features = [
         SQLTransformer(statement=_GRAMS),
@@ -60,24 +71,37 @@ def train_detector(examples: DataFrame) -> PipelineModel:
     indexed = codes.transform(spread(examples.select("comment", "language")))
     fitted = bayes.fit(PipelineModel(features).transform(indexed))
     names = IndexToString(inputCol="_choice", outputCol="predicted", labels=codes.labels)
-    return PipelineModel([*features, fitted, names])
+    scripts = "".join(rf"\p{{script={name}}}" for name in _scripts_of(examples)) or " "
+    return PipelineModel([*features, fitted, names, SQLTransformer(statement=_FAMILIAR.format(scripts=scripts))])
+
+
+def _scripts_of(examples: DataFrame) -> list[str]:
+    """The Unicode scripts of all letters in the comments."""
+    letters = F.array_distinct(F.regexp_extract_all("comment", F.lit(r"\p{L}"), 0))
+    script = F.java_method(F.lit("java.lang.Character$UnicodeScript"), F.lit("of"), F.ascii("letter"))
+    found = examples.select(F.explode(letters).alias("letter")).distinct().select(script).distinct()
+    return sorted(name for name, in found.collect())
 
 
 def detect(rows: DataFrame, detector: PipelineModel) -> DataFrame:
-    """Add ``predicted``, the most probable language of ``comment`` among those seen in training."""
+    """Add ``predicted``, the most probable language of ``comment`` among those seen in training.
+
+    ``is_familiar`` tells whether the comment has a letter of any script seen in training.
+    """
     return detector.transform(rows).drop(*_WORKING_COLUMNS)
 
 
 def with_fallback(rows: DataFrame, text: str, detector: PipelineModel) -> DataFrame:
     """Let the detector name the ``language`` of text that the rules have left ``unknown``.
 
-    It is asked only about text with Latin letters. Any other is in a script that it has probably
-    never seen, and it would still pick one of its languages.
+    Text in scripts that the detector has never seen stays ``unknown``. ``by_detector`` marks the rows that were
+    left to it, whatever it answered.
     """
     comment, known = F.col(text), F.col("language")
-    undecided = (known == UNKNOWN_LANGUAGE) & is_substantial(comment) & comment.rlike(r"\p{IsLatin}")
+    rows = rows.withColumn("by_detector", known == UNKNOWN_LANGUAGE)
+    undecided = F.col("by_detector") & is_substantial(comment)
     # The model reads a column named comment, so the rows' own columns are put out of its way.
     asked = rows.select(F.struct("*").alias("_row"), F.when(undecided, comment).alias("comment"))
-    guess = F.when(F.col("comment").isNotNull(), F.col("predicted")).alias("_guess")
+    guess = F.when(F.col("is_familiar"), F.col("predicted")).alias("_guess")
     answered = detect(asked, detector).select("_row.*", guess)
     return compute_once(answered, "language", F.coalesce("_guess", known)).drop("_guess")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, SQLTransformer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
@@ -24,11 +24,8 @@ from commentlens.operators.common import cached, spread
 
 log = logging.getLogger(__name__)
 
-# The most frequent terms that a model keeps. This bounds its size, whatever the amount of text.
-MAX_TERMS = 1 << 18
-
-# The most terms that are fetched from the executors in order to choose those.
-MAX_CANDIDATE_TERMS = 16 * MAX_TERMS
+# Terms are hashed into this many features, so none is dropped and a model has one size for any amount of text.
+BUCKETS = 1 << 18
 
 # Fitting runs a job per iteration, so a task should have at least this many examples to work on.
 EXAMPLES_PER_TASK = 20_000
@@ -88,19 +85,19 @@ def held_out_set(examples: DataFrame) -> DataFrame:
     return usable(examples.where(F.col("is_test")))
 
 
-def train(examples: DataFrame, strength: float | None = None) -> PipelineModel:
+def train(examples: DataFrame, strength: float | None = None, buckets: int = BUCKETS) -> PipelineModel:
     """Fit a model to rows with a ``comment`` and a ``label``.
 
     The L2 ``strength`` defaults to one over the number of examples, a unit prior on each weight.
     """
-    with _featurized(examples.select("comment", "label")) as (features, vectorizer, count):
+    with _featurized(examples.select("comment", "label"), buckets) as (features, vectorizer, count):
         return _assemble(vectorizer, classifier(strength or 1 / count).fit(features))
 
 
-def tune(examples: DataFrame, strengths: Sequence[float], folds: int = 3) -> Tuning:
+def tune(examples: DataFrame, strengths: Sequence[float], folds: int = 3, buckets: int = BUCKETS) -> Tuning:
     """Choose among L2 strengths by cross-validation. A hash of ``example_id`` deals the folds."""
     fold = F.pmod(F.xxhash64("example_id"), F.lit(folds)).cast("int").alias("_fold")
-    with _featurized(examples.select("comment", "label", fold)) as (features, vectorizer, count):
+    with _featurized(examples.select("comment", "label", fold), buckets) as (features, vectorizer, count):
         estimator = classifier(strengths[0])
         validated = CrossValidator(
             estimator=estimator,
@@ -146,23 +143,6 @@ def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def fit_vectorizer(examples: DataFrame, min_examples: int = 1) -> tuple[CountVectorizerModel, int]:
-    """A vectorizer from ``_terms`` to ``_features``, and the number of examples.
-
-    On very much text the bar for a term rises above ``min_examples``: no more than n terms can each
-    make up an n-th of all occurrences.
-    """
-    count, occurrences = examples.agg(F.count("*"), F.sum(F.array_size("_terms"))).first()
-    vectorizer = CountVectorizer(
-        inputCol="_terms",
-        outputCol="_features",
-        binary=True,
-        minDF=max(min_examples, math.ceil((occurrences or 0) / MAX_CANDIDATE_TERMS)),
-        vocabSize=MAX_TERMS,
-    )
-    return vectorizer.fit(examples), count
-
-
 def packed(examples: DataFrame, count: int) -> DataFrame:
     """The examples in no more partitions than their ``count`` can keep busy."""
     return examples.coalesce(math.ceil(count / EXAMPLES_PER_TASK))
@@ -195,16 +175,17 @@ def class_index() -> Column:
 
 
 @contextmanager
-def _featurized(examples: DataFrame) -> Iterator[tuple[DataFrame, CountVectorizerModel, int]]:
+def _featurized(examples: DataFrame, buckets: int) -> Iterator[tuple[DataFrame, HashingTF, int]]:
     """The examples as ``_features`` and ``_class``, with their vectorizer and their number."""
+    vectorizer = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=buckets, binary=True)
     terms = SQLTransformer(statement=_TERMS).transform(spread(examples)).select("*", class_index())
     with cached(terms.drop("comment", "label")) as kept:
-        vectorizer, count = fit_vectorizer(kept)
+        count = kept.count()
         if count == 0:
             raise ValueError("there are no usable examples to train on")
         yield vectorizer.transform(packed(kept, count)), vectorizer, count
 
 
-def _assemble(vectorizer: CountVectorizerModel, fitted: LogisticRegressionModel) -> PipelineModel:
+def _assemble(vectorizer: HashingTF, fitted: LogisticRegressionModel) -> PipelineModel:
     names = IndexToString(inputCol="_choice", outputCol="predicted", labels=list(LABELS))
     return PipelineModel([SQLTransformer(statement=_TERMS), vectorizer, fitted, names])

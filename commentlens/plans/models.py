@@ -1,4 +1,4 @@
-"""Training, judging and applying the models. Held-out examples never influence a model."""
+"""Training, judging and applying the models. No held-out example enters a fit."""
 
 from __future__ import annotations
 
@@ -164,18 +164,18 @@ def comment_categories(spark: SparkSession, data_dir: str, k: int = 12) -> DataF
     """Categories discovered from what people write under the videos, with the sentiment in each."""
     data = DataFolder(spark, data_dir)
     results = current_results(data.table("stored_results"), "video_id", "sentiment")
-    return categories.category_sentiment(results, _discovered(data, k))
+    discovered = categories.discover_categories(_texts(data), data.table("language_words"), k)
+    return categories.category_sentiment(results, discovered)
 
 
-def category_suggestions(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each video that has none, from the videos whose comments are like its own."""
     data = DataFolder(spark, data_dir)
-    return categories.suggest_categories(data.table("videos"), _discovered(data, k))
+    return categories.suggest_categories(data.table("videos"), _texts(data), data.table("language_words"))
 
 
-def _discovered(data: DataFolder, k: int) -> DataFrame:
-    texts = current_results(data.table("stored_results"), "video_id", "translated_comment")
-    return categories.discover_categories(texts, data.table("language_words"), k)
+def _texts(data: DataFolder) -> DataFrame:
+    return current_results(data.table("stored_results"), "video_id", "translated_comment")
 
 
 def _reloaded(spark: SparkSession, model: PipelineModel, path: str | None = None) -> PipelineModel:

@@ -15,7 +15,6 @@ from commentlens.ml import categories, evaluation, language, sentiment
 from commentlens.ml.exchange import export_model, load_model
 from commentlens.operators.enrichment import Plugins, enrich
 from commentlens.operators.messages import decode_raw
-from commentlens.operators.reports import current_results
 from commentlens.plans import models
 from commentlens.sources.data_folder import DataFolder
 from commentlens.sources.topics import FolderTopic
@@ -125,6 +124,19 @@ def test_the_strongest_terms_have_their_labels_sign(spark, sample_dir):
     assert sum(signs) / len(signs) > 0.9
 
 
+def test_a_rare_term_stays_among_very_many_others(spark):
+    many = "array_join(transform(sequence(0, 99), n -> concat('w', (id * 100 + n) % 300000)), ' ')"
+    filler = spark.range(15_000).selectExpr(f"{many} AS comment", "if(id % 2 = 0, 'neutral', 'negative') AS label")
+    rare = spark.range(9).selectExpr("if(id < 5, 'five', 'four') AS comment", "'positive' AS label")
+    leaders = evaluation.strongest_terms(filler.union(rare), 1, max_fitted_examples=100)
+    assert rows_of(leaders, "n_examples") == [(5,)] * 3
+    all_terms = evaluation.strongest_terms(filler.union(rare), 400_000, max_fitted_examples=100).where("label = 'positive'")
+    assert all_terms.count() == 300_001 and rows_of(all_terms.where("term in ('five', 'four')"), "term") == [("five",)]
+
+    model = sentiment.train(filler.union(rare), strength=1e-7)
+    assert rows_of(sentiment.predict(rare, model), "predicted") == [("positive",)] * 9
+
+
 def test_no_terms_when_none_is_common_enough(spark):
     examples = spark.createDataFrame([("good", "positive"), ("bad", "negative")], "comment string, label string")
     assert evaluation.strongest_terms(examples, 20).isEmpty()
@@ -156,7 +168,8 @@ def test_a_stream_gets_the_labels_of_a_batch(spark, data, sample_dir, trained, t
     decoded = decode_raw(data.table("raw_messages"))
     expected = rows_of(sentiment.classify(decoded.where("status = 'ok'"), model), "message_id", "comment", "sentiment")
     assert rows_of(table.read()) == expected
-    assert sorted((row.message_id, *json.loads(row.value).values()) for row in topic.read().collect()) == expected
+    published = [(row.message_id, json.loads(row.value)) for row in topic.read().collect()]
+    assert sorted((number, result["comment"], result["sentiment"]) for number, result in published) == expected
     assert aside.read().count() == decoded.where("status <> 'ok'").count()
     assert rows_of(models.model_score_stream(spark, sample_dir, trained[0])) == expected
 
@@ -188,16 +201,39 @@ def test_enrichment_asks_the_detector_only_where_the_rules_fail(spark, vocabular
     ]
 
 
-def test_hidden_categories_are_suggested_far_better_than_by_chance(data):
+def test_the_detector_names_every_script_that_it_has_seen_and_no_other(spark, vocabulary):
+    examples = spark.createDataFrame([("यह गाना", "hi"), ("这首歌", "zh"), ("the song", "en")], "comment string, language string")
+    plugins = Plugins(detector=partial(language.with_fallback, detector=language.train_detector(examples)))
+    rows = numbered(spark, ["गाना गाना", "好歌好歌", "좋은 노래 www.example.org", "the song"])
+    assert in_order(enrich(rows, vocabulary, plugins=plugins), "language", "by_detector") == [
+        ("hi", True),
+        ("zh", True),
+        ("unknown", True),
+        ("en", False),
+    ]
+
+
+def test_hidden_categories_are_suggested_far_better_than_by_chance(spark, data, sample_dir, tmp_path):
     videos, is_hidden = data.table("videos").dropna(subset=["category"]), F.col("video_id") % 3 == 0
-    texts = current_results(data.table("stored_results"), "video_id", "translated_comment")
-    discovered = categories.discover_categories(texts, data.table("language_words"))
-    hiding = videos.withColumn("category", F.when(~is_hidden, F.col("category")))
-    suggested = categories.suggest_categories(hiding, discovered).join(videos, "video_id").collect()
-    assert len(suggested) > 20 and all(row.video_id % 3 == 0 and 0 < row.agreement <= 1 for row in suggested)
+    videos.withColumn("category", F.when(~is_hidden, F.col("category"))).write.parquet(f"{tmp_path}/videos.parquet")
+    for name in ("stored_results", "language_words"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
+    rows = models.category_suggestions(spark, str(tmp_path)).join(videos, "video_id").collect()
+    assert sorted(row[:1] for row in rows) == rows_of(videos.where(is_hidden), "video_id")
+    assert all((row.suggested is None) == (row.reason is not None) == (row.confidence is None) for row in rows)
+
+    suggested = [row for row in rows if row.suggested]
+    assert len(suggested) > 0.7 * len(rows) and all(0 < row.confidence <= 1 for row in suggested)
     assert sum(row.suggested == row.category for row in suggested) / len(suggested) > 3 / 12
 
 
+def test_subjects_are_placed_however_many_terms_there_are(spark):
+    # Each of 8,000 subjects has three videos and three terms of its own.
+    words = "concat_ws(' ', concat('a', id div 3), concat('b', id div 3), concat('c', id div 3))"
+    results = spark.range(24_000).selectExpr("id video_id", f"explode(array_repeat({words}, 3)) translated_comment")
+    assert categories.discover_categories(results, spark.sql("SELECT 'the' AS word"), k=2).count() == 24_000
+
+
 def test_planted_subjects_are_discovered(spark):
     subjects = [["oven", "dough", "flour"], ["goal", "striker", "offside"], ["chord", "guitar", "chorus"]]
     chance, common = random.Random(4), "the great awful video thanks really watch again love hate".split()
