@@ -14,9 +14,8 @@ from commentlens.functions.lookup import literal_lookup
 from commentlens.functions.text import digest
 from commentlens.operators.common import join_lookup
 
-# Together these hold an embedded table to about 12 MB.
-MAX_EMBEDDED_ENTRIES = 50_000
-MAX_ENTRY_BYTES = 250
+# A table of up to this size, as JSON, travels with the plan.
+MAX_EMBEDDED_BYTES = 12 << 20
 
 # By default JSON drops microseconds, and rows that differ only in those would look like copies.
 _EXACT_TIMES = {
@@ -25,27 +24,26 @@ _EXACT_TIMES = {
 }
 
 
-def fetch_if_small(entries: DataFrame, max_entries: int) -> dict[str, Any] | None:
-    """The ``key`` and ``value`` columns as a dict, or None if they exceed the size bounds.
+def fetch_if_small(entries: DataFrame, max_bytes: int) -> dict[str, Any] | None:
+    """The ``key`` and ``value`` columns as a dict, or None if they make more than ``max_bytes`` in all.
 
-    The bounds are applied by the executors, so an oversized table is never fetched.
+    The executors measure the table first, so an oversized one is never fetched.
     """
-    entry = F.to_json(F.struct("key", "value"))
-    bounded = entries.select(F.when(F.octet_length(entry) <= MAX_ENTRY_BYTES, entry))
-    fetched = bounded.limit(max_entries + 1).toArrow().column(0)
-    if len(fetched) > max_entries or fetched.null_count:
+    encoded = entries.select(F.to_json(F.struct("key", "value")).alias("entry"))
+    if (encoded.agg(F.sum(F.octet_length("entry"))).first()[0] or 0) > max_bytes:
         return None
-    return {entry["key"]: entry.get("value") for entry in map(json.loads, fetched.to_pylist())}
+    return {entry["key"]: entry.get("value") for entry in map(json.loads, encoded.toArrow()["entry"].to_pylist())}
 
 
 class Dictionary:
     """A table of unique text ``key`` and any ``value``, consulted word by word.
 
-    A table within the size bounds is embedded in the plan, and a lookup needs no shuffle. A larger
-    one is joined. The results are the same, but only the first way works directly on a stream.
+    A table of up to ``max_embedded`` bytes is embedded in the plan, and a lookup needs no shuffle. A
+    larger one is joined, with the same results. The jobs look words up within each micro-batch, where
+    both ways work; a streaming DataFrame itself can only use the first.
     """
 
-    def __init__(self, entries: DataFrame, max_embedded: int = MAX_EMBEDDED_ENTRIES) -> None:
+    def __init__(self, entries: DataFrame, max_embedded: int = MAX_EMBEDDED_BYTES) -> None:
         self._entries = entries.select("key", "value").where(F.col("key").isNotNull())
         self._max_embedded = max_embedded
 

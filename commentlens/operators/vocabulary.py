@@ -10,21 +10,18 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.emoji import EmojiCatalog
 from commentlens.functions.language import ENGLISH
-from commentlens.operators.dictionary import MAX_EMBEDDED_ENTRIES, Dictionary, fetch_if_small
-
-# Unicode defines about 5,000 emoji, counting every spelling.
-MAX_EMOJI = 20_000
+from commentlens.operators.dictionary import MAX_EMBEDDED_BYTES, Dictionary, fetch_if_small
 
 
 class Vocabulary:
     """Word tables, each read when it is first needed.
 
     ``read`` gives a table by its name: ``emoji_names``, ``language_words``, ``glossary`` or
-    ``lexicon``. Tables of more than ``max_embedded`` entries are joined rather than embedded.
+    ``lexicon``. Tables of more than ``max_embedded`` bytes are joined rather than embedded.
     """
 
     def __init__(
-        self, read: Callable[[str], DataFrame], max_embedded: int = MAX_EMBEDDED_ENTRIES
+        self, read: Callable[[str], DataFrame], max_embedded: int = MAX_EMBEDDED_BYTES
     ) -> None:
         self._read = read
         self._max_embedded = max_embedded
@@ -34,9 +31,9 @@ class Vocabulary:
         """The known emoji."""
         table = self._read("emoji_names").dropna()
         entries = table.select(F.col("emoji").alias("key"), F.col("name").alias("value"))
-        names = fetch_if_small(entries, MAX_EMOJI)
+        names = fetch_if_small(entries, max(self._max_embedded, MAX_EMBEDDED_BYTES))
         if names is None:
-            raise ValueError("emoji_names has more or longer entries than Unicode has emoji")
+            raise ValueError("emoji_names is too large to embed; all of Unicode's emoji make under 1 MB")
         return EmojiCatalog(names)
 
     @cached_property

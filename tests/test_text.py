@@ -98,7 +98,7 @@ def random_texts() -> list[str | None]:
 @pytest.fixture(scope="module", params=["embedded", "joined"])
 def either_vocabulary(request, spark, awkward_dir) -> Vocabulary:
     """The same word tables, once within the size bound and once beyond it."""
-    vocabulary = Vocabulary(DataFolder(spark, awkward_dir).table, 100 if request.param == "embedded" else 3)
+    vocabulary = Vocabulary(DataFolder(spark, awkward_dir).table, 10_000 if request.param == "embedded" else 3)
     assert vocabulary.lexicon.is_embedded == (request.param == "embedded")
     return vocabulary
 
@@ -220,6 +220,10 @@ def test_the_input_is_read_once_however_many_tables_are_consulted(spark, either_
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 10") == 1
 
 
-def test_one_oversized_entry_is_enough_to_join_instead(spark):
+def test_only_the_total_size_of_a_table_decides_whether_it_is_embedded(spark):
     glossary = spark.createDataFrame([("es", "uno", "one" * 100)], "language string, word string, translation string")
-    assert not Vocabulary(lambda name: glossary).glossary.is_embedded
+    assert Vocabulary(lambda name: glossary).glossary.is_embedded
+    assert not Vocabulary(lambda name: glossary, max_embedded=300).glossary.is_embedded
+
+    emoji = Vocabulary(lambda name: spark.createDataFrame([("👍", "up" * 500)], "emoji string, name string")).emoji
+    assert in_order(clean(numbered(spark, ["👍"]), emoji), "cleaned_comment") == ["up" * 500]
