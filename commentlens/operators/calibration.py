@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.polarity import LABELS, polarity_label
 from commentlens.functions.text import tokens
-from commentlens.operators.common import (
-    COLUMN_BYTES,
-    KEY_ROW_BYTES,
-    broadcast_if_small,
-    compute_once,
-    join_lookup,
-)
+from commentlens.operators.common import COLUMN_BYTES, KEY_ROW_BYTES, MAX_BROADCAST_BYTES, compute_once, join_lookup
 from commentlens.operators.scoring import DROPPED, with_outcome, with_sentiment
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.session import materialize
 
+# As many scores of words as one broadcast holds.
+BROADCAST_WORDS = MAX_BROADCAST_BYTES // (KEY_ROW_BYTES + 2 * COLUMN_BYTES)
+
 
 def with_label(examples: DataFrame) -> DataFrame:
     """Add ``label``, the tidied hand label, and a ``problem`` where the example is of no use."""
@@ -110,41 +107,46 @@ def propagate_polarity(
     text: str = "translated_comment",
     min_comments: int = 5,
     passes: int = 5,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
     """Propose a ``score`` for each common word that the lexicon table lacks.
 
     Opinion words keep their polarity and all others start at 0. In each pass a comment takes the
     mean score of its words, and then a word takes the mean score of its comments. Comments and words
     form a graph with one edge per word of a comment; no two comments are ever compared.
+
+    The edges are written once, with a 64-bit hash for each word. The scores of the ``broadcast_words`` most
+    frequent words are broadcast, so only edges of rare words are ever shuffled by word.
     """
-    mentions = materialize(
-        comments.select(
-            "comment_id", F.explode(F.array_distinct(tokens(F.col(text)))).alias("word")
-        ),
-        "mentions",
-    )
+    distinct_words = F.explode(F.array_distinct(tokens(F.col(text)))).alias("word")
+    mentions = materialize(comments.select("comment_id", distinct_words), "mentions")
     words = materialize(
         mentions.groupBy("word")
         .agg(F.count("*").alias("n_comments"))
         .where(F.col("n_comments") >= min_comments)
         .join(stop_words, "word", "left_anti")
         .join(lexicon.withColumn("is_listed", F.lit(True)), "word", "left")
-        .select("word", "n_comments", "is_listed", (F.col("polarity_milli") / 1000).alias("seed")),
+        .select("word", "n_comments", "is_listed", (F.col("polarity_milli") / 1000).alias("seed"))
+        .withColumn("word_id", F.xxhash64("word")),
         "words",
     )
-    row_bytes = F.octet_length("word") + KEY_ROW_BYTES + COLUMN_BYTES * len(words.columns)
-    vocabulary_size = words.agg(F.sum(row_bytes)).first()[0] or 0
-
-    # Every pass reads this one shuffle. While the scores can be broadcast, no edge moves again.
-    listed = broadcast_if_small(words.select("word"), vocabulary_size)
-    edges = join_lookup(mentions, listed, ["word"], "left_semi").repartition("comment_id")
-    scores = words.withColumn("score", F.coalesce("seed", F.lit(0.0)))
+    # Beyond the bound, no more than n words can each make up more than an n-th of all mentions.
+    count, total = words.agg(F.count("*"), F.sum("n_comments")).first()
+    is_frequent = F.col("n_comments") > (total / broadcast_words if count > broadcast_words else 0)
+
+    def with_scores(edges: DataFrame, scores: DataFrame) -> DataFrame:
+        frequent = F.broadcast(scores.where(is_frequent))
+        if count <= broadcast_words:
+            return edges.join(frequent, "word_id")
+        rare = edges.join(frequent.select("word_id"), "word_id", "left_anti")
+        return edges.join(frequent, "word_id").union(join_lookup(rare, scores.where(~is_frequent), ["word_id"], "inner"))
+
+    scores = words.select("word_id", "n_comments", "seed", F.coalesce("seed", F.lit(0.0)).alias("score"))
+    hashed = mentions.select("comment_id", F.xxhash64("word").alias("word_id"))
+    edges = materialize(with_scores(hashed, scores).select("comment_id", "word_id"), "edges")
     for _ in range(passes):
-        known = broadcast_if_small(scores, vocabulary_size)
-        scores = (
-            join_lookup(edges, known, ["word"], "inner")
-            .withColumn("score", F.avg("score").over(Window.partitionBy("comment_id")))
-            .groupBy(*words.columns)
-            .agg(F.coalesce("seed", F.avg("score")).alias("score"))
-        )
-    return scores.where(F.col("is_listed").isNull()).select("word", "n_comments", "score")
+        means = with_scores(edges, scores).withColumn("score", F.avg("score").over(Window.partitionBy("comment_id")))
+        by_word = means.groupBy("word_id", "n_comments", "seed")
+        scores = materialize(by_word.agg(F.coalesce("seed", F.avg("score")).alias("score")), "scores")
+    proposed = words.where(F.col("is_listed").isNull()).join(scores.select("word_id", "score"), "word_id")
+    return proposed.select("word", "n_comments", "score")
