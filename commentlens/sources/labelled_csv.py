@@ -1,25 +1,25 @@
-"""CSV files of labelled comments, with the header ``comment,sentiment``."""
+"""CSV files of labelled comments, with the header ``comment,sentiment``.
+
+Spark's CSV reader fails on a record of very many fields and cannot number records, so each file is read as one
+text and split by a pattern. A file must therefore fit a task's memory.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlens.operators.common import compute_once
 from commentlens.sources.files import read_files, stream_files
 
-_SCHEMA = "comment string, sentiment string, malformed_record string"
+# The fields of a record, all of them text.
+FIELDS = ("comment", "sentiment")
 
-# Spark settles on one line ending per file. Ending records at LF serves LF and CRLF even when they
-# are mixed; the CR left behind is then cut from the last field, and makes a blank line a comment.
-_DIALECT = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "comment": "\r",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "malformed_record",
-}
+# A quote is special only where it opens a field. Nothing is matched twice, so the time is linear.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_WELL_FORMED = r"\A" + ",".join([f"({_FIELD})"] * len(FIELDS)) + r"\z"
 
 
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -27,29 +27,28 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Quoted fields may hold commas, line breaks and doubled quotes. Values are not trimmed, and empty
     ones are null. A record without exactly two fields has ``is_malformed`` set, null values, and its
-    text in ``malformed_record``. ``source_file`` and ``arrived_at`` tell where it came from.
+    text in ``malformed_record``. ``source_file``, ``record_no`` (from 1) and ``arrived_at`` tell where it came from.
     """
-    return _tidy(read_files(spark, path, _SCHEMA, "csv", **_DIALECT))
+    return _records(read_files(spark, path, "value string", "text", wholetext="true"))
 
 
 def stream_labelled_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """As ``read_labelled_csv``, over files as they arrive."""
-    return _tidy(stream_files(spark, path, _SCHEMA, "csv", **_DIALECT, **options))
+    return _records(stream_files(spark, path, "value string", "text", wholetext="true", **options))
 
 
-def _tidy(parsed: DataFrame) -> DataFrame:
-    # Fields are counted only if all are read. The generator keeps a later select from pruning any.
-    records = parsed.select(
-        F.inline(F.array(F.struct(*parsed.columns))),
+def _records(files: DataFrame) -> DataFrame:
+    content = F.regexp_replace("value", r"\A\x{FEFF}", "")
+    records = files.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0)).alias("record_no", "record"),
     )
-    is_malformed = F.col("malformed_record").isNotNull()
-    sentiment = F.nullif(F.regexp_replace("sentiment", r"\r\z", ""), F.lit(""))
-    return records.withColumns(
-        {
-            "comment": F.when(~is_malformed, F.col("comment")),
-            "sentiment": F.when(~is_malformed, sentiment),
-            "is_malformed": is_malformed,
-        }
-    )
+    checked = compute_once(records.where("record_no > 0"), "is_malformed", ~F.col("record").rlike(_WELL_FORMED))
+    values = {name: _unquoted(F.regexp_extract("record", _WELL_FORMED, place)) for place, name in enumerate(FIELDS, 1)}
+    return checked.withColumns(values | {"malformed_record": F.when(F.col("is_malformed"), F.col("record"))}).drop("record")
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field), F.lit(""))

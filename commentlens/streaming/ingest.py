@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions.emoji import EmojiCatalog
 from commentlens.functions.payloads import decode_record, encode_record
-from commentlens.operators.common import cached, spread
+from commentlens.operators.common import cached, join_lookup, spread
 from commentlens.operators.messages import accepted, encode, reject, rejected
 from commentlens.operators.threads import flatten_threads, outgoing_comments
 from commentlens.sources.commits import Commit, Sink
@@ -39,17 +39,14 @@ def start_page_ingest(
 def start_csv_ingest(records: DataFrame, topic: Sink, set_aside: Sink, schedule: Schedule) -> Job:
     """Publish the records of ``stream_labelled_csv``; set malformed and empty ones aside.
 
-    A message's time is its file's arrival. The upper half of its id is that time too, so later files
-    win upserts, and the lower half tells the records of one second apart.
+    A message's time is its file's arrival, and its ``position`` the record's place in the file.
     """
 
     def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
-        record_hash = F.xxhash64("source_file", F.monotonically_increasing_id())
         payload = encode_record("comment", "sentiment", keep_nulls=False)
-        messages = batch.withColumns(
+        messages = _with_message_ids(batch).withColumns(
             {
-                "message_id": F.shiftleft(F.unix_seconds("arrived_at"), 31)
-                + F.shiftrightunsigned(record_hash, 33),
+                "position": F.col("record_no"),
                 "ts": F.col("arrived_at"),
                 "value": F.coalesce(F.col("malformed_record").cast("binary"), payload),
             }
@@ -60,6 +57,21 @@ def start_csv_ingest(records: DataFrame, topic: Sink, set_aside: Sink, schedule:
     return start("CSV ingest", records, handle, schedule)
 
 
+def _with_message_ids(records: DataFrame) -> DataFrame:
+    """Number the records by their file and their place in it.
+
+    The upper half of an id is the second in which the file arrived, so later files win upserts. In the lower
+    half, the files of one second are laid end to end, from a place that the first one's name gives.
+    """
+    second = F.unix_seconds("arrived_at").alias("second")
+    files = records.groupBy("source_file", second).agg(F.max("record_no").alias("records"))
+    by_name = Window.partitionBy("second").orderBy("source_file")
+    origin = F.shiftrightunsigned(F.xxhash64(F.first("source_file").over(by_name)), 34)
+    before = F.shiftleft("second", 31) + origin + F.sum("records").over(by_name) - F.col("records")
+    placed = join_lookup(records, files.select("source_file", before.alias("message_id")), ["source_file"])
+    return placed.withColumn("message_id", F.col("message_id") + F.col("record_no"))
+
+
 def publish_comments(
     comments: DataFrame,
     topic: Sink,
@@ -67,9 +79,9 @@ def publish_comments(
     commit: Commit | None = None,
     max_bytes: int | None = MAX_COMMENT_BYTES,
 ) -> dict[str, int]:
-    """Publish a table of comments once, and return how many were ``sent`` and how many ``failed``.
+    """Publish a table of comments once, and return how many were ``sent``, ``skipped`` and ``failed``.
 
-    Null comments, and those of more than ``max_bytes`` in UTF-8, are set aside.
+    Null comments are skipped, and those of more than ``max_bytes`` in UTF-8 fail. Both are set aside.
     """
     reason = F.when(F.col("comment").isNull(), "no_text")
     if max_bytes is not None:
@@ -78,10 +90,11 @@ def publish_comments(
     messages = encode(reject(headed, "publish", reason), "comment")
     commit = commit or Commit()
     # Not cached: the table may be huge, and encoding it is cheaper than keeping it.
-    counts = {
-        "sent": topic.write(accepted(messages), commit),
-        "failed": set_aside.write(rejected(messages), commit),
-    }
+    sent, skips = topic.write(accepted(messages), commit), Observation()
+    turned_down = rejected(messages).observe(skips, F.count_if(F.col("reason") == "no_text").alias("n"))
+    unsent = set_aside.write(turned_down, commit)
+    skipped = skips.get["n"] if unsent else 0
+    counts = {"sent": sent, "skipped": skipped, "failed": unsent - skipped}
     log.info("published comments: %s", counts)
     return counts
 
