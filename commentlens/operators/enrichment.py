@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from commentlens.operators.translation import (
     with_glossary_translation,
 )
 from commentlens.operators.vocabulary import Vocabulary
+from commentlens.sources.commits import Commit
 
 # Why enrichment drops a comment, in the order in which the reasons are tested.
 DROP_REASONS = ("blank", "too_short", "digits_only", "short_translation")
@@ -29,11 +30,17 @@ class Plugins:
     """What may be plugged into enrichment, beyond the word tables.
 
     A ``translator`` takes the glossary's place. A ``detector`` is given the rows and the name of their
-    text column once the rules have set ``language``, and may improve on it.
+    text column once the rules have set ``language``, and may improve on it. ``batch_translator`` is for a
+    translator that keeps records, and must know a replayed batch by its commit.
     """
 
     translator: Translator | None = None
     detector: Callable[[DataFrame, str], DataFrame] | None = None
+    batch_translator: Callable[[Commit], Translator] | None = None
+
+    def for_batch(self, commit: Commit) -> Plugins:
+        """The plugins for one batch of a job."""
+        return replace(self, translator=self.batch_translator(commit)) if self.batch_translator else self
 
 
 NO_PLUGINS = Plugins()

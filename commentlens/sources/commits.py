@@ -87,6 +87,10 @@ class CommitFolder:
         entries = re.findall(re.escape(paths[0].getParent().toString()) + r"/([^,}]+)", listing)
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
+    def make(self, name: str = ".") -> None:
+        """Create the folder, or the named empty subfolder, unless it is there."""
+        self._fs.mkdirs(self._entry(name))
+
     def size(self, name: str) -> int:
         """The bytes in the named subfolder."""
         return self._fs.getContentSummary(self._entry(name)).getLength()
@@ -112,7 +116,7 @@ class CommitFolder:
                 f"{self.path} belongs to a stream with another checkpoint; "
                 "resume from that checkpoint, or write to a new folder"
             )
-        self._fs.mkdirs(self._entry(f"{_OWNER}/{commit.stream}"))
+        self.make(f"{_OWNER}/{commit.stream}")
 
     def _entry(self, name: str):
         return self._path_type(f"{self.path}/{name}")

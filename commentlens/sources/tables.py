@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, KeysView, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -23,6 +23,12 @@ PARTS_PER_FOLD = 16
 # An oldest part that is this many times the size of all others is worth keeping out of a shuffle.
 DOMINANT_RATIO = 8
 
+# Up to this many wanted values are named to the scan, which then reads only the pages that can hold them.
+MAX_NAMED_VALUES = 5_000
+
+# Holds an empty folder for each write that has been begun, which tells a writer that its listing is out of date.
+_BEGUN = "_begun"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows."""
@@ -56,6 +62,14 @@ class AppendTable:
             return empty_table(self.spark, self.schema)
         return read_files(self.spark, self.path, self.schema)
 
+    def read_commit(self, commit: Commit) -> DataFrame:
+        """The rows that one commit added."""
+        return read_files(self.spark, f"{self.path}/{commit.name}", self.schema)
+
+    def create(self) -> None:
+        """Make the folder, so that a stream can follow it before anything has been written."""
+        self._folder.make()
+
     def _append(self, rows: DataFrame, commit: Commit) -> int:
         if self._folder.exists(commit.name):
             return skip_replay(rows, commit)
@@ -79,6 +93,29 @@ class _Part(NamedTuple):
         return f"{self.first:010d}-{self.last:010d}-{self.commit}"
 
 
+class _Listing:
+    """The parts of a keyed table: ``live`` are those that no wider part stands for, oldest first."""
+
+    def __init__(self, parts: list[_Part]) -> None:
+        self.parts = parts
+        self.by_commit = {part.commit: part for part in sorted(parts, key=lambda part: part.last) if part.commit}
+        self.live: list[_Part] = []
+        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+            if not self.live or part.last > self.live[-1].last:
+                self.live.append(part)
+
+    @property
+    def writes(self) -> int:
+        return self.live[-1].last if self.live else 0
+
+    def add(self, part: _Part) -> None:
+        """Note a new part, which reaches to the newest write."""
+        self.parts.append(part)
+        self.live = [*(older for older in self.live if older.last < part.first), part]
+        if part.commit:
+            self.by_commit[part.commit] = part
+
+
 class KeyedTable:
     """A Parquet table with one row per key, for a single writer.
 
@@ -86,16 +123,21 @@ class KeyedTable:
     parts on reading, for instance by keeping the latest row or by adding up counters. Parts are folded
     together as they pile up, so that their number stays logarithmic in the number of writes. The
     oldest, which may be a huge first load, is rewritten only by ``compact``.
+
+    A writer lists the folder once and then keeps track of its own parts, so a batch costs the same however
+    old the table is. Files are sorted by ``index``, an integer column that follows from the key, if one is given.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge: Merge
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge: Merge, index: str | None = None
     ) -> None:
         self.spark = spark
         self.schema = schema
         self._key = key
         self._merge = merge
+        self._index = index
         self._folder = CommitFolder(spark, path)
+        self._kept: _Listing | None = None
 
     def upsert(self, rows: DataFrame, commit: Commit) -> int:
         """Merge the rows in, unless this commit is already there. Returns the keys written."""
@@ -107,12 +149,12 @@ class KeyedTable:
         """Make the rows the table's whole content, unless this commit is already there."""
         return self._add(rows, commit, replace=True)
 
-    def read(self) -> DataFrame:
-        """The current row of each key.
+    def read(self, as_writer: bool = False) -> DataFrame:
+        """The current row of each key. Only the table's writer can do without listing the folder.
 
         Where a few upserts lie on top of a large table, its untouched rows are not shuffled.
         """
-        parts = self._live(self._parts())
+        parts = (self._listing() if as_writer else self._list()).live
         if len(parts) <= 1:
             return self._scan(parts)
         oldest_size, *newer_sizes = (self._folder.size(part.name) for part in parts)
@@ -122,57 +164,70 @@ class KeyedTable:
         merged = self._merge(self._match(oldest, newer, "left_semi").union(newer))
         return self._match(oldest, newer, "left_anti").unionByName(merged)
 
-    def read_for(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
+    def read_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys, and possibly of others.
 
-        Few keys spare the table from being shuffled. ``within``, a condition that all of the keys
-        meet, lets the scan skip files.
+        Few keys spare the table from being shuffled, and with an ``index`` most of it from being read.
         """
-        parts = self._live(self._parts())
-        rows = self._scan(parts) if within is None else self._scan(parts).where(within)
+        parts = self._listing().live
+        rows = self._scan(parts)
+        if parts and self._index:
+            rows = rows.where(self._holding(keys))
         if parts and self._are_few(keys):
             rows = self._match(rows, keys, "left_semi")
         return rows if len(parts) <= 1 else self._merge(rows)
 
     def read_commit(self, name: str) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan([part for part in self._parts() if part.commit == name])
+        part = self._listing().by_commit.get(name)
+        return self._scan([part] if part else [])
 
-    def commits(self) -> list[str]:
+    def commits(self) -> KeysView[str]:
         """The names of the commits whose folders are kept, oldest first."""
-        by_age = sorted(self._parts(), key=lambda part: part.last)
-        return [part.commit for part in by_age if part.commit]
+        return self._listing().by_commit.keys()
 
     def write_count(self) -> int:
         """The number of writes so far, whether or not their folders are still kept."""
-        return max((part.last for part in self._parts()), default=0)
+        return self._listing().writes
 
     def compact(self) -> None:
         """Fold the table into one part, which reads without a shuffle and with any Parquet tool."""
-        live = self._live(self._parts())
-        if len(live) > 1:
-            self._fold(live)
+        self._kept = listing = self._list()
+        if len(listing.live) > 1:
+            self._publish(listing, self._scan(listing.live), _Part(listing.live[0].first, listing.writes, ""))
 
     def superseded(self) -> list[str]:
         """Folders that reads no longer use. They may be removed while no job or reader is active."""
-        parts = self._parts()
-        live, newest = self._live(parts), self.write_count()
+        listing = self._list()
         # The newest commit is how a replay of it is recognised.
-        unused = [part for part in parts if part not in live and part.last < newest]
+        unused = [part for part in listing.parts if part not in listing.live and part.last < listing.writes]
         return [f"{self._folder.path}/{part.name}" for part in unused]
 
     def _add(self, rows: DataFrame, commit: Commit, replace: bool) -> int:
         self._folder.claim(commit)
-        parts = self._parts()
-        if any(part.commit == commit.name for part in parts):
+        listing = self._listing()
+        if commit.name in listing.by_commit:
             return skip_replay(rows, commit)
-        live = self._live(parts)
-        while not replace and self._is_due(live[1:][-PARTS_PER_FOLD:]):
-            live[-PARTS_PER_FOLD:] = [self._fold(live[-PARTS_PER_FOLD:])]
-        number = live[-1].last + 1 if live else 1
+        number = listing.writes + 1
+        self._folder.make(f"{_BEGUN}/{number}")
+        while not replace and self._is_due(newest := listing.live[1:][-PARTS_PER_FOLD:]):
+            self._publish(listing, self._scan(newest), _Part(newest[0].first, newest[-1].last, ""))
         part = _Part(1 if replace else number, number, commit.name)
-        merged = self._merge(rows.to(StructType.fromDDL(self.schema)))
-        return self._folder.publish(merged, part.name)
+        return self._publish(listing, rows.to(StructType.fromDDL(self.schema)), part)
+
+    def _publish(self, listing: _Listing, rows: DataFrame, part: _Part) -> int:
+        merged = self._merge(rows)
+        count = self._folder.publish(merged.sortWithinPartitions(self._index) if self._index else merged, part.name)
+        listing.add(part)
+        return count
+
+    def _holding(self, keys: DataFrame) -> Column:
+        """A condition on the index that all of the keys meet, and that Parquet can test on its statistics."""
+        index = F.col(self._index)
+        values = keys.select(index).dropna().distinct().limit(MAX_NAMED_VALUES + 1).collect()
+        if 0 < len(values) <= MAX_NAMED_VALUES:
+            return F.expr(f"{self._index} IN ({', '.join(f'{value}L' for value, in values)})")
+        return index.between(*keys.agg(F.min(index), F.max(index)).first())
 
     def _match(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
         """Filter by a broadcast of key hashes, whose size does not depend on the keys' length.
@@ -183,17 +238,18 @@ class KeyedTable:
         hashes = F.broadcast(few.select(key_hash.alias("_key_hash")))
         return rows.join(hashes, key_hash == F.col("_key_hash"), how)
 
-    def _fold(self, parts: list[_Part]) -> _Part:
-        folded = _Part(parts[0].first, parts[-1].last, "")
-        self._folder.publish(self._merge(self._scan(parts)), folded.name)
-        return folded
+    def _listing(self) -> _Listing:
+        """The parts as this writer knows them, listed anew only if a write was begun that it has not noted."""
+        if self._kept is None or self._folder.exists(f"{_BEGUN}/{self._kept.writes + 1}"):
+            self._kept = self._list()
+        return self._kept
 
-    def _parts(self) -> list[_Part]:
+    def _list(self) -> _Listing:
         parts = [_Part.named(name) for name in self._folder.names()]
         numbers = [part.last for part in parts if part.commit]
         if len(set(numbers)) < len(numbers):
             raise ValueError(f"two jobs have written to {self._folder.path} at the same time")
-        return parts
+        return _Listing(parts)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
@@ -209,33 +265,32 @@ class KeyedTable:
     def _is_due(newest: list[_Part]) -> bool:
         return len(newest) == PARTS_PER_FOLD and len({p.last - p.first for p in newest}) == 1
 
-    @staticmethod
-    def _live(parts: list[_Part]) -> list[_Part]:
-        """The parts that no wider part stands for, oldest first."""
-        live: list[_Part] = []
-        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
-            if not live or part.last > live[-1].last:
-                live.append(part)
-        return live
-
 
 @dataclass(frozen=True)
 class ConnectorTable:
     """A table behind any Spark connector, such as ``org.apache.spark.sql.cassandra``.
 
-    A replayed batch is sent again, so the table should have a key that makes inserts idempotent.
+    A replayed batch is sent again, so the table should have a key that makes inserts idempotent. Where
+    the store has no keys, as with files, name the ``key`` here and reading passes over the repeats.
     """
 
     connector: str
-    columns: tuple[str, ...]
+    schema: str
     options: Mapping[str, str] = field(default_factory=dict)
+    key: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, commit: Commit) -> int:
         """Insert the rows, and return their number."""
-        counted = CountedRows(rows.select(*self.columns))
+        counted = CountedRows(rows.to(StructType.fromDDL(self.schema)))
         counted.write.format(self.connector).options(**self.options).mode("append").save()
         return counted.count
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows, through the same connector. Only one for files is told the schema."""
+        reader = spark.read.format(self.connector).options(**self.options)
+        rows = (reader.schema(self.schema) if "path" in self.options else reader).load().to(StructType.fromDDL(self.schema))
+        return rows.dropDuplicates(self.key) if self.key else rows
+
 
 @dataclass(frozen=True)
 class Console:

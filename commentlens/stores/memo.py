@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.language import needs_translation
-from commentlens.operators.common import join_lookup
+from commentlens.operators.common import cached, join_lookup
 from commentlens.operators.translation import TRANSLATED, Translator
 from commentlens.operators.user_code import FAILED, SKIPPED
+from commentlens.session import materialize
 from commentlens.sources.commits import Commit
 from commentlens.sources.tables import KeyedTable
 
 _KEY = ["language", "cleaned_comment"]
-_SCHEMA = (
-    "language string, cleaned_comment string, translation string, first_run int, uses bigint"
-)
+_SCHEMA = "language string, cleaned_comment string, translation string, first_run int, uses bigint, key_hash bigint"
 
 # The entries that are broadcast: 10 MB at the most.
 POPULAR_ENTRIES = 1_000
@@ -30,7 +31,7 @@ class TranslationMemo:
     """
 
     def __init__(self, spark: SparkSession, path: str, translator: Translator) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, _KEY, _merge)
+        self._table = KeyedTable(spark, path, _SCHEMA, _KEY, _merge, index="key_hash")
         self._translator = translator
 
     def translate(self, rows: DataFrame, commit: Commit | None = None) -> DataFrame:
@@ -47,30 +48,34 @@ class TranslationMemo:
             "translated_comment": F.when(is_known, F.col("translation")).otherwise(text),
             "status": F.when(is_known, TRANSLATED).when(_is_wanted(), FAILED).otherwise(SKIPPED),
         }
-        served = _attach(rows, self._table.read_commit(commit.name))
+        served = _attach(rows, self._table.read_commit(commit.name).drop("key_hash"))
         return served.withColumns(outcome).drop("translation", "first_run")
 
-    def for_batches(self) -> Translator:
-        """A translator for a stream: each batch is a run, and stays cached until the next one."""
+    def for_batches(self) -> Callable[[Commit], Translator]:
+        """The translator for each batch of a stream. A batch is one run however often it is replayed.
+
+        It stays cached until the next one.
+        """
         held: list[DataFrame] = []
 
-        def translate(batch: DataFrame) -> DataFrame:
+        def translate(batch: DataFrame, commit: Commit) -> DataFrame:
             while held:
                 held.pop().unpersist()
             held.append(batch.persist())
-            return self.translate(batch)
+            # The commit is made a plain load, so that jobs may take turns with one memo.
+            return self.translate(batch, Commit(commit.name))
 
-        return translate
+        return lambda commit: lambda batch: translate(batch, commit)
 
     def entries(self) -> DataFrame:
         """The whole memo."""
-        return self._table.read().where(F.col("first_run").isNotNull())
+        return self._table.read().where(F.col("first_run").isNotNull()).drop("key_hash")
 
     def _entries_for(self, rows: DataFrame, run: int) -> DataFrame:
         """One entry per distinct text of this run. Only those that the memo lacks are translated."""
-        foreign = rows.where(_is_wanted())
-        wanted = foreign.groupBy(*_KEY).agg(F.count("*").alias("uses"))
-        looked_up = wanted.join(self._table.read_for(foreign).drop("uses"), _KEY, "left")
+        with cached(rows.where(_is_wanted()).groupBy(*_KEY).agg(F.count("*").alias("uses"))) as wanted:
+            remembered = self._table.read_for(wanted.withColumn("key_hash", F.xxhash64(*_KEY)))
+            looked_up = materialize(wanted.join(remembered.drop("uses", "key_hash"), _KEY, "left"), "memo-lookup")
         is_known = F.col("first_run").isNotNull()
 
         fresh = self._translator(looked_up.where(~is_known).select(*_KEY, "uses"))
@@ -105,4 +110,5 @@ def _merge(entries: DataFrame) -> DataFrame:
         F.min_by("translation", "first_run").alias("translation"),
         F.min("first_run").alias("first_run"),
         F.sum("uses").alias("uses"),
+        F.xxhash64(*_KEY).alias("key_hash"),
     )

@@ -16,20 +16,15 @@ from commentlens.sources.tables import AppendTable, KeyedTable
 
 COMMENT = "message_id bigint, comment string, sentiment string"
 
-RESULT = (
-    "message_id bigint, comment_id bigint, video_id bigint, page_id bigint, position int, "
-    "ts timestamp, comment string, translated_comment string, language string, country string, "
-    "sentiment string"
-)
+# A write to the results, with the message or the place on a page that it came from.
+RESULT = f"{schemas.RESULT_WRITE}, message_id bigint, page_id bigint, position int"
 
 
 def latest_table(
-    spark: SparkSession, path: str, schema: str, key: Sequence[str], *version: str
+    spark: SparkSession, path: str, schema: str, key: Sequence[str], *version: str, index: str | None = None
 ) -> KeyedTable:
     """A table in which a key's row of the greatest ``version`` wins, in whatever order rows come."""
-    return KeyedTable(
-        spark, path, schema, key, lambda rows: latest_per_key(rows, key, F.struct(*version))
-    )
+    return KeyedTable(spark, path, schema, key, lambda rows: latest_per_key(rows, key, F.struct(*version)), index)
 
 
 def counter_table(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> KeyedTable:
@@ -58,7 +53,7 @@ def comments_by_text_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def results_log_table(spark: SparkSession, path: str) -> AppendTable:
-    """One row per scored message."""
+    """One row per scored message: a write log that the dashboard, reports and monitors can read."""
     return AppendTable(spark, path, RESULT)
 
 

@@ -20,7 +20,7 @@ class RevisedTotals:
     A ledger at ``path`` holds the ``fields`` with which each comment is counted. For every write that
     is news to it, ``tally`` is given the comment's new fields with ``sign`` 1 and its former fields
     with ``sign`` -1, and answers with the amounts to add to ``counters``. Only the ledger decides what
-    is news, so writes may come again, or in any order.
+    is news, so writes may come again, or in any order. With ``by_time``, ``stored_at`` ranks before the id.
     """
 
     def __init__(
@@ -30,9 +30,12 @@ class RevisedTotals:
         fields: str,
         counters: KeyedTable,
         tally: Callable[[DataFrame], DataFrame],
+        by_time: bool = False,
     ) -> None:
-        schema = f"comment_id bigint, write_id bigint, counted struct<{fields}>, former struct<{fields}>"
-        self._ledger = latest_table(spark, path, schema, ["comment_id"], "write_id")
+        rank = "struct<stored_at: timestamp, write_id: bigint>"
+        schema = f"comment_id bigint, version {rank}, counted struct<{fields}>, former struct<{fields}>"
+        self._ledger = latest_table(spark, path, schema, ["comment_id"], "version", index="comment_id")
+        self._by_time = by_time
         self._fields = StructType.fromDDL(fields).names
         self._counters = counters
         self._tally = tally
@@ -57,25 +60,25 @@ class RevisedTotals:
 
     def _news(self, incoming: DataFrame) -> DataFrame:
         """The latest write of each comment, if the ledger has none as late, beside what it has."""
-        latest = latest_per_key(incoming, ["comment_id"], "write_id")
+        time = F.col("stored_at") if self._by_time else F.lit(None).cast("timestamp")
+        ranked = incoming.withColumn("version", F.struct(time.alias("stored_at"), "write_id"))
+        latest = latest_per_key(ranked.dropna(subset=["comment_id"]), ["comment_id"], "version")
         if not self._ledger.commits():
             return latest
-        # Ids rise with time and revisions follow soon, so their range skips most of the ledger.
-        low, high = incoming.agg(F.min("comment_id"), F.max("comment_id")).first()
-        known = self._ledger.read_for(incoming, F.col("comment_id").between(low, high)).select(
-            "comment_id", F.col("write_id").alias("former_id"), F.col("counted").alias("former")
+        known = self._ledger.read_for(incoming).select(
+            "comment_id", F.col("version").alias("former_version"), F.col("counted").alias("former")
         )
-        is_news = F.col("former_id").isNull() | (F.col("write_id") > F.col("former_id"))
+        is_news = F.col("former_version").isNull() | (F.col("version") > F.col("former_version"))
         return latest.join(known, "comment_id", "left").where(is_news)
 
     def _update_counters(self) -> None:
         """Count the ledger's newest commit unless that is done, as it is not after a crash."""
-        newest = self._ledger.commits()[-1:]
-        if not newest or newest[0] in self._counters.commits():
+        newest = next(reversed(self._ledger.commits()), None)
+        if newest is None or newest in self._counters.commits():
             return
         sides = F.array(
             F.col("counted").withField("sign", F.lit(1)),
             F.col("former").withField("sign", F.lit(-1)),
         )
-        signed = self._ledger.read_commit(newest[0]).select(F.inline(F.array_compact(sides)))
-        self._counters.upsert(self._tally(signed), Commit(newest[0]))
+        signed = self._ledger.read_commit(newest).select(F.inline(F.array_compact(sides)))
+        self._counters.upsert(self._tally(signed), Commit(newest))

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from commentlens.sources import tables
-from commentlens.sources.commits import Commit
+from commentlens.sources.commits import Commit, CommitFolder
 from commentlens.sources.tables import AppendTable, ConnectorTable, Console
 from commentlens.stores.tables import counter_table, latest_table, snapshot_table
 from tests.comparing import rows_of
@@ -74,7 +74,7 @@ def test_upserts_survive_folding(spark, tmp_path, monkeypatch):
             sums[key] += version
     assert dict(rows_of(latest.read())) == newest
     assert dict(rows_of(counters.read())) == sums
-    assert counters.commits() == [f"batch-{number}" for number in range(14)]
+    assert list(counters.commits()) == [f"batch-{number}" for number in range(14)]
 
     in_use = {str(Path(uri).parent) for uri in counters.read().inputFiles()}
     assert len(in_use) == 4
@@ -114,6 +114,36 @@ def test_two_writers_at_once_are_noticed(spark, tmp_path):
         table.read()
 
 
+def test_a_writer_lists_thousands_of_commits_only_once(spark, tmp_path, monkeypatch):
+    counter_table(spark, str(tmp_path), "id bigint, n bigint", ["id"]).upsert(spark.sql("SELECT 1L id, 5L n"), Commit())
+    [first] = tmp_path.glob("0*")
+    first.rename(tmp_path / f"{1:010d}-{5000:010d}-")
+    for number in range(1, 5001):
+        (tmp_path / f"{number:010d}-{number:010d}-old{number}").mkdir()
+    listings, names = [], CommitFolder.names
+    monkeypatch.setattr(CommitFolder, "names", lambda folder, *within: listings.append(1) or names(folder, *within))
+
+    table, one = counter_table(spark, str(tmp_path), "id bigint, n bigint", ["id"]), spark.sql("SELECT 1L id, 1L n")
+    for name in ("a", "old77", "b", "a"):
+        table.upsert(one, Commit(name))
+        table.read_for(one)
+    assert rows_of(table.read(as_writer=True)) == [(1, 7)] and len(listings) == 1
+
+    counter_table(spark, str(tmp_path), "id bigint, n bigint", ["id"]).upsert(one, Commit("by-another"))
+    table.upsert(one, Commit("c"))
+    assert rows_of(table.read()) == [(1, 9)]
+
+
+def test_a_few_keys_are_named_to_the_scan_of_an_indexed_table(spark, tmp_path, monkeypatch):
+    table = latest_table(spark, str(tmp_path), "id bigint, version int", ["id"], "version", index="id")
+    table.upsert(spark.range(1000).selectExpr("xxhash64(id) id", "1 version"), Commit())
+    keys = spark.range(3).selectExpr("xxhash64(id) id")
+    assert "PushedFilters: [In(id" in table.read_for(keys)._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(table.read_for(keys), "id") == rows_of(keys)
+    monkeypatch.setattr(tables, "MAX_NAMED_VALUES", 2)
+    assert rows_of(table.read_for(keys), "id") == rows_of(keys)
+
+
 def test_replacing_hides_all_earlier_rows(spark, tmp_path):
     table = snapshot_table(spark, str(tmp_path), "id bigint")
     for size in (3, 0, 2):
@@ -122,9 +152,11 @@ def test_replacing_hides_all_earlier_rows(spark, tmp_path):
 
 
 def test_any_connector_can_be_the_table(spark, tmp_path):
-    sink = ConnectorTable("json", ("id",), {"path": str(tmp_path / "rows")})
+    sink = ConnectorTable("json", "id bigint", {"path": str(tmp_path / "rows")}, key=("id",))
     assert sink.write(spark.range(3).withColumn("other", F.lit(1)), Commit()) == 3
     assert rows_of(spark.read.json(str(tmp_path / "rows"))) == [(0,), (1,), (2,)]
+    sink.write(spark.range(2, 4), Commit())
+    assert rows_of(sink.read(spark)) == [(0,), (1,), (2,), (3,)]
 
 
 def test_the_console_does_not_shorten_text(spark, capsys):
