@@ -17,11 +17,12 @@ from commentlens.functions.polarity import (
 from commentlens.functions.text import is_substantial, tokens
 from commentlens.operators.common import compute_once
 from commentlens.operators.dictionary import Dictionary
-from commentlens.operators.enrichment import assess
+from commentlens.operators.enrichment import NO_PLUGINS, Plugins, assess
 from commentlens.operators.user_code import FAILED, SKIPPED, Batched, guarded_call
 from commentlens.operators.vocabulary import Vocabulary
 
 DROPPED = "dropped"
+SCORED = "scored"
 
 # Takes a text and answers with its label. It may raise.
 Scorer = Callable[[str], str] | Batched
@@ -66,18 +67,20 @@ def with_custom_sentiment(rows: DataFrame, scorer: Scorer, text: str = "comment"
     return rows.withColumns(
         {
             "sentiment": F.coalesce("_call.answer", F.lit(UNKNOWN)),
-            "status": F.when(failed, FAILED).when(~failed, "scored").otherwise(SKIPPED),
+            "status": F.when(failed, FAILED).when(~failed, SCORED).otherwise(SKIPPED),
         }
     ).drop("_call")
 
 
-def with_outcome(rows: DataFrame, vocabulary: Vocabulary, text: str = "comment") -> DataFrame:
+def with_outcome(
+    rows: DataFrame, vocabulary: Vocabulary, text: str = "comment", plugins: Plugins = NO_PLUGINS
+) -> DataFrame:
     """Run the whole chain and add its ``outcome``: ``dropped``, or the translation's label.
 
     The columns of ``assess`` are added too.
     """
     labelled = with_sentiment(
-        assess(rows, vocabulary, text), vocabulary.lexicon, "translated_comment", "outcome"
+        assess(rows, vocabulary, text, plugins), vocabulary.lexicon, "translated_comment", "outcome"
     )
     return labelled.withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.col("outcome")).otherwise(DROPPED)

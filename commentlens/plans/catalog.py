@@ -18,9 +18,10 @@ from commentlens.plans import (
     scoring,
     stages,
     text,
+    translation,
 )
 
-_MODULES = (ingest, messages, text, enrichment, scoring, stages, monitors, reports, estimates, models)
+_MODULES = (ingest, messages, text, enrichment, translation, scoring, stages, monitors, reports, estimates, models)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -48,6 +48,7 @@ TABLES = {
     "labelled_comments": (
         "example_id bigint, comment string, sentiment string, language string, is_test boolean"
     ),
+    "translation_pairs": "pair_id bigint, language string, comment string, english string, is_test boolean",
     "csv_files": "file_id bigint, file_name string, content string",
     "emoji_names": "emoji string, name string",
     "language_words": "language string, word string",
