@@ -9,6 +9,7 @@ import json
 import logging
 import signal
 import threading
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -18,27 +19,28 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.ml import evaluation, language, sentiment
+from commentlens.ml import evaluation, language, sentiment, translation
 from commentlens.ml.exchange import export_model, load_model
 from commentlens.operators.enrichment import Plugins
 from commentlens.operators.messages import decode_enriched
+from commentlens.operators.scoring import Scorer, with_outcome
 from commentlens.operators.translation import Backend, with_backend_translation
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.plans.catalog import named_queries
-from commentlens.session import build_session
+from commentlens.session import build_session, materialize
 from commentlens.sources import schemas
 from commentlens.sources.commits import Commit, Sink
 from commentlens.sources.data_folder import DataFolder
 from commentlens.sources.files import read_files, stream_files
 from commentlens.sources.labelled_csv import read_labelled_csv, stream_labelled_csv
 from commentlens.sources.starter import write_starter_vocabulary
-from commentlens.sources.tables import ConnectorTable, Console
+from commentlens.sources.tables import ConnectorTable, Console, KeyedTable
 from commentlens.sources.topics import FolderTopic, KafkaTopic, Topic
 from commentlens.stores import tables
 from commentlens.stores.dashboard import VIEWS, Dashboard
 from commentlens.stores.memo import TranslationMemo
 from commentlens.stores.threads import ThreadStore
-from commentlens.streaming import ingest, monitors, stages
+from commentlens.streaming import chains, ingest, monitors, stages
 from commentlens.streaming.runner import DEFAULT_INTERVAL, Job, Schedule
 
 
@@ -100,12 +102,20 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "memo": {"help": "folder of a memo that spares the backend repeated texts"},
     "detector": {"help": "folder of an exported language detector, for text that the rules cannot place"},
     "tap": {"help": "print messages at this point", "choices": stages.TAPS, "action": "append"},
+    "tap_rows": {"help": "rows that a tap prints of each batch", "type": int},
+    "scorer": {"help": "label with MODULE:FUNCTION instead of the lexicon", "type": _function},
+    "translator": {"help": "folder of an exported translator, to use instead of the glossary"},
+    "pairs": {"help": "Parquet table of comments with their English translations"},
+    "max_languages": {"help": "most languages that the detector may have", "type": int},
+    "log": {"help": "folder of a write log that also gets every result"},
+    "by_time": {"help": "a comment's last stored write is current, as in a log of pages", "action": "store_true"},
+    "folder": {"help": "folder under which the job keeps its topics and tables"},
     "member": {"help": "JSON member with the text; original_comment on the results topic"},
     "by_text": {"help": "keep one row per distinct text", "action": "store_true"},
-    "connector": {"help": "insert through this Spark connector; --table is then its table name"},
+    "connector": {"help": "reach the table through this Spark connector; --table is then its name"},
     "option": {"help": "KEY=VALUE for the connector", "type": _setting, "action": "append"},
     "kind": {"help": "what to watch", "choices": list(_MONITORS)},
-    "holding": {"help": "what the table holds, or a dashboard view", "choices": [*_TABLES, *VIEWS]},
+    "holding": {"help": "what the table holds, or a dashboard view", "choices": [*_TABLES, *VIEWS, "classified"]},
     "since": {"help": "take only writes stored at or after this time", "type": _instant},
     "cutoff": {"help": "take only writes stored before this time", "type": _instant},
     "name": {"help": "the query, as listed by the queries command"},
@@ -168,6 +178,7 @@ def enrich(
     backend: Backend | None = None,
     memo: str | None = None,
     detector: str | None = None,
+    translator: str | None = None,
 ) -> Job:
     """Clean, detect, locate and translate the raw topic into the preprocessed topic."""
     return stages.start_enrichment(
@@ -176,22 +187,46 @@ def enrich(
         open_topic(spark, topic),
         tables.quarantine_table(spark, quarantine),
         schedule,
-        _plugins(spark, backend, memo, detector),
+        _plugins(spark, backend, memo, detector, translator),
     )
 
 
+def enrich_table(
+    spark: SparkSession,
+    comments: str,
+    vocabulary: str,
+    output: str,
+    quarantine: str,
+    detector: str | None = None,
+    translator: str | None = None,
+) -> Mapping[str, int]:
+    """Enrich and label any Parquet table with a comment column; write what is dropped apart, with the reason."""
+    plugins = _plugins(spark, detector=detector, translator=translator)
+    outcomes = with_outcome(spark.read.parquet(comments), _vocabulary(spark, vocabulary), plugins=plugins)
+    written, is_kept = materialize(outcomes, "outcomes"), F.col("reason").isNull()
+    written.where(is_kept).withColumn("sentiment", F.col("outcome")).drop("outcome", "stage", "reason").write.parquet(output)
+    written.where(~is_kept).drop("outcome").write.parquet(quarantine)
+    return written.agg(F.count_if(is_kept).alias("enriched"), F.count_if(~is_kept).alias("rejected")).first().asDict()
+
+
 def score(
     spark: SparkSession,
     schedule: Schedule,
     source: str,
-    vocabulary: str,
     topic: str,
+    vocabulary: str | None = None,
+    scorer: Scorer | None = None,
     tap: Sequence[str] | None = None,
+    tap_rows: int = Console.max_rows,
 ) -> Job:
-    """Label the preprocessed topic with the lexicon into the results topic."""
-    enriched, lexicon = open_topic(spark, source).stream(), _vocabulary(spark, vocabulary).lexicon
-    taps = {name: Console(name) for name in tap or ()}
-    return stages.start_scoring(enriched, lexicon, open_topic(spark, topic), schedule, taps)
+    """Label the preprocessed topic into the results topic, with the lexicon or with your own scorer."""
+    if bool(vocabulary) == bool(scorer) or scorer and tap:
+        raise SystemExit("give either --vocabulary, with any taps, or --scorer")
+    enriched, results = open_topic(spark, source).stream(), open_topic(spark, topic)
+    if scorer:
+        return stages.start_custom_scoring(enriched, scorer, results, schedule)
+    taps = {name: Console(name, tap_rows) for name in tap or ()}
+    return stages.start_scoring(enriched, _vocabulary(spark, vocabulary).lexicon, results, schedule, taps)
 
 
 def classify(
@@ -228,8 +263,7 @@ def store(
     """Store each non-empty comment of a topic, with its sentiment, in a table."""
     sink: Sink
     if connector:
-        options = {"table": table, **dict(option or ())}
-        sink = ConnectorTable(connector, ("comment", "sentiment"), options)
+        sink = _connector_table("comments", connector, table, option)
     else:
         sink = (tables.comments_by_text_table if by_text else tables.comments_table)(spark, table)
     messages, set_aside = open_topic(spark, source).stream(), tables.quarantine_table(spark, quarantine)
@@ -244,6 +278,7 @@ def upsert(
     table: str,
     quarantine: str,
     results: str | None = None,
+    log: str | None = None,
 ) -> Job:
     """Score the preprocessed topic into a table with one row per comment, begun from --results."""
     current = tables.current_results_table(spark, table)
@@ -255,6 +290,7 @@ def upsert(
         current,
         tables.quarantine_table(spark, quarantine),
         schedule,
+        tables.results_log_table(spark, log) if log else None,
     )
 
 
@@ -269,6 +305,7 @@ def chain(
     backend: Backend | None = None,
     memo: str | None = None,
     detector: str | None = None,
+    translator: str | None = None,
 ) -> Job:
     """Take landed pages through ingest, enrichment and scoring into a results table."""
     return stages.start_whole_chain(
@@ -277,10 +314,43 @@ def chain(
         tables.results_log_table(spark, table),
         tables.quarantine_table(spark, quarantine),
         schedule,
-        _plugins(spark, backend, memo, detector),
+        _plugins(spark, backend, memo, detector, translator),
     )
 
 
+def pages_to_dashboard(
+    spark: SparkSession,
+    schedule: Schedule,
+    pages: str,
+    vocabulary: str,
+    videos: str,
+    folder: str,
+    page_format: str = "parquet",
+    detector: str | None = None,
+    translator: str | None = None,
+) -> Job:
+    """Keep a results log and the dashboard's three views up to date as pages land."""
+    listed = read_files(spark, videos, schemas.TABLES["videos"])
+    plugins = _plugins(spark, detector=detector, translator=translator)
+    whole = chains.PageDashboard(spark, folder, _vocabulary(spark, vocabulary), listed, plugins)
+    return whole.start(stream_files(spark, pages, schemas.THREAD_PAGE, page_format), schedule)
+
+
+def csv_to_results(
+    spark: SparkSession,
+    schedule: Schedule,
+    files: str,
+    model: str,
+    folder: str,
+    connector: str,
+    table: str,
+    option: Sequence[tuple[str, str]] | None = None,
+) -> list[Job]:
+    """Classify the comments in arriving CSV files with an exported model, into a connector's table."""
+    sink = _connector_table("classified", connector, table, option)
+    return chains.start_model_chain(stream_labelled_csv(spark, files), load_model(model), folder, sink, schedule)
+
+
 def monitor(spark: SparkSession, schedule: Schedule, kind: str, source: str, table: str) -> Job:
     """Keep live counts: of a topic (sentiment, traffic), of comments (bursts) or of result writes."""
     if kind in ("sentiment", "traffic"):
@@ -311,14 +381,16 @@ def dashboard(
     table: str,
     since: datetime | None = None,
     cutoff: datetime | None = None,
+    by_time: bool = False,
 ) -> Mapping[str, int]:
     """Merge writes to the results into the daily summary, and rewrite the three views."""
     writes = read_files(spark, results, schemas.RESULT_WRITE)
+    # Writes without an id are let through, so that they are refused.
     if since:
-        writes = writes.where(F.col("stored_at") >= since)
+        writes = writes.where(F.col("write_id").isNull() | (F.col("stored_at") >= since))
     if cutoff:
-        writes = writes.where(F.col("stored_at") < cutoff)
-    board = Dashboard(spark, table)
+        writes = writes.where(F.col("write_id").isNull() | (F.col("stored_at") < cutoff))
+    board = Dashboard(spark, table, by_time=by_time)
     changed = board.refresh(writes, read_files(spark, videos, schemas.TABLES["videos"]))
     board.publish_views()
     return {"changed": changed}
@@ -332,14 +404,32 @@ def merge_threads(
     return {"threads": ThreadStore(spark, table).merge(landed)}
 
 
-def show(spark: SparkSession, holding: str, table: str, output: str | None = None) -> None:
+def show(
+    spark: SparkSession,
+    holding: str,
+    table: str,
+    output: str | None = None,
+    connector: str | None = None,
+    option: Sequence[tuple[str, str]] | None = None,
+) -> None:
     """Show the current content of a table that a job keeps, or export it as plain Parquet."""
-    if holding in VIEWS:
+    if connector or holding not in (*VIEWS, *_TABLES):
+        _deliver(_connector_table(holding, connector, table, option).read(spark), output)
+    elif holding in VIEWS:
         _deliver(Dashboard(spark, table).view(holding), output)
     else:
         _deliver(_TABLES[holding](spark, table).read(), output)
 
 
+def compact(spark: SparkSession, holding: str, table: str) -> Mapping[str, list[str]]:
+    """Fold a table of upserts into one folder, and list the folders that may then be removed."""
+    kept = _TABLES[holding](spark, table) if holding in _TABLES else None
+    if not isinstance(kept, KeyedTable):
+        raise SystemExit("only comments-by-text and current-results can be compacted")
+    kept.compact()
+    return {"superseded": kept.superseded()}
+
+
 def train(spark: SparkSession, examples: str, model: str, csv: bool = False) -> Mapping[str, Any]:
     """Train the sentiment model on labelled comments, export it, and test the export."""
     if csv:
@@ -352,14 +442,25 @@ def train(spark: SparkSession, examples: str, model: str, csv: bool = False) ->
     return {**counts, "held_out_accuracy": evaluation.accuracy(held_out)}
 
 
-def train_detector(spark: SparkSession, examples: str, model: str) -> Mapping[str, Any]:
+def train_detector(
+    spark: SparkSession, examples: str, model: str, max_languages: int = language.MAX_LANGUAGES
+) -> Mapping[str, Any]:
     """Train a language detector on labelled comments, export it, and test the export."""
     rows = language.language_examples(read_files(spark, examples, schemas.TABLES["labelled_comments"]))
-    export_model(language.train_detector(rows.where(~F.col("is_test"))), model)
+    export_model(language.train_detector(rows.where(~F.col("is_test")), max_languages), model)
     held_out = language.detect(rows.where(F.col("is_test")), load_model(model))
     return {"held_out_accuracy": evaluation.accuracy(held_out, "language")}
 
 
+def train_translator(spark: SparkSession, pairs: str, vocabulary: str, model: str) -> Mapping[str, Any]:
+    """Learn a translator from hand-translated comments, export it, and score the export per language."""
+    words = DataFolder(spark, vocabulary)
+    usable = translation.usable_pairs(read_files(spark, pairs, schemas.TABLES["translation_pairs"]), words.vocabulary.emoji)
+    translation.export_translator(translation.train_translator(usable.where("NOT is_test"), words.table("glossary")), model)
+    held_out = translation.with_learnt_translation(usable.where("is_test"), translation.load_translator(spark, model))
+    return {"held_out_scores": dict(translation.bigram_scores(held_out).drop("bigrams").collect())}
+
+
 def starter_vocabulary(spark: SparkSession, output: str) -> Mapping[str, int]:
     """Write a small vocabulary to begin with."""
     return write_starter_vocabulary(spark, output)
@@ -385,18 +486,23 @@ COMMANDS = (
     publish,
     deduplicate,
     enrich,
+    enrich_table,
     score,
     classify,
     store,
     upsert,
     chain,
+    pages_to_dashboard,
+    csv_to_results,
     monitor,
     leaderboard,
     dashboard,
     merge_threads,
     show,
+    compact,
     train,
     train_detector,
+    train_translator,
     starter_vocabulary,
     query,
     queries,
@@ -447,14 +553,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = SparkSession.getActiveSession() or build_session(settings=settings)
     outcome = command(**arguments)
-    if isinstance(outcome, Job):
-        outcome = _run_until_stopped(outcome)
+    if isinstance(outcome, Job | list):
+        outcome = _run_until_stopped(outcome if isinstance(outcome, list) else [outcome])
     if outcome is not None:
         print(json.dumps(outcome))
 
 
-def _run_until_stopped(job: Job) -> Mapping[str, int]:
-    """Wait for the job to end, or stop it on Ctrl-C or SIGTERM.
+def _run_until_stopped(jobs: Sequence[Job]) -> Mapping[str, int]:
+    """Wait for the jobs to end, or stop them on Ctrl-C or SIGTERM, and add up their counts.
 
     The handlers only take note. One that raised would break the call to the JVM that it interrupts.
     """
@@ -462,10 +568,12 @@ def _run_until_stopped(job: Job) -> Mapping[str, int]:
     signals = (signal.SIGINT, signal.SIGTERM)
     handlers = [signal.signal(number, lambda *_: asked_to_stop.set()) for number in signals]
     try:
-        while not job.query.awaitTermination(1):
-            if asked_to_stop.is_set():
-                return job.stop()
-        return job.wait()
+        while not asked_to_stop.is_set() and not all([job.query.awaitTermination(1) for job in jobs]):
+            continue
+        counts: Counter[str] = Counter()
+        for job in jobs:
+            counts.update(job.stop())
+        return dict(counts)
     finally:
         for number, handler in zip(signals, handlers):
             signal.signal(number, handler)
@@ -482,13 +590,33 @@ def _vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     return DataFolder(spark, folder).vocabulary
 
 
-def _plugins(spark: SparkSession, backend: Backend | None, memo: str | None, detector: str | None) -> Plugins:
-    if memo and not backend:
-        raise SystemExit("--memo needs --backend")
-    translator = partial(with_backend_translation, backend=backend) if backend else None
+def _connector_table(
+    holding: str, connector: str | None, table: str, option: Sequence[tuple[str, str]] | None
+) -> ConnectorTable:
+    if not connector or holding not in ("comments", "classified"):
+        raise SystemExit("--connector goes with comments or classified, and classified needs it")
+    options = {"table": table, **dict(option or ())}
+    if holding == "classified":
+        return ConnectorTable(connector, chains.CLASSIFIED_RECORD, options, chains.RECORD_KEY)
+    return ConnectorTable(connector, "comment string, sentiment string", options)
+
+
+def _plugins(
+    spark: SparkSession,
+    backend: Backend | None = None,
+    memo: str | None = None,
+    detector: str | None = None,
+    translator: str | None = None,
+) -> Plugins:
+    if backend and translator or memo and not (backend or translator):
+        raise SystemExit("give --backend or --translator, not both; --memo needs one of them")
+    translate = partial(with_backend_translation, backend=backend) if backend else None
+    if translator:
+        translate = partial(translation.with_learnt_translation, phrases=translation.load_translator(spark, translator))
     return Plugins(
-        TranslationMemo(spark, memo, translator).for_batches() if memo else translator,
+        translate,
         partial(language.with_fallback, detector=load_model(detector)) if detector else None,
+        TranslationMemo(spark, memo, translate).for_batches() if memo else None,
     )
 
 

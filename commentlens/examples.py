@@ -1,4 +1,4 @@
-"""The smallest possible scorer and translation backend, to try those hooks without a service."""
+"""The smallest possible scorers and translation backend, to try those hooks without a service."""
 
 from __future__ import annotations
 
@@ -18,6 +18,13 @@ def punctuation_scorer(text: str) -> str:
     return "positive" if balance > 0 else "negative" if balance < 0 else "neutral"
 
 
+def keyword_scorer(text: str) -> str:
+    """Go by "bad" and then by "good", even inside a word. Refuses text of over 150 characters."""
+    if len(text) > 150:
+        raise ValueError(f"text of {len(text)} characters is too long")
+    return "negative" if "bad" in text else "positive" if "good" in text else "neutral"
+
+
 def word_reversing_backend(text: str, language: str) -> str | None:
     """Reverse the words. Like a real service, it refuses long text and may have no answer."""
     if len(text) > 200:

@@ -30,12 +30,19 @@ UNKNOWN_CATEGORY = "Unknown"
 EVERY = "*"
 
 
+def numbered_writes(writes: DataFrame, *columns: str) -> DataFrame:
+    """``write_id`` and the named columns of a write log. A write without an id fails the job.
+
+    Such a table is no write log, and passing over its rows would give empty reports without a warning.
+    """
+    checked = F.coalesce("write_id", F.raise_error("this is no results log: a write has no write_id"))
+    return writes.select(checked.alias("write_id"), *(name for name in dict.fromkeys(columns) if name != "write_id"))
+
+
 def current_results(writes: DataFrame, *columns: str) -> DataFrame:
     """``comment_id`` and the named columns of each comment's latest write in the write log."""
-    needed = dict.fromkeys(["comment_id", "write_id", *columns])
-    return latest_per_key(writes.select(*needed), ["comment_id"], "write_id").select(
-        "comment_id", *columns
-    )
+    latest = latest_per_key(numbered_writes(writes, "comment_id", *columns), ["comment_id"], "write_id")
+    return latest.select("comment_id", *columns)
 
 
 def with_versions(results: DataFrame, writes: DataFrame) -> DataFrame:
@@ -79,13 +86,13 @@ def with_share(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*group)))
 
 
-def leading_categories(counts: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+def leading_categories(counts: DataFrame, group: Sequence[str], k: int, *kept: str) -> DataFrame:
     """The ``k`` categories of greatest ``n`` in each group, ties in alphabetical order."""
     leaders = top_per_group(counts, group, [F.desc("n"), "category"], k)
-    return leaders.select(*group, "rank", "category", "n")
+    return leaders.select(*group, "rank", "category", "n", *kept)
 
 
-def with_daily_change(counts: DataFrame) -> DataFrame:
+def with_daily_change(counts: DataFrame, *kept: str) -> DataFrame:
     """Compare each ``day``'s ``n`` with that of the latest earlier day that has a row."""
     by_day = Window.orderBy("day")
     before = F.lag("n").over(by_day)
@@ -95,6 +102,7 @@ def with_daily_change(counts: DataFrame) -> DataFrame:
         F.lag("day").over(by_day).alias("previous_day"),
         (F.col("n") - before).alias("change"),
         ((F.col("n") - before) / before).alias("change_ratio"),
+        *kept,
     )
 
 

@@ -9,8 +9,8 @@ from commentlens.functions.emoji import EmojiCatalog
 from commentlens.operators.common import compute_once
 from commentlens.operators.messages import reject
 
-# Bits of a message id that hold a thread's place on its page.
-POSITION_BITS = 16
+# Bits of a message id that hold a thread's place on its page. The service sends at most 100 threads a page.
+POSITION_BITS = 20
 
 
 def flatten_threads(pages: DataFrame) -> DataFrame:
@@ -48,6 +48,8 @@ def outgoing_comments(threads: DataFrame, emoji: EmojiCatalog) -> DataFrame:
         "video_id",
         "page_id",
         "position",
+        "fetched_at",
+        "like_count",
         "comment",
     )
     stripped = compute_once(headed, "comment", emoji.strip(F.col("comment")))

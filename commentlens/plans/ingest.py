@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,12 @@ from commentlens.operators.threads import flatten_threads
 from commentlens.plans.enrichment import DEFAULT_CUTOFF
 from commentlens.plans.workspace import Workspace
 from commentlens.session import work_folder
+from commentlens.sources.commits import Commit
 from commentlens.sources.data_folder import DataFolder
 from commentlens.stores.tables import results_log_table
 from commentlens.stores.threads import ThreadStore
 from commentlens.streaming import ingest, stages
+from commentlens.streaming.chains import PageDashboard
 
 
 def thread_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,18 @@ def pages_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pages_to_dashboard(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 4, 15, tzinfo=UTC)
+) -> DataFrame:
+    """The dashboard's three views after the pages fetched before ``cutoff``, and then all others."""
+    data = DataFolder(spark, data_dir)
+    chain = PageDashboard(spark, work_folder(spark, "page-dashboard"), data.vocabulary, data.table("videos"))
+    pages, is_early = data.table("thread_pages"), F.col("fetched_at") < cutoff
+    chain.load(pages.where(is_early), Commit("early"))
+    chain.load(pages.where(~is_early), Commit("late"))
+    return chain.dashboard.all_views()
+
+
 def thread_snapshot_merge(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:

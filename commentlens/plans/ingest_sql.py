@@ -29,6 +29,32 @@ SELECT page_id, position, video_id, ts, comment, translated_comment, language, c
 FROM ({with_outcome(_INGESTED)}) WHERE reason IS NULL
 """
 
+PAGE_DASHBOARD_SQL = f"""
+WITH threads AS (
+    SELECT video_id, (ts AT TIME ZONE 'UTC')::DATE AS day, sentiment, coalesce(like_count, 0) AS likes
+    FROM ({PAGE_RESULTS_SQL})
+    JOIN (SELECT page_id, position, thread_id, fetched_at, like_count FROM ({_THREADS})) USING (page_id, position)
+    WHERE thread_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY video_id, thread_id ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1
+), dated AS (
+    SELECT * FROM threads WHERE day IS NOT NULL
+)
+SELECT 'sentiment_over_time' AS view_name, day::VARCHAR AS bucket, sentiment, count(*) AS n,
+       sum(likes)::BIGINT AS likes, NULL::INTEGER AS rank, NULL::BIGINT AS change
+FROM dated GROUP BY day, sentiment
+UNION ALL
+SELECT 'volume_trend', day::VARCHAR, '*', count(*), sum(likes)::BIGINT, NULL,
+       count(*) - lag(count(*)) OVER (ORDER BY day)
+FROM dated GROUP BY day
+UNION ALL
+SELECT 'top_categories', category, sentiment, count(*), sum(likes)::BIGINT,
+       (row_number() OVER (PARTITION BY sentiment ORDER BY count(*) DESC, category))::INTEGER AS rank, NULL
+FROM dated JOIN videos USING (video_id)
+WHERE sentiment IN ('positive', 'negative') AND category IS NOT NULL
+GROUP BY category, sentiment QUALIFY rank <= 5
+"""
+
 CURRENT_THREADS_SQL = f"""
 WITH latest AS (
     SELECT video_id, fetch_id AS latest_fetch FROM thread_pages

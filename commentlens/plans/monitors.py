@@ -4,28 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentlens.operators.messages import decode_enriched, score_enriched
 from commentlens.plans.workspace import Workspace
 from commentlens.sources.data_folder import DataFolder
 from commentlens.streaming import monitors
-from commentlens.streaming.runner import Schedule
-from commentlens.streaming.stages import start_scoring
 
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts per sentiment of the preprocessed topic.
-
-    With a lexicon too large to embed, the scoring job runs first and its results topic is counted.
-    """
+    """Hourly counts per sentiment of the preprocessed topic."""
     data, work = DataFolder(spark, data_dir), Workspace(spark, "sentiment-windows")
-    enriched, lexicon = data.stream("enriched_messages"), data.vocabulary.lexicon
-    if lexicon.is_embedded:
-        labelled = score_enriched(enriched, lexicon)
-    else:
-        start_scoring(enriched, lexicon, work.topic, Schedule.once(work.path("scoring"))).wait()
-        labelled = decode_enriched(work.topic.stream())
     windows = monitors.SentimentWindows(spark, work.path("counts"))
-    windows.start(labelled, work.schedule).wait()
+    windows.start(data.stream("enriched_messages"), work.schedule, data.vocabulary.lexicon).wait()
     return windows.read()
 
 

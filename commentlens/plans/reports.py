@@ -52,7 +52,7 @@ def dashboard_refresh(
     dashboard.refresh(writes.where(F.col("stored_at") < cutoff), videos)
     dashboard.refresh(writes.where(F.col("stored_at") >= cutoff), videos)
     dashboard.publish_views()
-    return dashboard.summary()
+    return dashboard.summary().drop("likes")
 
 
 def sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One video or one text can hold a large share of all rows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Deduplication remembers every key it has seen, which outgrows the heap.
+}
+
+# Deduplication remembers every key it has seen, which outgrows the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,10 +40,15 @@ def build_session(
     """Return a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
+    apply_defaults(spark, DEFAULT_SETTINGS | STATE_SETTINGS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Set those of the settings that neither the cluster nor the caller has chosen."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.periods import utc_day
 from commentlens.functions.polarity import UNKNOWN
 from commentlens.operators import reports
-from commentlens.operators.common import cached, sum_per_key
+from commentlens.operators.common import cached, join_lookup, sum_per_key
 from commentlens.sources.commits import Commit
 from commentlens.stores.tables import counter_table, snapshot_table
 from commentlens.stores.totals import RevisedTotals
@@ -17,65 +19,78 @@ _KEY = ["day", "category", "sentiment"]
 _FIELDS = "day date, category string, sentiment string"
 
 VIEWS = {
-    "sentiment_over_time": "day date, sentiment string, n bigint, share double",
-    "top_categories": "sentiment string, rank int, category string, n bigint",
-    "volume_trend": "day date, n bigint, previous_day date, change bigint, change_ratio double",
+    "sentiment_over_time": "day date, sentiment string, n bigint, share double, likes bigint",
+    "top_categories": "sentiment string, rank int, category string, n bigint, likes bigint",
+    "volume_trend": "day date, n bigint, previous_day date, change bigint, change_ratio double, likes bigint",
 }
 
 
 class Dashboard:
-    """Comments per day, category and sentiment, kept under ``path``.
+    """Comments and their likes per day, category and sentiment, kept under ``path``.
 
     A refresh reads only the new writes. Late comments correct the day on which they were posted, and a
     revised comment leaves the group in which it was counted, even if its video has changed category.
+    With ``by_time`` a comment's current write is the one stored last, as suits a log of fetched pages,
+    whose ids need not rise with time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, top_categories: int = 5) -> None:
-        self._summary = counter_table(spark, f"{path}/summary", f"{_FIELDS}, n bigint", _KEY)
-        self._totals = RevisedTotals(spark, f"{path}/ledger", _FIELDS, self._summary, _tally)
+    def __init__(self, spark: SparkSession, path: str, top_categories: int = 5, by_time: bool = False) -> None:
+        self._summary = counter_table(spark, f"{path}/summary", f"{_FIELDS}, n bigint, likes bigint", _KEY)
+        counted = f"{_FIELDS}, like_count bigint"
+        self._totals = RevisedTotals(spark, f"{path}/ledger", counted, self._summary, _tally, by_time)
         self._views = {
             name: snapshot_table(spark, f"{path}/{name}", schema) for name, schema in VIEWS.items()
         }
         self._top_categories = top_categories
 
-    def refresh(self, writes: DataFrame, videos: DataFrame) -> int:
-        """Merge writes to the results table into the summary; returns the comments that changed."""
+    def refresh(self, writes: DataFrame, videos: DataFrame, commit: Commit | None = None) -> int:
+        """Merge writes to the results table into the summary; returns the comments that changed.
+
+        Writes without a ``comment_id`` are left out, and one without a ``write_id`` is refused.
+        """
 
         def with_group(news: DataFrame) -> DataFrame:
-            placed = reports.with_category(news, videos).withColumn("day", utc_day(F.col("ts")))
-            return placed.fillna({"sentiment": UNKNOWN})
+            placed = join_lookup(news, videos.select("video_id", "category"), ["video_id"])
+            return placed.withColumn("day", utc_day(F.col("ts"))).fillna({"sentiment": UNKNOWN})
 
-        needed = writes.select("comment_id", "write_id", "video_id", "ts", "sentiment")
-        return self._totals.apply(needed, Commit(), with_group)
+        needed = reports.numbered_writes(writes, "comment_id", "video_id", "ts", "stored_at", "sentiment", "like_count")
+        return self._totals.apply(needed, commit or Commit(), with_group)
 
     def summary(self) -> DataFrame:
-        """``n`` for each day, category and sentiment that has comments."""
-        return self._summary.read().where(F.col("n") > 0)
+        """``n`` and ``likes`` for each day, category and sentiment that has comments."""
+        named = self._summary.read().fillna({"category": reports.UNKNOWN_CATEGORY})
+        return sum_per_key(named, _KEY).where(F.col("n") > 0)
 
-    def publish_views(self) -> None:
-        """Rewrite the views from the summary."""
-        with cached(self.summary()) as summary:
+    def publish_views(self, commit: Commit | None = None) -> None:
+        """Rewrite the views from the summary, unless this commit has done so."""
+        with cached(self._summary.read(as_writer=True).where(F.col("n") > 0)) as summary:
             for name, rows in self._derive_views(summary).items():
-                self._views[name].replace(rows, Commit())
+                self._views[name].replace(rows, commit or Commit())
 
     def view(self, name: str) -> DataFrame:
         """One of ``VIEWS``, as last published."""
         return self._views[name].read()
 
+    def all_views(self) -> DataFrame:
+        """The three views as one table. ``bucket`` is a day or a category, and ``*`` stands for any sentiment."""
+        views = [self.view(name).withColumn("view_name", F.lit(name)) for name in VIEWS]
+        stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), views)
+        bucket = F.coalesce("category", F.col("day").cast("string")).alias("bucket")
+        sentiment = F.coalesce("sentiment", F.lit(reports.EVERY)).alias("sentiment")
+        return stacked.select("view_name", bucket, sentiment, "n", "likes", "rank", "change")
+
     def _derive_views(self, summary: DataFrame) -> dict[str, DataFrame]:
         def counts(rows: DataFrame, *key: str) -> DataFrame:
-            return sum_per_key(rows.select(*key, "n"), key)
+            return sum_per_key(rows.select(*key, "n", "likes"), key)
 
-        ranked = reports.is_opinion() & (F.col("category") != reports.UNKNOWN_CATEGORY)
-        opinions = counts(summary.where(ranked), "sentiment", "category")
+        opinions = counts(summary.where(reports.is_opinion() & F.col("category").isNotNull()), "sentiment", "category")
         return {
             "sentiment_over_time": reports.with_share(counts(summary, "day", "sentiment"), ["day"]),
-            "top_categories": reports.leading_categories(
-                opinions, ["sentiment"], self._top_categories
-            ),
-            "volume_trend": reports.with_daily_change(counts(summary, "day")),
+            "top_categories": reports.leading_categories(opinions, ["sentiment"], self._top_categories, "likes"),
+            "volume_trend": reports.with_daily_change(counts(summary, "day"), "likes"),
         }
 
 
 def _tally(signed: DataFrame) -> DataFrame:
-    return signed.where(F.col("day").isNotNull()).withColumnRenamed("sign", "n")
+    likes = F.col("sign") * F.coalesce("like_count", F.lit(0))
+    return signed.where(F.col("day").isNotNull()).withColumns({"n": F.col("sign"), "likes": likes})

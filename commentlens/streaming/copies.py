@@ -33,12 +33,9 @@ def drop_copies(rows: DataFrame, key: Sequence[str], schedule: Schedule, time: s
 def drop_resent(messages: DataFrame, schedule: Schedule) -> DataFrame:
     """Pass on one of all messages with the same ``comment_id``, ``ts`` and ``value``.
 
-    An edit differs in time or value, and passes. So does any message without a ``comment_id``.
+    An edit differs in time or value, and passes. So does any message without a ``comment_id``,
+    which can be no copy and therefore takes up no state.
     """
-    marked = messages.withColumns(
-        {
-            "_value": digest(F.col("value")),
-            "_alone": F.when(F.col("comment_id").isNull(), F.col("message_id")),
-        }
-    )
-    return drop_copies(marked, ["comment_id", "_value", "_alone"], schedule).drop("_value", "_alone")
+    has_id = F.col("comment_id").isNotNull()
+    marked = messages.where(has_id).withColumn("_value", digest(F.col("value")))
+    return drop_copies(marked, ["comment_id", "_value"], schedule).drop("_value").unionByName(messages.where(~has_id))

@@ -34,22 +34,26 @@ def _start_updates(name: str, counts: DataFrame, table: KeyedTable, schedule: Sc
 
 
 class SentimentWindows:
-    """Messages per time window and sentiment."""
+    """Messages per time window and sentiment.
+
+    Each micro-batch adds its own counts to the table, once. The stream therefore holds no state, however
+    late a message comes, and can score with a lexicon of any size.
+    """
 
     def __init__(self, spark: SparkSession, path: str, length: str = "1 hour") -> None:
         schema = "window_start timestamp, sentiment string, n bigint"
-        self._table = latest_table(spark, path, schema, ["window_start", "sentiment"], "n")
+        self._table = counter_table(spark, path, schema, ["window_start", "sentiment"])
         self._length = length
 
-    def start(self, labelled: DataFrame, schedule: Schedule) -> Job:
-        """Follow a stream with ``ts`` and ``sentiment``."""
-        counts = (
-            schedule.within_horizon(labelled)
-            .groupBy(F.window("ts", self._length), "sentiment")
-            .agg(F.count("*").alias("n"))
-            .select(F.col("window.start").alias("window_start"), "sentiment", "n")
-        )
-        return _start_updates("sentiment windows", counts, self._table, schedule)
+    def start(self, rows: DataFrame, schedule: Schedule, lexicon: Dictionary | None = None) -> Job:
+        """Follow a stream with ``ts`` and ``sentiment``, or score the preprocessed topic with ``lexicon``."""
+
+        def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
+            labelled = score_enriched(spread(batch), lexicon) if lexicon else batch
+            ones = labelled.select(F.window("ts", self._length), "sentiment", F.lit(1).alias("n"))
+            return {"updated": self._table.upsert(ones.withColumn("window_start", F.col("window.start")), commit)}
+
+        return start("sentiment windows", rows.select("ts", "value" if lexicon else "sentiment"), handle, schedule)
 
     def read(self) -> DataFrame:
         """``n`` per ``window_start`` and ``sentiment``."""
@@ -93,9 +97,7 @@ class NegativeAlerts:
 
     def start(self, writes: DataFrame, schedule: Schedule) -> Job:
         """Follow the write log of the results. A write that is replayed counts once."""
-        placed = writes.select("write_id", "video_id", "ts", "sentiment").dropna(
-            subset=["video_id", "ts"]
-        )
+        placed = reports.numbered_writes(writes, "video_id", "ts", "sentiment").dropna(subset=["video_id", "ts"])
         # An hour that has had enough complaints keeps being written, so its alert can be withdrawn.
         candidates = (
             drop_copies(placed, ["write_id"], schedule)
@@ -189,7 +191,7 @@ class DailyClose:
         closes_at = (whole_periods(F.unix_micros("ts"), DAY) + 1) * DAY + self._grace
         is_late, is_undated = F.unix_micros("stored_at") >= closes_at, F.col("ts").isNull()
         # Writes that are on time are only counted, so their text need not be shuffled.
-        slim = writes.withColumns(
+        slim = reports.numbered_writes(writes, *writes.columns).withColumns(
             {name: F.when(is_late | is_undated, F.col(name)) for name in ("comment", "translated_comment")}
         )
 
@@ -231,7 +233,7 @@ class VideoTotals:
         def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
             return {"changed": self._totals.apply(batch, commit)}
 
-        needed = writes.select("comment_id", "write_id", "video_id", "sentiment", "like_count")
+        needed = reports.numbered_writes(writes, "comment_id", "video_id", "sentiment", "like_count")
         return start("video totals", needed, handle, schedule)
 
     def read(self) -> DataFrame:
@@ -282,7 +284,7 @@ class CategoryLeaderboard:
             )
             added = reports.count_per_category(opinions, videos, self._group)
             updated = self._counts.upsert(added, commit)
-            leaders = reports.leading_categories(self._counts.read(), self._group, self._k)
+            leaders = reports.leading_categories(self._counts.read(as_writer=True), self._group, self._k)
             return {"updated": updated, "ranked": self._leaders.replace(leaders, commit)}
 
         needed = enriched.select("ts", "video_id", "value")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from commentlens.session import STATE_SETTINGS, apply_defaults
 from commentlens.sources.commits import Commit
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ class Schedule:
 
     By default a row counts however late it comes, so state is never evicted. A ``horizon``, such as
     ``"14 days"``, bounds the state of a job that has any: it forgets what is that much older than
-    its newest row, and passes over rows that come later still.
+    its newest row, and passes over rows that come later still, which the job counts as ``too_late``.
     """
 
     checkpoint: str
@@ -53,15 +54,21 @@ class Job:
     query: StreamingQuery
     counts: Counter[str]
 
+    def totals(self) -> dict[str, int]:
+        """The counts, with the rows or groups that a horizon has passed over in the batches Spark remembers."""
+        states = (state for progress in self.query.recentProgress for state in progress.stateOperators)
+        too_late = sum(state.numRowsDroppedByWatermark for state in states)
+        return dict(self.counts) | ({"too_late": too_late} if too_late else {})
+
     def wait(self) -> dict[str, int]:
         """Block until the job ends, and return its counts. Raises if it ended by failing."""
         self.query.awaitTermination()
-        return dict(self.counts)
+        return self.totals()
 
     def stop(self) -> dict[str, int]:
         """Stop the job, and return its counts. A batch cut short is replayed on the next start."""
         self.query.stop()
-        return dict(self.counts)
+        return self.totals()
 
 
 def start(
@@ -69,8 +76,10 @@ def start(
 ) -> Job:
     """Run ``handle`` on each micro-batch of the stream.
 
-    A micro-batch is an ordinary DataFrame, so one read of the source can feed several sinks.
+    A micro-batch is an ordinary DataFrame, so one read of the source can feed several sinks. State is
+    kept in RocksDB unless the session has chosen a store.
     """
+    apply_defaults(stream.sparkSession, STATE_SETTINGS)
     counts: Counter[str] = Counter()
     stream_id: Future[str] = Future()
 

@@ -11,21 +11,25 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.functions.payloads import decode_record
 from commentlens.ml.sentiment import classify
 from commentlens.operators import messages as M
 from commentlens.operators.common import cached, spread
 from commentlens.operators.dictionary import Dictionary
 from commentlens.operators.enrichment import NO_PLUGINS, Plugins
-from commentlens.operators.scoring import with_sentiment
+from commentlens.operators.scoring import SCORED, Scorer, with_custom_sentiment, with_sentiment
 from commentlens.operators.threads import flatten_threads, outgoing_comments
-from commentlens.operators.user_code import FAILED
+from commentlens.operators.user_code import FAILED, SKIPPED
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.sources.commits import Commit, Sink
 from commentlens.streaming.copies import drop_resent
-from commentlens.streaming.runner import Job, Schedule, start
+from commentlens.streaming.runner import BatchHandler, Job, Schedule, start
 
 TAPS = ("raw", "parsed", "scored")
 
+# The members of a message that a model has labelled.
+CLASSIFIED_FIELDS = ("comment", "sentiment", "given_sentiment")
+
 
 def start_copy(rows: DataFrame, sink: Sink, schedule: Schedule) -> Job:
     """Append a stream to a topic or table as it is."""
@@ -48,7 +52,7 @@ def start_enrichment(
     """Enrich raw messages and publish them with all six fields, nulls written out."""
 
     def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
-        with cached(M.enrich_raw(spread(batch), vocabulary, plugins)) as outcomes:
+        with cached(M.enrich_raw(spread(batch), vocabulary, plugins.for_batch(commit))) as outcomes:
             return {
                 "published": topic.write(M.encode(M.accepted(outcomes), *M.ENRICHED_FIELDS), commit),
                 "rejected": quarantine.write(M.rejected(outcomes), commit),
@@ -97,18 +101,38 @@ def start_scoring(
     return start("scoring", enriched, handle, schedule)
 
 
+def start_custom_scoring(enriched: DataFrame, scorer: Scorer, topic: Sink, schedule: Schedule) -> Job:
+    """As ``start_scoring``, with a user's scorer. A text on which it fails is ``unknown``, and the job goes on.
+
+    Each message gains the member ``status``: scored, skipped or failed. The job counts each of these.
+    """
+
+    def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
+        with cached(with_custom_sentiment(M.decode_enriched(spread(batch)), scorer, "translated_comment")) as scored:
+            published = topic.write(M.encode(scored, *M.ENRICHED_FIELDS, "status", keep_nulls=False), commit)
+            # A replayed batch publishes nothing, and must not be counted again.
+            by_status = dict(scored.groupBy("status").count().collect()) if published else {}
+        return {"published": published} | {status: by_status.get(status, 0) for status in (SCORED, SKIPPED, FAILED)}
+
+    return start("custom scoring", enriched, handle, schedule)
+
+
 def start_classification(
-    raw: DataFrame, model: PipelineModel, topic: Sink, table: Sink, quarantine: Sink, schedule: Schedule
+    raw: DataFrame, model: PipelineModel, topic: Sink, table: Sink | None, quarantine: Sink, schedule: Schedule
 ) -> Job:
-    """Label raw messages with an exported model, and deliver them to a topic and to a table."""
+    """Label raw messages with an exported model, and deliver them to a topic and, if given, to a table.
+
+    A label that a message came with is passed on as ``given_sentiment``.
+    """
 
     def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
+        given = decode_record(F.col("value"), ["sentiment"])["sentiment"].alias("given_sentiment")
         labelled = classify(M.decode_or_reject(spread(batch)), model)
-        with cached(labelled.select(*batch.columns, "comment", "sentiment", "stage", "reason")) as rows:
+        with cached(labelled.select(*batch.columns, "comment", "sentiment", given, "stage", "reason")) as rows:
             results = M.accepted(rows)
             return {
-                "published": topic.write(M.encode(results, "comment", "sentiment"), commit),
-                "stored": table.write(results, commit),
+                "published": topic.write(M.encode(results, *CLASSIFIED_FIELDS), commit),
+                **({"stored": table.write(results, commit)} if table else {}),
                 "rejected": quarantine.write(M.rejected(rows), commit),
             }
 
@@ -134,48 +158,66 @@ def start_storing(
 
 
 def start_results_upsert(
-    enriched: DataFrame, lexicon: Dictionary, results: Sink, quarantine: Sink, schedule: Schedule
+    enriched: DataFrame,
+    lexicon: Dictionary,
+    results: Sink,
+    quarantine: Sink,
+    schedule: Schedule,
+    log: Sink | None = None,
 ) -> Job:
-    """Score preprocessed messages into a table keyed by ``comment_id``."""
+    """Score preprocessed messages into a table keyed by ``comment_id``, and into a write ``log`` if given.
+
+    A write has its message's id and time, so a replay writes the same.
+    """
 
     def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
-        scored = M.score_enriched(spread(batch), lexicon).withColumnRenamed(
-            "original_comment", "comment"
-        )
-        reason = F.when(F.col("comment_id").isNull(), "no_id").when(
-            F.col("comment").isNull(), "no_text"
-        )
-        return _store(M.reject(scored, "upsert", reason), results, quarantine, commit)
+        scored = M.score_enriched(spread(batch), lexicon).withColumnRenamed("original_comment", "comment")
+        writes = scored.withColumns({"write_id": F.col("message_id"), "stored_at": F.col("ts")})
+        reason = F.when(F.col("comment_id").isNull(), "no_id").when(F.col("comment").isNull(), "no_text")
+        with cached(M.reject(writes, "upsert", reason)) as outcomes:
+            logged = {"logged": log.write(M.accepted(outcomes), commit)} if log else {}
+            return logged | _store(outcomes, results, quarantine, commit)
 
     return start("results upsert", enriched, handle, schedule)
 
 
-def start_whole_chain(
-    pages: DataFrame,
-    vocabulary: Vocabulary,
-    results: Sink,
-    quarantine: Sink,
-    schedule: Schedule,
-    plugins: Plugins = NO_PLUGINS,
-) -> Job:
-    """Take landed pages through ingest, enrichment and scoring into a table, with no topic between.
+def whole_chain(
+    vocabulary: Vocabulary, results: Sink, quarantine: Sink, plugins: Plugins = NO_PLUGINS, needs_id: bool = False
+) -> BatchHandler:
+    """What takes a batch of landed pages through ingest, enrichment and scoring into a write log.
 
-    Counts the ``threads`` read, those ``ingested``, ``cleaned`` and ``translated``, and the rows
-    ``stored`` and ``rejected``.
+    A write's id is its place among the pages and its ``stored_at`` the time of the fetch, so a replay writes
+    the same. With ``needs_id``, threads without an id are turned down too. Counts the ``threads`` read, those
+    ``ingested``, ``cleaned`` and ``translated``, and the rows ``stored`` and ``rejected``.
     """
 
     def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
         comments = outgoing_comments(flatten_threads(spread(batch)), vocabulary.emoji)
-        with cached(M.enrich_accepted(comments, vocabulary, "comment", plugins)) as outcomes:
+        if needs_id:
+            comments = M.reject(comments, "ingest", F.when(F.col("comment_id").isNull(), "no_id"))
+        with cached(M.enrich_accepted(comments, vocabulary, "comment", plugins.for_batch(commit))) as outcomes:
             scored = with_sentiment(M.accepted(outcomes), vocabulary.lexicon, "translated_comment")
+            writes = scored.withColumns({"write_id": F.col("message_id"), "stored_at": F.col("fetched_at")})
             return {
-                "stored": results.write(scored, commit),
+                "stored": results.write(writes, commit),
                 "rejected": quarantine.write(M.encode(M.rejected(outcomes), "comment"), commit),
                 **_stage_counts(outcomes),
                 **_translation_failures(outcomes),
             }
 
-    return start("whole chain", pages, handle, schedule)
+    return handle
+
+
+def start_whole_chain(
+    pages: DataFrame,
+    vocabulary: Vocabulary,
+    results: Sink,
+    quarantine: Sink,
+    schedule: Schedule,
+    plugins: Plugins = NO_PLUGINS,
+) -> Job:
+    """Run ``whole_chain`` on pages as they land, with no topic between the stages."""
+    return start("whole chain", pages, whole_chain(vocabulary, results, quarantine, plugins), schedule)
 
 
 def _store(outcomes: DataFrame, table: Sink, quarantine: Sink, commit: Commit) -> dict[str, int]:

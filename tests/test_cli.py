@@ -17,7 +17,7 @@ from commentlens.plans.catalog import named_queries
 from commentlens.sources.topics import KafkaTopic
 from commentlens.stores.dashboard import Dashboard
 from commentlens.stores.tables import comments_table, current_results_table, results_log_table
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_of, run_sql
 
 
 @pytest.fixture
@@ -72,6 +72,9 @@ def test_from_json_pages_to_stored_results_with_the_starter_vocabulary(spark, ru
     assert drain(whole_chain) == {}
     results = results_log_table(spark, f"{tmp_path}/results").read()
     assert rows_of(results, "position", "translated_comment")[2] == (2, "colombia de vídeo un es este hola!")
+    assert drain("monitor --kind videos --source @results --table @totals") == {"changed": 3}
+    run("show --holding videos --table @totals --output @per-video")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/per-video")) == [(5, 1, 1, 1, 0, 0)]
 
 
 def test_from_csv_to_a_model_and_its_labels(spark, run, drain, tmp_path):
@@ -85,6 +88,17 @@ def test_from_csv_to_a_model_and_its_labels(spark, run, drain, tmp_path):
     assert set(labels) == {("great", "positive"), ("awful", "negative")}
     drain("store --source @scored --connector json --option path=@json --table t --quarantine @q3")
     assert rows_of(spark.read.json(f"{tmp_path}/json")) == labels
+    run("show --holding comments --connector json --option path=@json --table t --output @export")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/export")) == labels
+
+    table = "--connector json --option path=@classified --table t"
+    assert drain(f"csv-to-results --files @files --model @model --folder @chain {table}")["written"] == 10
+    (tmp_path / "files" / "b.csv").write_text("comment,sentiment\nodd\nawful,\nok,Mixed\n")
+    assert drain(f"csv-to-results --files @files --model @model --folder @chain {table}")["written"] == 2
+    run(f"show --holding classified {table} --output @all")
+    classified = spark.read.parquet(f"{tmp_path}/all")
+    later = rows_of(classified.where("endswith(source_file, 'b.csv')").drop("source_file"))
+    assert classified.count() == 12 and later == [(2, "awful", None, "negative"), (3, "ok", "Mixed", "unknown")]
 
 
 def test_enrichment_with_a_trained_detector(run, drain):
@@ -106,29 +120,41 @@ def test_a_live_job_stops_cleanly_on_ctrl_c(spark, run, tmp_path):
     assert not spark.streams.active
 
 
-def test_upserts_onto_earlier_results_across_two_runs(spark, drain, awkward_dir, tmp_path):
+def test_upserts_onto_earlier_results_across_two_runs(spark, run, drain, awkward_dir, tmp_path):
     sources = "--source %enriched_messages.parquet --results %stored_results.parquet --vocabulary %"
-    line = f"upsert {sources} --table @current --quarantine @q"
-    assert drain(line)["stored"] > 0
+    line = f"upsert {sources} --table @current --quarantine @q --log @log"
+    stored = drain(line)["stored"]
     assert drain(line) == {}
+    assert run("dashboard --results @log --videos %videos.parquet --table @board")["changed"] == stored > 0
+    assert len(run("compact --holding current-results --table @current")["superseded"]) == 1
     current = current_results_table(spark, f"{tmp_path}/current").read().select("comment_id", "comment", "sentiment")
     expected = f"SELECT comment_id, comment, sentiment FROM ({stages_sql.UPSERTED_RESULTS_SQL})"
     assert_matches_sql(current, expected, awkward_dir)
 
 
-def test_a_named_load_is_published_once(run):
-    line = "publish --comments %video_comments.parquet --topic @raw --quarantine @q --load monday --max-bytes 40"
-    assert min(run(line).values()) > 0
-    assert run(line) == {"sent": 0, "failed": 0}
+def test_a_named_load_is_published_once_and_its_totals_are_those_of_its_rows(run, awkward_dir):
+    line = "publish --comments %video_comments.parquet --topic @raw --quarantine @q --load monday --max-bytes 4000"
+    sums = f"SELECT sum(delivered) sent, sum(skipped) skipped, sum(failed) failed FROM ({ingest_sql.DELIVERIES_SQL})"
+    [expected] = run_sql(sums, awkward_dir).to_pylist()
+    assert run(line) == expected and min(expected.values()) > 0
+    assert run(line) == {"sent": 0, "skipped": 0, "failed": 0}
+
+
+def test_a_users_scorer_and_the_dashboard_chain(drain):
+    scorer = "--scorer commentlens.examples:keyword_scorer"
+    counts = drain(f"score --source %enriched_messages.parquet {scorer} --topic @scored")
+    assert counts["scored"] + counts["skipped"] + counts["failed"] == counts["published"] > 0
+    sources = "--pages %thread_pages.parquet --vocabulary % --videos %videos.parquet"
+    assert drain(f"pages-to-dashboard {sources} --folder @board")["changed"] > 0
 
 
 def test_dashboard_in_two_refreshes(spark, run, awkward_dir, tmp_path):
     for span in ("--cutoff 2025-04-01", "--since 2025-04-01"):
         counts = run(f"dashboard --results %stored_results.parquet --videos %videos.parquet --table @board {span}")
         assert counts["changed"] > 0
-    assert_matches_sql(Dashboard(spark, f"{tmp_path}/board").summary(), reports_sql.DASHBOARD_SUMMARY_SQL, awkward_dir)
+    assert_matches_sql(Dashboard(spark, f"{tmp_path}/board").summary().drop("likes"), reports_sql.DASHBOARD_SUMMARY_SQL, awkward_dir)
     run("show --holding sentiment_over_time --table @board --output @view")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/view"), reports_sql.DAILY_SENTIMENT_SQL, awkward_dir)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/view").drop("likes"), reports_sql.DAILY_SENTIMENT_SQL, awkward_dir)
 
 
 def test_merged_threads_can_be_exported(spark, run, awkward_dir, tmp_path):

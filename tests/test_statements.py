@@ -27,6 +27,7 @@ from tests.comparing import assert_matches_sql
 STATED = [
     (ingest.thread_flatten, ingest_sql.FLAT_THREADS_SQL),
     (ingest.pages_to_results, ingest_sql.PAGE_RESULTS_SQL),
+    (ingest.pages_to_dashboard, ingest_sql.PAGE_DASHBOARD_SQL),
     (ingest.thread_snapshot_merge, ingest_sql.CURRENT_THREADS_SQL),
     (ingest.page_chain_walk, ingest_sql.PAGE_CHAINS_SQL),
     (ingest.topic_publish, ingest_sql.PUBLISHED_COMMENTS_SQL),

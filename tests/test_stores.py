@@ -33,8 +33,8 @@ def test_dashboard_takes_writes_in_any_order_and_twice(spark, data, awkward_dir,
     assert dashboard.refresh(writes, videos) == 0
     dashboard.publish_views()
 
-    assert_matches_sql(dashboard.summary(), reports_sql.DASHBOARD_SUMMARY_SQL, awkward_dir)
-    assert_matches_sql(dashboard.view("sentiment_over_time"), reports_sql.DAILY_SENTIMENT_SQL, awkward_dir)
+    assert_matches_sql(dashboard.summary().drop("likes"), reports_sql.DASHBOARD_SUMMARY_SQL, awkward_dir)
+    assert_matches_sql(dashboard.view("sentiment_over_time").drop("likes"), reports_sql.DAILY_SENTIMENT_SQL, awkward_dir)
     volume = dashboard.view("volume_trend").orderBy("day").collect()
     assert sum(day.change or 0 for day in volume) == volume[-1].n - volume[0].n
     leaders = dashboard.view("top_categories").where("rank = 1")
@@ -54,15 +54,22 @@ def test_dashboard_recovers_from_a_crash_between_ledger_and_summary(spark, data,
         patch.setattr(KeyedTable, "upsert", crash_on_summary)
         dashboard.refresh(writes.where("write_id < 300"), videos)
     dashboard.refresh(writes.where("write_id >= 300"), videos)
-    assert_matches_sql(dashboard.summary(), reports_sql.DASHBOARD_SUMMARY_SQL, awkward_dir)
+    assert_matches_sql(dashboard.summary().drop("likes"), reports_sql.DASHBOARD_SUMMARY_SQL, awkward_dir)
 
 
 def test_a_revision_leaves_the_category_in_which_it_was_counted(spark, tmp_path):
     dashboard = Dashboard(spark, str(tmp_path))
     for write_id, category in enumerate(["Music", "News"]):
         write = spark.sql(f"SELECT {write_id}L write_id, 1L comment_id, 1L video_id, now() ts, 'positive' sentiment")
-        dashboard.refresh(write, spark.sql(f"SELECT 1L video_id, '{category}' category"))
-    assert rows_of(dashboard.summary(), "category", "n") == [("News", 1)]
+        liked = write.selectExpr("*", "ts stored_at", "write_id + 5 like_count")
+        dashboard.refresh(liked, spark.sql(f"SELECT 1L video_id, '{category}' category"))
+    assert rows_of(dashboard.summary(), "category", "n", "likes") == [("News", 1, 6)]
+
+
+def test_a_table_without_write_ids_is_refused(spark, data, tmp_path):
+    writes = data.table("stored_results").withColumn("write_id", F.lit(None).cast("long"))
+    with pytest.raises(Exception, match="no write_id"):
+        Dashboard(spark, str(tmp_path)).refresh(writes, data.table("videos"))
 
 
 def test_threads_merge_in_any_grouping_and_twice(spark, data, awkward_dir, tmp_path):
@@ -86,6 +93,14 @@ def test_backfill_changes_labels_only_and_only_once(spark, data, awkward_dir, vo
     assert rows_of(backfill.read(), "comment_id", "sentiment") == rows_of(labels, "comment_id", "scored")
 
 
+def test_a_replayed_batch_is_not_counted_again_by_the_memo(spark, tmp_path):
+    memo = TranslationMemo(spark, str(tmp_path), lambda rows: rows.withColumn("translated_comment", F.lit("one")))
+    batch, for_batch = spark.sql("SELECT 'es' language, 'uno' cleaned_comment"), memo.for_batches()
+    for number in ("0", "0", "1"):
+        assert rows_of(for_batch(Commit(number, "stream"))(batch), "translated_comment") == [("one",)]
+    assert rows_of(memo.entries(), "first_run", "uses") == [(1, 2)]
+
+
 def test_memo_calls_once_per_text_and_retries_failures(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(memo_module, "POPULAR_ENTRIES", 1)
     calls, outage = tmp_path / "calls", tmp_path / "outage"

@@ -15,11 +15,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.examples import punctuation_scorer
 from commentlens.operators import messages as M
 from commentlens.operators.reports import current_results
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.plans import ingest_sql, messages_sql, monitors_sql, stages_sql
-from commentlens.plans.monitors import stream_sentiment_windows
 from commentlens.sources.commits import Commit
 from commentlens.sources.data_folder import DataFolder
 from commentlens.sources.files import stream_files
@@ -27,6 +27,7 @@ from commentlens.sources.schemas import TABLES
 from commentlens.sources.topics import FolderTopic
 from commentlens.stores import tables
 from commentlens.streaming import ingest, monitors, stages
+from commentlens.streaming.chains import PageDashboard
 from commentlens.streaming.runner import Job, Schedule
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 
@@ -184,9 +185,33 @@ def test_sentiment_windows(spark, awkward_dir, vocabulary, run_roughly, tmp_path
     assert_matches_sql(windows.read(), monitors_sql.HOURLY_SENTIMENT_SQL, awkward_dir)
 
 
-def test_sentiment_windows_with_a_lexicon_too_large_to_embed(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(DataFolder, "vocabulary", property(lambda data: Vocabulary(data.table, 3)))
-    assert_matches_sql(stream_sentiment_windows(spark, awkward_dir), monitors_sql.HOURLY_SENTIMENT_SQL, awkward_dir)
+def test_sentiment_windows_with_a_lexicon_too_large_to_embed(spark, awkward_dir, run_roughly, tmp_path):
+    lexicon = Vocabulary(DataFolder(spark, awkward_dir).table, max_embedded=3).lexicon
+    windows = monitors.SentimentWindows(spark, f"{tmp_path}/tables")
+    run_roughly("enriched_messages", lambda m, s: windows.start(m, s, lexicon))
+    assert_matches_sql(windows.read(), monitors_sql.HOURLY_SENTIMENT_SQL, awkward_dir)
+
+
+def test_a_users_scorer_fails_on_single_messages_only(spark, awkward_dir, run_roughly, topic):
+    counts = run_roughly("enriched_messages", lambda m, s: stages.start_custom_scoring(m, punctuation_scorer, topic, s))
+    results = [json.loads(message.value) for message in topic.read().collect()]
+    for result in results:
+        text = result.get("translated_comment", "")
+        status = "skipped" if len(text.strip()) < 3 else "failed" if "http" in text else "scored"
+        assert (result["status"], result["sentiment"]) == (status, punctuation_scorer(text) if status == "scored" else "unknown")
+    assert len(results) == DataFolder(spark, awkward_dir).table("enriched_messages").count()
+    assert counts == Counter(result["status"] for result in results) + Counter(published=len(results))
+    assert min(counts.values()) > 0
+
+
+def test_pages_in_any_order_give_the_same_dashboard(spark, awkward_dir, vocabulary, run_roughly, tmp_path):
+    chain = PageDashboard(spark, f"{tmp_path}/board", vocabulary, DataFolder(spark, awkward_dir).table("videos"))
+    run_roughly("thread_pages", chain.start)
+    assert_matches_sql(chain.dashboard.all_views(), ingest_sql.PAGE_DASHBOARD_SQL, awkward_dir)
+    log = chain.log.read()
+    assert log.count() == log.select("write_id").dropna().distinct().count() > 0
+    assert log.count() + chain.quarantine.read().count() == run_sql(ingest_sql.FLAT_THREADS_SQL, awkward_dir).num_rows
+    assert ("no_id",) in rows_of(chain.quarantine.read(), "reason")
 
 
 def test_leaderboard(spark, awkward_dir, vocabulary, run_roughly, tmp_path):
@@ -211,7 +236,6 @@ def test_an_alert_is_withdrawn_when_later_writes_outweigh_it(spark, tmp_path):
 @pytest.mark.parametrize(
     ("kind", "source"),
     [
-        (monitors.SentimentWindows, "stored_results"),
         (monitors.NegativeAlerts, "stored_results"),
         (monitors.CommentBursts, "video_comments"),
     ],
@@ -224,11 +248,22 @@ def test_a_horizon_bounds_the_state_and_leaves_closed_windows_alone(spark, tmp_p
     rows = stream_files(spark, f"{tmp_path}/rows", TABLES[source], maxFilesPerTrigger="1")
     monitor = kind(spark, f"{tmp_path}/tables")
     job = monitor.start(rows, Schedule(f"{tmp_path}/progress", None, horizon="2 days"))
-    job.wait()
+    assert job.wait()["too_late"] == 3
     assert rows_of(monitor.read(), "n") == [(3,), (3,), (6,)]
     assert job.query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_sentiment_windows_count_late_rows_without_any_state(spark, tmp_path):
+    for lot, day in enumerate([1, 10, 10, 1]):
+        late = spark.range(3).selectExpr(f"timestamp({day * 86400}) ts", "'negative' sentiment")
+        late.coalesce(1).write.parquet(f"{tmp_path}/rows/{lot}")
+    rows = stream_files(spark, f"{tmp_path}/rows", TABLES["stored_results"], maxFilesPerTrigger="1")
+    windows = monitors.SentimentWindows(spark, f"{tmp_path}/tables")
+    job = windows.start(rows, Schedule(f"{tmp_path}/progress", None, horizon="2 days"))
+    job.wait()
+    assert rows_of(windows.read(), "n") == [(6,), (6,)] and not job.query.lastProgress.stateOperators
+
+
 def test_a_job_on_an_interval_keeps_going_until_stopped(spark, vocabulary, topic, tmp_path):
     source = FolderTopic(spark, f"{tmp_path}/source")
     message = spark.sql("""SELECT binary('{"translated_comment": "good"}') AS value""")
