@@ -17,6 +17,7 @@ from commentlens.llm.language_model import score_texts, train_language_model
 from commentlens.llm.near_duplicates import near_duplicate_groups
 from commentlens.llm.packing import cut_pieces, place_pieces
 from commentlens.llm.secret_scan import BASE_RULES, find_secrets
+from commentlens.llm.sentence_pieces import encode_pieces
 from commentlens.llm.token_files import read_token_files, write_token_files
 from commentlens.llm.toxicity import score_toxicity, train_toxicity
 from commentlens.operators.common import spread
@@ -85,6 +86,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, similarity_percent=85)
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = encode_pieces(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learnt from three quarters of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)

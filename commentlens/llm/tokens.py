@@ -14,28 +14,12 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from commentlens.llm.batches import (
-    LOW_BYTES,
-    eights_of,
-    find_words,
-    offsets_of,
-    ranges,
-    scramble,
-    text_bytes,
-    text_slices,
-)
+from commentlens.llm.batches import find_words, offsets_of, text_bytes, text_slices
+from commentlens.llm.word_memory import SLICE_BYTES, WordMemory, flat_ids
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
-# The memory is a table in which a new word takes the place of an old one; results do not depend on it. It has
-# room for words of up to 16 bytes and 8 ids, and takes 64 MB for a vocabulary of 16 bits.
-_MEMORY_BITS = 21
-_MEMORY_IDS = 8
-
-# Small enough for the working arrays to stay in the processor's cache.
-_SLICE_BYTES = 256 << 10
-
 # Latin-1 letters and then punctuation: most words, and ones whose normal form is just their lower case.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SIMPLE_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
@@ -67,19 +51,16 @@ class TextEncoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._takes_simple_words = self._is_by_word and not any(_SIMPLE_WORD.fullmatch(f"a{token}") for token in added)
         self._takes_simple_words &= self._encode_words(_SIMPLE_PROBE) == self._in_full(_SIMPLE_PROBE)
-
-        # Ids are kept plus one, so that zero marks the unused places. No word has a key of zeros.
-        self._keys = np.zeros((1 << _MEMORY_BITS, 2), np.uint64)
-        self._ids = np.zeros((1 << _MEMORY_BITS, _MEMORY_IDS), np.min_scalar_type(max(self.vocabulary_size, 256)))
+        self._memory = WordMemory(self._encode_words, self.vocabulary_size)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the offsets of the texts among them. Null is empty."""
         parts, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for part in text_slices(texts, _SLICE_BYTES):
+        for part in text_slices(texts, SLICE_BYTES):
             if self._is_by_word:
                 ids, offsets = self._by_word(part)
             else:
-                ids, offsets = _flat(self._in_full(part.fill_null("").to_pylist()))
+                ids, offsets = flat_ids(self._in_full(part.fill_null("").to_pylist()))
             parts.append(np.insert(ids, offsets[1:], end_id))
             lengths.append(np.diff(offsets) + 1)
         return np.concatenate(parts), offsets_of(np.concatenate(lengths))
@@ -90,35 +71,7 @@ class TextEncoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
         starts, ends = find_words(data, offsets)
-        # A key is the word's bytes inverted, which UTF-8 never makes zero, and then zeros.
-        eights, sizes = eights_of(data), ends - starts
-        head = ~eights[starts] & LOW_BYTES.take(sizes, mode="clip")
-        rest = ~eights[np.minimum(starts + 8, len(data))] & LOW_BYTES.take(sizes - 8, mode="clip")
-        slots = (scramble(head + rest * np.uint64(0x9E3779B97F4A7C15)) >> 64 - _MEMORY_BITS).view(np.int64)
-        held, remembered = self._keys.take(slots, axis=0), self._ids.take(slots, axis=0)
-        missed = np.flatnonzero((held[:, 0] != head) | (held[:, 1] != rest) | (sizes > 16))
-        remembered[missed] = 0
-        used = remembered != 0
-        lengths = np.bitwise_count(used.view(np.uint64).ravel()).astype(np.int64)
-
-        spelt = [None, pa.py_buffer(offsets_of(sizes[missed])), pa.py_buffer(data[ranges(starts[missed], sizes[missed])])]
-        new = pa.Array.from_buffers(pa.large_string(), len(missed), spelt).dictionary_encode()
-        new_ids, new_offsets = _flat(self._encode_words(new.dictionary.to_pylist()))
-        which = new.indices.to_numpy()
-        lengths[missed] = counts = np.diff(new_offsets)[which]
-        found = new_ids[ranges(new_offsets[which], counts)]
-
-        places = offsets_of(lengths)
-        ids, is_old = np.empty(places[-1], np.uint32), np.ones(places[-1], bool)
-        filled = ranges(places[missed], counts)
-        ids[filled], is_old[filled] = found, False
-        ids[is_old] = remembered.ravel().compress(used.ravel()) - 1
-
-        fitting = missed[(sizes[missed] <= 16) & (counts <= _MEMORY_IDS)]
-        taken, first = np.unique(slots[fitting], return_index=True)
-        fitting = fitting[first]
-        self._keys[taken], self._ids[taken] = np.column_stack([head[fitting], rest[fitting]]), 0
-        self._ids.put(ranges(taken * _MEMORY_IDS, lengths[fitting]), ids[ranges(places[fitting], lengths[fitting])] + 1)
+        ids, places = self._memory.ids_of(data, starts, ends)
         return ids, places[np.searchsorted(starts, offsets)]
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
@@ -134,11 +87,6 @@ class TextEncoder:
         return [simple(*match.groups()) if match else next(others) for match in matches]
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    offsets = offsets_of([len(ids) for ids in lists])
-    return np.fromiter(chain.from_iterable(lists), np.uint32, offsets[-1]), offsets
-
-
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> TextEncoder:
     # Spark already runs one task per core.

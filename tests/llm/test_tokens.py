@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from commentlens.llm import queries, tokens
+from commentlens.llm import queries, tokens, word_memory
 from commentlens.llm.packing import assemble_sequences, best_fit, cut_pieces, place_pieces
 from commentlens.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from commentlens.llm.token_files import read_token_files, write_token_files
@@ -44,7 +44,7 @@ def checksum(ids: list[int]) -> int:
 @pytest.mark.parametrize("name", [tokens.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 @pytest.mark.parametrize("memory_bits", [3, 16])
 def test_the_encoder_agrees_with_the_library(monkeypatch, name, memory_bits):
-    monkeypatch.setattr(tokens, "_MEMORY_BITS", memory_bits)
+    monkeypatch.setattr(word_memory, "_SLOT_BITS", memory_bits)
     encoder, chance = tokens.TextEncoder((TOKENIZERS / name).read_text()), random.Random(1)
     library = Tokenizer.from_file(str(TOKENIZERS / name))
     noise = ["".join(chance.choices(PIECES, k=chance.randint(0, 30))) for _ in range(1500)]
