@@ -7,6 +7,7 @@ it; the language whose phrases cost least wins.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import lru_cache
 
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.llm.batches import offsets_of, sums_by_text, text_bytes, with_analysis
-from commentlens.operators.common import top_per_group
 
 UNDETERMINED = "und"
 
@@ -133,21 +133,24 @@ def learn_languages(
 ) -> dict[str, bytes]:
     """A folded sample of the ``text`` of each ``lang``: the model for ``identify_languages``.
 
-    A sample has at most ``sample_characters``, taken evenly from ``sample_documents`` distinct texts that are
-    chosen by hash. Rows without a language or a letter are passed over. A worker needs about 400 bytes per
+    A sample has at most ``sample_characters``, taken evenly from up to ``sample_documents`` distinct texts that
+    are chosen by hash. Rows without a language or a letter are passed over. A worker needs about 400 bytes per
     character of all samples, so more than ``max_languages`` languages are refused.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     keyed = usable.select("lang", "text", F.xxhash64("text").alias("key"))
-    ranked = top_per_group(keyed.select("lang", "key").distinct(), ["lang"], ["key"], sample_documents)
-    share = F.expr(f"{sample_characters} div count(*) over (partition by lang)")
-    shares = ranked.select("lang", "key", share.alias("share")).limit(sample_documents * (max_languages + 1)).toArrow()
-    if len(shares["lang"].unique()) > max_languages:
+    # The least hash in each of so many slots is a random sample that an aggregate can draw.
+    slots = keyed.groupBy("lang", F.pmod("key", F.lit(sample_documents))).agg(F.min("key").alias("key"))
+    drawn = slots.select("lang", "key").limit(sample_documents * (max_languages + 1)).toArrow()
+    sizes = Counter(drawn["lang"].to_pylist())
+    if len(sizes) > max_languages:
         raise ValueError(f"more than {max_languages} languages; raise max_languages if the workers have the memory")
 
-    chosen = keyed.join(F.broadcast(labelled.sparkSession.createDataFrame(shares)), ["lang", "key"])
+    shares = pa.array([sample_characters // sizes[language] for language in drawn["lang"].to_pylist()], pa.int32())
+    wanted = labelled.sparkSession.createDataFrame(drawn.append_column("share", shares))
+    chosen = keyed.join(F.broadcast(wanted), ["lang", "key"])
     start = 1 + F.pmod("key", F.greatest(F.length("text") - F.col("share"), F.lit(1)))
-    excerpts = chosen.select("lang", "key", F.substring("text", start.cast("int"), F.col("share").cast("int")))
+    excerpts = chosen.select("lang", "key", F.substring("text", start.cast("int"), F.col("share")))
     by_language: dict[str, list[str]] = {}
     for language, _, excerpt in sorted(excerpts.distinct().collect()):
         by_language.setdefault(language, []).append(excerpt)
