@@ -39,7 +39,7 @@ MAX_VIDEO_SHARE = 0.03
 TERMS_PER_NAME = 3
 
 # A term's categories are taken to be those of all videos, as firmly as if this many videos had shown it.
-PRIOR_VIDEOS = 8.0
+PRIOR_VIDEOS = 6.0
 
 
 def discover_categories(
@@ -74,31 +74,37 @@ def category_sentiment(results: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def suggest_categories(videos: DataFrame, results: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """One row per video without a category: the ``suggested`` one with its ``confidence``, or the ``reason`` for none.
+    """One row per video without a category: the ``suggested`` one, or the ``reason`` for none.
 
-    It is naive Bayes on the words under the videos that have a category, each counted once per video.
-    ``shared_terms`` is how many of a video's words the videos of the suggested category also have.
+    It is naive Bayes on the videos that have a category, with counts damped by a logarithm. Words that turn up
+    anywhere are only noise, so the evidence is subject terms and terms with half their videos in one category.
+    ``shared_terms`` is how many of those a video has in common with the suggested category, and ``confidence``
+    that category's probability among those with which it has any.
     """
-    terms = _mentions(results, stop_words).select("video_id", "term")
-    evidence = materialize(join_lookup(terms, videos.select("video_id", "category"), ["video_id"], "inner"), "evidence")
-
-    counts = evidence.dropna(subset=["category"]).groupBy("term", "category").agg(F.count("*").alias("videos"))
-    sizes = counts.groupBy("category").agg(F.sum("videos").alias("size"))
-    share = F.col("size") / max(evidence.dropna(subset=["category"]).count(), 1)
-    weights = join_lookup(counts, sizes, ["category"]).select(
-        "term", "category", F.log(share).alias("prior"), F.log1p(F.col("videos") / (PRIOR_VIDEOS * share)).alias("weight")
-    )
+    mentions = materialize(_mentions(results, stop_words), "video-terms")
+    damped = mentions.select("video_id", "term", F.log2(F.col("n") + 1).alias("mass"))
+    evidence = join_lookup(damped, videos.select("video_id", "category"), ["video_id"], "inner")
+    by_category = evidence.dropna(subset=["category"]).groupBy("term", "category")
+    counts = materialize(by_category.agg(F.count("*").alias("videos"), F.sum("mass").alias("mass")), "category-terms")
+
+    leaning = counts.groupBy("term").agg((2 * F.max("videos") >= F.sum("videos")).alias("leans")).where("leans")
+    telling = counts.join(leaning.select("term").union(_subject_terms(mentions)), "term", "left_semi")
+    sizes = counts.groupBy("category").agg(F.sum("mass").alias("size"))
+    share = F.col("size") / (counts.agg(F.sum("mass")).first()[0] or 1)
+    weight = F.log1p(F.col("mass") / (PRIOR_VIDEOS * share)).alias("weight")
+    weights = join_lookup(telling, sizes, ["category"]).select("term", "category", F.log(share).alias("prior"), weight)
     asked = evidence.where(F.col("category").isNull()).drop("category")
+    score = F.max("prior") + F.sum(F.col("mass") * F.col("weight"))
     scores = (
         join_lookup(asked, weights, ["term"], "inner")
         .groupBy("video_id", "category")
-        .agg((F.max("prior") + F.sum("weight")).alias("score"), F.count("*").alias("shared_terms"))
+        .agg(score.alias("score"), F.count("*").alias("shared_terms"))
     )
     of_video = Window.partitionBy("video_id")
     odds = scores.withColumn("odds", F.exp(F.col("score") - F.max("score").over(of_video)))
     rated = odds.withColumn("confidence", F.col("odds") / F.sum("odds").over(of_video))
     best = top_per_group(rated, ["video_id"], [F.desc(F.round("score", 9)), "category"], 1)
-    worded = asked.groupBy("video_id").agg(F.lit("nothing_in_common").alias("reason"))
+    worded = asked.groupBy("video_id").agg(F.lit("no_telling_words").alias("reason"))
     unplaced = videos.where(F.col("category").isNull()).select("video_id").join(worded, "video_id", "left")
     return unplaced.join(best, "video_id", "left").select(
         "video_id",

@@ -130,7 +130,9 @@ def test_a_rare_term_stays_among_very_many_others(spark):
     rare = spark.range(9).selectExpr("if(id < 5, 'five', 'four') AS comment", "'positive' AS label")
     leaders = evaluation.strongest_terms(filler.union(rare), 1, max_fitted_examples=100)
     assert rows_of(leaders, "n_examples") == [(5,)] * 3
-    all_terms = evaluation.strongest_terms(filler.union(rare), 400_000, max_fitted_examples=100).where("label = 'positive'")
+    all_terms = evaluation.strongest_terms(
+        filler.union(rare), 400_000, max_fitted_examples=100
+    ).where("label = 'positive'")
     assert all_terms.count() == 300_001 and rows_of(all_terms.where("term in ('five', 'four')"), "term") == [("five",)]
 
     model = sentiment.train(filler.union(rare), strength=1e-7)
@@ -202,7 +204,9 @@ def test_enrichment_asks_the_detector_only_where_the_rules_fail(spark, vocabular
 
 
 def test_the_detector_names_every_script_that_it_has_seen_and_no_other(spark, vocabulary):
-    examples = spark.createDataFrame([("यह गाना", "hi"), ("这首歌", "zh"), ("the song", "en")], "comment string, language string")
+    examples = spark.createDataFrame(
+        [("यह गाना", "hi"), ("这首歌", "zh"), ("the song", "en")], "comment string, language string"
+    )
     plugins = Plugins(detector=partial(language.with_fallback, detector=language.train_detector(examples)))
     rows = numbered(spark, ["गाना गाना", "好歌好歌", "좋은 노래 www.example.org", "the song"])
     assert in_order(enrich(rows, vocabulary, plugins=plugins), "language", "by_detector") == [
@@ -223,8 +227,8 @@ def test_hidden_categories_are_suggested_far_better_than_by_chance(spark, data,
     assert all((row.suggested is None) == (row.reason is not None) == (row.confidence is None) for row in rows)
 
     suggested = [row for row in rows if row.suggested]
-    assert len(suggested) > 0.7 * len(rows) and all(0 < row.confidence <= 1 for row in suggested)
-    assert sum(row.suggested == row.category for row in suggested) / len(suggested) > 3 / 12
+    assert len(suggested) > 0.5 * len(rows) and all(0 < row.confidence <= 1 for row in suggested)
+    assert sum(row.suggested == row.category for row in suggested) / len(suggested) > 4 / 12
 
 
 def test_subjects_are_placed_however_many_terms_there_are(spark):
