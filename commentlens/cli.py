@@ -204,7 +204,8 @@ def enrich_table(
     plugins = _plugins(spark, detector=detector, translator=translator)
     outcomes = with_outcome(spark.read.parquet(comments), _vocabulary(spark, vocabulary), plugins=plugins)
     written, is_kept = materialize(outcomes, "outcomes"), F.col("reason").isNull()
-    written.where(is_kept).withColumn("sentiment", F.col("outcome")).drop("outcome", "stage", "reason").write.parquet(output)
+    labelled = written.where(is_kept).withColumn("sentiment", F.col("outcome"))
+    labelled.drop("outcome", "stage", "reason").write.parquet(output)
     written.where(~is_kept).drop("outcome").write.parquet(quarantine)
     return written.agg(F.count_if(is_kept).alias("enriched"), F.count_if(~is_kept).alias("rejected")).first().asDict()
 
@@ -454,9 +455,10 @@ def train_detector(
 
 def train_translator(spark: SparkSession, pairs: str, vocabulary: str, model: str) -> Mapping[str, Any]:
     """Learn a translator from hand-translated comments, export it, and score the export per language."""
-    words = DataFolder(spark, vocabulary)
-    usable = translation.usable_pairs(read_files(spark, pairs, schemas.TABLES["translation_pairs"]), words.vocabulary.emoji)
-    translation.export_translator(translation.train_translator(usable.where("NOT is_test"), words.table("glossary")), model)
+    words, rows = DataFolder(spark, vocabulary), read_files(spark, pairs, schemas.TABLES["translation_pairs"])
+    usable = translation.usable_pairs(rows, words.vocabulary.emoji)
+    phrases = translation.train_translator(usable.where("NOT is_test"), words.table("glossary"))
+    translation.export_translator(phrases, model)
     held_out = translation.with_learnt_translation(usable.where("is_test"), translation.load_translator(spark, model))
     return {"held_out_scores": dict(translation.bigram_scores(held_out).drop("bigrams").collect())}
 

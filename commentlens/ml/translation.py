@@ -38,11 +38,19 @@ _UNALIGNED_WEIGHT = 0.3
 # Keeps a rare English word from claiming every unit that it meets.
 _SMOOTHING = 1.0
 
+# A run of units, or a single one, is a phrase if this share of its occurrences has the same English.
+_RUN_SHARE = 0.5
+_SINGLE_SHARE = 0.15
+
+# The odds that an English word is unaccounted for, before the phrases on either side are known.
+_INSERTION_ODDS = 0.25
+
 # Scripts that put no spaces between words are read letter by letter.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}ー"
 _UNIT = rf"[{_UNSPACED}]|[^ {_UNSPACED}]+"
 
-# A phrase's English, the word that may be put before it, and the odds of that and of such a word after it.
+# A phrase's English, the word that may be put before it, the odds of that, and the factor by which
+# it changes the odds of such a word after it.
 _PHRASES = "key string, value struct<units: int, english: string, lead: string, leading: float, trailing: float>"
 
 
@@ -97,7 +105,8 @@ def with_learnt_translation(rows: DataFrame, phrases: Dictionary) -> DataFrame:
     def keys_from(_: Column, place: Column) -> Column:
         return F.array(*(F.concat_ws(" ", language, F.slice("_units", place + 1, n)) for n in range(size, 0, -1)))
 
-    rows = compute_once(phrases.look_up(rows, F.flatten(F.transform("_units", keys_from)), "_found"), "_found", F.col("_found"))
+    rows = phrases.look_up(rows, F.flatten(F.transform("_units", keys_from)), "_found")
+    rows = compute_once(rows, "_found", F.col("_found"))
 
     def longest_from(unit: Column, place: Column) -> Column:
         known = F.coalesce(*(F.get("_found", place * size + n) for n in range(size)))
@@ -115,22 +124,25 @@ def with_learnt_translation(rows: DataFrame, phrases: Dictionary) -> DataFrame:
 
     start = F.expr("cast((0, 2, '') AS struct<covered: int, trailing: float, text: string>)")
     english = F.ltrim(F.aggregate(F.transform("_units", longest_from), start, read_on)["text"])
-    translated = F.when(F.exists("_found", lambda phrase: phrase.isNotNull()), english).otherwise(F.col("cleaned_comment"))
+    is_known = F.array_size(F.array_compact("_found")) > 0
+    translated = F.when(is_known, english).otherwise(F.col("cleaned_comment"))
     return compute_once(rows, "translated_comment", translated).drop("_units", "_found")
 
 
 def bigram_scores(translated: DataFrame) -> DataFrame:
-    """Per ``language``, twice the token bigrams that ``translated_comment`` shares with ``english``, over all of both."""
+    """Per ``language``, twice the bigrams that ``translated_comment`` shares with ``english``, over all of both."""
 
     def bigrams(column: str, side: int) -> Column:
         words = tokens(F.col(column))
         pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda first, second: F.concat(first, F.lit(" "), second))
-        return F.transform(F.array_compact(pairs), lambda bigram: F.struct(bigram.alias("bigram"), F.lit(side).alias("side")))
+        side_of = F.lit(side).alias("side")
+        return F.transform(F.array_compact(pairs), lambda bigram: F.struct(bigram.alias("bigram"), side_of))
 
     both = F.inline(F.concat(bigrams("translated_comment", 0), bigrams("english", 1)))
     counts = translated.select("pair_id", "language", both).groupBy("pair_id", "language", "bigram")
     matched = counts.agg(F.count("*").alias("n"), F.least(F.sum("side"), F.count("*") - F.sum("side")).alias("shared"))
-    return matched.groupBy("language").agg(F.sum("n").alias("bigrams"), (2 * F.sum("shared") / F.sum("n")).alias("score"))
+    score = 2 * F.sum("shared") / F.sum("n")
+    return matched.groupBy("language").agg(F.sum("n").alias("bigrams"), score.alias("score"))
 
 
 def _units() -> Column:
@@ -169,7 +181,9 @@ def _alignments(sentences: DataFrame, passes: int) -> DataFrame:
         chances = join_lookup(expected, totals, ["word"]).select("link", (F.col("n") / F.col("total")).alias("chance"))
         weighed = links.join(chances, "link").withColumn("weight", F.col("prior") * F.col("chance"))
 
-    best = weighed.groupBy("pair", "place").agg(F.max_by("target", F.struct(F.col("weight").cast("float"), "target")).alias("target"))
+    # Rounding keeps the order in which weights were added up from deciding ties.
+    likeliest = F.max_by("target", F.struct(F.col("weight").cast("float"), "target"))
+    best = weighed.groupBy("pair", "place").agg(likeliest.alias("target"))
     in_order = F.array_sort(F.collect_list(F.struct("place", F.nullif(F.col("target"), F.lit(-1)).alias("target"))))
     return best.groupBy("pair").agg(in_order["target"].alias("aligned"))
 
@@ -181,7 +195,8 @@ def _phrases(aligned: DataFrame) -> DataFrame:
     spans = starts.withColumn("units", F.explode(F.sequence(F.lit(1), longest)))
     own = F.array_compact(F.slice("aligned", F.col("place") + 1, "units"))
     near = F.array_compact(F.slice("aligned", F.greatest(F.col("place") - 4 * _BAND, F.lit(1)), 9 * _BAND))
-    spans = spans.withColumns({"first": F.array_min(own), "last": F.array_max(own), "near": near, "own": F.array_size(own)})
+    extent = {"first": F.array_min(own), "last": F.array_max(own), "own": F.array_size(own)}
+    spans = spans.withColumns({**extent, "near": near})
     first, last = F.col("first"), F.col("last")
 
     def unaligned(place: Column) -> Column:
@@ -189,7 +204,8 @@ def _phrases(aligned: DataFrame) -> DataFrame:
 
     # A run is a phrase only if no unit outside it stands for one of its English words.
     is_closed = F.array_size(F.filter("near", lambda target: target.between(first, last))) == F.col("own")
-    english = F.when(first.isNull(), "").when(is_closed, F.array_join(F.slice("english", first + 1, last - first + 1), " "))
+    covered = F.array_join(F.slice("english", first + 1, last - first + 1), " ")
+    english = F.when(first.isNull(), "").when(is_closed, covered)
     seen = spans.select(
         F.concat_ws(" ", "language", F.slice("foreign", F.col("place") + 1, "units")).alias("key"),
         "units",
@@ -204,13 +220,15 @@ def _phrases(aligned: DataFrame) -> DataFrame:
         F.count("trail").alias("trailed"),
     )
     commonest = F.max(F.when(F.col("english").isNotNull(), F.struct("n", "english", "lead", "led", "trailed")))
-    best = renderings.groupBy("key", "units").agg(F.sum("n").alias("total"), commonest.alias("best")).select("*", "best.*")
+    by_key = renderings.groupBy("key", "units").agg(F.sum("n").alias("total"), commonest.alias("best"))
+    best = by_key.select("key", "units", "total", "best.*")
     n, is_single = F.col("n"), F.col("units") == 1
 
     def odds(count: str) -> Column:
         return (F.col(count) + 0.1) / (n - F.col(count) + 0.5)
 
     # A unit that is seldom a phrase on its own is part of longer words, and alone says nothing.
-    is_usual = F.coalesce(n >= F.when(is_single, 0.15).otherwise(0.5) * F.col("total"), F.lit(False))
-    value = _phrase(F.col("units"), F.when(is_usual, F.col("english")).otherwise(""), F.when(is_usual, F.col("lead")), odds("led"), 4 * odds("trailed"))
+    is_usual = F.coalesce(n >= F.when(is_single, _SINGLE_SHARE).otherwise(_RUN_SHARE) * F.col("total"), F.lit(False))
+    said, lead = F.when(is_usual, F.col("english")).otherwise(""), F.when(is_usual, F.col("lead"))
+    value = _phrase(F.col("units"), said, lead, odds("led"), odds("trailed") / _INSERTION_ODDS)
     return best.where(is_single | is_usual & (F.col("english") != "")).select("key", value.alias("value"))

@@ -139,7 +139,8 @@ def propagate_polarity(
         if count <= broadcast_words:
             return edges.join(frequent, "word_id")
         rare = edges.join(frequent.select("word_id"), "word_id", "left_anti")
-        return edges.join(frequent, "word_id").union(join_lookup(rare, scores.where(~is_frequent), ["word_id"], "inner"))
+        joined = join_lookup(rare, scores.where(~is_frequent), ["word_id"], "inner")
+        return edges.join(frequent, "word_id").union(joined)
 
     scores = words.select("word_id", "n_comments", "seed", F.coalesce("seed", F.lit(0.0)).alias("score"))
     hashed = mentions.select("comment_id", F.xxhash64("word").alias("word_id"))

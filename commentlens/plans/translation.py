@@ -60,10 +60,11 @@ def enrich_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     comments = spread(pairs.where("is_test").select("pair_id", "comment"))
     outcomes = materialize(with_outcome(comments, data.vocabulary, plugins=plugins), "outcomes")
-    outcomes.where(F.col("reason").isNotNull()).select("pair_id", "comment", "stage", "reason").write.parquet(f"{folder}/dropped")
-    return outcomes.where(F.col("cleaned_comment").isNotNull()).select(
-        "pair_id", "cleaned_comment", "by_detector", "language", "country", "translated_comment", F.col("outcome").alias("sentiment")
-    )
+    dropped = outcomes.where(F.col("reason").isNotNull()).select("pair_id", "comment", "stage", "reason")
+    dropped.write.parquet(f"{folder}/dropped")
+    enriched = outcomes.where(F.col("cleaned_comment").isNotNull()).withColumnRenamed("outcome", "sentiment")
+    fields = "cleaned_comment", "by_detector", "language", "country", "translated_comment", "sentiment"
+    return enriched.select("pair_id", *fields)
 
 
 def _trained(data: DataFolder, pairs: DataFrame | None = None, path: str | None = None) -> Dictionary:

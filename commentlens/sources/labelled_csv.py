@@ -46,7 +46,8 @@ def _records(files: DataFrame) -> DataFrame:
     )
     checked = compute_once(records.where("record_no > 0"), "is_malformed", ~F.col("record").rlike(_WELL_FORMED))
     values = {name: _unquoted(F.regexp_extract("record", _WELL_FORMED, place)) for place, name in enumerate(FIELDS, 1)}
-    return checked.withColumns(values | {"malformed_record": F.when(F.col("is_malformed"), F.col("record"))}).drop("record")
+    values["malformed_record"] = F.when(F.col("is_malformed"), F.col("record"))
+    return checked.withColumns(values).drop("record")
 
 
 def _unquoted(field: Column) -> Column:

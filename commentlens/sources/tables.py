@@ -287,8 +287,9 @@ class ConnectorTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, through the same connector. Only one for files is told the schema."""
+        schema = StructType.fromDDL(self.schema)
         reader = spark.read.format(self.connector).options(**self.options)
-        rows = (reader.schema(self.schema) if "path" in self.options else reader).load().to(StructType.fromDDL(self.schema))
+        rows = (reader.schema(schema) if "path" in self.options else reader).load().to(schema)
         return rows.dropDuplicates(self.key) if self.key else rows
 
 

@@ -152,9 +152,13 @@ def test_dashboard_in_two_refreshes(spark, run, awkward_dir, tmp_path):
     for span in ("--cutoff 2025-04-01", "--since 2025-04-01"):
         counts = run(f"dashboard --results %stored_results.parquet --videos %videos.parquet --table @board {span}")
         assert counts["changed"] > 0
-    assert_matches_sql(Dashboard(spark, f"{tmp_path}/board").summary().drop("likes"), reports_sql.DASHBOARD_SUMMARY_SQL, awkward_dir)
+    assert_matches_sql(
+        Dashboard(spark, f"{tmp_path}/board").summary().drop("likes"), reports_sql.DASHBOARD_SUMMARY_SQL, awkward_dir
+    )
     run("show --holding sentiment_over_time --table @board --output @view")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/view").drop("likes"), reports_sql.DAILY_SENTIMENT_SQL, awkward_dir)
+    assert_matches_sql(
+        spark.read.parquet(f"{tmp_path}/view").drop("likes"), reports_sql.DAILY_SENTIMENT_SQL, awkward_dir
+    )
 
 
 def test_merged_threads_can_be_exported(spark, run, awkward_dir, tmp_path):

@@ -59,11 +59,15 @@ def test_a_very_wide_record_is_set_aside_and_every_record_gets_its_own_id(spark,
     (tmp_path / "landing").mkdir()
     for name, records in (("wide", f'a,b\n{"," * 21_000}\n5" disk,"c"\n'), ("long", "same,row\n" * 500_000)):
         (tmp_path / "landing" / f"{name}.csv").write_text(f"comment,sentiment\n{records}")
-    wide = read_labelled_csv(spark, f"{tmp_path}/landing/wide.csv").select("record_no", "comment", "sentiment", "is_malformed")
+    wide = read_labelled_csv(spark, f"{tmp_path}/landing/wide.csv").select(
+        "record_no", "comment", "sentiment", "is_malformed"
+    )
     assert wide.collect() == [(1, "a", "b", False), (2, None, None, True), (3, '5" disk', "c", False)]
 
     topic, set_aside = FolderTopic(spark, f"{tmp_path}/topic"), quarantine_table(spark, f"{tmp_path}/aside")
-    job = start_csv_ingest(stream_labelled_csv(spark, f"{tmp_path}/landing"), topic, set_aside, Schedule.once(f"{tmp_path}/p"))
+    job = start_csv_ingest(
+        stream_labelled_csv(spark, f"{tmp_path}/landing"), topic, set_aside, Schedule.once(f"{tmp_path}/p")
+    )
     assert job.wait() == {"sent": 500_002, "failed": 1}
     assert topic.read().select("message_id").distinct().count() == 500_002
 

@@ -34,7 +34,9 @@ def test_dashboard_takes_writes_in_any_order_and_twice(spark, data, awkward_dir,
     dashboard.publish_views()
 
     assert_matches_sql(dashboard.summary().drop("likes"), reports_sql.DASHBOARD_SUMMARY_SQL, awkward_dir)
-    assert_matches_sql(dashboard.view("sentiment_over_time").drop("likes"), reports_sql.DAILY_SENTIMENT_SQL, awkward_dir)
+    assert_matches_sql(
+        dashboard.view("sentiment_over_time").drop("likes"), reports_sql.DAILY_SENTIMENT_SQL, awkward_dir
+    )
     volume = dashboard.view("volume_trend").orderBy("day").collect()
     assert sum(day.change or 0 for day in volume) == volume[-1].n - volume[0].n
     leaders = dashboard.view("top_categories").where("rank = 1")

@@ -198,7 +198,9 @@ def test_a_users_scorer_fails_on_single_messages_only(spark, awkward_dir, run_ro
     for result in results:
         text = result.get("translated_comment", "")
         status = "skipped" if len(text.strip()) < 3 else "failed" if "http" in text else "scored"
-        assert (result["status"], result["sentiment"]) == (status, punctuation_scorer(text) if status == "scored" else "unknown")
+        assert (result["status"], result["sentiment"]) == (
+            status, punctuation_scorer(text) if status == "scored" else "unknown"
+        )
     assert len(results) == DataFolder(spark, awkward_dir).table("enriched_messages").count()
     assert counts == Counter(result["status"] for result in results) + Counter(published=len(results))
     assert min(counts.values()) > 0

@@ -92,7 +92,9 @@ def test_a_large_table_is_read_without_shuffling_its_untouched_rows(spark, tmp_p
         monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
     table = latest_table(spark, str(tmp_path), "id bigint, version int, note string", ["id"], "version")
     table.upsert(spark.range(20_000).selectExpr("nullif(id, 0) id", "1 version", "sha(string(id)) note"), Commit())
-    changes = spark.createDataFrame([(None, 2, "newer"), (1, 0, "older"), (2, 2, "newer"), (-1, 0, "new")], table.schema)
+    changes = spark.createDataFrame(
+        [(None, 2, "newer"), (1, 0, "older"), (2, 2, "newer"), (-1, 0, "new")], table.schema
+    )
     table.upsert(changes.coalesce(1), Commit())
 
     current = table.read()

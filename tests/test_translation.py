@@ -29,7 +29,9 @@ def model_path(spark, awkward_dir, tmp_path_factory) -> str:
     for (noun, thing), (quality, such) in product(NOUNS.items(), QUALITIES.items()):
         rows += [(f"{noun}{quality}是", f"The {thing} is {such}."), (f"这个{noun}{quality}是", f"This {thing} is {such}!")]
         rows += [(f"看{noun}", f"See the {thing}."), (noun, f"The {thing}.")] * 2
-        rows += [(f"{quality}{noun}", f"{such} {thing}"), (f"非常{quality}", f"Very {such}"), (f"这个{noun}", f"This {thing}")]
+        rows += [
+            (f"{quality}{noun}", f"{such} {thing}"), (f"非常{quality}", f"Very {such}"), (f"这个{noun}", f"This {thing}")
+        ]
     pairs = [("zh", *row, False) for row in random.Random(1).sample(rows, len(rows)) if "歌曲简短" not in row[0]]
     pairs += [("zh", "非常美好", "Never learnt", True)] * 50 + [("zh", "非常", None, False), (None, "非常美好", "x", False)]
     table = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], TABLES["translation_pairs"])
@@ -55,7 +57,9 @@ def test_scores_count_repeated_bigrams_one_to_one(spark):
 
 def test_held_out_pairs_and_landed_comments_with_the_export(spark, sample_dir, tmp_path, capsys):
     data = DataFolder(spark, sample_dir)
-    held_out = translation_model(spark, sample_dir, f"{tmp_path}/model").withColumnRenamed("translation", "translated_comment")
+    held_out = translation_model(
+        spark, sample_dir, f"{tmp_path}/model"
+    ).withColumnRenamed("translation", "translated_comment")
     paired = held_out.join(data.table("translation_pairs").select("pair_id", "english"), "pair_id")
     [(score,)] = rows_of(translation.bigram_scores(paired.withColumn("language", F.lit("*"))), "score")
     assert score > 0.35 and held_out.where("translated_comment IS NULL").isEmpty()
@@ -70,6 +74,8 @@ def test_held_out_pairs_and_landed_comments_with_the_export(spark, sample_dir, t
 
 def test_other_scripts_are_detected_and_translated(spark, sample_dir):
     given = DataFolder(spark, sample_dir).table("translation_pairs").selectExpr("pair_id", "language AS given")
-    rows = enrich_all_scripts(spark, sample_dir).join(given, "pair_id").where("given IN ('hi', 'pa', 'zh', 'ja', 'ko')").collect()
+    rows = enrich_all_scripts(spark, sample_dir).join(given, "pair_id").where(
+        "given IN ('hi', 'pa', 'zh', 'ja', 'ko')"
+    ).collect()
     assert sum(row.language == row.given and row.by_detector for row in rows) > 0.9 * len(rows) > 0
     assert sum(row.sentiment in ("positive", "negative") for row in rows) > 0.2 * len(rows)

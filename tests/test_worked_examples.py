@@ -17,8 +17,11 @@ TICK, HOUR, DAY = timedelta(microseconds=1), timedelta(hours=1), timedelta(days=
 MARCH_31, APRIL_1, APRIL_3 = date(2025, 3, 31), date(2025, 4, 1), date(2025, 4, 3)
 
 
-def write(write_id: int, comment_id: int, video_id: int, ts: datetime | None, sentiment: str | None, likes: int, delay=HOUR):
-    return write_id, comment_id, video_id, 1, ts, (ts or MIDNIGHT) + delay, "text", "text", "en", "Spain", sentiment, likes
+def write(
+    write_id: int, comment_id: int, video_id: int, ts: datetime | None, sentiment: str | None, likes: int, delay=HOUR
+):
+    stored_at = (ts or MIDNIGHT) + delay
+    return write_id, comment_id, video_id, 1, ts, stored_at, "text", "text", "en", "Spain", sentiment, likes
 
 
 def thread(thread_id: str | None, text: str, likes: int | None, posted: datetime | None = MIDNIGHT) -> dict:
@@ -47,8 +50,24 @@ def folder(tmp_path_factory) -> str:
     tables["video_comments"] = [*comments, comments[3], (9, 2, 1, MIDNIGHT + 2 * DAY, "text", 1)]
     # The later fetch has the smaller page id.
     tables["thread_pages"] = [
-        (5, 1, 1, MIDNIGHT + DAY, None, None, [thread("a", "the good", 1), thread("b", "the good", 2), thread(None, "the bad", 4)]),
-        (4, 2, 1, MIDNIGHT + 20 * DAY, None, None, [thread("a", "the bad", 8), thread("b", "!", 16), thread("c", "the bad", 1, None)]),
+        (
+            5,
+            1,
+            1,
+            MIDNIGHT + DAY,
+            None,
+            None,
+            [thread("a", "the good", 1), thread("b", "the good", 2), thread(None, "the bad", 4)],
+        ),
+        (
+            4,
+            2,
+            1,
+            MIDNIGHT + 20 * DAY,
+            None,
+            None,
+            [thread("a", "the bad", 8), thread("b", "!", 16), thread("c", "the bad", 1, None)],
+        ),
         (6, 3, 3, MIDNIGHT + 20 * DAY, None, None, [thread("a", "the good", None, MIDNIGHT + 2 * DAY)]),
     ]
     return awkward.write_tables(tmp_path_factory.mktemp("worked"), tables)
@@ -73,7 +92,9 @@ def test_tied_categories_go_by_name(spark, folder):
 
 
 def test_the_trend_passes_over_empty_days_and_copies(spark, folder):
-    assert rows_of(reports.volume_trend(spark, folder)) == [(APRIL_1, 6, None, None, None), (APRIL_3, 1, APRIL_1, -5, -5 / 6)]
+    assert rows_of(reports.volume_trend(spark, folder)) == [
+        (APRIL_1, 6, None, None, None), (APRIL_3, 1, APRIL_1, -5, -5 / 6)
+    ]
 
 
 def test_a_day_closes_exactly_one_day_after_its_end(spark, folder):
@@ -102,7 +123,7 @@ def test_a_thread_counts_as_it_last_survived(spark, folder):
 
 
 @pytest.mark.parametrize("broadcast_words", [100, 2], ids=["all broadcast", "the rare joined"])
-def test_five_rounds_of_spreading_polarity(spark, broadcast_words):
+def test_five_passes_of_spreading_polarity(spark, broadcast_words):
     # x stands beside a seed of 1 in three comments and beside y in one; y is in that one only.
     texts = ["good x", "good x", "good x", "x y", "x"]
     x = y = Fraction(0)
