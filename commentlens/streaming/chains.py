@@ -65,11 +65,12 @@ def start_model_chain(
     raw.create()
     results.create()
     result = decode_record(F.col("value"), stages.CLASSIFIED_FIELDS).alias("result")
-    to_store = results.stream().select("source_file", F.col("position").alias("record_no"), result)
+    parsed = results.stream().select("source_file", F.col("position").alias("record_no"), result)
+    to_store = parsed.select(*RECORD_KEY, *(f"result.{name}" for name in stages.CLASSIFIED_FIELDS))
     starts = {
         "ingest": lambda own: ingest.start_csv_ingest(records, raw, malformed, own),
         "classify": lambda own: stages.start_classification(raw.stream(), model, results, None, unreadable, own),
-        "store": lambda own: stages.start_copy(to_store.select(*RECORD_KEY, "result.*"), table, own),
+        "store": lambda own: stages.start_copy(to_store, table, own),
     }
     jobs = []
     for name, start_job in starts.items():
