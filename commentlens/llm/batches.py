@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from commentlens.llm.workers import in_small_batches
+
 # A task's working arrays are a few dozen times this size, or that of its longest text.
 SLICE_BYTES = 2 << 20
 
@@ -70,11 +72,12 @@ def with_analysis(
 
     @F.arrow_udf(schema)
     def analysis(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.StructArray.from_arrays(analyse(part), schema.names) for part in text_slices(texts)])
+        results = (analyse(part) for part in text_slices(texts))
+        return pa.concat_arrays([pa.StructArray.from_arrays(columns, schema.names) for columns in results])
 
     holder = "_" * max(map(len, docs.columns)) + "analysis"
     # The mark keeps a later filter from running the analysis a second time.
-    analysed = docs.withColumn(holder, analysis.asNondeterministic()(F.col("text").cast("string")))
+    analysed = in_small_batches(docs).withColumn(holder, analysis.asNondeterministic()(F.col("text").cast("string")))
     return analysed.withColumns({name: F.col(holder)[name] for name in schema.names}).drop(holder)
 
 

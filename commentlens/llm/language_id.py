@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.llm.batches import offsets_of, sums_by_text, text_bytes, with_analysis
+from commentlens.llm.workers import kept_by_worker
 
 UNDETERMINED = "und"
 
@@ -120,8 +120,7 @@ def cross_parse(texts: pa.Array, counters: list[PhraseCounter]) -> tuple[np.ndar
     return np.column_stack([sums_by_text(counter.count(stretches), owned) for counter in counters]), lengths
 
 
-@lru_cache(maxsize=1)
-def _worker_counters(samples: tuple[bytes, ...]) -> list[PhraseCounter]:
+def _phrase_counters(samples: tuple[bytes, ...]) -> list[PhraseCounter]:
     return [PhraseCounter(sample) for sample in samples]
 
 
@@ -170,7 +169,7 @@ def identify_languages(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFra
     def identify(texts: pa.Array) -> list[pa.Array | np.ndarray]:
         if not languages:
             return [pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts)), pa.nulls(len(texts), pa.float64())]
-        counters = _worker_counters(shared.value)
+        counters = kept_by_worker(_phrase_counters, shared.value)
         phrases, lengths = cross_parse(texts, counters)
         bits = phrases * [counter.bits_per_phrase for counter in counters]
         least = bits.min(axis=1)

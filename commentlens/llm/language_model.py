@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from commentlens.llm.adam import minimise, sigmoid
 from commentlens.llm.batches import offsets_of, row_slices, sums_by_text
+from commentlens.llm.workers import ids_and_texts, in_small_batches
 from commentlens.session import materialize
 
 SMOOTHING = 0.1
@@ -188,7 +189,7 @@ def train_language_model(
     changes no score, and a table of the cube of the number of classes. An empty table gives a model that
     knows no token.
     """
-    texts = docs.select(F.col("text").cast("string"))
+    texts = in_small_batches(docs).select(F.col("text").cast("string"))
     counted = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = materialize(counted, "word-counts")
 
@@ -226,9 +227,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for rows in row_slices(batches, _SLICE_BYTES):
             yield _score_slice(rows, *shared.value)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     fields = "doc_id long, n_tokens long, n_known long, counted double, classed double, rare array<string>"
-    partial = materialize(texts.mapInArrow(score, fields).withColumn("row", F.monotonically_increasing_id()), "lm-scores")
+    scored = ids_and_texts(docs).mapInArrow(score, fields)
+    partial = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "lm-scores")
 
     # A rare word's count enters both scores in the same way, and after its class has been predicted.
     found = partial.select("row", F.explode("rare").alias("word")).join(model.counts, "word")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from commentlens.llm.batches import offsets_of, row_slices, scramble
 from commentlens.llm.components import connected_components, with_components
 from commentlens.llm.shingles import MinHasher, shingle_sets
+from commentlens.llm.workers import ids_and_texts
 from commentlens.operators.common import KEY_ROW_BYTES, broadcast_if_small, join_lookup
 from commentlens.session import materialize
 
@@ -49,7 +50,7 @@ def near_duplicate_groups(
     """
     if not 0 < similarity_percent <= 100:
         raise ValueError("the similarity is a percentage above 0")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = ids_and_texts(docs)
     sketches = materialize(_sketch(texts, words_per_shingle, _trees_for(similarity_percent)), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 

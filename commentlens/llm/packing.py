@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from commentlens.llm.batches import id_blobs, ranges, row_slices
 from commentlens.llm.tokens import END_ID, shared_encoder
+from commentlens.llm.workers import ids_and_texts
 from commentlens.session import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -97,8 +98,7 @@ def cut_pieces(
             columns = [piece.astype(np.int32), piece * capacity, np.diff(bounds), id_blobs(ids, bounds)]
             yield pa.record_batch([rows["doc_id"].take(owner), *columns], ["doc_id", "piece", "start", "length", "ids"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return ids_and_texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from commentlens.llm.batches import with_analysis
 from commentlens.llm.piece_transducer import PieceModel, PieceTransducer
+from commentlens.llm.workers import in_small_batches, kept_by_worker
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -46,11 +46,10 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     def decode(ids: pa.Array) -> pa.Array:
         return transducer().decode(ids)
 
-    return rows.withColumn("text", decode(F.col("ids").cast("array<long>")))
+    return in_small_batches(rows).withColumn("text", decode(F.col("ids").cast("array<long>")))
 
 
-@lru_cache(maxsize=1)
-def _worker_transducer(content: bytes) -> PieceTransducer:
+def _compiled(content: bytes) -> PieceTransducer:
     return PieceTransducer(PieceModel.parse(content))
 
 
@@ -59,4 +58,4 @@ def _shared_transducer(spark: SparkSession, model_path: str | None) -> Callable[
     # A model that cannot be used is refused here, and not in every task.
     PieceModel.parse(content)
     shared = spark.sparkContext.broadcast(content)
-    return lambda: _worker_transducer(shared.value)
+    return lambda: kept_by_worker(_compiled, shared.value)

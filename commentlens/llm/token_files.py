@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from commentlens.llm.batches import id_blobs, offsets_of, row_slices
 from commentlens.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from commentlens.llm.tokens import END_ID, shared_encoder
+from commentlens.llm.workers import ids_and_texts, in_small_batches
 from commentlens.operators.common import COLUMN_BYTES, KEY_ROW_BYTES, broadcast_if_small
 
 # Larger blocks give the coder more to learn from; smaller ones make a single document cheaper to read.
@@ -37,9 +38,10 @@ def write_token_files(
 ) -> None:
     """Tokenise each ``text``, append ``end_id``, and write the ids to the new token folder ``path``.
 
-    A block holds the documents of about ``block_text_bytes`` of text; a document is never cut. A null or
-    empty text is just the end id. Null ids come first, and rows that share a ``doc_id`` are all written,
-    ordered by a hash of their text. Other columns are ignored. An empty table gives a folder without blocks.
+    A block holds the documents of about ``block_text_bytes`` of text, or of one Arrow batch if that is
+    less; a document is never cut. A null or empty text is just the end id. Null ids come first, and rows that share
+    a ``doc_id`` are all written, ordered by a hash of their text. Other columns are ignored. An empty table gives
+    a folder without blocks.
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_path)
@@ -61,9 +63,8 @@ def write_token_files(
             written += len(ids)
 
     order = ["doc_id", F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compress, _BLOCKS)
-    blocks.write.parquet(f"{path}/blocks", compression="none")
+    in_order = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order.mapInArrow(compress, _BLOCKS).write.parquet(f"{path}/blocks", compression="none")
 
     # The running sum sees one row per file.
     sizes = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("size"))
@@ -80,7 +81,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = broadcast_if_small(index, index.count() * (KEY_ROW_BYTES + COLUMN_BYTES))
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").join(starts, "part")
     placed = blocks.select((F.col("start") + F.col("part_start")).alias("start"), "doc_ids", "lengths", "payload")
-    return placed.mapInArrow(_decompress, "doc_id long, start long, n_tokens long, ids binary")
+    return in_small_batches(placed).mapInArrow(_decompress, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

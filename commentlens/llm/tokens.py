@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -16,6 +15,7 @@ from tokenizers import Tokenizer
 
 from commentlens.llm.batches import find_words, offsets_of, text_bytes, text_slices
 from commentlens.llm.word_memory import SLICE_BYTES, WordMemory, flat_ids
+from commentlens.llm.workers import kept_by_worker
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -87,8 +87,7 @@ class TextEncoder:
         return [simple(*match.groups()) if match else next(others) for match in matches]
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> TextEncoder:
+def _single_threaded_encoder(definition: str) -> TextEncoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
@@ -101,4 +100,4 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Ca
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    return lambda: _worker_encoder(definition.value)
+    return lambda: kept_by_worker(_single_threaded_encoder, definition.value)
