@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cross-polytope hashing (Andoni et al., 2015).
 
-Each table turns a vector's direction by a pseudo-rotation, three rounds of random signs and a fast Hadamard
+Each table turns a vector's direction by a pseudo-rotation, three times random signs and a fast Hadamard
 transform, and files it under the nearest signed axis. A query probes the buckets of all tables in the order of
 its own rotated coordinates, and what it finds there is ranked by the exact inner product.
 
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +55,9 @@ class CrossPolytopes:
         directions = np.zeros((self._axes, len(vectors)), np.float32)
         directions[: vectors.shape[1]] = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).T
         directions /= np.linalg.norm(directions, axis=0)
-        for rounds in self._signs:
+        for flips in self._signs:
             turned = directions.copy()
-            for signs in rounds:
+            for signs in flips:
                 turned *= signs
                 hadamard(turned)
             yield turned
@@ -139,7 +140,7 @@ class CrossPolytopeSearch:
         tiling, k = self._tiling, self._k
         asked = tiling.queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries).toArrow()
         sample = tiling.queries.sparkSession.createDataFrame(asked)
-        truth = tiling.nearest(lambda block, shard: _scan(block, shard, k), k, "double", sample)
+        truth = tiling.nearest(lambda block, shard: _scan(block, shard, k), k, pa.float64(), sample)
         neighbours = tiling.vectors.join(F.broadcast(truth), "vec_id").toArrow().sort_by("vec_id")
         if not len(neighbours):
             return Calibration(1, 1.0)
@@ -147,7 +148,8 @@ class CrossPolytopeSearch:
         queries = Vectors.of(asked, tiling.width)
         turn_of_bucket = np.argsort(np.stack(list(self._hashes.probe_orders(queries.values))), axis=1)
         asker = np.searchsorted(queries.ids, neighbours["query_id"].to_numpy())
-        needed = 1 + turn_of_bucket[asker, self._hashes.buckets(Vectors.of(neighbours, tiling.width).values)].min(axis=0)
+        buckets = self._hashes.buckets(Vectors.of(neighbours, tiling.width).values)
+        needed = 1 + turn_of_bucket[asker, buckets].min(axis=0)
         probes = int(np.quantile(needed, target_recall, method="higher"))
         return Calibration(probes, float((needed <= probes).mean()))
 
@@ -157,10 +159,12 @@ class CrossPolytopeSearch:
         A query never finds its own id, and gets all candidates if there are fewer than ``k``.
         """
         hashes, k = self._hashes, self._k
-        return self._tiling.nearest(lambda block, shard: _probe(block, shard, hashes, probes, k), k, "double")
+        return self._tiling.nearest(lambda block, shard: _probe(block, shard, hashes, probes, k), k, pa.float64())
 
 
-def approximate_top_k(vectors: DataFrame, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
+def approximate_top_k(
+    vectors: DataFrame, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL
+) -> DataFrame:
     """Calibrate a ``CrossPolytopeSearch`` and run it. If either input is empty, so is the result."""
     search = CrossPolytopeSearch(vectors, queries, k)
     calibration = search.calibrate(target_recall)

@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id reachable, of each id that can reach a smaller one.
 
     ``links`` has ``doc_id`` and ``other``, in either order; loops and links with a null end are ignored. Each
-    round moves every link to the smallest id two steps away, which about halves the longest path, and is
+    pass moves every link to the smallest id two steps away, which about halves the longest path, and is
     written to the shared folder. An id with very many links is only ever aggregated or looked up.
     """
     ends = "doc_id", "other"
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("target").alias("parent"),
             (F.col("parent") != F.col("target")).alias("moved"),
         )
-        merged = moved.where(F.col("child") != F.col("parent")).groupBy("child", "parent").agg(F.max("moved").alias("moved"))
+        merged = moved.where("child != parent").groupBy("child", "parent").agg(F.max("moved").alias("moved"))
         edges = materialize(merged, "links")
         moving = not edges.where("moved").isEmpty()
     return edges.select(F.col("child").alias("doc_id"), F.col("parent").alias("component_id"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,4 +91,4 @@ def exact_top_k(
         return fitting.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)))
 
     tiling = Tiling(integers(vectors), integers(queries), shard_vectors, block_queries)
-    return tiling.nearest(lambda block, shard: ApproximationFile(shard).search(block, k), k, "long")
+    return tiling.nearest(lambda block, shard: ApproximationFile(shard).search(block, k), k, pa.int64())

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.llm.adam import minimise, sigmoid
@@ -221,7 +221,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``perplexity``. A null or empty text is just the end token. Every row gives one row, also where ``doc_id`` is
     null or repeated; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.classes, model.class_masses, model.network))
+    bounded = model.frequent, model.classes, model.class_masses, model.network
+    shared = docs.sparkSession.sparkContext.broadcast(bounded)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, _SLICE_BYTES):
@@ -233,8 +234,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # A rare word's count enters both scores in the same way, and after its class has been predicted.
     found = partial.select("row", F.explode("rare").alias("word")).join(model.counts, "word")
-    gains = found.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("gain"))
-    counted: Column = F.col("counted") + F.coalesce("gain", F.lit(0.0))
+    gain = F.sum(F.log10(1 + F.col("n") / SMOOTHING))
+    gains = found.groupBy("row").agg(F.count("*").alias("found"), gain.alias("gain"))
+    counted = F.col("counted") + F.coalesce("gain", F.lit(0.0))
     base_mass = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
     return partial.drop("rare").join(gains, "row", "left").select(
         "doc_id",

@@ -54,9 +54,7 @@ def near_duplicate_groups(
     sketches = materialize(_sketch(texts, words_per_shingle, _trees_for(similarity_percent)), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
-    repeated = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("other"), F.count("*").alias("n")).where("n > 1")
-    copies = join_lookup(linkable.select("fingerprint", "doc_id"), repeated, ["fingerprint"], "inner")
-    copies = materialize(copies.where(F.col("doc_id") != F.col("other")).drop("n"), "copies")
+    copies = materialize(_copies(linkable.select("fingerprint", "doc_id")), "copies")
     originals = linkable.join(_small(copies.drop("other"), row_bytes=64), ["fingerprint", "doc_id"], "left_anti")
 
     members = materialize(_shared_regions(originals), "regions")
@@ -80,8 +78,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns, and only one row of a repeated id."""
     groups = near_duplicate_groups(docs, similarity_percent, words_per_shingle).where(F.col("doc_id").isNotNull())
-    verdicts = groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
-    exceptions = materialize(verdicts.where("not kept or n > 1"), "ids")
+    outcomes = groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+    exceptions = materialize(outcomes.where("not kept or n > 1"), "ids")
     plain = docs.join(_small(exceptions.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
     repeated = exceptions.where("kept").select("doc_id")
     if repeated.isEmpty():
@@ -122,7 +120,15 @@ def _sketch(texts: DataFrame, words_per_shingle: int, trees: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, region array<long>, branch array<long>")
+    fields = "doc_id long, n_shingles long, fingerprint binary, region array<long>, branch array<long>"
+    return texts.mapInArrow(sketch, fields)
+
+
+def _copies(sketches: DataFrame) -> DataFrame:
+    """Each document whose set is also that of a smaller id, with the smallest such as ``other``."""
+    equals = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("other"), F.count("*").alias("n"))
+    repeated = equals.where("n > 1").drop("n")
+    return join_lookup(sketches, repeated, ["fingerprint"], "inner").where("doc_id != other")
 
 
 def _sets(texts: DataFrame, words_per_shingle: int) -> DataFrame:
@@ -144,6 +150,7 @@ def _shared_regions(sketches: DataFrame) -> DataFrame:
 
 
 def _forest_candidates(members: DataFrame) -> DataFrame:
+    """Each document with its deepest neighbour, and with the smallest id in its regions."""
     # Sorting by range cuts a crowded region into even parts.
     order = "region", "branch", "doc_id"
     in_order = members.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -151,11 +158,12 @@ def _forest_candidates(members: DataFrame) -> DataFrame:
     deepest = neighbours.groupBy("doc_id").agg(F.max_by("other", F.struct("depth", -F.col("other"))).alias("other"))
     pairs = deepest.union(members.groupBy("doc_id").agg(F.min("leader")))
     ends = "doc_id", "other"
-    return pairs.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other")).where("doc_id != other").distinct()
+    ordered = pairs.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other"))
+    return ordered.where("doc_id != other").distinct()
 
 
 def _adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbours in sorted order that share a region, both ways round, with the length of their common prefix."""
+    """Neighbours in sorted order that share a region, in both directions, and the length of their common prefix."""
     last = np.empty((3, 0), np.int64)
     for batch in batches:
         rows = np.hstack([last, np.stack([column.to_numpy() for column in batch.columns])])
@@ -168,6 +176,7 @@ def _adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     others = sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("others"))
     both = pairs.join(sets.drop("row"), "doc_id").join(others, "other")
     common, sizes = F.size(F.array_intersect("shingles", "others")), F.size("shingles") + F.size("others")
@@ -175,7 +184,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _in_mixed_regions(members: DataFrame) -> DataFrame:
-    mixed = members.groupBy("region").agg((F.min("component_id") != F.max("component_id")).alias("mixed")).where("mixed")
+    is_mixed = F.min("component_id") != F.max("component_id")
+    mixed = members.groupBy("region").agg(is_mixed.alias("is_mixed")).where("is_mixed")
     return join_lookup(members, mixed, ["region"], "inner").select("doc_id", "component_id").distinct()
 
 
@@ -201,6 +211,7 @@ def _possible_links(crowd: DataFrame, percent: int) -> DataFrame:
     best_case = smaller.groupBy("shingle", "other_component").agg(
         F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     )
-    hopeful = join_lookup(probes, best_case, ["shingle"], "inner").where(F.expr("component_id != other_component") & within_reach)
+    facing = join_lookup(probes, best_case, ["shingle"], "inner").where("component_id != other_component")
+    hopeful = facing.where(within_reach)
     met = hopeful.drop("other_size", "other_reach").join(smaller, ["shingle", "other_component"])
     return met.where(within_reach).select("doc_id", "other").distinct()

@@ -32,6 +32,11 @@ from commentlens.llm.word_memory import SLICE_BYTES, WordMemory
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNIGRAM, BPE = 1, 2
 
+# Field numbers there: of the model, of its trainer's settings, and of its normaliser's.
+_PIECES, _TRAINER, _NORMALISER = 1, 2, 3
+_MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
+_CHARACTER_MAP, _ADDS_SPACE, _SQUEEZES_SPACES, _MARKS_SPACES = 2, 3, 4, 5
+
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _REMEMBERED_PAIRS = 1 << 18
@@ -59,6 +64,11 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+def _piece(fields: dict[int, int | bytes]) -> tuple[str, float, int]:
+    [score] = struct.unpack("<f", fields.get(2, bytes(4)))
+    return fields[1].decode().replace(_SPACE_MARK, " "), score, fields.get(3, NORMAL)
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """The text (with plain spaces), score and kind of each piece, and the normaliser's rules."""
@@ -72,24 +82,21 @@ class PieceModel:
     def parse(cls, content: bytes) -> PieceModel:
         """Read a ``.model`` file. One with character maps, user-defined pieces or no byte fallback is refused."""
         fields = list(_fields(content))
-        described = [dict(_fields(value)) for number, value in fields if number == 1]
-        pieces = [
-            (piece[1].decode().replace(_SPACE_MARK, " "), *struct.unpack("<f", piece.get(2, bytes(4))), piece.get(3, NORMAL))
-            for piece in described
-        ]
-        trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+        pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECES]
+        trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALISER))
         normal, kinds = {text for text, _, kind in pieces if kind == NORMAL}, [kind for *_, kind in pieces]
         if (
-            trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE)
-            or trainer.get(24)
-            or normaliser.get(2)
-            or not normaliser.get(5, True)
+            trainer.get(_MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE)
+            or trainer.get(_SPACE_AS_SUFFIX)
+            or normaliser.get(_CHARACTER_MAP)
+            or not normaliser.get(_MARKS_SPACES, True)
             or set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE}
             or kinds.count(BYTE) != 256
             or not {" ", *"".join(normal)} <= normal
         ):
             raise ValueError("only unigram and BPE models with byte fallback and no character map are supported")
-        return cls(pieces, trainer.get(3) == BPE, bool(normaliser.get(3, True)), bool(normaliser.get(4, True)))
+        adds_space, squeezes_spaces = (bool(normaliser.get(rule, True)) for rule in (_ADDS_SPACE, _SQUEEZES_SPACES))
+        return cls(pieces, trainer.get(_MODEL_TYPE) == BPE, adds_space, squeezes_spaces)
 
 
 class PieceTransducer:

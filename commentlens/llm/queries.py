@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, as queries over a folder of tables.
 
-``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id`` and ``toxic``; ``embeddings`` has ``vec_id``
-and ``embedding``. Where a model is learnt, a fixed fold of the documents is held out and marked, so that the
-result also measures the model.
+``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id`` and ``toxic``; ``embeddings`` has
+``vec_id`` and ``embedding``. Where a model is learnt, a fixed fold of the documents is held out and marked, so that
+the result also measures the model.
 """
 
 from __future__ import annotations
@@ -107,7 +107,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelt, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
     return found.select(

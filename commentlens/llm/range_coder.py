@@ -92,7 +92,7 @@ class _Model:
     def id_at(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``points``: the guesses' weights are taken out, and order 0 answers."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(self._vocabulary, dtype=np.min_scalar_type(self._vocabulary)), self._shares)
+            self._id_at = np.arange(self._vocabulary, dtype=np.min_scalar_type(self._vocabulary)).repeat(self._shares)
         depth = points - self._starts.take(self._guesses)
         second_is_less = self._guesses[1] < self._guesses[0]
         depth[0] -= self._weights[1] * second_is_less

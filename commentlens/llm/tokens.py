@@ -29,7 +29,8 @@ _UNPRINTED = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA
 _BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTED)}
 
 _SPACED_PROBE = "It's  a\tprobe,\r\nof 12 words\x0b\x0c(é) .\n\n the end "
-_SIMPLE_PROBE = ["The", "end.", "so,", "What?!", "x;:", "".join(re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1")))]
+_EVERY_LETTER = "".join(re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1")))
+_SIMPLE_PROBE = ["The", "end.", "so,", "What?!", "x;:", _EVERY_LETTER]
 
 
 class TextEncoder:

@@ -172,7 +172,8 @@ def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) ->
         # The log-likelihood of a document is -hazard if it is clean and log(1 - exp(-hazard)) if it is toxic.
         slope = importance * np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-9, 50)), 1)
         by_cue = np.bincount(cue, times * slope[text], len(cues))
-        return [sigmoid(logits) * (by_cue + _PRIOR_DOCUMENTS) - _PRIOR_DOCUMENTS * _PRIOR_PROBABILITY * belief, sigmoid(leak_logit) * (slope.sum() + 1)]
+        by_prior = _PRIOR_DOCUMENTS * (sigmoid(logits) - _PRIOR_PROBABILITY * belief)
+        return [sigmoid(logits) * by_cue + by_prior, sigmoid(leak_logit) * (slope.sum() + 1)]
 
     minimise([logits, leak_logit], gradients, steps=300, rate=0.2)
     strong = sigmoid(logits) >= _MIN_PROBABILITY
@@ -239,6 +240,7 @@ def judge(texts: pa.Array, model: ToxicityModel, threshold: float = THRESHOLD) -
     hazards = np.bincount(sentences, model.hazards[cues], len(split.text_of)).astype(float)
     scores = 1 - (1 - model.leak) * np.exp(-np.bincount(split.text_of, hazards, len(texts)))
     offending = np.flatnonzero(hazards > np.log(2))
-    spans = pa.StructArray.from_arrays([*split.spans(offending), -np.expm1(-hazards[offending])], fields=list(_SENTENCE))
+    probabilities = -np.expm1(-hazards[offending])
+    spans = pa.StructArray.from_arrays([*split.spans(offending), probabilities], fields=list(_SENTENCE))
     per_text = offsets_of(np.bincount(split.text_of[offending], minlength=len(texts)))
     return [scores, (scores >= threshold).astype(np.int32), pa.ListArray.from_arrays(per_text, spans)]

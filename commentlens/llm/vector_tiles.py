@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from commentlens.llm.batches import ranges
 from commentlens.operators.common import top_per_group
@@ -67,14 +68,16 @@ class Tiling:
             rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding")) for rows in (vectors, queries)
         )
 
-    def nearest(self, search: TileSearch, k: int, score_type: str, queries: DataFrame | None = None) -> DataFrame:
+    def nearest(
+        self, search: TileSearch, k: int, score_type: pa.DataType, queries: DataFrame | None = None
+    ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best over all shards.
 
         ``queries``, if given, must be few enough for one block.
         """
         width, shards = self.width, self._shards
         blocks = 1 if queries else max(1, -(-self.query_count // self._block_queries))
-        schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": {"long": "int64"}.get(score_type, "double")})
+        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
 
         def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
             if not (len(block) and len(shard)):
@@ -90,7 +93,7 @@ class Tiling:
 
         asking = tiled(queries or self.queries, _every(shards), _one_of(blocks))
         found = asking.cogroup(tiled(self.vectors, _one_of(shards), _every(blocks)))
-        found = found.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
+        found = found.applyInArrow(search_tile, from_arrow_schema(schema))
         ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -35,7 +35,9 @@ def words(chance: random.Random, count: int, language: str = "en") -> list[str]:
 
 def prose(chance: random.Random, sentences: int, language: str = "en") -> str:
     """Invented sentences."""
-    return " ".join(" ".join(words(chance, chance.randint(4, 12), language)).capitalize() + "." for _ in range(sentences))
+    return " ".join(
+        " ".join(words(chance, chance.randint(4, 12), language)).capitalize() + "." for _ in range(sentences)
+    )
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:

@@ -48,7 +48,9 @@ def test_languages_and_odd_texts(spark):
     found = by_id(identify_languages(with_clashes(documents(spark, texts), "score", "lang"), samples))
     assert [found[n].lang_pred for n in range(91)] == [*codes, "ru"]
     assert min(found[n].score for n in range(91)) > 0.9 and found[91].score < 0.01
-    assert [(found[n].lang_pred, found[n].score, found[n].bits_per_byte) for n in range(92, 96)] == [("und", 0, None)] * 4
+    assert [
+        (found[n].lang_pred, found[n].score, found[n].bits_per_byte) for n in range(92, 96)
+    ] == [("und", 0, None)] * 4
     assert all(0 <= row.score <= 1 and row.lang == "mine" for row in found.values())
 
 

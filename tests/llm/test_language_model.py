@@ -31,7 +31,8 @@ def test_counts_and_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch
     results = []
     for broadcast_words in (0, 50, 100_000):
         model = train_language_model(documents(spark, training), 8, 15, broadcast_words)
-        assert (model.tokens, model.distinct) == (counts.total(), len(counts)) and len(model.frequent) <= broadcast_words
+        assert (model.tokens, model.distinct) == (counts.total(), len(counts))
+        assert len(model.frequent) <= broadcast_words
         scored = by_id(score_texts(with_clashes(documents(spark, texts), "score", "rare"), model))
         for doc_id, found in enumerate(map(tokens, texts)):
             assert scored[doc_id][1:3] == (len(found), sum(token in counts for token in found))

@@ -92,9 +92,13 @@ def test_a_large_group_costs_a_few_comparisons_per_member(spark, monkeypatch):
 
 
 def test_repeated_rows_and_null_ids(spark):
-    rows = [(5, "one two three"), (5, "one two three"), (7, "ONE two three"), (None, "one two three"), (8, None), (9, "")]
+    rows = [
+        (5, "one two three"), (5, "one two three"), (7, "ONE two three"), (None, "one two three"), (8, None), (9, "")
+    ]
     docs = with_clashes(documents(spark, [text for _, text in rows], [n for n, _ in rows]), "kept")
-    expected = [(5, 1, 5, True), (5, 1, 5, True), (7, 1, 5, False), (None, 1, None, True), (8, 0, 8, True), (9, 0, 9, True)]
+    expected = [
+        (5, 1, 5, True), (5, 1, 5, True), (7, 1, 5, False), (None, 1, None, True), (8, 0, 8, True), (9, 0, 9, True)
+    ]
     assert sorted(map(tuple, near_duplicate_groups(docs).collect()), key=str) == sorted(expected, key=str)
     kept = drop_near_duplicates(docs.select(*reversed(docs.columns)))
     assert kept.columns == docs.columns[::-1]

@@ -36,7 +36,9 @@ def test_exact_search_in_many_tiles_with_ties(spark):
     vectors[::3] = vectors[1]
     table = with_clashes(embeddings(spark, [*vectors, *UNUSABLE]), "score", "rank", "block")
     found = exact_top_k(table, table.where("vec_id % 10 = 0"), 10, shard_vectors=200, block_queries=40)
-    assert sorted(found.collect()) == brute_force(np.floor(1024 * vectors.astype(float)).astype(int), range(0, 900, 10), 10)
+    assert sorted(found.collect()) == brute_force(
+        np.floor(1024 * vectors.astype(float)).astype(int), range(0, 900, 10), 10
+    )
 
 
 def test_the_bounds_hold_and_spare_most_reads():
@@ -50,7 +52,9 @@ def test_the_bounds_hold_and_spare_most_reads():
 def test_exact_search_on_odd_rows(spark):
     vectors = [[1.0, 2.0], [1.0], [1.0], [0.5], [], [1e30, 0.0], [9.0, 9.0], *UNUSABLE]
     table = embeddings(spark, vectors, [0, 1, 1, 1, 2, 3, None, 4, 5, 6, 7])
-    assert sorted(exact_top_k(table, table.where("vec_id in (0, 3, 4, 5)"), 10).collect()) == [(0, 1, 1, 1024**2), (0, 2, 2, 0)]
+    assert sorted(
+        exact_top_k(table, table.where("vec_id in (0, 3, 4, 5)"), 10).collect()
+    ) == [(0, 1, 1, 1024**2), (0, 2, 2, 0)]
 
 
 def test_the_exact_query_matches_its_statement(spark, sample_dir):

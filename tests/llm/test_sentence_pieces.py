@@ -26,7 +26,10 @@ def field(number: int, value: int | float | bytes) -> bytes:
     """One field of a protocol buffer, for values below 128."""
     wire_type = {int: 0, float: 5, bytes: 2}[type(value)]
     tag = number * 8 + wire_type
-    body = bytes([value]) if wire_type == 0 else struct.pack("<f", value) if wire_type == 5 else bytes([len(value)]) + value
+    if isinstance(value, bytes):
+        body = bytes([len(value)]) + value
+    else:
+        body = struct.pack("<f" if isinstance(value, float) else "B", value)
     return (bytes([tag]) if tag < 128 else bytes([tag & 127 | 128, tag >> 7])) + body
 
 
@@ -37,20 +40,37 @@ def made_up_model(seed: int, kind: int, adds_space: int = 1, squeezes: int = 0,
     scores = (lambda: -float(chance.randint(1, 12))) if kind == BPE else (lambda: -chance.uniform(1, 9))
     pieces = [("<unk>", 0.0, UNKNOWN), *((f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback))]
     pieces += [(text, scores(), NORMAL) for text in [*"aé▁", *chance.sample(longer, 50)]]
-    listed = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
-    return listed + field(2, field(3, kind) + field(35, int(byte_fallback))) + field(3, field(3, adds_space) + field(4, squeezes))
+    listed = b"".join(
+        field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces
+    )
+    return listed + field(
+        2, field(3, kind) + field(35, int(byte_fallback))
+    ) + field(3, field(3, adds_space) + field(4, squeezes))
 
 
 def test_ids_and_texts_are_the_librarys():
     chance, transducer = random.Random(1), PieceTransducer(PieceModel.parse(MODEL))
-    parts = [*"aeéß好👍́\n\t\x00▁.-=1", " ", " ", "   ", "<s>", "<0x41>", *(LIBRARY.decode([n]) for n in range(259, 32_000, 37))]
-    texts = ["".join(chance.choices(parts[: chance.choice([20, None]) or None], k=chance.randint(0, 40))) for _ in range(3000)]
+    parts = [
+        *"aeéß好👍́\n\t\x00▁.-=1",
+        " ",
+        " ",
+        "   ",
+        "<s>",
+        "<0x41>",
+        *(LIBRARY.decode([n]) for n in range(259, 32_000, 37)),
+    ]
+    texts = [
+        "".join(chance.choices(parts[: chance.choice([20, None]) or None], k=chance.randint(0, 40)))
+        for _ in range(3000)
+    ]
     texts += [*ODD_TEXTS[1:], " " * 1000, "=" * 1001, "a" * 300_000]
     encoded = transducer.encode(pa.array(texts))
     assert encoded.to_pylist() == LIBRARY.encode(texts)
     assert transducer.decode(encoded).to_pylist() == [text.replace("▁", " ") for text in texts]
 
-    any_ids = [[chance.choice([0, 1, 2, 35, 259, chance.randrange(259, 32_000)]) for _ in range(4)] for _ in range(1000)]
+    any_ids = [
+        [chance.choice([0, 1, 2, 35, 259, chance.randrange(259, 32_000)]) for _ in range(4)] for _ in range(1000)
+    ]
     assert transducer.decode(pa.array(any_ids)).to_pylist() == LIBRARY.decode(any_ids)
 
 
@@ -60,7 +80,9 @@ def test_made_up_models(kind, seed, adds_space, squeezes):
     content, chance = made_up_model(seed, kind, adds_space, squeezes), random.Random(seed)
     library = SentencePieceProcessor(model_proto=content)
     texts = ["".join(chance.choices("aaéé  ü", k=chance.randint(0, 25))) for _ in range(2000)]
-    found, expected = PieceTransducer(PieceModel.parse(content)).encode(pa.array(texts)).to_pylist(), library.encode(texts)
+    found, expected = PieceTransducer(
+        PieceModel.parse(content)
+    ).encode(pa.array(texts)).to_pylist(), library.encode(texts)
     # The same unigram pieces in another order are just as probable.
     assert found == expected if kind == BPE else list(map(sorted, found)) == list(map(sorted, expected))
 

@@ -67,7 +67,9 @@ def test_each_order_of_context_saves_bits():
     order1, order2 = [0], []
     while len(order1) < 200_000:
         order1.append(successor[order1[-1]] if chance.random() < 0.9 else chance.integers(32))
-        order2.append(by_two[order2[-2], order2[-1]] if len(order2) > 1 and chance.random() < 0.9 else chance.integers(32))
+        order2.append(
+            by_two[order2[-2], order2[-1]] if len(order2) > 1 and chance.random() < 0.9 else chance.integers(32)
+        )
 
     def bits(ids) -> float:
         return 8 * len(encode_block(np.array(ids), 49_408)) / len(ids)

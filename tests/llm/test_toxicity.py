@@ -34,7 +34,9 @@ def model(spark) -> ToxicityModel:
 def test_offending_sentences_are_found_in_unseen_texts(spark, model):
     chance = random.Random(2)
     insults = [insult(chance).upper() for _ in range(30)]
-    texts = [f"İİ {prose(chance, 3000 if n == 0 else 5, 'de')}\n{line}? {prose(chance, 2)}" for n, line in enumerate(insults)]
+    texts = [
+        f"İİ {prose(chance, 3000 if n == 0 else 5, 'de')}\n{line}? {prose(chance, 2)}" for n, line in enumerate(insults)
+    ]
     scored = by_id(score_toxicity(documents(spark, texts), model))
     for doc_id, line in enumerate(insults):
         [sentence] = scored[doc_id].toxic_sentences
@@ -47,10 +49,14 @@ def test_clean_and_odd_texts_are_left_alone(spark, model):
     docs = with_clashes(documents(spark, texts, [*range(9), None, None]), "score", "toxic")
     scored = score_toxicity(docs, model).collect()
     assert len(scored) == len(texts) and 0 < model.leak < 0.05
-    assert all(row.score < 0.2 and not row.predicted and not row.toxic_sentences and row.toxic == "mine" for row in scored)
+    assert all(
+        row.score < 0.2 and not row.predicted and not row.toxic_sentences and row.toxic == "mine" for row in scored
+    )
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)], [(1, 1)]], ids=["none", "clean", "toxic", "toxic but empty"])
+@pytest.mark.parametrize(
+    "labels", [[], [(0, 0)], [(0, 1)], [(1, 1)]], ids=["none", "clean", "toxic", "toxic but empty"]
+)
 def test_too_few_labels_to_learn_from(spark, labels):
     docs = documents(spark, ["some words", ""])
     model = train_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
