@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -20,25 +20,29 @@ from commentlens.llm.workers import kept_by_worker
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
-# Latin-1 letters and then punctuation: most words, and ones whose normal form is just their lower case.
+# Latin-1 letters: what most words are made of, and whose normal form is just their lower case.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_SIMPLE_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
+_SIMPLE_WORD = re.compile(f"[{_LETTERS}]+")
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
-# Byte-level vocabularies spell the bytes that do not print with the code points from 256 on.
-_UNPRINTED = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
-_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTED)}
+# Byte-level vocabularies spell the bytes that do not print with the code points from 256 on. These are the ones
+# that the UTF-8 of such letters holds in lower case.
+_BYTE_SPELLING = {"\x9f": "Ł", "\xa0": "ł", "\xad": "Ń"}
+
+# An added token must be safe from being cut at white space or a mark, lower-cased, or taken for a simple word.
+_SAFE_ADDED_TOKEN = re.compile(rf"[^\s{_LETTERS}.,;:!?][^\s.,;:!?]*")
 
 _SPACED_PROBE = "It's  a\tprobe,\r\nof 12 words\x0b\x0c(é) .\n\n the end "
 _EVERY_LETTER = "".join(re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1")))
-_SIMPLE_PROBE = ["The", "end.", "so,", "What?!", "x;:", _EVERY_LETTER]
+_SIMPLE_PROBE = f"The end. So, What?! x;: It's été, A.B.c {_EVERY_LETTER}."
 
 
 class TextEncoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
     Two shortcuts are taken if probes show that they suit the tokenizer. One that drops white space encodes each
-    word on its own, so a word's ids can be remembered. One that lower-cases and splits off punctuation can have
-    simple words put straight to its model.
+    word on its own, so a word's ids can be remembered. One that lower-cases and splits off punctuation needs to
+    remember fewer of them, and can have simple words put straight to its model.
     """
 
     def __init__(self, definition: str) -> None:
@@ -48,11 +52,14 @@ class TextEncoder:
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
 
         whole, *words = self._in_full([_SPACED_PROBE, *_SPACED_PROBE.split()])
-        self._is_by_word = whole == list(chain(*words))
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._takes_simple_words = self._is_by_word and not any(_SIMPLE_WORD.fullmatch(f"a{token}") for token in added)
-        self._takes_simple_words &= self._encode_words(_SIMPLE_PROBE) == self._in_full(_SIMPLE_PROBE)
+        self._is_by_word = whole == list(chain(*words)) and all(map(_SAFE_ADDED_TOKEN.fullmatch, added))
+        self._takes_simple_words = self._is_by_word
         self._memory = WordMemory(self._encode_words, self.vocabulary_size)
+        probe = [_SIMPLE_PROBE]
+        if self._is_by_word and [self._by_word(pa.array(probe))[0].tolist()] != self._in_full(probe):
+            self._takes_simple_words = False
+            self._memory = WordMemory(self._encode_words, self.vocabulary_size)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the offsets of the texts among them. Null is empty."""
@@ -71,21 +78,43 @@ class TextEncoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
-        starts, ends = find_words(data, offsets)
+        if self._takes_simple_words:
+            starts, ends = find_words(data, np.append(offsets, _marks_after_letters(data)))
+            data = _without_initial_capitals(data, starts[ends - starts > 1])
+        else:
+            starts, ends = find_words(data, offsets)
         ids, places = self._memory.ids_of(data, starts, ends)
         return ids, places[np.searchsorted(starts, offsets)]
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
-        matches = [self._takes_simple_words and _SIMPLE_WORD.fullmatch(word) for word in words]
+        if not self._takes_simple_words:
+            return self._in_full(words)
+        matches = list(map(_SIMPLE_WORD.fullmatch, words))
+        spelt = " ".join(compress(words, matches)).lower().encode().decode("latin-1")
+        for byte, letter in _BYTE_SPELLING.items():
+            spelt = spelt.replace(byte, letter)
+        simple = map(self._tokenizer.model.tokenize, spelt.split(" "))
         others = iter(self._in_full([word for word, match in zip(words, matches) if not match]))
-        tokenize = self._tokenizer.model.tokenize
+        return [[token.id for token in next(simple)] if match else next(others) for match in matches]
+
+
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """The places of punctuation that follows a Latin-1 letter, which beyond ASCII starts with the byte C3."""
+    marks = np.flatnonzero(_IS_MARK.take(data[2:])) + 2
+    before = data[marks - 1]
+    return marks[_is_ascii_letter(before) | (data[marks - 2] == 0xC3) & (before != 0x97) & (before != 0xB7)]
 
-        def simple(letters: str, marks: str) -> list[int]:
-            lower = letters.lower()
-            tokens = tokenize(lower if lower.isascii() else lower.encode().decode("latin-1").translate(_BYTE_SPELLING))
-            return [token.id for token in (tokens + tokenize(marks) if marks else tokens)]
 
-        return [simple(*match.groups()) if match else next(others) for match in matches]
+def _without_initial_capitals(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A copy in which A to Z at ``starts`` are in lower case, unless what follows could combine with them."""
+    capitals = starts[data[starts] - np.uint8(ord("A")) < 26]
+    lowered = data.copy()
+    lowered[capitals[data[capitals + 1] <= 0xC3]] |= 0x20
+    return lowered
 
 
 def _single_threaded_encoder(definition: str) -> TextEncoder:

@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from commentlens.llm.batches import LOW_BYTES, eights_of, offsets_of, ranges, scramble
+from commentlens.llm.batches import LOW_BYTES, eights_of, offsets_of, ranges
 
 # Texts should be given in slices of this size, which keeps the working arrays in the processor's cache.
 SLICE_BYTES = 256 << 10
@@ -16,6 +16,7 @@ SLICE_BYTES = 256 << 10
 # There is room for this many words of up to 16 bytes and 8 ids: 64 MB for a vocabulary of 16 bits.
 _SLOT_BITS = 21
 _SLOT_IDS = 8
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def flat_ids(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -30,8 +31,9 @@ class WordMemory:
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], vocabulary_size: int) -> None:
         self._encode_words = encode_words
         # Ids are kept plus one, so that zero marks the unused places. No word has a key of zeros.
-        self._keys = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
-        self._ids = np.zeros((1 << _SLOT_BITS, _SLOT_IDS), np.min_scalar_type(max(vocabulary_size, 256)))
+        # A slot is two words of key and then the ids, so that one read of memory finds both.
+        self._id_type = np.min_scalar_type(max(vocabulary_size, 256))
+        self._slots = np.zeros((1 << _SLOT_BITS, 2 + _SLOT_IDS * self._id_type.itemsize // 8), np.uint64)
 
     def ids_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words at these places in UTF-8 ``data``, and the offsets of the words among them."""
@@ -39,28 +41,29 @@ class WordMemory:
         eights, sizes = eights_of(data), ends - starts
         head = ~eights[starts] & LOW_BYTES.take(sizes, mode="clip")
         rest = ~eights[np.minimum(starts + 8, len(data))] & LOW_BYTES.take(sizes - 8, mode="clip")
-        slots = (scramble(head + rest * np.uint64(0x9E3779B97F4A7C15)) >> 64 - _SLOT_BITS).view(np.int64)
-        held, remembered = self._keys.take(slots, axis=0), self._ids.take(slots, axis=0)
+        slots = ((head + rest * _SPREAD) * _SPREAD >> 64 - _SLOT_BITS).view(np.int64)
+        held = self._slots.take(slots, axis=0)
         missed = np.flatnonzero((held[:, 0] != head) | (held[:, 1] != rest) | (sizes > 16))
-        remembered[missed] = 0
-        used = remembered != 0
-        lengths = np.bitwise_count(used.view(np.uint64).ravel()).astype(np.int64)
 
         spelt = pa.py_buffer(offsets_of(sizes[missed])), pa.py_buffer(data[ranges(starts[missed], sizes[missed])])
         new = pa.Array.from_buffers(pa.large_string(), len(missed), [None, *spelt]).dictionary_encode()
         new_ids, new_offsets = flat_ids(self._encode_words(new.dictionary.to_pylist()))
         which = new.indices.to_numpy()
-        lengths[missed] = counts = np.diff(new_offsets)[which]
+        counts, firsts = np.diff(new_offsets)[which], new_offsets[which]
 
-        places = offsets_of(lengths)
-        ids, is_old = np.empty(places[-1], np.uint32), np.ones(places[-1], bool)
-        filled = ranges(places[missed], counts)
-        ids[filled], is_old[filled] = new_ids[ranges(new_offsets[which], counts)], False
-        ids[is_old] = remembered.ravel().compress(used.ravel()) - 1
+        # A new word's first ids go into its slot, and any beyond those are put in afterwards.
+        slot_ids, within = np.zeros((len(missed), _SLOT_IDS), self._id_type), np.minimum(counts, _SLOT_IDS)
+        slot_ids.put(ranges(np.arange(len(missed)) * _SLOT_IDS, within), new_ids[ranges(firsts, within)] + 1)
+        held[missed] = fresh = np.column_stack([head[missed], rest[missed], slot_ids.view(np.uint64)])
+        fits = (sizes[missed] <= 16) & (counts <= _SLOT_IDS)
+        taken, first = np.unique(slots[missed[fits]], return_index=True)
+        self._slots[taken] = fresh[fits][first]
 
-        fitting = missed[(sizes[missed] <= 16) & (counts <= _SLOT_IDS)]
-        taken, first = np.unique(slots[fitting], return_index=True)
-        fitting = fitting[first]
-        self._keys[taken], self._ids[taken] = np.column_stack([head[fitting], rest[fitting]]), 0
-        self._ids.put(ranges(taken * _SLOT_IDS, lengths[fitting]), ids[ranges(places[fitting], lengths[fitting])] + 1)
-        return ids, places
+        remembered = np.ascontiguousarray(held[:, 2:]).view(self._id_type).ravel()
+        used = remembered != 0
+        lengths = np.bitwise_count(used.view(np.uint64)).astype(np.int64)
+        beyond = counts - within
+        places = np.repeat(np.cumsum(lengths)[missed], beyond)
+        ids = np.insert(remembered.compress(used) - 1, places, new_ids[ranges(firsts + within, beyond)])
+        lengths[missed] = counts
+        return ids.astype(np.uint32), offsets_of(lengths)

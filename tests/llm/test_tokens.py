@@ -26,7 +26,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 LIBRARY = Tokenizer.from_file(str(TOKENIZERS / tokens.DEFAULT_TOKENIZER))
-PIECES = [*"aAbZßéÉ'sd.,!?:0 \n\x00\x1c\x85́　Σİ™👍", "<|endoftext|>", "<|ENDOFTEXT|>", "wordy" * 4, "the "]
+PIECES = [*"aAbZJ\u030c×àíßéÉ'sd.,!?:0 \n\x00\x1c\x85́　Σİ™👍", "<|endoftext|>", "<|ENDOFTEXT|>", "wordy" * 4, "the "]
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = LIBRARY) -> list[int]:
