@@ -8,7 +8,6 @@ for accepted rows, so that a job can route each row to exactly one place.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -164,31 +163,26 @@ def offset_gaps(messages: DataFrame, block_sizes: Sequence[int] = OFFSET_BLOCKS)
 
     One partition may hold most messages, so it is never sorted in one piece. Neighbours are compared
     within small blocks of offsets; then only the ends of those blocks, within larger ones; and so on.
-    Each size must be a multiple of the one before.
+    Gaps are carried along once found, so the messages are read once. Each size must be a multiple of
+    the one before.
     """
     place = F.struct("offset_no", "message_id", "ts")
-    spans = messages.select("topic", "partition_no", place.alias("first"), place.alias("last"))
-    blocks = [F.call_function("div", F.col("first.offset_no"), F.lit(size)) for size in block_sizes]
-    neighbours = []
-    for block in (*blocks, F.lit(0)):
-        group = ["topic", "partition_no", "block"]
-        spans = spans.withColumn("block", block)
-        before = F.lag("last").over(Window.partitionBy(*group).orderBy("first"))
-        neighbours.append(
-            spans.select("topic", "partition_no", before.alias("before"), F.col("first").alias("after"))
-        )
-        spans = spans.groupBy(*group).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    below, above = F.col("before.offset_no"), F.col("after.offset_no")
-    return (
-        reduce(DataFrame.union, neighbours)
-        .where(above - below > 1)
-        .select(
-            "topic",
-            "partition_no",
-            (below + 1).alias("first_missing"),
-            (above - 1).alias("last_missing"),
-            (above - below - 1).alias("missing"),
-            F.col("before.ts").alias("ts_before"),
-            F.col("after.ts").alias("ts_after"),
-        )
+    below, above, is_end = F.col("before.offset_no"), F.col("after.offset_no"), F.col("is_end")
+    is_gap = above - below > 1
+    rows = messages.select("topic", "partition_no", place.alias("after"), F.lit(True).alias("is_end"))
+    rows = rows.withColumn("before", F.lit(None).cast(rows.schema["after"].dataType))
+    for block in (*(F.call_function("div", above, F.lit(size)) for size in block_sizes), F.lit(0)):
+        # A gap within a block is settled, and makes a group of its own.
+        within = Window.partitionBy("topic", "partition_no", is_end, F.when(is_end, block).otherwise(above))
+        previous, following = (shift("after").over(within.orderBy("after")) for shift in (F.lag, F.lead))
+        stays_end = is_end & (previous.isNull() | following.isNull())
+        rows = rows.withColumns({"before": F.coalesce("before", previous), "is_end": stays_end}).where(is_end | is_gap)
+    return rows.where(is_gap).select(
+        "topic",
+        "partition_no",
+        (below + 1).alias("first_missing"),
+        (above - 1).alias("last_missing"),
+        (above - below - 1).alias("missing"),
+        F.col("before.ts").alias("ts_before"),
+        F.col("after.ts").alias("ts_after"),
     )

@@ -45,10 +45,15 @@ def current_results(writes: DataFrame, *columns: str) -> DataFrame:
     return latest.select("comment_id", *columns)
 
 
-def with_versions(results: DataFrame, writes: DataFrame) -> DataFrame:
-    """Add ``versions``, the number of different writes of each comment."""
-    versions = writes.groupBy("comment_id").agg(F.count_distinct("write_id").alias("versions"))
-    return results.join(versions, "comment_id")
+def versioned_results(writes: DataFrame, *columns: str) -> DataFrame:
+    """What ``current_results`` gives, and ``versions``: the number of different writes of each comment.
+
+    Copies of a write are merged first, then the writes of a comment, each within a task before its shuffle.
+    """
+    latest, versions = F.max_by(F.struct(*columns), "write_id"), F.count_distinct("write_id")
+    by_comment = numbered_writes(writes, "comment_id", *columns).groupBy("comment_id")
+    merged = by_comment.agg(latest.alias("latest"), versions.alias("versions"))
+    return merged.select("comment_id", "latest.*", "versions")
 
 
 def with_category(rows: DataFrame, videos: DataFrame) -> DataFrame:

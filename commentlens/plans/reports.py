@@ -18,7 +18,7 @@ def results_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of the stored results, with the number of versions of each comment."""
     writes = DataFolder(spark, data_dir).table("stored_results")
     columns = [name for name in writes.columns if name not in ("comment_id", "author_id")]
-    return reports.with_versions(reports.current_results(writes, *columns), writes)
+    return reports.versioned_results(writes, *columns)
 
 
 def sentiment_over_time(spark: SparkSession, data_dir: str) -> DataFrame:

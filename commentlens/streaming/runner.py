@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -47,17 +48,29 @@ class Schedule:
         return rows.withWatermark(time, self.horizon) if self.horizon else rows
 
 
-@dataclass(frozen=True)
 class Job:
     """A running stream, and what it has written since it was started."""
 
-    query: StreamingQuery
-    counts: Counter[str]
+    def __init__(self, query: StreamingQuery) -> None:
+        self.query = query
+        self.counts: Counter[str] = Counter()
+        self._too_late, self._counted_batch, self._lock = 0, -1, Lock()
+
+    def count_late(self) -> int:
+        """The rows or groups that a horizon has passed over so far.
+
+        Spark remembers only its last few batches, so this is asked at every batch.
+        """
+        with self._lock:
+            for progress in self.query.recentProgress:
+                late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if late and progress.batchId > self._counted_batch:
+                    self._too_late, self._counted_batch = self._too_late + late, progress.batchId
+            return self._too_late
 
     def totals(self) -> dict[str, int]:
-        """The counts, with the rows or groups that a horizon has passed over in the batches Spark remembers."""
-        states = (state for progress in self.query.recentProgress for state in progress.stateOperators)
-        too_late = sum(state.numRowsDroppedByWatermark for state in states)
+        """The counts, with ``too_late`` if a horizon has passed over anything."""
+        too_late = self.count_late()
         return dict(self.counts) | ({"too_late": too_late} if too_late else {})
 
     def wait(self) -> dict[str, int]:
@@ -80,17 +93,18 @@ def start(
     kept in RocksDB unless the session has chosen a store.
     """
     apply_defaults(stream.sparkSession, STATE_SETTINGS)
-    counts: Counter[str] = Counter()
-    stream_id: Future[str] = Future()
+    started: Future[Job] = Future()
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        written = handle(batch, Commit(f"{number:010d}", stream_id.result()))
-        counts.update(written)
+        job = started.result()
+        # The id is kept in the checkpoint, so a replay after a restart has the same commit.
+        written = handle(batch, Commit(f"{number:010d}", job.query.id))
+        job.counts.update(written)
+        if schedule.horizon:
+            job.count_late()
         log.info("%s, batch %d: %s", name, number, dict(written))
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", schedule.checkpoint).start()
-    # The id is kept in the checkpoint, so a replay after a restart has the same commit.
-    stream_id.set_result(query.id)
-    return Job(query, counts)
+    started.set_result(Job(writer.option("checkpointLocation", schedule.checkpoint).start()))
+    return started.result()

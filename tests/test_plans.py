@@ -71,6 +71,12 @@ def test_reports_read_only_the_columns_that_they_need(spark, awkward_dir):
     assert "ReadSchema: struct<write_id:bigint,comment_id:bigint,ts:timestamp,sentiment:string>" in plan
 
 
+@pytest.mark.parametrize(("query", "tables"), [(report_plans.results_scan, 1), (messages.topic_offset_gaps, 2)])
+def test_each_table_is_read_once_and_nothing_is_joined(spark, awkward_dir, query, tables):
+    plan = plan_of(query(spark, awkward_dir))
+    assert plan.count("FileScan") == tables and "Join" not in plan
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(report_plans.top_comments(spark, awkward_dir)))
 

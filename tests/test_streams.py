@@ -26,8 +26,9 @@ from commentlens.sources.files import stream_files
 from commentlens.sources.schemas import TABLES
 from commentlens.sources.topics import FolderTopic
 from commentlens.stores import tables
-from commentlens.streaming import ingest, monitors, stages
+from commentlens.streaming import ingest, monitors, runner, stages
 from commentlens.streaming.chains import PageDashboard
+from commentlens.streaming.copies import drop_copies
 from commentlens.streaming.runner import Job, Schedule
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 
@@ -255,6 +256,20 @@ def test_a_horizon_bounds_the_state_and_leaves_closed_windows_alone(spark, tmp_p
     assert job.query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_late_rows_stay_counted_after_spark_has_forgotten_their_batch(spark, tmp_path):
+    for lot, day in enumerate([10, 10, 1, 2, 11, 12, 13]):
+        spark.range(lot, lot + 1).selectExpr("id", f"timestamp({day * 86400}) ts").write.parquet(f"{tmp_path}/in/{lot}")
+    schedule = Schedule(f"{tmp_path}/progress", None, horizon="2 days")
+    rows = stream_files(spark, f"{tmp_path}/in", "id long, ts timestamp", maxFilesPerTrigger="1")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        distinct = drop_copies(rows, ["id"], schedule)
+        job = runner.start("count", distinct, lambda batch, _: {"rows": batch.count()}, schedule)
+        assert job.wait() == job.totals() == {"rows": 5, "too_late": 2}
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
 def test_sentiment_windows_count_late_rows_without_any_state(spark, tmp_path):
     for lot, day in enumerate([1, 10, 10, 1]):
         late = spark.range(3).selectExpr(f"timestamp({day * 86400}) ts", "'negative' sentiment")
