@@ -1,7 +1,8 @@
 """A SentencePiece model as a weighted finite-state transducer from text to piece ids.
 
-It is the composition of three machines. The normaliser rewrites spaces. The lexicon, a trie of the pieces with
-a loop that spells any other character as its bytes, offers an arc wherever a piece matches. The grammar weighs
+It is the composition of three machines. The normaliser applies the model's character map and rewrites spaces.
+The lexicon, a trie of the pieces with a loop that spells any other character as its bytes (or a run of them as
+the unknown piece, if the model has no byte fallback), offers an arc wherever a piece matches. The grammar weighs
 each piece, given the one before. Encoding composes them with a text and takes the shortest path in the
 tropical semiring: weights add along a path, and the least sum wins.
 
@@ -26,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from commentlens.llm.batches import offsets_of, ranges, text_bytes, text_slices
+from commentlens.llm.character_map import CharacterMap
 from commentlens.llm.word_memory import SLICE_BYTES, WordMemory
 
 # The kinds of piece and of model, as numbered in SentencePiece's model files.
@@ -77,10 +79,11 @@ class PieceModel:
     is_bpe: bool
     adds_space: bool
     squeezes_spaces: bool
+    character_map: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
-        """Read a ``.model`` file. One with character maps, user-defined pieces or no byte fallback is refused."""
+        """Read a ``.model`` file. One with user-defined pieces, or whose pieces end with their space, is refused."""
         fields = list(_fields(content))
         pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECES]
         trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALISER))
@@ -88,15 +91,16 @@ class PieceModel:
         if (
             trainer.get(_MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE)
             or trainer.get(_SPACE_AS_SUFFIX)
-            or normaliser.get(_CHARACTER_MAP)
             or not normaliser.get(_MARKS_SPACES, True)
             or set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE}
-            or kinds.count(BYTE) != 256
+            or kinds.count(UNKNOWN) != 1
+            or kinds.count(BYTE) not in (0, 256)
             or not {" ", *"".join(normal)} <= normal
         ):
-            raise ValueError("only unigram and BPE models with byte fallback and no character map are supported")
+            raise ValueError("only unigram and BPE models with leading spaces and no user-defined pieces are supported")
         adds_space, squeezes_spaces = (bool(normaliser.get(rule, True)) for rule in (_ADDS_SPACE, _SQUEEZES_SPACES))
-        return cls(pieces, trainer.get(_MODEL_TYPE) == BPE, adds_space, squeezes_spaces)
+        is_bpe = trainer.get(_MODEL_TYPE) == BPE
+        return cls(pieces, is_bpe, adds_space, squeezes_spaces, normaliser.get(_CHARACTER_MAP, b""))
 
 
 class PieceTransducer:
@@ -105,10 +109,13 @@ class PieceTransducer:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._scores = {text: score for text, score, kind in model.pieces if kind == NORMAL}
-        spellings = [_spelling(text, kind) for text, _, kind in model.pieces]
+        self._characters = CharacterMap(model.character_map) if model.character_map else None
+        # One more spelling, which is no UTF-8, stands for any id that the model lacks.
+        spellings = [*(_spelling(text, kind) for text, _, kind in model.pieces), b"\xff"]
         self._bytes, self._offsets = np.frombuffer(b"".join(spellings), np.uint8), offsets_of(list(map(len, spellings)))
         self._byte_ids = {spellings[n][0]: n for n, (*_, kind) in enumerate(model.pieces) if kind == BYTE}
-        self._opens_with_space = np.array([kind == NORMAL and text[0] == " " for text, _, kind in model.pieces])
+        self._unknown_id = [kind for *_, kind in model.pieces].index(UNKNOWN)
+        self._opens_with_space = [*(kind == NORMAL and text[0] == " " for text, _, kind in model.pieces), False]
 
         self._lexicon = ahocorasick.Automaton()
         # No arc passes between two bytes that no piece holds side by side, so a text falls apart there.
@@ -134,16 +141,22 @@ class PieceTransducer:
             is_cut[offsets] = True
             cuts = np.flatnonzero(is_cut)
             ids, places = self._memory.ids_of(data, cuts[:-1], cuts[1:])
-            parts.append(pa.ListArray.from_arrays(places[np.searchsorted(cuts, offsets)], ids.view(np.int32)))
+            parts.append(self._listed(ids.view(np.int32), places[np.searchsorted(cuts, offsets)]))
         return pa.concat_arrays(parts)
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Bytes that are no UTF-8 become U+FFFD, and so do null or unknown ids."""
         return pa.array([None if ids.values is None else self._text_of(ids.values) for ids in encoded], pa.string())
 
+    def _listed(self, ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """The ids between each two offsets, with one unknown piece for a run of them."""
+        unknown = np.flatnonzero(ids == self._unknown_id)
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return pa.ListArray.from_arrays(offsets - np.searchsorted(repeats, offsets), np.delete(ids, repeats))
+
     def _text_of(self, listed: pa.Array) -> str:
         ids = listed.fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._model.pieces)), ids, self._byte_ids[0xFF])
+        ids = np.where((ids >= 0) & (ids < len(self._model.pieces)), ids, len(self._model.pieces))
         lengths = self._offsets[ids + 1] - self._offsets[ids]
         text = self._bytes[ranges(self._offsets[ids], lengths)].tobytes().decode(errors="replace")
         strips = (self._model.adds_space or self._model.squeezes_spaces) and text
@@ -151,19 +164,26 @@ class PieceTransducer:
 
     def _normalised(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string()).fill_null("")
+        is_empty = pc.equal(texts, "")
+        if self._characters:
+            texts = self._characters.rewrite(texts)
         if self._model.squeezes_spaces:
             texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " "), f" {_SPACE_MARK}")
+            is_empty = pc.equal(texts, "")
         texts = pc.replace_substring(texts, _SPACE_MARK, " ")
         if self._model.adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+            texts = pc.if_else(is_empty, texts, pc.binary_join_element_wise("", texts, " "))
         return texts
 
     def _transduce(self, word: str) -> list[int]:
         ids = []
         for place, run in enumerate(self._unlisted.split(word)):
-            ids += [self._byte_ids[byte] for byte in run.encode()] if place % 2 else self._shortest_path(run)
+            ids += self._fallback(run) if place % 2 else self._shortest_path(run)
         return ids
 
+    def _fallback(self, unlisted: str) -> list[int]:
+        return [self._byte_ids[byte] for byte in unlisted.encode()] if self._byte_ids else [self._unknown_id]
+
     def _shortest_path(self, text: str) -> list[int]:
         """Relax the lexicon's arcs in the order of their ends.
 

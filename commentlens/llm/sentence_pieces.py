@@ -21,9 +21,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add the piece ``ids`` of each whole ``text``, and ``round_trip``: whether they decode to that text.
 
-    They do unless the normaliser changes it, as it does the mark U+2581 into a space. A null or empty text has
-    no ids. Each row is encoded on its own; other columns pass through, unless they are named like a result. The
-    model is read where the job is submitted; by default it is ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``.
+    They do unless the normaliser changes it, as it does the mark U+2581 into a space, or a model without byte
+    fallback lacks one of its characters. A null or empty text has no ids. Each row is encoded on its own; other
+    columns pass through, unless they are named like a result. The model is read where the job is submitted; by
+    default it is ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``.
     """
     transducer = _shared_transducer(docs.sparkSession, model_path)
 

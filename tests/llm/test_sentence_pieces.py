@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from commentlens.llm import queries
 from commentlens.llm.piece_transducer import BPE, BYTE, NORMAL, UNIGRAM, UNKNOWN, PieceModel, PieceTransducer
@@ -21,31 +21,41 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashes
 MODEL = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
 LIBRARY = SentencePieceProcessor(model_proto=MODEL)
 
+USER_DEFINED = 4
+
+
+def varint(value: int) -> bytes:
+    """A number in seven bits a byte, the lowest first."""
+    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
+
 
 def field(number: int, value: int | float | bytes) -> bytes:
-    """One field of a protocol buffer, for values below 128."""
-    wire_type = {int: 0, float: 5, bytes: 2}[type(value)]
-    tag = number * 8 + wire_type
+    """One field of a protocol buffer."""
     if isinstance(value, bytes):
-        body = bytes([len(value)]) + value
-    else:
-        body = struct.pack("<f" if isinstance(value, float) else "B", value)
-    return (bytes([tag]) if tag < 128 else bytes([tag & 127 | 128, tag >> 7])) + body
+        return varint(number * 8 + 2) + varint(len(value)) + value
+    if isinstance(value, float):
+        return varint(number * 8 + 5) + struct.pack("<f", value)
+    return varint(number * 8) + varint(value)
 
 
-def made_up_model(seed: int, kind: int, adds_space: int = 1, squeezes: int = 0, byte_fallback: bool = True) -> bytes:
+def piece(text: str, score: float, kind: int) -> bytes:
+    """One piece of a model file."""
+    return field(1, field(1, text.encode()) + field(2, score) + field(3, kind))
+
+
+def made_up_model(
+    seed: int, kind: int, adds_space: int = 1, squeezes: int = 0, byte_fallback: bool = True, rules: str | None = None
+) -> bytes:
     """Random pieces of three letters. Merges may tie, and need not follow those of their parts."""
     chance = random.Random(seed)
     longer = ["".join(letters) for size in (2, 3, 4) for letters in product("aé▁", repeat=size)]
     scores = (lambda: -float(chance.randint(1, 12))) if kind == BPE else (lambda: -chance.uniform(1, 9))
     pieces = [("<unk>", 0.0, UNKNOWN), *((f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback))]
     pieces += [(text, scores(), NORMAL) for text in [*"aé▁", *chance.sample(longer, 50)]]
-    listed = b"".join(
-        field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces
-    )
-    return listed + field(
-        2, field(3, kind) + field(35, int(byte_fallback))
-    ) + field(3, field(3, adds_space) + field(4, squeezes))
+    trainer = field(3, kind) + field(35, int(byte_fallback))
+    mapping = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec() if rules else b""
+    normaliser = mapping + field(3, adds_space) + field(4, squeezes) + field(5, 1)
+    return b"".join(piece(*listed) for listed in pieces) + field(2, trainer) + field(3, normaliser)
 
 
 def test_ids_and_texts_are_the_librarys():
@@ -80,16 +90,39 @@ def test_made_up_models(kind, seed, adds_space, squeezes):
     content, chance = made_up_model(seed, kind, adds_space, squeezes), random.Random(seed)
     library = SentencePieceProcessor(model_proto=content)
     texts = ["".join(chance.choices("aaéé  ü", k=chance.randint(0, 25))) for _ in range(2000)]
-    found, expected = PieceTransducer(
-        PieceModel.parse(content)
-    ).encode(pa.array(texts)).to_pylist(), library.encode(texts)
+    found = PieceTransducer(PieceModel.parse(content)).encode(pa.array(texts)).to_pylist()
+    expected = library.encode(texts)
     # The same unigram pieces in another order are just as probable.
     assert found == expected if kind == BPE else list(map(sorted, found)) == list(map(sorted, expected))
 
 
-def test_a_model_without_byte_fallback_is_refused():
-    with pytest.raises(ValueError, match="byte fallback"):
-        PieceModel.parse(made_up_model(1, BPE, byte_fallback=False))
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize(("adds_space", "squeezes"), [(1, 0), (0, 0), (1, 1)])
+def test_character_maps(rules, adds_space, squeezes):
+    content, chance = made_up_model(5, BPE, adds_space, squeezes, rules=rules), random.Random(5)
+    # Letters that compose with marks or each other, ligatures, wide forms, controls and odd spaces.
+    tricky = "aeAÉé \u0301\u0323\u0302\u1100\u1161\u11a8ｶﾞﬁ①ａ㍿\ufdfa¨\x00\x01\t\n\xa0\u3000\u200b▁"
+    texts = ["".join(chance.choices(tricky, k=chance.randint(0, 12))) for _ in range(3000)]
+    every_character = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
+    texts += ["".join(every_character[first::97]) for first in range(97)] + ["e", "\u0301", *ODD_TEXTS[1:]]
+    transducer = PieceTransducer(PieceModel.parse(content))
+    assert transducer.encode(pa.array(texts)).to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
+    assert transducer.encode(pa.array([None, ""], pa.string())).to_pylist() == [[], []]
+
+
+@pytest.mark.parametrize("kind", [BPE, UNIGRAM])
+def test_without_byte_fallback_a_run_of_unlisted_characters_is_one_unknown_piece(kind):
+    content, chance = made_up_model(6, kind, adds_space=0, byte_fallback=False), random.Random(6)
+    library, transducer = SentencePieceProcessor(model_proto=content), PieceTransducer(PieceModel.parse(content))
+    texts = ["".join(chance.choices("aé ü好x", k=chance.randint(0, 12))) for _ in range(2000)]
+    found, expected = transducer.encode(pa.array(texts)).to_pylist(), library.encode(texts)
+    assert found == expected if kind == BPE else list(map(sorted, found)) == list(map(sorted, expected))
+    assert transducer.decode(pa.array([*found, [-1]])).to_pylist() == [*library.decode(found), "\ufffd"]
+
+
+def test_a_model_with_user_defined_pieces_is_refused():
+    with pytest.raises(ValueError, match="user-defined"):
+        PieceModel.parse(piece("<sep>", 0.0, USER_DEFINED) + made_up_model(1, BPE))
 
 
 def test_rows_keep_their_columns_through_both_directions(spark):
