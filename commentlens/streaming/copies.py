@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +13,28 @@ from commentlens.functions.text import digest
 from commentlens.streaming.runner import Schedule
 
 
+def thin_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key and Arrow batch, without a shuffle. Only the keys leave the JVM."""
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        places = np.arange(len(keys))
+        numbered = pa.Table.from_struct_array(keys).append_column("_place", [places])
+        firsts = numbered.group_by(list(key), use_threads=False).aggregate([("_place", "min")])
+        return pa.array(np.isin(places, firsts["_place_min"].to_numpy()))
+
+    # The answer depends on a row's neighbours, so the optimizer must neither move nor repeat the question.
+    return rows.where(is_first.asNondeterministic()(F.struct(*key)))
+
+
 def drop_copies(rows: DataFrame, key: Sequence[str], schedule: Schedule, time: str = "ts") -> DataFrame:
     """Pass on one row per key and ``time``. The stream's state holds those, and nothing else.
 
     Spark's streaming deduplication sends every copy to the one task that owns its key. A flood of
-    copies is therefore thinned out first, where it is read, to one row per Arrow batch.
+    copies is therefore thinned out first, where it is read.
     """
     key = [*key, time]
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
-
-    return schedule.within_horizon(rows.mapInArrow(thin_out, rows.schema), time).dropDuplicates(key)
+    return schedule.within_horizon(thin_out(rows, key), time).dropDuplicates(key)
 
 
 def drop_resent(messages: DataFrame, schedule: Schedule) -> DataFrame:

@@ -18,6 +18,7 @@ from commentlens.plans import enrichment, estimates, messages, scoring, text
 from commentlens.plans import reports as report_plans
 from commentlens.session import work_folder
 from commentlens.sources.data_folder import DataFolder
+from commentlens.streaming.copies import thin_out
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -77,6 +78,15 @@ def test_each_table_is_read_once_and_nothing_is_joined(spark, awkward_dir, query
     assert plan.count("FileScan") == tables and "Join" not in plan
 
 
+def test_a_flood_of_copies_is_thinned_out_in_place_by_its_keys_alone(spark):
+    rows = spark.range(0, 9_000, 1, 3).selectExpr("nullif(id % 2, 1) AS key", "repeat(string(id), 50) AS payload")
+    thinned = thin_out(rows, ["key"])
+    assert [row.key for row in thinned.collect()] == [0, None] * 3
+    plan = plan_of(thinned)
+    [sent] = re.findall(r"ArrowEvalPython \[is_first\(struct\(key, (.*)", plan)
+    assert "Exchange" not in plan and "repeat" in plan and "repeat" not in sent
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(report_plans.top_comments(spark, awkward_dir)))
 
