@@ -226,8 +226,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """Add the ``score`` of each whole ``text`` from 0 to 1, ``predicted`` (1 from ``threshold`` on) and where.
 
     ``toxic_sentences`` has the ``start``, ``end`` (code points, end exclusive) and ``score`` of each sentence that
-    is likelier toxic than not. Sentences end at ``.!?`` and line breaks. A null or empty text scores the leak.
-    Each row is scored on its own; other columns pass through, unless they are named like a result.
+    is likelier toxic than not. A text that is rejected without one lists all the milder sentences that add up to
+    its score. Sentences end at ``.!?`` and line breaks. A null or empty text scores the leak. Each row is scored
+    on its own; other columns pass through, unless they are named like a result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_analysis(docs, lambda texts: judge(texts, shared.value, threshold), _FIELDS)
@@ -239,7 +240,9 @@ def judge(texts: pa.Array, model: ToxicityModel, threshold: float = THRESHOLD) -
     sentences, cues = split.find(model.cues)
     hazards = np.bincount(sentences, model.hazards[cues], len(split.text_of)).astype(float)
     scores = 1 - (1 - model.leak) * np.exp(-np.bincount(split.text_of, hazards, len(texts)))
-    offending = np.flatnonzero(hazards > np.log(2))
+    is_likely = hazards > np.log(2)
+    is_unexplained = (scores >= threshold) & (np.bincount(split.text_of, is_likely, len(texts)) == 0)
+    offending = np.flatnonzero(is_likely | is_unexplained[split.text_of] & (hazards > 0))
     probabilities = -np.expm1(-hazards[offending])
     spans = pa.StructArray.from_arrays([*split.spans(offending), probabilities], fields=list(_SENTENCE))
     per_text = offsets_of(np.bincount(split.text_of[offending], minlength=len(texts)))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from commentlens.llm import queries
@@ -44,6 +46,15 @@ def test_offending_sentences_are_found_in_unseen_texts(spark, model):
         assert scored[doc_id].score == pytest.approx(1 - (1 - model.leak) * (1 - sentence.score))
 
 
+def test_a_text_rejected_for_mild_sentences_lists_them_all(spark, model):
+    mild = replace(model, hazards=np.where(model.hazards > 0, -math.log(0.6), 0), leak=0.0)
+    texts = ["Blorp. Fine. Zangfu!\nBlorp", "Blorp. Fine. Zangfu!", "Blorp zangfu. Blorp."]
+    scored = by_id(score_toxicity(documents(spark, texts), mild))
+    found = [[text[start:end] for start, end, _ in scored[n].toxic_sentences] for n, text in enumerate(texts)]
+    assert [scored[n].predicted for n in range(3)] == [1, 0, 1]
+    assert found == [["Blorp", " Zangfu", "Blorp"], [], ["Blorp zangfu"]]
+
+
 def test_clean_and_odd_texts_are_left_alone(spark, model):
     texts = [*ODD_TEXTS, prose(random.Random(3), 20_000), "Harmless words stand here.", "twice", "twice"]
     docs = with_clashes(documents(spark, texts, [*range(9), None, None]), "score", "toxic")
