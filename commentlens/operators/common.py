@@ -17,6 +17,9 @@ COLUMN_BYTES = 8
 # Keeps a small batch on a large cluster from becoming thousands of tiny tasks and files.
 MAX_TASKS_PER_SPLIT = 8
 
+# A lookup that is too large to broadcast is copied this many times, so that as many tasks share each key.
+SALTS = 32
+
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add or replace a column that is costly to compute.
@@ -65,6 +68,33 @@ def join_lookup(
     return rows.join(compute_once(lookup, key[0], F.col(key[0])), list(key), how)
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory. Their columns must be text, bytes or of fixed width."""
+    varying = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), F.lit(KEY_ROW_BYTES))
+    return rows.agg(F.sum(size + COLUMN_BYTES * len(rows.columns))).first()[0] or 0
+
+
+def join_measured(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Column,
+    how: str = "inner",
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """As ``join_lookup``, without relying on adaptive execution, which streams with state lack.
+
+    The lookup is measured, so it should be cheap to read. Up to ``max_bytes`` it is broadcast. A larger one is
+    salted: the rows of a key are dealt to several tasks by ``spread_by``, a value in which they differ.
+    """
+    if measured_bytes(lookup) <= max_bytes:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str | Column) -> DataFrame:
     """Each key's row of the greatest version, whole.
 
