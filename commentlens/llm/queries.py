@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, as queries over a folder of tables.
 
-``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id`` and ``toxic``; ``embeddings`` has
-``vec_id`` and ``embedding``. Where a model is learnt, a fixed fold of the documents is held out and marked, so that
-the result also measures the model.
+``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and ``toxic``; ``embeddings``
+has ``vec_id``, ``embedding`` and ``label``. Where a model is learnt, a fixed fold of the documents is held out and
+marked, so that the result also measures the model.
 """
 
 from __future__ import annotations
@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.llm.approximate_search import approximate_top_k
+from commentlens.llm.embedding_duplicates import embedding_duplicate_groups
 from commentlens.llm.exact_search import exact_top_k
 from commentlens.llm.language_id import identify_languages, learn_languages
 from commentlens.llm.language_model import score_texts, train_language_model
 from commentlens.llm.near_duplicates import near_duplicate_groups
 from commentlens.llm.packing import cut_pieces, place_pieces
+from commentlens.llm.periodic_runs import find_periodic_runs, most_repeated
 from commentlens.llm.secret_scan import BASE_RULES, find_secrets
 from commentlens.llm.sentence_pieces import encode_pieces
+from commentlens.llm.source_divergence import audit_sources
 from commentlens.llm.token_files import read_token_files, write_token_files
 from commentlens.llm.toxicity import score_toxicity, train_toxicity
 from commentlens.operators.common import spread
@@ -124,3 +127,27 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the most repeated one, and digests of all and of the words left."""
+    spelt = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    words = F.btrim(F.regexp_replace("collapsed", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return find_periodic_runs(docs.select("doc_id", "text")).withColumn("top", most_repeated(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(spelt, ""), 256).alias("runs_sha256"),
+        F.sha2(words, 256).alias("collapsed_sha256"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each language, how far each source is from every other, and the ten terms that it most overuses."""
+    return audit_sources(spread(read_table(spark, data_dir, "documents").select("lang", "source", "text")))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.93."""
+    return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"))

@@ -44,3 +44,52 @@ WITH RECURSIVE shingles AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), used AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS lang_n FROM used GROUP BY ALL HAVING count(DISTINCT doc) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, lang_n, count(doc) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN used USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER whole AS p,
+           1 + 1000000000 * (lang_n + 2) // sum(lang_n + 2) OVER whole AS q
+    FROM counts WINDOW whole AS (PARTITION BY lang, source)
+), summands AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, (a.p - b.p) * (a.p - b.p) // (a.p + b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) WHERE a.source <> b.source
+    UNION ALL
+    SELECT lang, a.source, 'pair', b.source, 0 FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM (SELECT lang, source, part, item, sum(value)::BIGINT AS value FROM summands GROUP BY ALL)
+QUALIFY part = 'pair' OR rank <= 10
+"""
+
+EMBEDDING_DUPLICATE_GROUPS_SQL = """
+WITH RECURSIVE vectors AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM vectors a JOIN vectors b USING (label)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93
+), reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION
+    SELECT vec_id, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links, min(other) AS component_id,
+       vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""

@@ -44,10 +44,15 @@ class Vectors:
 type TileSearch = Callable[[Vectors, Vectors], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
+def is_finite(vector: str) -> Column:
+    """Whether no component of the vector is null or non-finite; null for a null vector."""
+    return F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+
+
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that have both, without a null or non-finite component."""
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
-    return rows.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & finite)
+    usable = F.col("vec_id").isNotNull() & is_finite("embedding")
+    return rows.select(F.col("vec_id").cast("long"), "embedding").where(usable)
 
 
 def best_first(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
