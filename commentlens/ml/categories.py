@@ -22,7 +22,7 @@ from commentlens.operators.common import (
     top_per_group,
 )
 from commentlens.session import materialize
-from commentlens.sources.tables import empty_table
+from commentlens.sources.files import empty_table
 
 UNCATEGORIZED = "Uncategorized"
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from commentlens.plans import (
+    datasets,
     enrichment,
     estimates,
     ingest,
@@ -21,7 +22,20 @@ from commentlens.plans import (
     translation,
 )
 
-_MODULES = (ingest, messages, text, enrichment, translation, scoring, stages, monitors, reports, estimates, models)
+_MODULES = (
+    ingest,
+    datasets,
+    messages,
+    text,
+    enrichment,
+    translation,
+    scoring,
+    stages,
+    monitors,
+    reports,
+    estimates,
+    models,
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

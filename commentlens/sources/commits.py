@@ -9,15 +9,22 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from commentlens.sources.files import file_system
+
 _STAGING = "_staging"
 _OWNER = "_stream"
 
+# The commit log of Spark's file sink. Readers of a folder that has one see only the files that it lists.
+SINK_LOG = "_spark_metadata"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -67,8 +74,7 @@ class CommitFolder:
         self.path = path.rstrip("/")
         self._jvm = spark.sparkContext._jvm
         self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path_type(self.path).getFileSystem(settings)
+        self._fs = file_system(spark, self.path)
 
     def exists(self, name: str = ".") -> bool:
         """Whether the folder, or the named entry in it, is there."""
@@ -95,14 +101,20 @@ class CommitFolder:
         """The bytes in the named subfolder."""
         return self._fs.getContentSummary(self._entry(name)).getLength()
 
-    def publish(self, rows: DataFrame, name: str) -> int:
+    def publish(self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), **options: str) -> int:
         """Write the rows as the subfolder ``name``, and return their number."""
-        staged = f"{_STAGING}/{uuid.uuid4().hex}"
         counted = CountedRows(rows)
-        counted.write.parquet(f"{self.path}/{staged}")
+        with self.staged(name) as folder:
+            counted.write.options(**options).partitionBy(*partition_by).parquet(folder)
+        return counted.count
+
+    @contextmanager
+    def staged(self, name: str) -> Iterator[str]:
+        """A hidden path to write to, which then becomes the subfolder ``name``."""
+        staged = f"{_STAGING}/{uuid.uuid4().hex}"
+        yield f"{self.path}/{staged}"
         if self.exists(name) or not self._fs.rename(self._entry(staged), self._entry(name)):
             raise OSError(f"could not commit {self.path}/{name}; is another job writing there?")
-        return counted.count
 
     def claim(self, commit: Commit) -> None:
         """Tie the folder to the first stream that writes to it, and refuse any other.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # A backlog is worked off in batches of this size, so that progress is saved along the way.
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -11,14 +14,37 @@ MAX_BYTES_PER_BATCH = 64 << 30
 _NEVER_TOO_OLD = "36500d"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    """The path as Hadoop's file systems take it."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def file_system(spark: SparkSession, path: str) -> JavaObject:
+    """The Hadoop file system on which the session finds the path."""
+    return hadoop_path(spark, path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A DataFrame without rows."""
+    return spark.range(0).select().to(StructType.fromDDL(schema))
+
+
 def read_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
+    spark: SparkSession, path: str | list[str], schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Read a file, or all files at any depth of a folder."""
+    """Read a file, all files at any depth of a folder, or a list of those, which may be empty."""
+    if path == []:
+        return empty_table(spark, schema)
     reader = spark.read.format(file_format).schema(schema)
     return reader.options(recursiveFileLookup="true", **options).load(path)
 
 
+def stream_arrivals(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Follow Parquet files with ``ts`` set to when each was written. Every batch takes all that has arrived."""
+    files = stream_files(spark, path, schema, maxBytesPerTrigger=str(1 << 62))
+    return files.withColumn("ts", F.col("_metadata.file_modification_time"))
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:

@@ -15,7 +15,7 @@ THREAD_PAGE = (
 # What travels beside a message's key and value. A producer fills in what it knows.
 HEADERS = (
     "message_id bigint, partition_no bigint, offset_no bigint, ts timestamp, comment_id bigint, "
-    "video_id bigint, page_id bigint, position int, source_file string, producer string"
+    "video_id bigint, page_id bigint, position int, source_file string, record_no bigint, producer string"
 )
 MESSAGE = f"{HEADERS}, key binary, value binary"
 
@@ -35,6 +35,10 @@ RESULT_WRITE = (
     "country string, sentiment string, like_count bigint"
 )
 
+# The fields of a CSV file of hand-labelled comments, and of an exported dataset.
+LABELLED_RECORD = "comment string, sentiment string"
+DATASET_RECORD = "comment_id bigint, comment string, translated_comment string, sentiment string"
+
 # The tables of a data folder, by name.
 TABLES = {
     "video_comments": VIDEO_COMMENT,

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.emoji import EmojiCatalog
 from commentlens.functions.payloads import decode_record, encode_record
-from commentlens.operators.common import cached, join_lookup, spread
+from commentlens.operators.common import cached, join_measured, spread
 from commentlens.operators.messages import accepted, encode, reject, rejected
 from commentlens.operators.threads import flatten_threads, outgoing_comments
+from commentlens.session import materialize
 from commentlens.sources.commits import Commit, Sink
+from commentlens.sources.csv_files import CsvFiles
 from commentlens.streaming.runner import Job, Schedule, start
 
 log = logging.getLogger(__name__)
@@ -31,30 +33,28 @@ def start_page_ingest(
     """Publish each thread's top-level comment, without emoji, as pages land."""
 
     def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
-        return _send(page_messages(spread(batch), emoji), topic, set_aside, commit)
+        with cached(page_messages(spread(batch), emoji)) as messages:
+            return _send(messages, topic, set_aside, commit)
 
     return start("page ingest", pages, handle, schedule)
 
 
-def start_csv_ingest(records: DataFrame, topic: Sink, set_aside: Sink, schedule: Schedule) -> Job:
-    """Publish the records of ``stream_labelled_csv``; set malformed and empty ones aside.
+def start_csv_ingest(files: CsvFiles, topic: Sink, set_aside: Sink, schedule: Schedule) -> Job:
+    """Publish the records of CSV files as they arrive; set aside those that are malformed or have no comment.
 
-    A message's time is its file's arrival, and its ``position`` the record's place in the file.
+    A message holds the fields that are not empty. Its time is its file's arrival, and ``source_file`` and
+    ``record_no`` tell where it came from.
     """
 
     def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
-        payload = encode_record("comment", "sentiment", keep_nulls=False)
-        messages = _with_message_ids(batch).withColumns(
-            {
-                "position": F.col("record_no"),
-                "ts": F.col("arrived_at"),
-                "value": F.coalesce(F.col("malformed_record").cast("binary"), payload),
-            }
-        )
+        value = F.coalesce("malformed_record", encode_record(*files.fields, keep_nulls=False))
         reason = F.when(F.col("is_malformed"), "malformed").when(F.col("comment").isNull(), "blank")
-        return _send(reject(messages, "csv", reason), topic, set_aside, commit)
+        records = reject(files.records(batch), "csv", reason).withColumns({"value": value, "ts": F.col("arrived_at")})
+        headers = {"comment_id", "source_file", "record_no", "ts"}.intersection(records.columns)
+        with cached(records.select(*sorted(headers), "value", "stage", "reason")) as messages:
+            return _send(_with_message_ids(messages), topic, set_aside, commit)
 
-    return start("CSV ingest", records, handle, schedule)
+    return start("CSV ingest", files.stream(), handle, schedule)
 
 
 def _with_message_ids(records: DataFrame) -> DataFrame:
@@ -63,12 +63,13 @@ def _with_message_ids(records: DataFrame) -> DataFrame:
     The upper half of an id is the second in which the file arrived, so later files win upserts. In the lower
     half, the files of one second are laid end to end, from a place that the first one's name gives.
     """
-    second = F.unix_seconds("arrived_at").alias("second")
+    second = F.unix_seconds("ts").alias("second")
     files = records.groupBy("source_file", second).agg(F.max("record_no").alias("records"))
     by_name = Window.partitionBy("second").orderBy("source_file")
     origin = F.shiftrightunsigned(F.xxhash64(F.first("source_file").over(by_name)), 34)
     before = F.shiftleft("second", 31) + origin + F.sum("records").over(by_name) - F.col("records")
-    placed = join_lookup(records, files.select("source_file", before.alias("message_id")), ["source_file"])
+    firsts = materialize(files.select("source_file", before.alias("message_id")), "first-ids")
+    placed = join_measured(records, firsts, ["source_file"], F.col("record_no"))
     return placed.withColumn("message_id", F.col("message_id") + F.col("record_no"))
 
 
@@ -117,8 +118,4 @@ def delivery_report(delivered: DataFrame, set_aside: DataFrame) -> DataFrame:
 
 
 def _send(messages: DataFrame, topic: Sink, set_aside: Sink, commit: Commit) -> dict[str, int]:
-    with cached(messages):
-        return {
-            "sent": topic.write(accepted(messages), commit),
-            "failed": set_aside.write(rejected(messages), commit),
-        }
+    return {"sent": topic.write(accepted(messages), commit), "failed": set_aside.write(rejected(messages), commit)}

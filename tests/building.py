@@ -1,8 +1,10 @@
-"""Making small DataFrames and reading them back in order."""
+"""Making small DataFrames, reading them back in order, and staging settings and crashes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,3 +20,23 @@ def in_order(rows: DataFrame, *columns: str | Column) -> list:
     """The columns of ``numbered`` rows by place: a tuple per row, or a value if there is one column."""
     found = sorted(rows.select("n", *columns).collect(), key=lambda row: row[0])
     return [row[1] if len(columns) == 1 else tuple(row[1:]) for row in found]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give the session these settings, and then its former ones again."""
+    former = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in former.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a stream as a crash would after writing its last batch and before saving its progress."""
+    last = max(int(note.name) for note in checkpoint.glob("commits/[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)

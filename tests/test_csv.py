@@ -1,17 +1,29 @@
-"""Reading and publishing CSV files. Their records, malformed ones included, are made up."""
+"""Reading, publishing and writing CSV files. Their records, malformed ones included, are made up."""
 
 from __future__ import annotations
 
+import csv
+import gzip
 import json
 import random
 from collections import Counter
 from pathlib import Path
 
-from commentlens.sources.labelled_csv import read_labelled_csv, stream_labelled_csv
+import pytest
+from pyspark.sql import functions as F
+
+from commentlens.sources.csv_export import write_csv_file
+from commentlens.sources.csv_files import CsvFiles
 from commentlens.sources.topics import FolderTopic
 from commentlens.stores.tables import quarantine_table
 from commentlens.streaming.ingest import start_csv_ingest
 from commentlens.streaming.runner import Schedule
+from tests.building import numbered, settings
+from tests.comparing import rows_of
+
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+RECORD = "record_no", "comment", "sentiment", "is_malformed"
 
 FIELDS = ["", " ", "good", " padded ", "a,b", 'say "hi"', '"', "two\nlines", "\n", "\\", '\\"', "#tag", "é👍", "null"]
 
@@ -43,13 +55,13 @@ def test_records_come_back_as_written(spark, tmp_path):
     expected = write_files(tmp_path, range(150))
     for name, content in (("empty", ""), ("mark", "\ufeff"), ("header", "comment,sentiment")):
         (tmp_path / f"{name}.csv").write_text(content, "utf-8")
-    rows = read_labelled_csv(spark, str(tmp_path)).collect()
+    rows = CsvFiles(spark, str(tmp_path)).read().collect()
     assert Counter((Path(r.source_file).name, r.comment, r.sentiment, r.is_malformed) for r in rows) == expected
 
 
 def test_malformed_records_are_found_whichever_columns_are_selected(spark, tmp_path):
     expected = write_files(tmp_path, range(20))
-    records = read_labelled_csv(spark, str(tmp_path))
+    records = CsvFiles(spark, str(tmp_path)).read()
     assert records.where("is_malformed").count() == sum(n for key, n in expected.items() if key[3])
     comments = Counter(row.comment for row in records.select("comment").collect())
     assert comments == Counter(key[1] for key in expected.elements())
@@ -59,17 +71,14 @@ def test_a_very_wide_record_is_set_aside_and_every_record_gets_its_own_id(spark,
     (tmp_path / "landing").mkdir()
     for name, records in (("wide", f'a,b\n{"," * 21_000}\n5" disk,"c"\n'), ("long", "same,row\n" * 500_000)):
         (tmp_path / "landing" / f"{name}.csv").write_text(f"comment,sentiment\n{records}")
-    wide = read_labelled_csv(spark, f"{tmp_path}/landing/wide.csv").select(
-        "record_no", "comment", "sentiment", "is_malformed"
-    )
+    wide = CsvFiles(spark, f"{tmp_path}/landing/wide.csv").read().select(*RECORD)
     assert wide.collect() == [(1, "a", "b", False), (2, None, None, True), (3, '5" disk', "c", False)]
 
     topic, set_aside = FolderTopic(spark, f"{tmp_path}/topic"), quarantine_table(spark, f"{tmp_path}/aside")
-    job = start_csv_ingest(
-        stream_labelled_csv(spark, f"{tmp_path}/landing"), topic, set_aside, Schedule.once(f"{tmp_path}/p")
-    )
+    job = start_csv_ingest(CsvFiles(spark, f"{tmp_path}/landing"), topic, set_aside, Schedule.once(f"{tmp_path}/p"))
     assert job.wait() == {"sent": 500_002, "failed": 1}
     assert topic.read().select("message_id").distinct().count() == 500_002
+    assert rows_of(set_aside.read(), "record_no", "reason", "value") == [(2, "malformed", b"," * 21_000)]
 
 
 def test_files_are_published_once_across_restarts(spark, tmp_path):
@@ -78,8 +87,9 @@ def test_files_are_published_once_across_restarts(spark, tmp_path):
     records, counts = Counter(), Counter()
     for arrivals in (range(6), range(6, 12), range(0)):
         records += write_files(landing, arrivals)
-        stream = stream_labelled_csv(spark, str(landing), maxFilesPerTrigger="4")
-        counts += start_csv_ingest(stream, topic, set_aside, Schedule.once(f"{tmp_path}/progress")).wait()
+        files = CsvFiles(spark, str(landing), options={"maxFilesPerTrigger": "4"})
+        with settings(spark, {SPLIT_BYTES: 60}):
+            counts += start_csv_ingest(files, topic, set_aside, Schedule.once(f"{tmp_path}/progress")).wait()
 
     messages = topic.read().collect()
     sent = Counter(tuple(json.loads(message.value).values()) for message in messages)
@@ -88,3 +98,71 @@ def test_files_are_published_once_across_restarts(spark, tmp_path):
     assert set_aside.read().count() == counts["failed"]
     assert len({message.message_id for message in messages}) == len(messages)
     assert all(message.key is None for message in messages)
+
+
+def awkward_texts(count: int) -> list[str]:
+    chance = random.Random(count)
+    letters = [*'""",,\n\n\r\\ \t#a\x00\x85', "\r\n", "é", "👍", "null", "\u2028", "\ufeff", "\ufffe", "\uffff", "0", "1"]
+    return ["".join(chance.choices(letters, k=chance.randint(1, 6))) for _ in range(count)]
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(13, 100), (211, 2)])
+def test_records_and_their_numbers_do_not_depend_on_where_a_file_is_split(spark, tmp_path, split_bytes, batch_rows):
+    chance = random.Random(split_bytes)
+    fields = [*FIELDS, "looks,like\ntwo,records\n" * 3, '\n\n"",\n', '5" disk']
+    records = [chance.choices(fields, k=chance.choice([1, 2, 2, 2, 3])) for _ in range(40)]
+    lines = (",".join(f if f == '5" disk' else quoted(f, chance, len(record)) for f in record) for record in records)
+    content = "".join(line + chance.choice(["\n", "\r\n", "\n\r\n"]) for line in ['\ufeff\n"com\nment",label', *lines])
+    (tmp_path / "one.csv").write_bytes(content.encode())
+    with settings(spark, {SPLIT_BYTES: split_bytes, BATCH_ROWS: batch_rows}):
+        found = rows_of(CsvFiles(spark, str(tmp_path)).read(), *RECORD)
+    assert found == [
+        (place, *((field or None for field in record) if len(record) == 2 else (None, None)), len(record) != 2)
+        for place, record in enumerate(records, 1)
+    ]
+
+
+def test_one_file_is_read_by_many_tasks_and_a_change_of_splits_is_noticed(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("n,text\n" + "".join(f'{n},"two\nlines"\n' for n in range(1, 100_001)))
+    with settings(spark, {SPLIT_BYTES: 100_001}):
+        records = CsvFiles(spark, f"{tmp_path}/one.csv", "n bigint, text string").read()
+        right = records.where((F.col("n") == F.col("record_no")) & (F.col("text") == "two\nlines"))
+        per_task = [count for _, count in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100_000 and len(per_task) >= 18 and max(per_task) < 7_000
+    with pytest.raises(Exception, match="size of splits was changed"):
+        records.count()
+
+
+def test_damage_costs_only_its_own_record(spark, tmp_path):
+    unclosed = b'6,"never closed\n' + b"7,swallowed\n" * 50
+    content = b'n,text\n1,a\nx,b\n3,\xff\n4,"' + b"long\n" * 40 + b'"\n5,c\n' + unclosed
+    (tmp_path / "plain.csv").write_bytes(content)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
+    with settings(spark, {SPLIT_BYTES: 64}):
+        records = CsvFiles(spark, str(tmp_path), "n int, text string", max_record_bytes=100).read()
+        found = rows_of(records, "record_no", "text", "malformed_record")
+    malformed = {2: b"x,b", 3: b"3,\xff", 4: content[19:119], 6: unclosed[:100].rstrip()}
+    assert found == [(n, {1: "a", 5: "c"}.get(n), malformed.get(n)) for n in range(1, 7) for _ in range(2)]
+
+
+def test_fields_with_no_more_quotes_than_they_need_come_back_unchanged(spark, tmp_path):
+    records = list(zip(awkward_texts(5_000), awkward_texts(5_001)))
+    with open(tmp_path / "one.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([("comment", "sentiment"), *records])
+    found = rows_of(CsvFiles(spark, str(tmp_path)).read(), *RECORD)
+    assert found == [(place, *record, False) for place, record in enumerate(records, 1)]
+
+
+@pytest.mark.parametrize("mounted", [True, False], ids=["written by tasks", "copied in turn"])
+def test_many_parts_become_one_ordered_file(spark, tmp_path, mounted):
+    texts, target = awkward_texts(3_000), f"{tmp_path}/out/all of it.csv"
+    in_parts = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": 300}
+    with settings(spark, in_parts | {"fs.viewfs.mounttable.test.link./data": tmp_path.as_uri()}):
+        path = target if mounted else "viewfs://test/data/out/all of it.csv"
+        assert write_csv_file(numbered(spark, texts).repartition(3), path, ["n"]) == len(texts)
+    with open(target, encoding="utf-8", newline="") as file:
+        assert list(csv.reader(file)) == [["n", "comment"], *([str(n), text] for n, text in enumerate(texts))]
+    assert rows_of(CsvFiles(spark, target, "n int, text string").read(), "n", "text") == list(enumerate(texts))
+    assert [entry.name for entry in (tmp_path / "out").glob("[!.]*")] == ["all of it.csv"]
+    with pytest.raises(FileExistsError):
+        write_csv_file(numbered(spark, []), target, ["n"])
