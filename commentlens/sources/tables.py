@@ -6,13 +6,14 @@ from collections.abc import Callable, KeysView, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commentlens.operators.common import KEY_ROW_BYTES, MAX_BROADCAST_BYTES
-from commentlens.sources.commits import Commit, CommitFolder, CountedRows, skip_replay
-from commentlens.sources.files import read_files
+from commentlens.sources.commits import SINK_LOG, Commit, CommitFolder, CountedRows, skip_replay
+from commentlens.sources.files import empty_table, read_files, stream_arrivals
+from commentlens.sources.key_index import KeyIndex
 
 # Reduces rows to one per key. Its result must not depend on how rows were split or ordered.
 Merge = Callable[[DataFrame], DataFrame]
@@ -23,18 +24,10 @@ PARTS_PER_FOLD = 16
 # An oldest part that is this many times the size of all others is worth keeping out of a shuffle.
 DOMINANT_RATIO = 8
 
-# Up to this many wanted values are named to the scan, which then reads only the pages that can hold them.
-MAX_NAMED_VALUES = 5_000
-
 # Holds an empty folder for each write that has been begun, which tells a writer that its listing is out of date.
 _BEGUN = "_begun"
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A DataFrame without rows."""
-    return spark.range(0).select().to(StructType.fromDDL(schema))
-
-
 class AppendTable:
     """A Parquet folder to which each batch is added once.
 
@@ -66,13 +59,25 @@ class AppendTable:
         """The rows that one commit added."""
         return read_files(self.spark, f"{self.path}/{commit.name}", self.schema)
 
+    def commits(self) -> list[str]:
+        """The names of the commits so far."""
+        return self._folder.names()
+
+    def arrivals(self) -> DataFrame:
+        """The rows as a stream that never lags behind, with ``ts`` set to when each was written."""
+        self.create()
+        return stream_arrivals(self.spark, self.path, self.schema)
+
     def create(self) -> None:
         """Make the folder, so that a stream can follow it before anything has been written."""
-        self._folder.make()
+        if not self._folder.exists():
+            self._folder.make()
 
     def _append(self, rows: DataFrame, commit: Commit) -> int:
         if self._folder.exists(commit.name):
             return skip_replay(rows, commit)
+        if self._folder.exists(SINK_LOG):
+            raise ValueError(f"{self.path} has a commit log, and only the stream that keeps it can add rows")
         return self._folder.publish(rows.to(StructType.fromDDL(self.schema)), commit.name)
 
 
@@ -125,18 +130,18 @@ class KeyedTable:
     oldest, which may be a huge first load, is rewritten only by ``compact``.
 
     A writer lists the folder once and then keeps track of its own parts, so a batch costs the same however
-    old the table is. Files are sorted by ``index``, an integer column that follows from the key, if one is given.
+    old the table is. An ``indexed`` table is laid out for looking keys up.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge: Merge, index: str | None = None
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge: Merge, indexed: bool = False
     ) -> None:
         self.spark = spark
         self.schema = schema
         self._key = key
         self._merge = merge
-        self._index = index
         self._folder = CommitFolder(spark, path)
+        self._index = KeyIndex(spark, self._folder, schema, key) if indexed else None
         self._kept: _Listing | None = None
 
     def upsert(self, rows: DataFrame, commit: Commit) -> int:
@@ -167,12 +172,10 @@ class KeyedTable:
     def read_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys, and possibly of others.
 
-        Few keys spare the table from being shuffled, and with an ``index`` most of it from being read.
+        Few keys spare the table from being shuffled, and if it is ``indexed`` most of it from being read.
         """
         parts = self._listing().live
-        rows = self._scan(parts)
-        if parts and self._index:
-            rows = rows.where(self._holding(keys))
+        rows = self._index.find([part.name for part in parts], keys) if parts and self._index else self._scan(parts)
         if parts and self._are_few(keys):
             rows = self._match(rows, keys, "left_semi")
         return rows if len(parts) <= 1 else self._merge(rows)
@@ -216,19 +219,10 @@ class KeyedTable:
         return self._publish(listing, rows.to(StructType.fromDDL(self.schema)), part)
 
     def _publish(self, listing: _Listing, rows: DataFrame, part: _Part) -> int:
-        merged = self._merge(rows)
-        count = self._folder.publish(merged.sortWithinPartitions(self._index) if self._index else merged, part.name)
+        count = (self._index or self._folder).publish(self._merge(rows), part.name)
         listing.add(part)
         return count
 
-    def _holding(self, keys: DataFrame) -> Column:
-        """A condition on the index that all of the keys meet, and that Parquet can test on its statistics."""
-        index = F.col(self._index)
-        values = keys.select(index).dropna().distinct().limit(MAX_NAMED_VALUES + 1).collect()
-        if 0 < len(values) <= MAX_NAMED_VALUES:
-            return F.expr(f"{self._index} IN ({', '.join(f'{value}L' for value, in values)})")
-        return index.between(*keys.agg(F.min(index), F.max(index)).first())
-
     def _match(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
         """Filter by a broadcast of key hashes, whose size does not depend on the keys' length.
 
@@ -252,10 +246,7 @@ class KeyedTable:
         return _Listing(parts)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, self.schema)
-        paths = [f"{self._folder.path}/{part.name}" for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_files(self.spark, [f"{self._folder.path}/{part.name}" for part in parts], self.schema)
 
     @staticmethod
     def _are_few(keys: DataFrame) -> bool:

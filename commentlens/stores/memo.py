@@ -16,7 +16,7 @@ from commentlens.sources.commits import Commit
 from commentlens.sources.tables import KeyedTable
 
 _KEY = ["language", "cleaned_comment"]
-_SCHEMA = "language string, cleaned_comment string, translation string, first_run int, uses bigint, key_hash bigint"
+_SCHEMA = "language string, cleaned_comment string, translation string, first_run int, uses bigint, last_run int"
 
 # The entries that are broadcast: 10 MB at the most.
 POPULAR_ENTRIES = 1_000
@@ -27,29 +27,35 @@ class TranslationMemo:
     """Translations by language and cleaned text, kept under ``path``. Nothing is evicted.
 
     ``first_run`` is the run that obtained an entry and ``uses`` the number of rows that asked for it.
-    A failed translation is not remembered, so a later run tries again.
+    A failed translation is not remembered, so a later run tries again. Entries are indexed by the hash of their
+    key, so a run reads about one small page for each of its texts, however large the memo is.
     """
 
     def __init__(self, spark: SparkSession, path: str, translator: Translator) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, _KEY, _merge, index="key_hash")
+        self._table = KeyedTable(spark, path, _SCHEMA, _KEY, _merge, indexed=True)
         self._translator = translator
 
-    def translate(self, rows: DataFrame, commit: Commit | None = None) -> DataFrame:
-        """Run once over the rows, and return them with ``translated_comment`` and a ``status``.
+    def translate(self, rows: DataFrame, commit: Commit | None = None, run: int | None = None) -> DataFrame:
+        """Return the rows with ``translated_comment``, a ``status``, and ``from_memo`` if an earlier run got the entry.
 
-        The rows are read several times, so they should be cheap to read. Repeating a ``commit``
-        neither translates nor counts anything again.
+        Each call is a run of its own, unless several share a ``run`` from ``next_run``. The rows are read several
+        times, so they should be cheap to read. Repeating a ``commit`` neither translates nor counts anything again.
         """
         commit = commit or Commit()
         if commit.name not in self._table.commits():
-            self._table.upsert(self._entries_for(rows, self._table.write_count() + 1), commit)
+            self._table.upsert(self._entries_for(rows, run or self.next_run()), commit)
         is_known, text = F.col("first_run").isNotNull(), F.col("cleaned_comment")
         outcome = {
             "translated_comment": F.when(is_known, F.col("translation")).otherwise(text),
             "status": F.when(is_known, TRANSLATED).when(_is_wanted(), FAILED).otherwise(SKIPPED),
+            "from_memo": is_known & (F.col("first_run") < F.col("last_run")),
         }
-        served = _attach(rows, self._table.read_commit(commit.name).drop("key_hash"))
-        return served.withColumns(outcome).drop("translation", "first_run")
+        served = _attach(rows, self._table.read_commit(commit.name))
+        return served.withColumns(outcome).drop("translation", "first_run", "last_run")
+
+    def next_run(self) -> int:
+        """A number above that of every run so far."""
+        return self._table.write_count() + 1
 
     def for_batches(self) -> Callable[[Commit], Translator]:
         """The translator for each batch of a stream. A batch is one run however often it is replayed.
@@ -69,13 +75,14 @@ class TranslationMemo:
 
     def entries(self) -> DataFrame:
         """The whole memo."""
-        return self._table.read().where(F.col("first_run").isNotNull()).drop("key_hash")
+        return self._table.read().where(F.col("first_run").isNotNull()).drop("last_run")
 
     def _entries_for(self, rows: DataFrame, run: int) -> DataFrame:
         """One entry per distinct text of this run. Only those that the memo lacks are translated."""
         with cached(rows.where(_is_wanted()).groupBy(*_KEY).agg(F.count("*").alias("uses"))) as wanted:
-            remembered = self._table.read_for(wanted.withColumn("key_hash", F.xxhash64(*_KEY)))
-            looked_up = materialize(wanted.join(remembered.drop("uses", "key_hash"), _KEY, "left"), "memo-lookup")
+            remembered = self._table.read_for(wanted)
+            found = wanted.join(remembered.select(*_KEY, "translation", "first_run"), _KEY, "left")
+            looked_up = materialize(found, "memo-lookup")
         is_known = F.col("first_run").isNotNull()
 
         fresh = self._translator(looked_up.where(~is_known).select(*_KEY, "uses"))
@@ -86,7 +93,7 @@ class TranslationMemo:
             F.when(succeeded, F.col("translated_comment")).alias("translation"),
             F.when(succeeded, run).alias("first_run"),
         )
-        return looked_up.where(is_known).unionByName(new_entries)
+        return looked_up.where(is_known).unionByName(new_entries).withColumn("last_run", F.lit(run))
 
 
 def _is_wanted() -> Column:
@@ -110,5 +117,5 @@ def _merge(entries: DataFrame) -> DataFrame:
         F.min_by("translation", "first_run").alias("translation"),
         F.min("first_run").alias("first_run"),
         F.sum("uses").alias("uses"),
-        F.xxhash64(*_KEY).alias("key_hash"),
+        F.max("last_run").alias("last_run"),
     )

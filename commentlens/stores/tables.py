@@ -21,10 +21,10 @@ RESULT = f"{schemas.RESULT_WRITE}, message_id bigint, page_id bigint, position i
 
 
 def latest_table(
-    spark: SparkSession, path: str, schema: str, key: Sequence[str], *version: str, index: str | None = None
+    spark: SparkSession, path: str, schema: str, key: Sequence[str], *version: str, indexed: bool = False
 ) -> KeyedTable:
     """A table in which a key's row of the greatest ``version`` wins, in whatever order rows come."""
-    return KeyedTable(spark, path, schema, key, lambda rows: latest_per_key(rows, key, F.struct(*version)), index)
+    return KeyedTable(spark, path, schema, key, lambda rows: latest_per_key(rows, key, F.struct(*version)), indexed)
 
 
 def counter_table(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> KeyedTable:
@@ -57,6 +57,11 @@ def results_log_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, RESULT)
 
 
+def scored_messages_table(spark: SparkSession, path: str) -> AppendTable:
+    """A results log that also tells where each message was in the raw topic."""
+    return AppendTable(spark, path, f"{RESULT}, partition_no bigint, offset_no bigint")
+
+
 def current_results_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per ``comment_id``, from its latest message.
 

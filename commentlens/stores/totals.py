@@ -34,7 +34,7 @@ class RevisedTotals:
     ) -> None:
         rank = "struct<stored_at: timestamp, write_id: bigint>"
         schema = f"comment_id bigint, version {rank}, counted struct<{fields}>, former struct<{fields}>"
-        self._ledger = latest_table(spark, path, schema, ["comment_id"], "version", index="comment_id")
+        self._ledger = latest_table(spark, path, schema, ["comment_id"], "version", indexed=True)
         self._by_time = by_time
         self._fields = StructType.fromDDL(fields).names
         self._counters = counters

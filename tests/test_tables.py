@@ -136,16 +136,6 @@ def test_a_writer_lists_thousands_of_commits_only_once(spark, tmp_path, monkeypa
     assert rows_of(table.read()) == [(1, 9)]
 
 
-def test_a_few_keys_are_named_to_the_scan_of_an_indexed_table(spark, tmp_path, monkeypatch):
-    table = latest_table(spark, str(tmp_path), "id bigint, version int", ["id"], "version", index="id")
-    table.upsert(spark.range(1000).selectExpr("xxhash64(id) id", "1 version"), Commit())
-    keys = spark.range(3).selectExpr("xxhash64(id) id")
-    assert "PushedFilters: [In(id" in table.read_for(keys)._jdf.queryExecution().executedPlan().toString()
-    assert rows_of(table.read_for(keys), "id") == rows_of(keys)
-    monkeypatch.setattr(tables, "MAX_NAMED_VALUES", 2)
-    assert rows_of(table.read_for(keys), "id") == rows_of(keys)
-
-
 def test_replacing_hides_all_earlier_rows(spark, tmp_path):
     table = snapshot_table(spark, str(tmp_path), "id bigint")
     for size in (3, 0, 2):
