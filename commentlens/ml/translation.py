@@ -1,57 +1,48 @@
-"""A phrase-based translator into English, learnt from comments that were translated by hand.
+"""A statistical translator into English, learnt from comments that were translated by hand.
 
-Words are aligned by expectation maximisation, with a preference for the diagonal (Dyer, Chahuneau and Smith,
-2013). Runs of foreign words that align to a run of English ones become phrases, which carry local word order
-with them. A text is translated by its longest known phrases, from left to right. English words that no foreign
-word accounts for, such as articles, are put in where the phrases on both sides usually have them.
+Spark aligns the pairs and counts three things in them: what each foreign phrase stands for, how often it moves
+forward on its way into English, and the n-grams of the English. A beam search then picks, for each text, the words
+and the order that these find likeliest. So a verb reaches its English place also in a clause that was never seen.
 
-The translator is a table of phrases, so it can be as large as the pairs warrant.
+The translator is two tables, so it can be as large as the pairs warrant.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from functools import cached_property, lru_cache
+from itertools import accumulate
+from typing import NamedTuple
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.emoji import EmojiCatalog
 from commentlens.functions.language import needs_translation
 from commentlens.functions.text import is_all_digits, is_short, tokens
+from commentlens.ml.alignment import ALIGNMENT_BAND, ALIGNMENT_PASSES, align, count_phrases, foreign_units
+from commentlens.ml.decoding import Beam, Decoder
+from commentlens.ml.english import MAX_NGRAMS, NGRAMS, EnglishModel, count_ngrams, english_words
+from commentlens.ml.phrases import PHRASES, Phrase, options_for, phrase_key, phrase_table
 from commentlens.operators.cleaning import with_cleaned_text
-from commentlens.operators.common import compute_once, join_lookup, spread
+from commentlens.operators.common import MAX_BROADCAST_BYTES, spread
 from commentlens.operators.dictionary import Dictionary
+from commentlens.operators.translation import with_answer
+from commentlens.operators.user_code import guarded_call
 from commentlens.session import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_PHRASE_UNITS = 7
-ALIGNMENT_PASSES = 5
-
-# A unit is aligned within this many words of the diagonal, which keeps the work linear in a text's length.
-_BAND = 12
-
-# The weight of an alignment halves with every so many words off the diagonal; that of none is fixed.
-_HALVING_DISTANCE = 3.0
-_UNALIGNED_WEIGHT = 0.3
-
-# Keeps a rare English word from claiming every unit that it meets.
-_SMOOTHING = 1.0
 
-# A run of units, or a single one, is a phrase if this share of its occurrences has the same English.
-_RUN_SHARE = 0.5
-_SINGLE_SHARE = 0.15
+class TranslatorTables(NamedTuple):
+    """All that a translator has learnt."""
 
-# The odds that an English word is unaccounted for, before the phrases on either side are known.
-_INSERTION_ODDS = 0.25
-
-# Scripts that put no spaces between words are read letter by letter.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}ー"
-_UNIT = rf"[{_UNSPACED}]|[^ {_UNSPACED}]+"
-
-# A phrase's English, the word that may be put before it, the odds of that, and the factor by which
-# it changes the odds of such a word after it.
-_PHRASES = "key string, value struct<units: int, english: string, lead: string, leading: float, trailing: float>"
+    phrases: DataFrame
+    ngrams: DataFrame
 
 
 def with_problem(pairs: DataFrame, emoji: EmojiCatalog) -> DataFrame:
@@ -73,60 +64,78 @@ def usable_pairs(pairs: DataFrame, emoji: EmojiCatalog) -> DataFrame:
     return checked.where(F.col("problem").isNull()).drop("problem")
 
 
-def train_translator(pairs: DataFrame, glossary: DataFrame, passes: int = ALIGNMENT_PASSES) -> DataFrame:
-    """The phrase table of usable pairs. The glossary adds single words of their languages that they lack."""
-    split = pairs.select("language", _units().alias("foreign"), tokens(F.col("english")).alias("english"))
-    sentences = materialize(split.withColumn("pair", F.monotonically_increasing_id()), "sentences")
-    learnt = materialize(_phrases(sentences.join(_alignments(sentences, passes), "pair")), "phrases")
-
-    words = glossary.join(sentences.select("language").distinct(), "language", "left_semi").select(
-        F.concat_ws(" ", "language", "word").alias("key"),
-        _phrase(F.lit(1), F.lower("translation"), F.lit(None), F.lit(0), F.lit(1)).alias("value"),
-    )
-    return learnt.unionByName(words.join(learnt, "key", "left_anti").dropDuplicates(["key"]))
-
-
-def export_translator(phrases: DataFrame, path: str) -> str:
-    """Save a phrase table under the new ``path``, and return that."""
-    phrases.write.parquet(path)
+def train_translator(
+    pairs: DataFrame,
+    glossary: DataFrame,
+    passes: int = ALIGNMENT_PASSES,
+    band: int | None = ALIGNMENT_BAND,
+    max_ngrams: int = MAX_NGRAMS,
+) -> TranslatorTables:
+    """Learn from usable pairs. The glossary adds to the words of their languages.
+
+    ``band`` is how far from the diagonal words are aligned, in English words; None lifts the limit. ``max_ngrams``
+    is the size of the English model.
+    """
+    foreign, english = foreign_units(F.col("cleaned_comment")), english_words(F.col("english"))
+    split = pairs.select("language", foreign.alias("foreign"), english.alias("english"))
+    numbered = materialize(split.withColumn("pair", F.monotonically_increasing_id()), "split-pairs")
+    ngrams = materialize(count_ngrams(numbered, max_ngrams=max_ngrams), "english-model")
+    seen = materialize(count_phrases(numbered, align(numbered, passes, band)), "seen-phrases")
+    return TranslatorTables(phrase_table(seen, glossary, ngrams), ngrams)
+
+
+def export_translator(tables: TranslatorTables, path: str) -> str:
+    """Save a translator under the new ``path``, and return that."""
+    for name, table in tables._asdict().items():
+        table.write.parquet(f"{path}/{name}")
     return path
 
 
-def load_translator(spark: SparkSession, path: str) -> Dictionary:
-    """The phrases that ``export_translator`` saved."""
-    return Dictionary(spark.read.schema(_PHRASES).parquet(path))
-
-
-def with_learnt_translation(rows: DataFrame, phrases: Dictionary) -> DataFrame:
-    """Add ``translated_comment``. Unknown words stay, and so does a whole text without a known phrase."""
-    language, size = F.col("language"), MAX_PHRASE_UNITS
-    rows = compute_once(rows, "_units", F.when(needs_translation(language), _units()))
-
-    def keys_from(_: Column, place: Column) -> Column:
-        return F.array(*(F.concat_ws(" ", language, F.slice("_units", place + 1, n)) for n in range(size, 0, -1)))
-
-    rows = phrases.look_up(rows, F.flatten(F.transform("_units", keys_from)), "_found")
-    rows = compute_once(rows, "_found", F.col("_found"))
-
-    def longest_from(unit: Column, place: Column) -> Column:
-        known = F.coalesce(*(F.get("_found", place * size + n) for n in range(size)))
-        return F.coalesce(known, _phrase(F.lit(1), unit, F.lit(None), F.lit(0), F.lit(1)))
-
-    def read_on(state: Column, phrase: Column) -> Column:
-        lead = F.when(state["trailing"] * phrase["leading"] > 1, phrase["lead"])
-        is_silent = phrase["english"] == ""
-        taken = F.struct(
-            (phrase["units"] - 1).alias("covered"),
-            F.when(is_silent, state["trailing"]).otherwise(phrase["trailing"]).alias("trailing"),
-            F.concat_ws(" ", state["text"], lead, F.when(~is_silent, phrase["english"])).alias("text"),
-        )
-        return F.when(state["covered"] > 0, state.withField("covered", state["covered"] - 1)).otherwise(taken)
-
-    start = F.expr("cast((0, 2, '') AS struct<covered: int, trailing: float, text: string>)")
-    english = F.ltrim(F.aggregate(F.transform("_units", longest_from), start, read_on)["text"])
-    is_known = F.array_size(F.array_compact("_found")) > 0
-    translated = F.when(is_known, english).otherwise(F.col("cleaned_comment"))
-    return compute_once(rows, "translated_comment", translated).drop("_units", "_found")
+class LearntTranslator:
+    """The translator that was exported to ``path``, for use wherever a job takes a ``Translator``.
+
+    The most used phrases are broadcast, up to ``max_broadcast_bytes``, and a text that needs no others is
+    translated where it lies. Rarer phrases, if any are left, are joined to just the texts that may hold them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, beam: Beam = Beam(), max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> None:
+        phrases, level = spark.read.schema(PHRASES).parquet(f"{path}/phrases"), F.floor(F.log2("n"))
+        size = F.sum(F.octet_length("key") + F.octet_length("value"))
+        levels = sorted(phrases.groupBy(level).agg(size).collect(), reverse=True)
+        totals = accumulate(size for _, size in levels)
+        rare_level = next((number for (number, _), total in zip(levels, totals) if total > max_broadcast_bytes), -1)
+        ngrams = spark.read.schema(NGRAMS).parquet(f"{path}/ngrams").toArrow()
+        self._held = spark.sparkContext.broadcast(_HeldModel(phrases.where(level > rare_level).toArrow(), ngrams, beam))
+        self._rare = Dictionary(phrases.where(level <= rare_level), max_embedded=0) if rare_level >= 0 else None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """Add ``translated_comment`` and a ``status``.
+
+        Unknown words stay. So does a whole text if it has no known phrase, if nothing of it would be left, or if
+        its translation fails.
+        """
+        held, language = self._held, F.col("language")
+        units = F.when(needs_translation(language), foreign_units(F.col("cleaned_comment")))
+
+        def translate(some: DataFrame, rare_phrases: Column) -> DataFrame:
+            arguments = needs_translation(language), F.array_join(units, " "), language, rare_phrases
+            return with_answer(some, guarded_call(lambda *given: held.value.translate(*given), *arguments))
+
+        @F.pandas_udf("array<string>")
+        def lacking(keys: pd.Series) -> pd.Series:
+            return keys.map(held.value.lacking, na_action="ignore")
+
+        if self._rare:
+            keys = F.transform(F.array_union(units, F.array(F.lit(""))), lambda unit: phrase_key(language, unit))
+            asking, is_served = rows.withColumn("_keys", lacking(keys)), F.get("_keys", 0).isNull()
+            joined = self._rare.look_up(asking.where(~is_served), F.col("_keys"), "_found")
+            completed = translate(joined, F.array_join("_found", "\n")).drop("_found")
+            translated = translate(asking.where(is_served), F.lit("")).unionByName(completed).drop("_keys")
+        else:
+            translated = translate(rows, F.lit(""))
+        return translated.withColumn("translated_comment", F.coalesce("translated_comment", "cleaned_comment"))
 
 
 def bigram_scores(translated: DataFrame) -> DataFrame:
@@ -145,90 +154,38 @@ def bigram_scores(translated: DataFrame) -> DataFrame:
     return matched.groupBy("language").agg(F.sum("n").alias("bigrams"), score.alias("score"))
 
 
-def _units() -> Column:
-    return F.regexp_extract_all("cleaned_comment", F.lit(_UNIT), 0)
+class _HeldModel:
+    """What every worker holds of a translator. It travels as Arrow tables, and is unpacked on first use."""
 
+    def __init__(self, phrases: pa.Table, ngrams: pa.Table, beam: Beam) -> None:
+        self._phrases, self._ngrams, self._beam = phrases, ngrams, beam
+        self._decoders: dict[str, Decoder] = {}
 
-def _phrase(units: Column, english: Column, lead: Column, leading: Column, trailing: Column) -> Column:
-    return F.struct(units, english, lead, leading, trailing).cast(_PHRASES.partition("value ")[2])
+    def lacking(self, keys: Sequence[str]) -> list[str]:
+        return [key for key in keys if key not in self._filed]
 
+    def translate(self, units: str, language: str, rare_phrases: str) -> str | None:
+        joined = {phrases[0].units[0]: phrases for phrases in map(_parse, filter(None, rare_phrases.split("\n")))}
 
-def _alignments(sentences: DataFrame, passes: int) -> DataFrame:
-    """For each ``pair``, the place from 0 of the English word that each unit stands for; null if for none."""
-    units = sentences.select("*", F.posexplode("foreign").alias("place", "unit"))
-    words = F.array_size("english")
-    centre = (F.col("place") + 0.5) * words / F.array_size("foreign") - 0.5
-    band = F.sequence(F.greatest(centre.cast("int") - _BAND, F.lit(0)), F.least(centre.cast("int") + _BAND, words - 1))
-    options = units.select("*", centre.alias("centre"), F.explode(F.array_append(band, F.lit(-1))).alias("target"))
-    word, target = F.coalesce(F.get("english", F.col("target")), F.lit("")), F.col("target")
-    nearness = F.pow(0.5, F.abs(target - F.col("centre")) / _HALVING_DISTANCE)
-    links = options.select(
-        "pair",
-        "place",
-        "target",
-        F.xxhash64("language", word).alias("word"),
-        F.xxhash64("language", word, "unit").alias("link"),
-        F.when(target < 0, _UNALIGNED_WEIGHT).otherwise(nearness).alias("prior"),
-    )
-    links = materialize(links, "links")
-
-    weighed = links.withColumn("weight", F.col("prior"))
-    for _ in range(passes):
-        share = F.col("weight") / F.sum("weight").over(Window.partitionBy("pair", "place"))
-        expected = weighed.select("word", "link", share.alias("n")).groupBy("word", "link").agg(F.sum("n").alias("n"))
-        expected = materialize(expected, "expected-links")
-        totals = expected.groupBy("word").agg((F.sum("n") + _SMOOTHING).alias("total"))
-        chances = join_lookup(expected, totals, ["word"]).select("link", (F.col("n") / F.col("total")).alias("chance"))
-        weighed = links.join(chances, "link").withColumn("weight", F.col("prior") * F.col("chance"))
-
-    # Rounding keeps the order in which weights were added up from deciding ties.
-    likeliest = F.max_by("target", F.struct(F.col("weight").cast("float"), "target"))
-    best = weighed.groupBy("pair", "place").agg(likeliest.alias("target"))
-    in_order = F.array_sort(F.collect_list(F.struct("place", F.nullif(F.col("target"), F.lit(-1)).alias("target"))))
-    return best.groupBy("pair").agg(in_order["target"].alias("aligned"))
-
-
-def _phrases(aligned: DataFrame) -> DataFrame:
-    """The commonest English of every run of units that usually has one."""
-    starts = aligned.select("*", F.posexplode("foreign").alias("place", "_"))
-    longest = F.least(F.array_size("foreign") - F.col("place"), F.lit(MAX_PHRASE_UNITS))
-    spans = starts.withColumn("units", F.explode(F.sequence(F.lit(1), longest)))
-    own = F.array_compact(F.slice("aligned", F.col("place") + 1, "units"))
-    near = F.array_compact(F.slice("aligned", F.greatest(F.col("place") - 4 * _BAND, F.lit(1)), 9 * _BAND))
-    extent = {"first": F.array_min(own), "last": F.array_max(own), "own": F.array_size(own)}
-    spans = spans.withColumns({**extent, "near": near})
-    first, last = F.col("first"), F.col("last")
-
-    def unaligned(place: Column) -> Column:
-        return F.when(~F.array_contains("near", place), F.get("english", place))
-
-    # A run is a phrase only if no unit outside it stands for one of its English words.
-    is_closed = F.array_size(F.filter("near", lambda target: target.between(first, last))) == F.col("own")
-    covered = F.array_join(F.slice("english", first + 1, last - first + 1), " ")
-    english = F.when(first.isNull(), "").when(is_closed, covered)
-    seen = spans.select(
-        F.concat_ws(" ", "language", F.slice("foreign", F.col("place") + 1, "units")).alias("key"),
-        "units",
-        english.alias("english"),
-        unaligned(first - 1).alias("lead"),
-        unaligned(last + 1).alias("trail"),
-    )
-    renderings = seen.groupBy("key", "units", "english").agg(
-        F.count("*").alias("n"),
-        F.mode("lead", deterministic=True).alias("lead"),
-        F.count("lead").alias("led"),
-        F.count("trail").alias("trailed"),
-    )
-    commonest = F.max(F.when(F.col("english").isNotNull(), F.struct("n", "english", "lead", "led", "trailed")))
-    by_key = renderings.groupBy("key", "units").agg(F.sum("n").alias("total"), commonest.alias("best"))
-    best = by_key.select("key", "units", "total", "best.*")
-    n, is_single = F.col("n"), F.col("units") == 1
-
-    def odds(count: str) -> Column:
-        return (F.col(count) + 0.1) / (n - F.col(count) + 0.5)
-
-    # A unit that is seldom a phrase on its own is part of longer words, and alone says nothing.
-    is_usual = F.coalesce(n >= F.when(is_single, _SINGLE_SHARE).otherwise(_RUN_SHARE) * F.col("total"), F.lit(False))
-    said, lead = F.when(is_usual, F.col("english")).otherwise(""), F.when(is_usual, F.col("lead"))
-    value = _phrase(F.col("units"), said, lead, odds("led"), odds("trailed") / _INSERTION_ODDS)
-    return best.where(is_single | is_usual & (F.col("english") != "")).select("key", value.alias("value"))
+        def phrases_from(unit: str) -> Sequence[Phrase]:
+            return joined.get(unit) or _parse(self._filed.get(f"{language} {unit}", "[]"))
+
+        if not (options := options_for(listed := units.split(), phrases_from, self._english)):
+            return None
+        if language not in self._decoders:
+            unsaid = {phrase.english: phrase.cost for phrase in phrases_from("")}
+            self._decoders[language] = Decoder(self._english, unsaid, self._beam)
+        return self._decoders[language].decode(options, len(listed))[1] or None
+
+    @cached_property
+    def _filed(self) -> dict[str, str]:
+        return dict(zip(self._phrases["key"].to_pylist(), self._phrases["value"].to_pylist()))
+
+    @cached_property
+    def _english(self) -> EnglishModel:
+        return EnglishModel(zip(*(column.to_pylist() for column in self._ngrams.columns)))
+
+
+@lru_cache(1 << 15)
+def _parse(phrases: str) -> list[Phrase]:
+    return [Phrase(**phrase) for phrase in json.loads(phrases)]

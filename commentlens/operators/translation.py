@@ -48,11 +48,13 @@ def with_backend_translation(rows: DataFrame, backend: Backend) -> DataFrame:
 
     The status is ``translated``, ``skipped``, or ``failed``, in which case the text stays as it was.
     """
-    text, language = F.col("cleaned_comment"), F.col("language")
-    rows = rows.withColumn(
-        "_call", guarded_call(backend, needs_translation(language), text, language)
-    )
-    failed = F.col("_call.failed")
+    language = F.col("language")
+    return with_answer(rows, guarded_call(backend, needs_translation(language), F.col("cleaned_comment"), language))
+
+
+def with_answer(rows: DataFrame, call: Column) -> DataFrame:
+    """Add ``translated_comment`` and ``status`` from the outcome of a ``guarded_call``."""
+    rows, text, failed = rows.withColumn("_call", call), F.col("cleaned_comment"), F.col("_call.failed")
     return rows.withColumns(
         {
             "translated_comment": F.when(~failed, F.col("_call.answer")).otherwise(text),

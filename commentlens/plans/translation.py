@@ -13,7 +13,6 @@ from commentlens.ml import language, translation
 from commentlens.ml.exchange import export_model, load_model
 from commentlens.operators.cleaning import clean
 from commentlens.operators.common import spread
-from commentlens.operators.dictionary import Dictionary
 from commentlens.operators.enrichment import Plugins
 from commentlens.operators.origin import with_language
 from commentlens.operators.scoring import with_outcome
@@ -28,8 +27,7 @@ def translation_model(spark: SparkSession, data_dir: str, model_path: str | None
     """Train and export a translator, and translate the held-out pairs with it, reloaded."""
     data = DataFolder(spark, data_dir)
     pairs = translation.usable_pairs(data.table("translation_pairs"), data.vocabulary.emoji)
-    phrases = _trained(data, pairs, model_path)
-    translated = materialize(translation.with_learnt_translation(pairs.where("is_test"), phrases), "translations")
+    translated = materialize(trained_translator(data, pairs, model_path)(pairs.where("is_test")), "translations")
     log.info("held-out scores: %s", dict(translation.bigram_scores(translated).drop("bigrams").collect()))
     return translated.select("pair_id", "language", "cleaned_comment", F.col("translated_comment").alias("translation"))
 
@@ -37,11 +35,10 @@ def translation_model(spark: SparkSession, data_dir: str, model_path: str | None
 def machine_translate(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each foreign comment in English by an exported translator, which is first trained if none is given."""
     data = DataFolder(spark, data_dir)
-    phrases = translation.load_translator(spark, model_path) if model_path else _trained(data)
+    translate = translation.LearntTranslator(spark, model_path) if model_path else trained_translator(data)
     detected = with_language(comment_texts(data), data.vocabulary.stop_words)
     foreign = clean(detected.where(needs_translation(F.col("language"))), data.vocabulary.emoji)
-    translated = translation.with_learnt_translation(foreign, phrases)
-    return translated.select("comment_id", "language", "cleaned_comment", "translated_comment")
+    return translate(foreign).select("comment_id", "language", "cleaned_comment", "translated_comment")
 
 
 def enrich_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +51,7 @@ def enrich_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = pairs.select(*columns).union(data.table("labelled_comments").select(*columns))
     known = examples.where(~F.col("is_test") & (F.col("language") != UNKNOWN_LANGUAGE))
     detector = load_model(export_model(language.train_detector(known), f"{folder}/detector"))
-    plugins = Plugins(
-        partial(translation.with_learnt_translation, phrases=_trained(data)),
-        partial(language.with_fallback, detector=detector),
-    )
+    plugins = Plugins(trained_translator(data), partial(language.with_fallback, detector=detector))
     comments = spread(pairs.where("is_test").select("pair_id", "comment"))
     outcomes = materialize(with_outcome(comments, data.vocabulary, plugins=plugins), "outcomes")
     dropped = outcomes.where(F.col("reason").isNotNull()).select("pair_id", "comment", "stage", "reason")
@@ -67,8 +61,11 @@ def enrich_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("pair_id", *fields)
 
 
-def _trained(data: DataFolder, pairs: DataFrame | None = None, path: str | None = None) -> Dictionary:
+def trained_translator(
+    data: DataFolder, pairs: DataFrame | None = None, path: str | None = None
+) -> translation.LearntTranslator:
+    """Learn from the folder's usable pairs that are not held out, export the translator and load it again."""
     pairs = pairs or translation.usable_pairs(data.table("translation_pairs"), data.vocabulary.emoji)
-    phrases = translation.train_translator(pairs.where(~F.col("is_test")), data.table("glossary"))
-    exported = translation.export_translator(phrases, path or work_folder(data.spark, "translator"))
-    return translation.load_translator(data.spark, exported)
+    tables = translation.train_translator(pairs.where(~F.col("is_test")), data.table("glossary"))
+    exported = translation.export_translator(tables, path or work_folder(data.spark, "translator"))
+    return translation.LearntTranslator(data.spark, exported)

@@ -5,16 +5,25 @@ from __future__ import annotations
 import json
 import random
 from itertools import product
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlens import cli
 from commentlens.ml import translation
-from commentlens.operators.dictionary import Dictionary
+from commentlens.ml.alignment import align
+from commentlens.operators.translation import with_backend_translation
 from commentlens.plans.translation import enrich_all_scripts, machine_translate, translation_model
+from commentlens.sources.commits import Commit
 from commentlens.sources.data_folder import DataFolder
 from commentlens.sources.schemas import TABLES
+from commentlens.sources.topics import FolderTopic
+from commentlens.stores.memo import TranslationMemo
+from commentlens.stores.tables import quarantine_table
+from commentlens.streaming.runner import Schedule
+from commentlens.streaming.stages import start_translation
 from tests.building import in_order, numbered
 from tests.comparing import rows_of
 
@@ -40,29 +49,67 @@ def model_path(spark, awkward_dir, tmp_path_factory) -> str:
     return f"{folder}/model"
 
 
-@pytest.mark.parametrize("max_embedded", [1 << 20, 3], ids=["embedded", "joined"])
-def test_order_and_articles_are_learnt_and_the_rest_is_left_alone(spark, model_path, max_embedded):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 600, 0], ids=["broadcast", "rare ones joined", "all joined"])
+def test_order_and_articles_are_learnt_and_the_rest_is_left_alone(spark, model_path, max_bytes):
     texts = ["歌曲简短是", "这个歌曲简短是", "非常美好 bob", "未知", None]
     rows = numbered(spark, texts * 2, "cleaned_comment").withColumn("language", F.expr("if(n < 5, 'zh', 'es')"))
-    translated = translation.with_learnt_translation(rows, Dictionary(spark.read.parquet(model_path), max_embedded))
+    translated = translation.LearntTranslator(spark, model_path, max_broadcast_bytes=max_bytes)(rows)
+    assert ("Exchange" in translated._jdf.queryExecution().executedPlan().toString()) == (max_bytes < 1_000)
     english = ["the song is short", "this song is short", "very good bob", "未知", None]
     assert in_order(translated, "translated_comment") == [*english, *texts]
 
 
+@pytest.mark.parametrize(("band", "target"), [(12, -1), (None, 0)])
+def test_a_word_beyond_the_band_is_found_only_without_it(spark, band, target):
+    rows = [(["v"], ["verb"])] * 200 + [([f"f{n}"], [f"e{n}"]) for n in range(14)] * 200
+    rows.append(([*(f"f{n}" for n in range(14)), "v"], ["verb", *(f"e{n}" for n in range(14))]))
+    pairs = spark.createDataFrame([(n, "xx", *row) for n, row in enumerate(rows)], ["pair", "language", "foreign", "english"])
+    assert rows_of(align(pairs, 1, band).where("place = 14"), "target") == [(target,)]
+
+
+def test_a_stream_translates_each_text_once_across_batches_and_runs(spark, vocabulary, tmp_path):
+    def backend(text: str, language: str) -> str:
+        with (tmp_path / "calls").open("a") as calls:
+            calls.write(f"{text}\n")
+        return {"uno": "one"}[text]
+
+    source = FolderTopic(spark, f"{tmp_path}/source", maxFilesPerTrigger="1")
+    topic, quarantine = FolderTopic(spark, f"{tmp_path}/topic"), quarantine_table(spark, f"{tmp_path}/quarantine")
+    for lots in ([["¡Uno!", "roto", "12"], ["UNO"]], [["uno", "roto"]]):
+        for lot in lots:
+            values = [json.dumps({"comment": text, "language": "es"}).encode() for text in lot]
+            source.write(numbered(spark, values, "value").coalesce(1), Commit())
+        memo = TranslationMemo(spark, f"{tmp_path}/memo", lambda rows: with_backend_translation(rows, backend))
+        job = start_translation(source.stream(), vocabulary.emoji, memo, topic, quarantine, Schedule.once(f"{tmp_path}/p"))
+        assert job.wait()["translation_failures"] == 1
+    published = sorted(tuple(json.loads(value).values())[2:] for (value,) in rows_of(topic.read(), "value"))
+    assert published == [("one", False), ("one", False), ("one", True), ("roto", False), ("roto", False)]
+    assert sorted((tmp_path / "calls").read_text().split()) == ["roto", "roto", "uno"]
+    assert rows_of(quarantine.read(), "reason") == [("too_short",)]
+
+
 def test_scores_count_repeated_bigrams_one_to_one(spark):
     rows = [(1, "de", "a b a b", "A b, c."), (2, "de", "x", "x"), (3, "fr", "p q", "q p")]
     table = spark.createDataFrame(rows, "pair_id long, language string, translated_comment string, english string")
     assert rows_of(translation.bigram_scores(table)) == [("de", 5, 0.4), ("fr", 2, 0.0)]
 
 
-def test_held_out_pairs_and_landed_comments_with_the_export(spark, sample_dir, tmp_path, capsys):
-    data = DataFolder(spark, sample_dir)
-    held_out = translation_model(
-        spark, sample_dir, f"{tmp_path}/model"
-    ).withColumnRenamed("translation", "translated_comment")
-    paired = held_out.join(data.table("translation_pairs").select("pair_id", "english"), "pair_id")
-    [(score,)] = rows_of(translation.bigram_scores(paired.withColumn("language", F.lit("*"))), "score")
-    assert score > 0.35 and held_out.where("translated_comment IS NULL").isEmpty()
+def scores(translated: DataFrame, data_dir: str, *together: str) -> dict[str, float]:
+    """The score of each language, of ``all``, and of those named ``together``."""
+    pairs = DataFolder(translated.sparkSession, data_dir).table("translation_pairs").where("english RLIKE '[a-z]'")
+    groups = F.array("language", F.lit("all"), F.when(F.col("language").isin(*together), "together"))
+    paired = pairs.join(translated.select("pair_id", "translated_comment"), "pair_id")
+    grouped = paired.withColumn("language", F.explode(F.array_compact(groups)))
+    return dict(rows_of(translation.bigram_scores(grouped), "language", "score"))
+
+
+def test_held_out_pairs_and_landed_comments_with_the_export(spark, sample_dir, tmp_path, capsys, record_property):
+    data, larger_dir = DataFolder(spark, sample_dir), str(Path(sample_dir).with_name("sf0.1"))
+    held_out = translation_model(spark, larger_dir, f"{tmp_path}/model")
+    reached = scores(held_out.withColumnRenamed("translation", "translated_comment"), larger_dir, "hi", "pa", "ja", "ko")
+    record_property("scores", reached)
+    assert reached["all"] >= 0.7 and reached["together"] >= 0.68 and min(reached.values()) >= 0.6
+    assert held_out.where("translation IS NULL").isEmpty()
 
     translated = machine_translate(spark, sample_dir, f"{tmp_path}/model")
     assert translated.selectExpr("avg(int(translated_comment <> cleaned_comment))").first()[0] > 0.9
@@ -74,8 +121,8 @@ def test_held_out_pairs_and_landed_comments_with_the_export(spark, sample_dir, t
 
 def test_other_scripts_are_detected_and_translated(spark, sample_dir):
     given = DataFolder(spark, sample_dir).table("translation_pairs").selectExpr("pair_id", "language AS given")
-    rows = enrich_all_scripts(spark, sample_dir).join(given, "pair_id").where(
-        "given IN ('hi', 'pa', 'zh', 'ja', 'ko')"
-    ).collect()
+    enriched, languages = enrich_all_scripts(spark, sample_dir), ("hi", "pa", "zh", "ja", "ko")
+    rows = enriched.join(given, "pair_id").where(F.col("given").isin(*languages)).collect()
+    assert scores(enriched, sample_dir, *languages)["together"] >= 0.3
     assert sum(row.language == row.given and row.by_detector for row in rows) > 0.9 * len(rows) > 0
     assert sum(row.sentiment in ("positive", "negative") for row in rows) > 0.2 * len(rows)
