@@ -33,6 +33,16 @@ def with_cleaned_text(rows: DataFrame, emoji: EmojiCatalog, text: str = "comment
     return compute_once(named, "cleaned_comment", cleaned)
 
 
+def lack_of_content(text: str = "comment") -> Column:
+    """Why ``clean`` would drop a row, given its text and ``cleaned_comment``; null if it would keep it."""
+    cleaned = F.col("cleaned_comment")
+    return (
+        F.when(T.is_blank(F.col(text)), "blank")
+        .when(T.is_short(cleaned), "too_short")
+        .when(T.is_all_digits(cleaned), "digits_only")
+    )
+
+
 def drop_blank(rows: DataFrame, text: str = "comment") -> DataFrame:
     """Drop rows whose text is null, empty or only white space."""
     return rows.where(~T.is_blank(F.col(text)))

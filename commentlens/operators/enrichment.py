@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.country import likely_country
 from commentlens.functions.language import needs_translation
-from commentlens.functions.text import is_all_digits, is_blank, is_short
-from commentlens.operators.cleaning import clean, with_cleaned_text
+from commentlens.functions.text import is_short
+from commentlens.operators.cleaning import clean, lack_of_content, with_cleaned_text
 from commentlens.operators.origin import with_country, with_language
 from commentlens.operators.translation import (
     Translator,
@@ -67,16 +67,11 @@ def assess(
     ``cleaned_comment`` is null if cleaning is what drops them, so that it is never translated.
     """
     cleaned = F.col("cleaned_comment")
-    no_content = (
-        F.when(is_blank(F.col(text)), "blank")
-        .when(is_short(cleaned), "too_short")
-        .when(is_all_digits(cleaned), "digits_only")
-    )
     has_content = F.col("reason").isNull()
     lost_in_translation = is_short(F.col("translated_comment"))
     return (
         rows.transform(with_cleaned_text, vocabulary.emoji, text)
-        .withColumn("reason", no_content)
+        .withColumn("reason", lack_of_content(text))
         .withColumn("cleaned_comment", F.when(has_content, cleaned))
         .transform(_locate_and_translate, vocabulary, text, plugins)
         .withColumns(

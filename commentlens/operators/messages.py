@@ -103,6 +103,13 @@ def decode_enriched(messages: DataFrame) -> DataFrame:
     return parsed.withColumns(fields).drop("_record")
 
 
+def decode_members(messages: DataFrame, *members: str) -> DataFrame:
+    """Add the named members as text, null where missing, and turn down a message that is no JSON object."""
+    parsed = compute_once(messages, "_record", P.decode_record(F.col("value"), members))
+    checked = reject(parsed, "decode", F.when(F.col("_record").isNull(), "unreadable"))
+    return checked.withColumns({name: F.col("_record")[name] for name in members}).drop("_record")
+
+
 def reject(rows: DataFrame, stage: str, reason: Column) -> DataFrame:
     """Turn down the rows for which ``reason`` is not null, unless an earlier stage has done so."""
     here = {"stage": F.when(reason.isNotNull(), stage), "reason": reason}

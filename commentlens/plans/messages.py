@@ -12,6 +12,7 @@ from commentlens.plans.workspace import Workspace
 from commentlens.sources import schemas
 from commentlens.sources.data_folder import DataFolder
 from commentlens.sources.tables import AppendTable
+from commentlens.streaming.logged import LoggedTable
 from commentlens.streaming.stages import start_copy
 
 _LANDED_TEXT = (
@@ -78,8 +79,9 @@ def topic_write(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = DataFolder(spark, data_dir).stream("stored_results")
     headed = writes.withColumn("message_id", F.col("write_id"))
     members = ("comment", "sentiment")
-    start_copy(M.encode(headed, *members), work.topic, work.schedule).wait()
-    published = work.topic.read().withColumn("record", decode_record(F.col("value"), members))
+    topic = LoggedTable(spark, work.path("topic"))
+    topic.append(M.encode(headed, *members), work.schedule).wait()
+    published = topic.read().withColumn("record", decode_record(F.col("value"), members))
     return published.select(
         "message_id", "comment_id", "video_id", "ts", "record.comment", "record.sentiment"
     )

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.payloads import utf8_text
-from commentlens.operators.messages import ENRICHED_FIELDS, decode_enriched
+from commentlens.operators.messages import ENRICHED_FIELDS, accepted, decode_enriched, storable
 from commentlens.plans.workspace import Workspace
 from commentlens.sources.data_folder import DataFolder
 from commentlens.sources.tables import AppendTable
 from commentlens.stores.tables import (
+    COMMENT,
     comments_by_text_table,
     comments_table,
     current_results_table,
     load_starting_results,
 )
 from commentlens.streaming import stages
+from commentlens.streaming.logged import LoggedTable
+from commentlens.streaming.runner import Schedule
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +101,17 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.topic.read().select("comment_id", "ts", utf8_text(F.col("value")).alias("value_text"))
 
 
+def stream_logged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What scoring and storing have on record as read and delivered, after handing over through a commit log."""
+    data, work = DataFolder(spark, data_dir), Workspace(spark, "logged")
+    results, table = LoggedTable(spark, work.path("results")), LoggedTable(spark, work.path("comments"), COMMENT)
+    stages.start_logged_scoring(data.stream("enriched_messages"), data.vocabulary.lexicon, results, work.schedule).wait()
+    table.append(accepted(storable(results.stream(), "original_comment")), Schedule.once(work.path("storing"))).wait()
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(f"n_{name}") for name in ("read", "delivered")]
+    scored, stored = (output.batches().agg(*totals) for output in (results, table))
+    return scored.selectExpr("'score' AS job", "*").union(stored.selectExpr("'store'", "*"))
+
+
 def _run_enrichment(spark: SparkSession, data_dir: str) -> Workspace:
     data, work = DataFolder(spark, data_dir), Workspace(spark, "enrichment")
     stages.start_enrichment(

@@ -9,6 +9,7 @@ from commentlens.plans.messages_sql import (
 )
 from commentlens.plans.reports_sql import RESULTS
 from commentlens.plans.scoring_sql import with_polarity
+from commentlens.plans.text_sql import trimmed
 
 ENRICHED_MESSAGES_SQL = f"""
 SELECT message_id, comment AS {FIELDS} FROM ({assessed(DECODED_RAW_SQL)}) WHERE reason IS NULL
@@ -62,3 +63,9 @@ SELECT comment_id, ts, try(decode(value)) AS value_text FROM (
     UNION ALL
     SELECT comment_id, ts, value FROM raw_messages WHERE comment_id IS NULL)
 """
+
+LOGGED_TOTALS_SQL = f"""
+SELECT 'score' AS job, count(*) AS n_read, count(*) AS n_delivered FROM enriched_messages
+UNION ALL
+SELECT 'store', count(*), count(*) FILTER ({trimmed("original_comment")} <> '') FROM ({DECODED_ENRICHED_SQL})
+"""

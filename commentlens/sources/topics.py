@@ -26,6 +26,9 @@ class Topic(Sink, Protocol):
     def stream(self) -> DataFrame:
         """The topic's messages as a stream."""
 
+    def arrivals(self) -> DataFrame:
+        """The same without a limit on batches, and with ``ts`` set to when each message reached the topic."""
+
 
 class FolderTopic(AppendTable):
     """A topic kept as Parquet files. Each batch arrives exactly once, and many jobs may publish.
@@ -41,7 +44,8 @@ class FolderTopic(AppendTable):
         self._options = options
 
     def stream(self) -> DataFrame:
-        """The topic's messages as a stream."""
+        """The topic's messages as a stream, which may start before anything has been published."""
+        self.create()
         return stream_files(self.spark, self.path, self.schema, **self._options)
 
     def write(self, rows: DataFrame, commit: Commit) -> int:
@@ -89,6 +93,13 @@ class KafkaTopic:
         records = self.spark.readStream.format("kafka").options(**self.read_options()).load()
         return from_kafka_records(records)
 
+    def arrivals(self) -> DataFrame:
+        """The same without a limit on batches, and with ``ts`` set to the record's own time."""
+        options = {key: value for key, value in self.read_options().items() if key != "maxOffsetsPerTrigger"}
+        records = self.spark.readStream.format("kafka").options(**options).load()
+        undated = F.filter("headers", lambda header: header["key"] != "ts")
+        return from_kafka_records(records.withColumn("headers", undated))
+
     def write(self, rows: DataFrame, commit: Commit) -> int:
         """Publish the messages, and return the number sent."""
         counted = CountedRows(to_kafka_records(rows))

@@ -7,10 +7,11 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
+from datetime import timedelta
 from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commentlens.session import STATE_SETTINGS, apply_defaults
 from commentlens.sources.commits import Commit
@@ -19,10 +20,18 @@ log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "10 seconds"
 
+# How far a stream that is said to be in time order may depart from it.
+DISORDER = timedelta(minutes=10)
+
 # Writes one micro-batch under the given commit, and answers with named counts.
 BatchHandler = Callable[[DataFrame, Commit], Mapping[str, int]]
 
 
+def interval(length: timedelta) -> str:
+    """A length of time as Spark spells it."""
+    return f"{length // timedelta(milliseconds=1)} milliseconds"
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a job saves its progress and state, and how often it looks for input.
@@ -47,12 +56,22 @@ class Schedule:
         """The stream with a watermark on ``time``, if there is a horizon."""
         return rows.withWatermark(time, self.horizon) if self.horizon else rows
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer of the stream on this schedule. State is kept in RocksDB unless the session has chosen a store."""
+        apply_defaults(stream.sparkSession, STATE_SETTINGS)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return stream.writeStream.trigger(**trigger).option("checkpointLocation", self.checkpoint)
+
 
 class Job:
-    """A running stream, and what it has written since it was started."""
+    """A running stream, and what it has written since it was started.
 
-    def __init__(self, query: StreamingQuery) -> None:
+    ``at_end`` is called once, when ``wait`` or ``stop`` finds that the stream has ended without failing.
+    """
+
+    def __init__(self, query: StreamingQuery, at_end: Callable[[], Mapping[str, int]] | None = None) -> None:
         self.query = query
+        self._at_end = at_end
         self.counts: Counter[str] = Counter()
         self._too_late, self._counted_batch, self._lock = 0, -1, Lock()
 
@@ -75,24 +94,36 @@ class Job:
 
     def wait(self) -> dict[str, int]:
         """Block until the job ends, and return its counts. Raises if it ended by failing."""
-        self.query.awaitTermination()
+        try:
+            self.query.awaitTermination()
+        finally:
+            self._finish()
         return self.totals()
 
     def stop(self) -> dict[str, int]:
         """Stop the job, and return its counts. A batch cut short is replayed on the next start."""
         self.query.stop()
+        self._finish()
         return self.totals()
 
+    def _finish(self) -> None:
+        if self._at_end and not self.query.isActive and self.query.exception() is None:
+            at_end, self._at_end = self._at_end, None
+            self.counts.update(at_end())
+
 
 def start(
-    name: str, stream: DataFrame, handle: BatchHandler, schedule: Schedule, mode: str = "append"
+    name: str,
+    stream: DataFrame,
+    handle: BatchHandler,
+    schedule: Schedule,
+    mode: str = "append",
+    at_end: Callable[[], Mapping[str, int]] | None = None,
 ) -> Job:
     """Run ``handle`` on each micro-batch of the stream.
 
-    A micro-batch is an ordinary DataFrame, so one read of the source can feed several sinks. State is
-    kept in RocksDB unless the session has chosen a store.
+    A micro-batch is an ordinary DataFrame, so one read of the source can feed several sinks.
     """
-    apply_defaults(stream.sparkSession, STATE_SETTINGS)
     started: Future[Job] = Future()
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -104,7 +135,5 @@ def start(
             job.count_late()
         log.info("%s, batch %d: %s", name, number, dict(written))
 
-    trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-    started.set_result(Job(writer.option("checkpointLocation", schedule.checkpoint).start()))
+    started.set_result(Job(schedule.writer(stream).foreachBatch(on_batch).outputMode(mode).start(), at_end))
     return started.result()

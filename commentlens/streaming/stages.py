@@ -1,4 +1,4 @@
-"""The stages between the topics: deduplicate, enrich, score or classify, and store.
+"""The stages between the topics: deduplicate, enrich or translate, score or classify, and store.
 
 A message that a stage cannot use goes to its quarantine, and the stream carries on.
 """
@@ -11,9 +11,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.functions.emoji import EmojiCatalog
 from commentlens.functions.payloads import decode_record
 from commentlens.ml.sentiment import classify
 from commentlens.operators import messages as M
+from commentlens.operators.cleaning import lack_of_content, with_cleaned_text
 from commentlens.operators.common import cached, spread
 from commentlens.operators.dictionary import Dictionary
 from commentlens.operators.enrichment import NO_PLUGINS, Plugins
@@ -22,7 +24,9 @@ from commentlens.operators.threads import flatten_threads, outgoing_comments
 from commentlens.operators.user_code import FAILED, SKIPPED
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.sources.commits import Commit, Sink
+from commentlens.stores.memo import TranslationMemo
 from commentlens.streaming.copies import drop_resent
+from commentlens.streaming.logged import LoggedTable
 from commentlens.streaming.runner import BatchHandler, Job, Schedule, start
 
 TAPS = ("raw", "parsed", "scored")
@@ -30,13 +34,18 @@ TAPS = ("raw", "parsed", "scored")
 # The members of a message that a model has labelled.
 CLASSIFIED_FIELDS = ("comment", "sentiment", "given_sentiment")
 
+# The members of a message on a topic of translations.
+TRANSLATED_FIELDS = ("language", "cleaned_comment", "translation", "from_memo")
 
-def start_copy(rows: DataFrame, sink: Sink, schedule: Schedule) -> Job:
+
+def start_copy(rows: DataFrame, sink: Sink | LoggedTable, schedule: Schedule) -> Job:
     """Append a stream to a topic or table as it is."""
+    if isinstance(sink, LoggedTable):
+        return sink.append(rows, schedule)
     return start("copy", rows, lambda batch, commit: {"written": sink.write(batch, commit)}, schedule)
 
 
-def start_deduplication(messages: DataFrame, topic: Sink, schedule: Schedule) -> Job:
+def start_deduplication(messages: DataFrame, topic: Sink | LoggedTable, schedule: Schedule) -> Job:
     """Pass a topic on without its re-sent messages. The only stage with state: the keys seen."""
     return start_copy(drop_resent(messages, schedule), topic, schedule)
 
@@ -62,6 +71,35 @@ def start_enrichment(
     return start("enrichment", raw, handle, schedule)
 
 
+def start_translation(
+    messages: DataFrame, emoji: EmojiCatalog, memo: TranslationMemo, topic: Sink, quarantine: Sink, schedule: Schedule
+) -> Job:
+    """Clean and translate messages with the members ``comment`` and ``language``, each distinct text only once.
+
+    ``from_memo`` tells that an earlier run of the job had the text. Where a translation fails, the cleaned text
+    is published, and the next message with that text tries again.
+    """
+    run = memo.next_run()
+
+    def handle(batch: DataFrame, commit: Commit) -> dict[str, int]:
+        cleaned = with_cleaned_text(M.decode_members(spread(batch), "comment", "language"), emoji)
+        with cached(M.reject(cleaned, "clean", lack_of_content())) as outcomes:
+            translated = memo.translate(M.accepted(outcomes), Commit(commit.name), run)
+            with cached(translated.withColumnRenamed("translated_comment", "translation")) as results:
+                return {
+                    "published": topic.write(M.encode(results, *TRANSLATED_FIELDS), commit),
+                    "rejected": quarantine.write(M.rejected(outcomes), commit),
+                    **_translation_failures(results),
+                }
+
+    return start("translation", messages, handle, schedule)
+
+
+def start_logged_scoring(enriched: DataFrame, lexicon: Dictionary, topic: LoggedTable, schedule: Schedule) -> Job:
+    """As ``start_scoring``, as one plan from source to Spark's file sink. The lexicon must be small enough to embed."""
+    return topic.append(M.encode(M.score_enriched(enriched, lexicon), *M.ENRICHED_FIELDS, keep_nulls=False), schedule)
+
+
 def start_scoring(
     enriched: DataFrame,
     lexicon: Dictionary,

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from commentlens.plans import (
+    datasets,
+    datasets_sql,
     enrichment,
     enrichment_sql,
     ingest,
@@ -32,6 +34,7 @@ STATED = [
     (ingest.page_chain_walk, ingest_sql.PAGE_CHAINS_SQL),
     (ingest.topic_publish, ingest_sql.PUBLISHED_COMMENTS_SQL),
     (ingest.delivery_counts, ingest_sql.DELIVERIES_SQL),
+    (datasets.csv_dataset_feed, datasets_sql.DATASET_RECORDS_SQL),
     (messages.envelope_project, messages_sql.ENVELOPES_AS_TEXT_SQL),
     (messages.decode_raw, messages_sql.DECODED_RAW_SQL),
     (messages.decode_enriched, messages_sql.DECODED_ENRICHED_SQL),
@@ -76,6 +79,7 @@ STATED = [
     (stages.store_upsert_by_text, stages_sql.COMMENTS_BY_TEXT_SQL),
     (stages.results_upsert, stages_sql.UPSERTED_RESULTS_SQL),
     (stages.stream_dedup, stages_sql.DEDUPLICATED_MESSAGES_SQL),
+    (stages.stream_logged_totals, stages_sql.LOGGED_TOTALS_SQL),
     (monitors.stream_sentiment_windows, monitors_sql.HOURLY_SENTIMENT_SQL),
     (monitors.stream_volume_sliding, monitors_sql.SLIDING_TRAFFIC_SQL),
     (monitors.stream_negative_alerts, monitors_sql.NEGATIVE_ALERTS_SQL),
