@@ -11,18 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.functions.lookup import literal_lookup
+from commentlens.functions.payloads import EXACT_TIMES
 from commentlens.functions.text import digest
 from commentlens.operators.common import join_lookup
 
 # A table of up to this size, as JSON, travels with the plan.
 MAX_EMBEDDED_BYTES = 12 << 20
 
-# By default JSON drops microseconds, and rows that differ only in those would look like copies.
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-
 
 def fetch_if_small(entries: DataFrame, max_bytes: int) -> dict[str, Any] | None:
     """The ``key`` and ``value`` columns as a dict, or None if they make more than ``max_bytes`` in all.
@@ -74,7 +69,7 @@ class Dictionary:
         generated number. Exact copies within a task therefore become one, and are counted.
         """
         row, listed = F.col("_row"), F.col("_keys")
-        identity = digest(F.to_json(F.struct(row, F.spark_partition_id()), _EXACT_TIMES))
+        identity = digest(F.to_json(F.struct(row, F.spark_partition_id()), EXACT_TIMES))
         packed = rows.select(F.struct("*").alias("_row"), keys.alias("_keys"))
 
         # The row itself travels with its first word only, or alone if it has none.

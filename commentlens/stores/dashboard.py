@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,41 +26,22 @@ VIEWS = {
 }
 
 
-class Dashboard:
-    """Comments and their likes per day, category and sentiment, kept under ``path``.
-
-    A refresh reads only the new writes. Late comments correct the day on which they were posted, and a
-    revised comment leaves the group in which it was counted, even if its video has changed category.
-    With ``by_time`` a comment's current write is the one stored last, as suits a log of fetched pages,
-    whose ids need not rise with time.
-    """
+class DashboardTables:
+    """A summary with ``counters`` per day, category and sentiment, and the views of it, kept under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, top_categories: int = 5, by_time: bool = False) -> None:
-        self._summary = counter_table(spark, f"{path}/summary", f"{_FIELDS}, n bigint, likes bigint", _KEY)
-        counted = f"{_FIELDS}, like_count bigint"
-        self._totals = RevisedTotals(spark, f"{path}/ledger", counted, self._summary, _tally, by_time)
-        self._views = {
-            name: snapshot_table(spark, f"{path}/{name}", schema) for name, schema in VIEWS.items()
-        }
+    def __init__(
+        self, spark: SparkSession, path: str, top_categories: int = 5, counters: Sequence[str] = ("n", "likes")
+    ) -> None:
+        schema = ", ".join([_FIELDS, *(f"{name} bigint" for name in counters)])
+        self._summary = counter_table(spark, f"{path}/summary", schema, _KEY)
+        self._views = {name: snapshot_table(spark, f"{path}/{name}", columns) for name, columns in VIEWS.items()}
         self._top_categories = top_categories
-
-    def refresh(self, writes: DataFrame, videos: DataFrame, commit: Commit | None = None) -> int:
-        """Merge writes to the results table into the summary; returns the comments that changed.
-
-        Writes without a ``comment_id`` are left out, and one without a ``write_id`` is refused.
-        """
-
-        def with_group(news: DataFrame) -> DataFrame:
-            placed = join_lookup(news, videos.select("video_id", "category"), ["video_id"])
-            return placed.withColumn("day", utc_day(F.col("ts"))).fillna({"sentiment": UNKNOWN})
-
-        needed = reports.numbered_writes(writes, "comment_id", "video_id", "ts", "stored_at", "sentiment", "like_count")
-        return self._totals.apply(needed, commit or Commit(), with_group)
+        self._counters = counters
 
     def summary(self) -> DataFrame:
-        """``n`` and ``likes`` for each day, category and sentiment that has comments."""
+        """The counters of each day, category and sentiment in which anything is counted."""
         named = self._summary.read().fillna({"category": reports.UNKNOWN_CATEGORY})
-        return sum_per_key(named, _KEY).where(F.col("n") > 0)
+        return sum_per_key(named, _KEY).where(F.greatest(*self._counters) > 0)
 
     def publish_views(self, commit: Commit | None = None) -> None:
         """Rewrite the views from the summary, unless this commit has done so."""
@@ -91,6 +73,34 @@ class Dashboard:
         }
 
 
+class Dashboard(DashboardTables):
+    """Comments and their likes per day, category and sentiment, kept under ``path``.
+
+    A refresh reads only the new writes. Late comments correct the day on which they were posted, and a
+    revised comment leaves the group in which it was counted, even if its video has changed category.
+    With ``by_time`` a comment's current write is the one stored last, as suits a log of fetched pages,
+    whose ids need not rise with time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, top_categories: int = 5, by_time: bool = False) -> None:
+        super().__init__(spark, path, top_categories)
+        counted = f"{_FIELDS}, like_count bigint"
+        self._totals = RevisedTotals(spark, f"{path}/ledger", counted, self._summary, _tally, by_time)
+
+    def refresh(self, writes: DataFrame, videos: DataFrame, commit: Commit | None = None) -> int:
+        """Merge writes to the results table into the summary; returns the comments that changed.
+
+        Writes without a ``comment_id`` are left out, and one without a ``write_id`` is refused.
+        """
+
+        def with_group(news: DataFrame) -> DataFrame:
+            placed = join_lookup(news, videos.select("video_id", "category"), ["video_id"])
+            return placed.withColumn("day", utc_day(F.col("ts"))).fillna({"sentiment": UNKNOWN})
+
+        needed = reports.numbered_writes(writes, "comment_id", "video_id", "ts", "stored_at", "sentiment", "like_count")
+        return self._totals.apply(needed, commit or Commit(), with_group)
+
+
 def _tally(signed: DataFrame) -> DataFrame:
     likes = F.col("sign") * F.coalesce("like_count", F.lit(0))
     return signed.where(F.col("day").isNotNull()).withColumns({"n": F.col("sign"), "likes": likes})

@@ -13,18 +13,22 @@ from commentlens.functions.text import digest
 from commentlens.streaming.runner import Schedule
 
 
-def thin_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key and Arrow batch, without a shuffle. Only the keys leave the JVM."""
+def thin_out(rows: DataFrame, key: Sequence[str], version: str | None = None) -> DataFrame:
+    """One row per key and Arrow batch, that of the greatest ``version`` if there is one, without a shuffle.
+
+    Only those columns leave the JVM.
+    """
 
     @F.arrow_udf("boolean")
     def is_first(keys: pa.Array) -> pa.Array:
         places = np.arange(len(keys))
         numbered = pa.Table.from_struct_array(keys).append_column("_place", [places])
-        firsts = numbered.group_by(list(key), use_threads=False).aggregate([("_place", "min")])
-        return pa.array(np.isin(places, firsts["_place_min"].to_numpy()))
+        ranked = numbered.sort_by([(version, "descending")]) if version else numbered
+        firsts = ranked.group_by(list(key), use_threads=False).aggregate([("_place", "first")])
+        return pa.array(np.isin(places, firsts["_place_first"].to_numpy()))
 
     # The answer depends on a row's neighbours, so the optimizer must neither move nor repeat the question.
-    return rows.where(is_first.asNondeterministic()(F.struct(*key)))
+    return rows.where(is_first.asNondeterministic()(F.struct(*key, *filter(None, [version]))))
 
 
 def drop_copies(rows: DataFrame, key: Sequence[str], schedule: Schedule, time: str = "ts") -> DataFrame:
