@@ -1,8 +1,9 @@
-"""Jobs that run from one end of the pipeline to the other, each with its tables and topics under one folder."""
+"""Jobs that run from one end of the pipeline to the other."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.payloads import decode_record
 from commentlens.operators.enrichment import NO_PLUGINS, Plugins
+from commentlens.operators.messages import decode_enriched
 from commentlens.operators.vocabulary import Vocabulary
 from commentlens.sources.commits import Commit, Sink
-from commentlens.sources.topics import FolderTopic
+from commentlens.sources.csv_files import CsvFiles
+from commentlens.sources.topics import FolderTopic, Topic
 from commentlens.stores.dashboard import Dashboard
+from commentlens.stores.deliveries import DeliveryLedger
 from commentlens.stores.tables import quarantine_table, results_log_table
 from commentlens.streaming import ingest, stages
 from commentlens.streaming.runner import Job, Schedule, start
@@ -50,28 +54,64 @@ class PageDashboard:
         return start("pages to dashboard", pages, self.load, schedule)
 
 
-def start_model_chain(
-    records: DataFrame, model: PipelineModel, path: str, table: Sink, schedule: Schedule
-) -> list[Job]:
+@dataclass(frozen=True)
+class Relay:
+    """Enrichment, scoring and storing as three streams, which enter every batch in one ``ledger``.
+
+    They hand over through the ``preprocessed`` and ``results`` topics, so each can crash and restart on its own.
+    Messages keep their raw partition and offset along folder topics; behind Kafka they have that topic's.
+    """
+
+    raw: Topic
+    preprocessed: Topic
+    results: Topic
+    table: Sink
+    quarantine: Sink
+    ledger: DeliveryLedger
+
+    def start(self, vocabulary: Vocabulary, run_no: int, schedule: Schedule, plugins: Plugins = NO_PLUGINS) -> list[Job]:
+        """Start or resume the jobs. A restart after a crash gives the same ``run_no``."""
+
+        def recorded(job: str, *sinks: Sink) -> list[Sink]:
+            return [self.ledger.recording(sink, job, run_no) for sink in sinks]
+
+        def enrich(own: Schedule) -> Job:
+            sinks = recorded("enrich", self.preprocessed, self.quarantine)
+            return stages.start_enrichment(self.raw.stream(), vocabulary, *sinks, own, plugins)
+
+        def score(own: Schedule) -> Job:
+            sinks = recorded("score", self.results)
+            return stages.start_scoring(self.preprocessed.stream(), vocabulary.lexicon, *sinks, own)
+
+        def store(own: Schedule) -> Job:
+            write = {"comment": F.col("original_comment"), "write_id": F.col("message_id"), "stored_at": F.col("ts")}
+            writes = decode_enriched(self.results.stream()).withColumns(write)
+            return stages.start_copy(writes, *recorded("store", self.table), own)
+
+        return _start_in_turn({"enrich": enrich, "score": score, "store": store}, schedule)
+
+
+def start_model_chain(files: CsvFiles, model: PipelineModel, path: str, table: Sink, schedule: Schedule) -> list[Job]:
     """Start the three jobs that take arriving CSV records to a table of ``CLASSIFIED_RECORD``.
 
     The first publishes to a topic, the second classifies it into a results topic, and the third stores that.
-    Each saves its progress under the schedule's checkpoint. If the jobs are to stop at the end of their input,
-    each is awaited before the next is started.
     """
-    spark = records.sparkSession
+    spark = files.spark
     raw, results = (FolderTopic(spark, f"{path}/{name}") for name in ("raw", "results"))
     malformed, unreadable = (quarantine_table(spark, f"{path}/quarantine/{name}") for name in ("csv", "raw"))
-    raw.create()
-    results.create()
     result = decode_record(F.col("value"), stages.CLASSIFIED_FIELDS).alias("result")
-    parsed = results.stream().select("source_file", F.col("position").alias("record_no"), result)
+    parsed = results.stream().select("source_file", "record_no", result)
     to_store = parsed.select(*RECORD_KEY, *(f"result.{name}" for name in stages.CLASSIFIED_FIELDS))
     starts = {
-        "ingest": lambda own: ingest.start_csv_ingest(records, raw, malformed, own),
+        "ingest": lambda own: ingest.start_csv_ingest(files, raw, malformed, own),
         "classify": lambda own: stages.start_classification(raw.stream(), model, results, None, unreadable, own),
         "store": lambda own: stages.start_copy(to_store, table, own),
     }
+    return _start_in_turn(starts, schedule)
+
+
+def _start_in_turn(starts: Mapping[str, Callable[[Schedule], Job]], schedule: Schedule) -> list[Job]:
+    """Each job saves its progress under its name. Jobs that stop at the end of their input run one after another."""
     jobs = []
     for name, start_job in starts.items():
         jobs.append(start_job(replace(schedule, checkpoint=f"{schedule.checkpoint}/{name}")))
