@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector, SparseMatrix
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,14 +92,14 @@ def train(examples: DataFrame, strength: float | None = None, buckets: int = BUC
 
     The L2 ``strength`` defaults to one over the number of examples, a unit prior on each weight.
     """
-    with _featurized(examples.select("comment", "label"), buckets) as (features, vectorizer, count):
-        return _assemble(vectorizer, classifier(strength or 1 / count).fit(features))
+    with _featurized(examples.select("comment", "label"), buckets) as (features, assemble, count):
+        return assemble(classifier(strength or 1 / count).fit(features))
 
 
 def tune(examples: DataFrame, strengths: Sequence[float], folds: int = 3, buckets: int = BUCKETS) -> Tuning:
     """Choose among L2 strengths by cross-validation. A hash of ``example_id`` deals the folds."""
     fold = F.pmod(F.xxhash64("example_id"), F.lit(folds)).cast("int").alias("_fold")
-    with _featurized(examples.select("comment", "label", fold), buckets) as (features, vectorizer, count):
+    with _featurized(examples.select("comment", "label", fold), buckets) as (features, assemble, count):
         estimator = classifier(strengths[0])
         validated = CrossValidator(
             estimator=estimator,
@@ -110,7 +112,28 @@ def tune(examples: DataFrame, strengths: Sequence[float], folds: int = 3, bucket
             parallelism=len(strengths),
         ).fit(features.select("_features", "_class", "_fold"))
     accuracies = [float(accuracy) for accuracy in validated.avgMetrics]
-    return Tuning(_assemble(vectorizer, validated.bestModel), count, accuracies)
+    return Tuning(assemble(validated.bestModel), count, accuracies)
+
+
+def with_buckets(rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Add ``_buckets``: the features that the terms of ``comment`` are hashed to. There is always at least one."""
+    hashed = PipelineModel(_text_stages(buckets)).transform(rows)
+    return hashed.withColumn("_buckets", F.unwrap_udt("_features")["indices"]).drop("_terms", "_features")
+
+
+def from_weights(weights: np.ndarray, intercepts: Sequence[float] = (0.0,) * len(LABELS)) -> PipelineModel:
+    """The model that has these weights, in a row for each bucket and a column for each label."""
+    bucket, label = np.nonzero(weights)
+    starts = np.searchsorted(bucket, np.arange(len(weights) + 1))
+    # Stored by bucket, so that a prediction visits only the weights of its own terms.
+    matrix = SparseMatrix(len(LABELS), len(weights), starts, label, weights[bucket, label])
+    estimator = classifier(0.0)
+    # MLlib offers no constructor in Python.
+    arguments = estimator.uid, matrix, DenseVector(intercepts), len(LABELS), True
+    java_model = estimator._new_java_obj("org.apache.spark.ml.classification.LogisticRegressionModel", *arguments)
+    fitted = LogisticRegressionModel(java_model)
+    names = IndexToString(inputCol="_choice", outputCol="predicted", labels=list(LABELS))
+    return PipelineModel([*_text_stages(len(weights)), estimator._copyValues(fitted), names])
 
 
 def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -175,17 +198,28 @@ def class_index() -> Column:
 
 
 @contextmanager
-def _featurized(examples: DataFrame, buckets: int) -> Iterator[tuple[DataFrame, HashingTF, int]]:
-    """The examples as ``_features`` and ``_class``, with their vectorizer and their number."""
-    vectorizer = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=buckets, binary=True)
-    terms = SQLTransformer(statement=_TERMS).transform(spread(examples)).select("*", class_index())
-    with cached(terms.drop("comment", "label")) as kept:
+def _featurized(
+    examples: DataFrame, buckets: int
+) -> Iterator[tuple[DataFrame, Callable[[LogisticRegressionModel], PipelineModel], int]]:
+    """The examples as ``_features`` and ``_class``, what makes a whole model of a fit to them, and their number.
+
+    Only the buckets that occur are fitted. The weights of the others would stay zero anyway.
+    """
+    hashed = with_buckets(spread(examples), buckets).withColumn("_buckets", F.col("_buckets").cast("array<string>"))
+    with cached(hashed.select("*", class_index()).drop("comment", "label")) as kept:
         count = kept.count()
         if count == 0:
             raise ValueError("there are no usable examples to train on")
-        yield vectorizer.transform(packed(kept, count)), vectorizer, count
+        occurring = CountVectorizer(inputCol="_buckets", outputCol="_features", vocabSize=buckets).fit(kept)
 
+        def assemble(fitted: LogisticRegressionModel) -> PipelineModel:
+            weights = np.zeros((buckets, len(LABELS)))
+            weights[np.array(occurring.vocabulary, int)] = fitted.coefficientMatrix.toArray().T
+            return from_weights(weights, fitted.interceptVector.toArray())
 
-def _assemble(vectorizer: HashingTF, fitted: LogisticRegressionModel) -> PipelineModel:
-    names = IndexToString(inputCol="_choice", outputCol="predicted", labels=list(LABELS))
-    return PipelineModel([SQLTransformer(statement=_TERMS), vectorizer, fitted, names])
+        yield occurring.transform(packed(kept, count)), assemble, count
+
+
+def _text_stages(buckets: int) -> list[SQLTransformer | HashingTF]:
+    vectorizer = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=buckets, binary=True)
+    return [SQLTransformer(statement=_TERMS), vectorizer]
