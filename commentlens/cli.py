@@ -11,7 +11,7 @@ import signal
 import threading
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import Any
 from urllib.parse import parse_qsl, urlsplit
@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.ml import evaluation, language, sentiment, translation
+from commentlens.ml.alignment import ALIGNMENT_BAND
 from commentlens.ml.exchange import export_model, load_model
+from commentlens.ml.online import LearningModel
 from commentlens.operators.enrichment import Plugins
 from commentlens.operators.messages import decode_enriched
 from commentlens.operators.scoring import Scorer, with_outcome
@@ -30,18 +32,22 @@ from commentlens.plans.catalog import named_queries
 from commentlens.session import build_session, materialize
 from commentlens.sources import schemas
 from commentlens.sources.commits import Commit, Sink
+from commentlens.sources.csv_files import CsvFiles
 from commentlens.sources.data_folder import DataFolder
 from commentlens.sources.files import read_files, stream_files
-from commentlens.sources.labelled_csv import read_labelled_csv, stream_labelled_csv
 from commentlens.sources.starter import write_starter_vocabulary
 from commentlens.sources.tables import ConnectorTable, Console, KeyedTable
 from commentlens.sources.topics import FolderTopic, KafkaTopic, Topic
-from commentlens.stores import tables
+from commentlens.stores import datasets, tables
 from commentlens.stores.dashboard import VIEWS, Dashboard
+from commentlens.stores.deliveries import DeliveryLedger
 from commentlens.stores.memo import TranslationMemo
 from commentlens.stores.threads import ThreadStore
-from commentlens.streaming import chains, ingest, monitors, stages
-from commentlens.streaming.runner import DEFAULT_INTERVAL, Job, Schedule
+from commentlens.streaming import chains, ingest, learning, monitors, stages
+from commentlens.streaming.live_dashboard import HORIZON, LiveDashboard
+from commentlens.streaming.logged import LoggedTable
+from commentlens.streaming.reconciliation import DEADLINE, Reconciliation
+from commentlens.streaming.runner import DEFAULT_INTERVAL, DISORDER, Job, Schedule
 
 
 def _instant(text: str) -> datetime:
@@ -49,6 +55,13 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _duration(text: str) -> timedelta:
+    units = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+    if text[-1:] not in units:
+        raise ValueError(text)
+    return timedelta(**{units[text[-1]]: float(text[:-1])})
+
+
 def _function(name: str) -> Callable[..., Any]:
     module, _, attribute = name.partition(":")
     return getattr(importlib.import_module(module), attribute)
@@ -77,6 +90,8 @@ _TABLES = {
     "current-results": tables.current_results_table,
     "threads": ThreadStore,
     "leaderboard": monitors.CategoryLeaderboard,
+    "deliveries": DeliveryLedger,
+    "reconciliation": Reconciliation,
     **_MONITORS,
 }
 
@@ -89,7 +104,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "vocabulary": {"help": "folder of emoji_names, language_words, glossary and lexicon"},
     "pages": {"help": "folder in which pages of the comment service land"},
     "page_format": {"help": "format of the landed pages", "choices": ["parquet", "json"]},
-    "files": {"help": "folder in which CSV files arrive"},
+    "files": {"help": "a CSV file, or a folder in which such files arrive"},
+    "file": {"help": "new CSV file to write"},
+    "dataset": {"help": "the files have the four fields of export-dataset", "action": "store_true"},
     "comments": {"help": "Parquet table of landed comments"},
     "results": {"help": "Parquet write log of the results"},
     "videos": {"help": "Parquet table of videos"},
@@ -106,6 +123,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "scorer": {"help": "label with MODULE:FUNCTION instead of the lexicon", "type": _function},
     "translator": {"help": "folder of an exported translator, to use instead of the glossary"},
     "pairs": {"help": "Parquet table of comments with their English translations"},
+    "band": {"help": "words from the diagonal within which pairs are aligned; 0 for no limit", "type": int},
     "max_languages": {"help": "most languages that the detector may have", "type": int},
     "log": {"help": "folder of a write log that also gets every result"},
     "by_time": {"help": "a comment's last stored write is current, as in a log of pages", "action": "store_true"},
@@ -118,6 +136,14 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "holding": {"help": "what the table holds, or a dashboard view", "choices": [*_TABLES, *VIEWS, "classified"]},
     "since": {"help": "take only writes stored at or after this time", "type": _instant},
     "cutoff": {"help": "take only writes stored before this time", "type": _instant},
+    "logged": {"help": "write the folder through Spark's commit log, and record each batch", "action": "store_true"},
+    "preprocessed": {"help": "topic of enriched messages: a folder, or kafka://HOST:PORT/NAME"},
+    "ledger": {"help": "folder of the record of deliveries"},
+    "run": {"help": "number under which deliveries are recorded; keep it when restarting after a crash", "type": int},
+    "deadline": {"help": "time within which a message needs an outcome, such as 90m", "type": _duration},
+    "disorder": {"help": "how far a stream may depart from time order, such as 10m", "type": _duration},
+    "complete_until": {"help": "settle deadlines up to this time, although a stream is silent", "type": _instant},
+    "revisable_for": {"help": "time after posting in which a comment can be revised, such as 48h", "type": _duration},
     "name": {"help": "the query, as listed by the queries command"},
     "data": {"help": "folder of the input tables"},
     "output": {"help": "new folder to write to"},
@@ -141,11 +167,26 @@ def ingest_pages(
 
 
 def ingest_csv(
-    spark: SparkSession, schedule: Schedule, files: str, topic: str, quarantine: str
+    spark: SparkSession, schedule: Schedule, files: str, topic: str, quarantine: str, dataset: bool = False
 ) -> Job:
-    """Publish the labelled comments in arriving CSV files to a topic."""
-    records, set_aside = stream_labelled_csv(spark, files), tables.quarantine_table(spark, quarantine)
-    return ingest.start_csv_ingest(records, open_topic(spark, topic), set_aside, schedule)
+    """Publish the labelled comments in a CSV file of any size, or in arriving files, to a topic."""
+    source = CsvFiles(spark, files, schemas.DATASET_RECORD if dataset else schemas.LABELLED_RECORD)
+    set_aside = tables.quarantine_table(spark, quarantine)
+    return ingest.start_csv_ingest(source, open_topic(spark, topic), set_aside, schedule)
+
+
+def export_dataset(
+    spark: SparkSession,
+    comments: str,
+    vocabulary: str,
+    file: str,
+    detector: str | None = None,
+    translator: str | None = None,
+) -> Mapping[str, int]:
+    """Enrich and label a table of comments, and write them as one CSV file, ordered by id."""
+    rows, words = read_files(spark, comments, schemas.VIDEO_COMMENT), _vocabulary(spark, vocabulary)
+    plugins = _plugins(spark, detector=detector, translator=translator)
+    return {"records": datasets.export_dataset(rows, words, file, plugins)}
 
 
 def publish(
@@ -162,10 +203,10 @@ def publish(
     return ingest.publish_comments(rows, open_topic(spark, topic), set_aside, Commit(load), max_bytes)
 
 
-def deduplicate(spark: SparkSession, schedule: Schedule, source: str, topic: str) -> Job:
+def deduplicate(spark: SparkSession, schedule: Schedule, source: str, topic: str, logged: bool = False) -> Job:
     """Pass a topic on without its re-sent messages."""
     messages = open_topic(spark, source).stream()
-    return stages.start_deduplication(messages, open_topic(spark, topic), schedule)
+    return stages.start_deduplication(messages, (LoggedTable if logged else open_topic)(spark, topic), schedule)
 
 
 def enrich(
@@ -210,6 +251,27 @@ def enrich_table(
     return written.agg(F.count_if(is_kept).alias("enriched"), F.count_if(~is_kept).alias("rejected")).first().asDict()
 
 
+def translate(
+    spark: SparkSession,
+    schedule: Schedule,
+    source: str,
+    vocabulary: str,
+    translator: str,
+    memo: str,
+    topic: str,
+    quarantine: str,
+) -> Job:
+    """Translate a topic of comments with a given language into English, each distinct text only once."""
+    return stages.start_translation(
+        open_topic(spark, source).stream(),
+        _vocabulary(spark, vocabulary).emoji,
+        TranslationMemo(spark, memo, translation.LearntTranslator(spark, translator)),
+        open_topic(spark, topic),
+        tables.quarantine_table(spark, quarantine),
+        schedule,
+    )
+
+
 def score(
     spark: SparkSession,
     schedule: Schedule,
@@ -219,11 +281,16 @@ def score(
     scorer: Scorer | None = None,
     tap: Sequence[str] | None = None,
     tap_rows: int = Console.max_rows,
+    logged: bool = False,
 ) -> Job:
     """Label the preprocessed topic into the results topic, with the lexicon or with your own scorer."""
     if bool(vocabulary) == bool(scorer) or scorer and tap:
         raise SystemExit("give either --vocabulary, with any taps, or --scorer")
-    enriched, results = open_topic(spark, source).stream(), open_topic(spark, topic)
+    if logged and (scorer or tap):
+        raise SystemExit("--logged goes with neither --scorer nor --tap")
+    enriched, results = open_topic(spark, source).stream(), (LoggedTable if logged else open_topic)(spark, topic)
+    if logged:
+        return stages.start_logged_scoring(enriched, _vocabulary(spark, vocabulary).lexicon, results, schedule)
     if scorer:
         return stages.start_custom_scoring(enriched, scorer, results, schedule)
     taps = {name: Console(name, tap_rows) for name in tap or ()}
@@ -295,6 +362,50 @@ def upsert(
     )
 
 
+def relay(
+    spark: SparkSession,
+    schedule: Schedule,
+    source: str,
+    vocabulary: str,
+    preprocessed: str,
+    topic: str,
+    table: str,
+    quarantine: str,
+    ledger: str,
+    run: int = 1,
+    detector: str | None = None,
+    translator: str | None = None,
+) -> list[Job]:
+    """Enrich, score and store the raw topic as three linked jobs, with a lasting record of their deliveries."""
+    jobs = chains.Relay(
+        *(open_topic(spark, location) for location in (source, preprocessed, topic)),
+        tables.scored_messages_table(spark, table),
+        tables.quarantine_table(spark, quarantine),
+        DeliveryLedger(spark, ledger),
+    )
+    plugins = _plugins(spark, detector=detector, translator=translator)
+    return jobs.start(_vocabulary(spark, vocabulary), run, schedule, plugins)
+
+
+def reconcile(
+    spark: SparkSession,
+    schedule: Schedule,
+    source: str,
+    preprocessed: str,
+    quarantine: str,
+    table: str,
+    deadline: timedelta = DEADLINE,
+    disorder: timedelta = DISORDER,
+    complete_until: datetime | None = None,
+) -> Job:
+    """Report each raw message as published, quarantined or overdue, going by when each was written."""
+    report = Reconciliation(spark, table, deadline, disorder)
+    if complete_until:
+        report.advance_to(complete_until)
+    followed = open_topic(spark, source), open_topic(spark, preprocessed), tables.quarantine_table(spark, quarantine)
+    return report.start(*(place.arrivals() for place in followed), schedule)
+
+
 def chain(
     spark: SparkSession,
     schedule: Schedule,
@@ -349,7 +460,7 @@ def csv_to_results(
 ) -> list[Job]:
     """Classify the comments in arriving CSV files with an exported model, into a connector's table."""
     sink = _connector_table("classified", connector, table, option)
-    return chains.start_model_chain(stream_labelled_csv(spark, files), load_model(model), folder, sink, schedule)
+    return chains.start_model_chain(CsvFiles(spark, files), load_model(model), folder, sink, schedule)
 
 
 def monitor(spark: SparkSession, schedule: Schedule, kind: str, source: str, table: str) -> Job:
@@ -397,6 +508,21 @@ def dashboard(
     return {"changed": changed}
 
 
+def live_dashboard(
+    spark: SparkSession,
+    schedule: Schedule,
+    results: str,
+    videos: str,
+    table: str,
+    revisable_for: timedelta = HORIZON,
+    disorder: timedelta = DISORDER,
+) -> Job:
+    """Keep the three views live on a stream of result writes, remembering only comments that can be revised."""
+    writes = stream_files(spark, results, schemas.RESULT_WRITE)
+    listed = read_files(spark, videos, schemas.TABLES["videos"])
+    return LiveDashboard(spark, table, revisable_for, disorder).start(writes, listed, schedule)
+
+
 def merge_threads(
     spark: SparkSession, pages: str, table: str, page_format: str = "parquet"
 ) -> Mapping[str, int]:
@@ -434,7 +560,7 @@ def compact(spark: SparkSession, holding: str, table: str) -> Mapping[str, list[
 def train(spark: SparkSession, examples: str, model: str, csv: bool = False) -> Mapping[str, Any]:
     """Train the sentiment model on labelled comments, export it, and test the export."""
     if csv:
-        rows = read_labelled_csv(spark, examples).withColumn("is_test", F.lit(False))
+        rows = CsvFiles(spark, examples).read().withColumn("is_test", F.lit(False))
     else:
         rows = read_files(spark, examples, schemas.TABLES["labelled_comments"])
     counts = sentiment.audit_labels(rows)
@@ -443,6 +569,20 @@ def train(spark: SparkSession, examples: str, model: str, csv: bool = False) ->
     return {**counts, "held_out_accuracy": evaluation.accuracy(held_out)}
 
 
+def learn(spark: SparkSession, schedule: Schedule, source: str, folder: str, quarantine: str) -> Job:
+    """Keep the sentiment model learning from a topic of labelled comments; each run saves FOLDER/versions/N."""
+    messages, set_aside = open_topic(spark, source).stream(), tables.quarantine_table(spark, quarantine)
+    return learning.start_learning(messages, LearningModel(spark, folder), set_aside, schedule)
+
+
+def compare_versions(spark: SparkSession, folder: str, examples: str) -> Mapping[str, Any]:
+    """Test every version that learning has saved on the held-out examples."""
+    held_out = sentiment.held_out_set(read_files(spark, examples, schemas.TABLES["labelled_comments"]))
+    versions = learning.predict_by_version(held_out, LearningModel(spark, folder)).groupBy("version", "n_learnt")
+    scores = versions.agg(F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy"))
+    return {"versions": [row.asDict() for row in sorted(scores.collect())]}
+
+
 def train_detector(
     spark: SparkSession, examples: str, model: str, max_languages: int = language.MAX_LANGUAGES
 ) -> Mapping[str, Any]:
@@ -453,13 +593,15 @@ def train_detector(
     return {"held_out_accuracy": evaluation.accuracy(held_out, "language")}
 
 
-def train_translator(spark: SparkSession, pairs: str, vocabulary: str, model: str) -> Mapping[str, Any]:
+def train_translator(
+    spark: SparkSession, pairs: str, vocabulary: str, model: str, band: int = ALIGNMENT_BAND
+) -> Mapping[str, Any]:
     """Learn a translator from hand-translated comments, export it, and score the export per language."""
     words, rows = DataFolder(spark, vocabulary), read_files(spark, pairs, schemas.TABLES["translation_pairs"])
     usable = translation.usable_pairs(rows, words.vocabulary.emoji)
-    phrases = translation.train_translator(usable.where("NOT is_test"), words.table("glossary"))
-    translation.export_translator(phrases, model)
-    held_out = translation.with_learnt_translation(usable.where("is_test"), translation.load_translator(spark, model))
+    learnt = translation.train_translator(usable.where("NOT is_test"), words.table("glossary"), band=band or None)
+    translation.export_translator(learnt, model)
+    held_out = translation.LearntTranslator(spark, model)(usable.where("is_test"))
     return {"held_out_scores": dict(translation.bigram_scores(held_out).drop("bigrams").collect())}
 
 
@@ -485,24 +627,31 @@ def queries() -> None:
 COMMANDS = (
     ingest_pages,
     ingest_csv,
+    export_dataset,
     publish,
     deduplicate,
     enrich,
     enrich_table,
+    translate,
     score,
     classify,
     store,
     upsert,
+    relay,
+    reconcile,
     chain,
     pages_to_dashboard,
     csv_to_results,
     monitor,
     leaderboard,
     dashboard,
+    live_dashboard,
     merge_threads,
     show,
     compact,
     train,
+    learn,
+    compare_versions,
     train_detector,
     train_translator,
     starter_vocabulary,
@@ -612,13 +761,13 @@ def _plugins(
 ) -> Plugins:
     if backend and translator or memo and not (backend or translator):
         raise SystemExit("give --backend or --translator, not both; --memo needs one of them")
-    translate = partial(with_backend_translation, backend=backend) if backend else None
+    to_english = partial(with_backend_translation, backend=backend) if backend else None
     if translator:
-        translate = partial(translation.with_learnt_translation, phrases=translation.load_translator(spark, translator))
+        to_english = translation.LearntTranslator(spark, translator)
     return Plugins(
-        translate,
+        to_english,
         partial(language.with_fallback, detector=load_model(detector)) if detector else None,
-        TranslationMemo(spark, memo, translate).for_batches() if memo else None,
+        TranslationMemo(spark, memo, to_english).for_batches() if memo else None,
     )
 
 
