@@ -1,71 +1,98 @@
 """Exact top-k search by inner product with vector-approximation files (Weber, Schek and Blott, 1998).
 
-Each component is reduced to the number of its cell, a few bits. The cells alone bound every vector's distance
-(its negated score) from both sides. Exact vectors are then read in the order of their lower bounds, until the
-next bound lies beyond the k-th distance found.
+Each component is reduced to the number of its cell, a few bits, and the cells are written once, in pages. They alone
+bound every vector's distance (its negated score) from both sides. For a block of queries, one scan of the pages
+finds the distance within which each query is certain of k results, and a second keeps the vectors that may lie
+within it. Only those are fetched. They are read in the order of their lower bounds, until the next bound lies
+beyond the k-th distance found. No pair of a query and a vector is shuffled unless it is among a page's k best.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.llm.vector_tiles import BLOCK_QUERIES, SHARD_VECTORS, Tiling, Vectors, best_first, finite_vectors
+from commentlens.llm.vector_tiles import SHARD_VECTORS, Vectors, best_first, finite_vectors
+from commentlens.llm.workers import in_small_batches
+from commentlens.operators.common import MAX_BROADCAST_BYTES, top_per_group
+from commentlens.session import materialize
 
 SCALE = 1024
 CELL_BITS = 6
 
-# Two vectors whose squared lengths stay below this have an inner product that fits 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
-
 _QUERIES_PER_SCAN = 128
-
-
-class ApproximationFile:
-    """The cell numbers of integer vectors. The cells of a dimension hold equally many of its values."""
-
-    def __init__(self, vectors: Vectors, cell_bits: int = CELL_BITS) -> None:
-        self._vectors, self.reads = vectors, 0
-        count, width = vectors.values.shape
-        ordered = np.sort(vectors.values, axis=0)
-        self._marks = ordered[np.linspace(0, count - 1, (1 << cell_bits) + 1).astype(int)]
-        inner = self._marks[1:-1]
-        cells = [np.searchsorted(inner[:, axis], vectors.values[:, axis], "right") for axis in range(width)]
-        self.cells = np.column_stack(cells).astype(np.min_scalar_type(len(inner)))
-
-    def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, a lower and an upper bound of its distance to every vector."""
-        low = np.take_along_axis(self._marks[:-1], self.cells, 0).astype(float)
-        high = np.take_along_axis(self._marks[1:], self.cells, 0).astype(float)
+_PAGE = "page bigint, ids binary, marks binary, cells binary"
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
+_OVERFLOW = "one of the highest scores does not fit 64 bits"
+
+
+@dataclass(frozen=True)
+class Page:
+    """The ``cells`` of some vectors. ``marks`` are the cells' edges, which divide each dimension's values evenly."""
+
+    ids: np.ndarray
+    marks: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: Vectors, scale: int) -> Page:
+        """Approximate the vectors, after each component x became ``floor(scale * x)``."""
+        values = np.floor(scale * vectors.values)
+        marks = np.sort(values, axis=0)[np.linspace(0, len(values) - 1, (1 << CELL_BITS) + 1).astype(int)]
+        cells = [np.searchsorted(edges[1:-1], column, "right") for edges, column in zip(marks.T, values.T)]
+        return cls(vectors.ids, marks, np.column_stack(cells).astype(np.uint8))
+
+    @classmethod
+    def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Page]]:
+        """The number and the page of each stored row."""
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            ids, cells = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["cells"], np.uint8)
+            marks = np.frombuffer(row["marks"]).reshape((1 << CELL_BITS) + 1, -1)
+            yield row["page"], cls(ids, marks, cells.reshape(len(ids), -1))
+
+    def stored(self, number: int) -> pa.RecordBatch:
+        """The page as one row."""
+        return pa.record_batch({"page": [number], **{name: [part.tobytes()] for name, part in vars(self).items()}})
+
+    def bounds(self, queries: Vectors, scale: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, a lower and an upper bound of its distance to every vector; NaN for its own id."""
+        low, high = (np.take_along_axis(edges, self.cells, 0) for edges in (self.marks[:-1], self.marks[1:]))
         # The radius is widened by more than doubles can be off.
         centre, radius = (low + high) / 2, (high - low) / 2 + 1e-12 * np.maximum(-low, high)
-        for first in range(0, len(queries), _QUERIES_PER_SCAN):
-            some = queries[first : first + _QUERIES_PER_SCAN].astype(float)
-            for distance, slack in zip(-some @ centre.T, np.abs(some) @ radius.T):
+        for first in range(0, len(queries.ids), _QUERIES_PER_SCAN):
+            some = np.floor(scale * queries.values[first : first + _QUERIES_PER_SCAN])
+            for own_id, distance, slack in zip(queries.ids[first:], -some @ centre.T, np.abs(some) @ radius.T):
+                unbounded = ~np.isfinite(distance + slack)
+                distance[unbounded], slack[unbounded] = 0, np.inf
+                distance[self.ids == own_id] = np.nan
                 yield distance - slack, distance + slack
 
-    def search(self, queries: Vectors, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places and scores of each query's ``k`` best, without the vector of its own id."""
-        ids, values = self._vectors.ids, self._vectors.values
-        for own_id, query, (lower, upper) in zip(queries.ids, queries.values, self.bounds(queries.values)):
-            others = ids != own_id
-            certain = np.partition(upper[others], k - 1)[k - 1] if others.sum() > k else np.inf
-            waiting = np.flatnonzero(others & (lower <= certain))
-            waiting = waiting[np.argsort(lower[waiting], kind="stable")]
-            places, scores, step = waiting[:0], np.empty(0, np.int64), k
-            while len(waiting):
-                read, waiting = waiting[:step], waiting[step:]
-                self.reads += len(read)
-                places, scores = np.concatenate([places, read]), np.concatenate([scores, values[read] @ query])
-                best = best_first(ids[places], scores, k)
-                places, scores, step = places[best], scores[best], 2 * step
-                if len(places) == k:
-                    waiting = waiting[: np.searchsorted(lower[waiting], -float(scores[-1]), "right")]
-            yield places, scores
+
+def read_until_certain(
+    query: np.ndarray, exact: Vectors, lower: np.ndarray, reach: float, k: int, scale: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ids and scores of the ``k`` best vectors whose ``lower`` bound is within ``reach``, and how many were read."""
+    waiting = np.flatnonzero(lower <= reach)
+    waiting = waiting[np.argsort(lower[waiting], kind="stable")]
+    ids, scores, reads = exact.ids[:0], np.empty(0, np.int64), 0
+    while len(waiting):
+        read, waiting = np.split(waiting, [max(k, reads)])
+        ids = np.concatenate([ids, exact.ids[read]])
+        scores = np.concatenate([scores, _scores(exact.values[read], query, scale)])
+        best = best_first(ids, scores, k)
+        ids, scores, reads = ids[best], scores[best], reads + len(read)
+        if len(ids) == k:
+            waiting = waiting[: np.searchsorted(lower[waiting], -scores[-1], "right")]
+    return ids, scores, reads
 
 
 def exact_top_k(
@@ -73,22 +100,105 @@ def exact_top_k(
     queries: DataFrame,
     k: int,
     scale: int = SCALE,
-    shard_vectors: int = SHARD_VECTORS,
-    block_queries: int = BLOCK_QUERIES,
+    page_vectors: int = SHARD_VECTORS,
+    block_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each query's ``k`` highest integer inner products, after each component x became ``floor(scale * x)``.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``, ``rank`` (from
     1), ``vec_id`` and ``score``: all candidates if there are fewer, ties to the smaller id, never the query's own
-    id. Rows with a null id or vector, or with a null or non-finite component, take no part; nor do vectors
-    too long for a score to fit 64 bits. Shorter vectors are padded with zeros, and of rows that share an id
-    the greatest vector counts. If either input is empty, so is the result.
-    """
+    id. Rows with a null id or vector, or with a null or non-finite component, take no part. All others do, however
+    large, and it is an error only if a score to be returned does not fit 64 bits. Shorter vectors are padded with
+    zeros, and of rows that share an id the greatest vector counts. If either input is empty, so is the result.
 
-    def integers(rows: DataFrame) -> DataFrame:
-        squared = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x.cast("double") * scale, 2))
-        fitting = finite_vectors(rows).where(squared < _MAX_SQUARED_LENGTH)
-        return fitting.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)))
-
-    tiling = Tiling(integers(vectors), integers(queries), shard_vectors, block_queries)
-    return tiling.nearest(lambda block, shard: ApproximationFile(shard).search(block, k), k, pa.int64())
+    Queries are broadcast in blocks of about ``block_bytes``, one block after another.
+    """
+    (vectors, count, width), (queries, query_count, query_width) = _distinct(vectors), _distinct(queries)
+    width = max(width, query_width, 1)
+    vectors = vectors.withColumn("page", _one_of(math.ceil(count / page_vectors)))
+    pages = _write_pages(vectors, width, scale)
+
+    def search(block: DataFrame) -> DataFrame:
+        asked = vectors.sparkSession.sparkContext.broadcast(Vectors.of(block.toArrow(), width))
+        reaches = vectors.sparkSession.sparkContext.broadcast(_certain_distances(pages, asked, k, scale))
+        best = top_per_group(_refine(pages, vectors, asked, reaches, k, scale), ["query_id"], order, k)
+        answers = materialize(best.select("query_id", "rank", "vec_id", fitting.alias("score")), "nearest")
+        asked.destroy()
+        reaches.destroy()
+        return answers
+
+    order, fitting = [F.desc("score"), "vec_id"], F.coalesce("score", F.raise_error(_OVERFLOW))
+    blocks = max(1, math.ceil(query_count * 8 * (width + 1) / block_bytes))
+    return reduce(DataFrame.union, (search(queries.where(_one_of(blocks) == block)) for block in range(blocks)))
+
+
+def _distinct(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """One usable vector per id, their number and their greatest width."""
+    greatest = materialize(finite_vectors(rows).groupBy("vec_id").agg(F.max("embedding").alias("embedding")), "vectors")
+    count, width = greatest.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    return greatest.withColumn("embedding", F.col("embedding").cast("array<double>")), count, width or 0
+
+
+def _one_of(count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(max(count, 1)))
+
+
+def _write_pages(vectors: DataFrame, width: int, scale: int) -> DataFrame:
+    def approximate(rows: pa.Table) -> pa.Table:
+        return pa.table(Page.of(Vectors.of(rows, width), scale).stored(rows["page"][0].as_py()))
+
+    return in_small_batches(materialize(vectors.groupBy("page").applyInArrow(approximate, _PAGE), "approximations"))
+
+
+def _certain_distances(pages: DataFrame, asked: Broadcast, k: int, scale: int) -> np.ndarray:
+    """Each query's k-th smallest upper bound; infinite if it has fewer candidates."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.full((len(asked.value.ids), k), np.inf)
+        for _, page in Page.read(batches):
+            for known, (_, upper) in zip(least, page.bounds(asked.value, scale)):
+                known[:] = np.partition(np.append(known, upper[upper < known[-1]]), k - 1)[:k]
+        yield pa.record_batch({"place": np.repeat(np.arange(len(least)), k), "upper": least.ravel()})
+
+    ranked = top_per_group(pages.mapInArrow(scan, "place bigint, upper double"), ["place"], ["upper"], k)
+    kth, distances = ranked.where(F.col("rank") == k).toArrow(), np.full(len(asked.value.ids), np.inf)
+    distances[kth["place"].to_numpy()] = kth["upper"].to_numpy()
+    return distances
+
+
+def _refine(pages: DataFrame, vectors: DataFrame, asked: Broadcast, reaches: Broadcast, k: int, scale: int) -> DataFrame:
+    """Each page's best for each query. A score too low for 64 bits is null."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, page in Page.read(batches):
+            survives = np.zeros(len(page.ids), bool)
+            for reach, (lower, _) in zip(reaches.value, page.bounds(asked.value, scale)):
+                survives |= lower <= reach
+            if survives.any():
+                thinned = Page(page.ids[survives], page.marks, page.cells[survives])
+                yield thinned.stored(number).append_column("wanted", pa.array([thinned.ids]))
+
+    def read(thinned: pa.Table, fetched: pa.Table) -> pa.Table:
+        [(_, page)], queries, found = Page.read(thinned.to_batches()), asked.value, []
+        exact = Vectors.of(fetched, queries.values.shape[1])
+        for place, (lower, _) in enumerate(page.bounds(queries, scale)):
+            ids, scores, _ = read_until_certain(queries.values[place], exact, lower, reaches.value[place], k, scale)
+            if scores.max(initial=0) >= 1 << 63:
+                raise OverflowError(_OVERFLOW)
+            found += [(queries.ids[place], n, score if score >= -1 << 63 else None) for n, score in zip(ids, scores)]
+        return pa.table([pa.array(column, pa.int64()) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+    survivors = materialize(pages.mapInArrow(thin, f"{_PAGE}, wanted array<bigint>"), "survivors")
+    needed = vectors.join(survivors.select(F.explode("wanted").alias("vec_id")), "vec_id", "left_semi")
+    return survivors.drop("wanted").groupBy("page").cogroup(needed.groupBy("page")).applyInArrow(read, _FOUND)
+
+
+def _scores(vectors: np.ndarray, query: np.ndarray, scale: int) -> np.ndarray:
+    """Exact scores: in 64 bits where no sum can overflow, and otherwise in Python's integers."""
+    both = np.vstack([query, vectors])
+    scaled = np.floor(scale * both)
+    if np.abs(scaled).max() < math.sqrt(2**62 / len(query)):
+        integers = scaled.astype(np.int64)
+    else:
+        integers = np.frompyfunc(lambda x: math.floor(scale * Fraction(x)), 1, 1)(both)
+    return integers[1:] @ integers[0]

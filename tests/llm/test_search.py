@@ -10,7 +10,7 @@ import pytest
 
 from commentlens.llm import queries, queries_sql
 from commentlens.llm.approximate_search import CrossPolytopeSearch, approximate_top_k, hadamard
-from commentlens.llm.exact_search import ApproximationFile, exact_top_k
+from commentlens.llm.exact_search import Page, exact_top_k, read_until_certain
 from commentlens.llm.vector_tiles import Vectors
 from tests.llm.corpus import embeddings, run_sql, with_clashes
 
@@ -35,26 +35,33 @@ def test_exact_search_in_many_tiles_with_ties(spark):
     vectors = (chance.normal(size=(900, 7)) * chance.choice([0, 0.01, 1, 300], (900, 1))).astype(np.float32)
     vectors[::3] = vectors[1]
     table = with_clashes(embeddings(spark, [*vectors, *UNUSABLE]), "score", "rank", "block")
-    found = exact_top_k(table, table.where("vec_id % 10 = 0"), 10, shard_vectors=200, block_queries=40)
+    found = exact_top_k(table, table.where("vec_id % 10 = 0"), 10, page_vectors=200, block_bytes=3_000)
     assert sorted(found.collect()) == brute_force(
         np.floor(1024 * vectors.astype(float)).astype(int), range(0, 900, 10), 10
     )
 
 
 def test_the_bounds_hold_and_spare_most_reads():
-    values = np.floor(1024 * np.random.default_rng(2).normal(size=(5000, 32))).astype(np.int64)
-    file, asked = ApproximationFile(Vectors(np.arange(5000), values)), Vectors(np.arange(20), values[:20])
-    for query, (lower, upper) in zip(asked.values, file.bounds(asked.values)):
-        assert (lower <= -values @ query).all() and (-values @ query <= upper).all()
-    assert len(list(file.search(asked, 10))) == 20 and file.reads < 0.1 * 20 * 5000
-
-
-def test_exact_search_on_odd_rows(spark):
-    vectors = [[1.0, 2.0], [1.0], [1.0], [0.5], [], [1e30, 0.0], [9.0, 9.0], *UNUSABLE]
-    table = embeddings(spark, vectors, [0, 1, 1, 1, 2, 3, None, 4, 5, 6, 7])
-    assert sorted(
-        exact_top_k(table, table.where("vec_id in (0, 3, 4, 5)"), 10).collect()
-    ) == [(0, 1, 1, 1024**2), (0, 2, 2, 0)]
+    exact = Vectors(np.arange(5000), np.random.default_rng(2).normal(size=(5000, 32)))
+    [(_, page)], integers = Page.read([Page.of(exact, 1024).stored(0)]), np.floor(1024 * exact.values)
+    for own, (lower, upper) in enumerate(page.bounds(Vectors(exact.ids[:20], exact.values[:20]), 1024)):
+        distances = -integers @ integers[own]
+        assert ((lower <= distances) & (distances <= upper) == (exact.ids != own)).all()
+        assert read_until_certain(exact.values[own], exact, lower, np.inf, 10, 1024)[2] < 0.1 * 5000
+
+
+def test_exact_search_on_odd_and_very_large_rows(spark):
+    vectors = [[1.0, 0.0], [1.0], [1.0], [0.5], [], [4e6, 1e30], [-1e30], [9.0, 9.0], *UNUSABLE]
+    table = embeddings(spark, vectors, [0, 1, 1, 1, 2, 3, 4, None, 5, 6, 7, 8])
+    found = exact_top_k(table, table.where("vec_id in (0, 5, 6)"), 3)
+    assert sorted(found.collect()) == [(0, 1, 3, 4_000_000 * 1024**2), (0, 2, 1, 1024**2), (0, 3, 2, 0)]
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30])
+def test_a_result_that_does_not_fit_is_an_error(spark, component):
+    table = embeddings(spark, [[1.0], [component]])
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        exact_top_k(table, table.where("vec_id = 0"), 10)
 
 
 def test_the_exact_query_matches_its_statement(spark, sample_dir):
