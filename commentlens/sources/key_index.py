@@ -16,8 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.operators.common import cached
-from commentlens.session import apply_defaults
+from commentlens.session import apply_defaults, materialize
 from commentlens.sources.commits import CommitFolder
 from commentlens.sources.files import read_files
 
@@ -64,12 +63,12 @@ class KeyIndex:
 
     def publish(self, rows: DataFrame, name: str) -> int:
         """Write the rows as the subfolder ``name``, and return their number."""
-        with cached(rows.withColumn(_HASH, F.xxhash64(*self._key))) as hashed:
-            bits = max(math.ceil(hashed.count() / PARTITION_ROWS) - 1, 0).bit_length()
-            prefix = F.col(_HASH).bitwiseAND(-1 << 64 - bits) if bits else F.lit(-1 << 63)
-            dealt = hashed.withColumn(_PARTITION, prefix).repartition(1 << bits, _PARTITION)
-            ordered = dealt.sortWithinPartitions(_PARTITION, _HASH)
-            return self._folder.publish(ordered, name, [_PARTITION], **_WRITE_OPTIONS)
+        # The rows must be counted first, and may be too many to cache or too costly to compute twice.
+        hashed = materialize(rows, "unindexed").withColumn(_HASH, F.xxhash64(*self._key))
+        bits = max(math.ceil(hashed.count() / PARTITION_ROWS) - 1, 0).bit_length()
+        prefix = F.col(_HASH).bitwiseAND(-1 << 64 - bits) if bits else F.lit(-1 << 63)
+        dealt = hashed.withColumn(_PARTITION, prefix).repartition(1 << bits, _PARTITION)
+        return self._folder.publish(dealt.sortWithinPartitions(_PARTITION, _HASH), name, [_PARTITION], **_WRITE_OPTIONS)
 
     def find(self, names: Sequence[str], keys: DataFrame) -> DataFrame:
         """The rows of the named subfolders that have one of ``keys``, and possibly others."""
