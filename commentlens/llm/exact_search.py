@@ -80,7 +80,7 @@ class Page:
 def read_until_certain(
     query: np.ndarray, exact: Vectors, lower: np.ndarray, reach: float, k: int, scale: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the ``k`` best vectors whose ``lower`` bound is within ``reach``, and how many were read."""
+    """The ids and scores of the ``k`` best whose ``lower`` bound is within ``reach``, and how many were read."""
     waiting = np.flatnonzero(lower <= reach)
     waiting = waiting[np.argsort(lower[waiting], kind="stable")]
     ids, scores, reads = exact.ids[:0], np.empty(0, np.int64), 0
@@ -166,7 +166,9 @@ def _certain_distances(pages: DataFrame, asked: Broadcast, k: int, scale: int) -
     return distances
 
 
-def _refine(pages: DataFrame, vectors: DataFrame, asked: Broadcast, reaches: Broadcast, k: int, scale: int) -> DataFrame:
+def _refine(
+    pages: DataFrame, vectors: DataFrame, asked: Broadcast, reaches: Broadcast, k: int, scale: int
+) -> DataFrame:
     """Each page's best for each query. A score too low for 64 bits is null."""
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,6 @@ it; the language whose phrases cost least wins.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
@@ -25,9 +24,12 @@ SAMPLE_DOCUMENTS = 128
 SAMPLE_CHARACTERS = 32_000
 MAX_LANGUAGES = 256
 
-# A text is parsed in stretches of this many bytes, side by side; each stretch starts a new phrase.
+# A text is parsed in stretches of this many bytes, side by side. Phrases run on from one stretch to the next.
 _STRETCH_BYTES = 256
 
+# Parses from different starts soon agree, so this many bytes before a stretch nearly always tell its first state.
+_LEAD_BYTES = 64
+
 # What text in none of the languages is taken to cost. It competes in the score, but is never predicted.
 _FOREIGN_BITS_PER_BYTE = 6.5
 
@@ -101,13 +103,31 @@ class PhraseCounter:
         self._table, self._idle = table.ravel(), padding * width
         self.bits_per_phrase = np.log2(len(sample) + 2)
 
-    def count(self, stretches: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes."""
-        states, phrases = np.full(stretches.shape[1], self._idle, np.int32), np.zeros(stretches.shape[1], np.int16)
+    def count(self, stretches: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The phrases that begin in each column of a matrix of bytes, some of which continue the column before.
+
+        Each column's first state is guessed, and the few wrong guesses are then put right in order.
+        """
+        idle = np.full(len(continues), self._idle, np.int32)
+        starts = np.where(continues, np.roll(self._run(stretches[-_LEAD_BYTES:], idle)[0], 1), idle)
+        (ends, phrases), table = self._run(stretches, starts), memoryview(self._table)
+        for column in np.flatnonzero(continues & (starts != np.roll(ends, 1))).tolist():
+            while column < len(continues) and continues[column] and starts[column] != ends[column - 1]:
+                state, begun = int(ends[column - 1]), 0
+                starts[column] = state
+                for symbol in self._columns.take(stretches[:, column]).tolist():
+                    state = table[state + symbol]
+                    begun += state < self._idle
+                ends[column], phrases[column] = state, begun
+                column += 1
+        return phrases
+
+    def _run(self, stretches: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(states), np.int16)
         for row in stretches:
             states = self._table.take(states + self._columns.take(row), mode="wrap")
             phrases += states < self._idle
-        return phrases
+        return states, phrases
 
 
 def cross_parse(texts: pa.Array, counters: list[PhraseCounter]) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +137,8 @@ def cross_parse(texts: pa.Array, counters: list[PhraseCounter]) -> tuple[np.ndar
     padded = np.insert(data, np.repeat(offsets[1:], -lengths % _STRETCH_BYTES), _PADDING)
     stretches = np.ascontiguousarray(padded.reshape(-1, _STRETCH_BYTES).T)
     owned = offsets_of(-(-lengths // _STRETCH_BYTES))
-    return np.column_stack([sums_by_text(counter.count(stretches), owned) for counter in counters]), lengths
+    continues = ~np.isin(np.arange(owned[-1]), owned)
+    return np.column_stack([sums_by_text(counter.count(stretches, continues), owned) for counter in counters]), lengths
 
 
 def _phrase_counters(samples: tuple[bytes, ...]) -> list[PhraseCounter]:
@@ -132,27 +153,33 @@ def learn_languages(
 ) -> dict[str, bytes]:
     """A folded sample of the ``text`` of each ``lang``: the model for ``identify_languages``.
 
-    A sample has at most ``sample_characters``, taken evenly from up to ``sample_documents`` distinct texts that
-    are chosen by hash. Rows without a language or a letter are passed over. A worker needs about 400 bytes per
-    character of all samples, so more than ``max_languages`` languages are refused.
+    Up to ``sample_documents`` distinct texts of a language are drawn by hash, and as many of them as fit
+    ``sample_characters`` make its sample, each whole. Only if even the shortest does not fit is that one cut. Rows
+    without a language or a letter are passed over, and an empty table gives no samples. A worker needs about 400
+    bytes per character of all samples, so more than ``max_languages`` languages are refused.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     keyed = usable.select("lang", "text", F.xxhash64("text").alias("key"))
     # The least hash in each of so many slots is a random sample that an aggregate can draw.
-    slots = keyed.groupBy("lang", F.pmod("key", F.lit(sample_documents))).agg(F.min("key").alias("key"))
-    drawn = slots.select("lang", "key").limit(sample_documents * (max_languages + 1)).toArrow()
-    sizes = Counter(drawn["lang"].to_pylist())
-    if len(sizes) > max_languages:
+    least = F.min_by(F.length("text"), "key").alias("size"), F.min("key").alias("key")
+    slots = keyed.groupBy("lang", F.pmod("key", F.lit(sample_documents))).agg(*least)
+    drawn = sorted(slots.select("lang", "size", "key").limit(sample_documents * (max_languages + 1)).collect())
+    fitting, used = [], {}
+    for language, size, key in drawn:
+        if language not in used or used[language] + size <= sample_characters:
+            fitting.append((language, key))
+            used[language] = used.get(language, 0) + size
+    if len(used) > max_languages:
         raise ValueError(f"more than {max_languages} languages; raise max_languages if the workers have the memory")
+    if not used:
+        return {}
 
-    shares = pa.array([sample_characters // sizes[language] for language in drawn["lang"].to_pylist()], pa.int32())
-    wanted = labelled.sparkSession.createDataFrame(drawn.append_column("share", shares))
+    wanted = labelled.sparkSession.createDataFrame(pa.table(list(zip(*fitting)), ["lang", "key"]))
     chosen = keyed.join(F.broadcast(wanted), ["lang", "key"])
-    start = 1 + F.pmod("key", F.greatest(F.length("text") - F.col("share"), F.lit(1)))
-    excerpts = chosen.select("lang", "key", F.substring("text", start.cast("int"), F.col("share")))
+    texts = chosen.select("lang", "key", F.substring("text", 1, sample_characters))
     by_language: dict[str, list[str]] = {}
-    for language, _, excerpt in sorted(excerpts.distinct().collect()):
-        by_language.setdefault(language, []).append(excerpt)
+    for language, _, text in sorted(texts.distinct().collect()):
+        by_language.setdefault(language, []).append(text)
     return {language: fold(pa.array([" ".join(parts)]))[0].tobytes() for language, parts in by_language.items()}
 
 
@@ -161,7 +188,8 @@ def identify_languages(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFra
 
     The score is low where languages tie and where none of them fits. Ties go to the first code in order. A
     text that is null or has no letter, and every text if there are no samples, is ``und`` with score 0 and null
-    bits. Each row is judged on its own; other columns pass through, unless they are named like a result.
+    bits. Each row is judged on its own; other columns pass through, unless they are named like a result. An empty
+    table stays empty. A text is parsed in one piece, for which a task needs about ten times its size.
     """
     languages = sorted(samples)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(samples[language] for language in languages))

@@ -31,7 +31,14 @@ def test_phrases_are_the_longest_matches(sample, texts):
     phrases, _ = cross_parse(pa.array(texts), [PhraseCounter(sample.encode())])
     for text, count in zip(texts, phrases[:, 0]):
         folded = fold(pa.array([text]))[0].tobytes()
-        assert count == sum(greedy_phrases(folded[at : at + 256], sample.encode()) for at in range(0, len(folded), 256))
+        assert count == greedy_phrases(folded, sample.encode())
+
+
+def test_a_phrase_may_be_as_long_as_the_sample():
+    sample = fold(pa.array([prose(random.Random(0), 500) + "ab" * 350]))[0].tobytes()
+    texts = [sample[:20_000].decode(), "", "ab" * 5_000, sample[300:9_000].decode() * 3]
+    phrases = cross_parse(pa.array(texts), [PhraseCounter(sample)])[0][:, 0].tolist()
+    assert phrases[0] == 1 and phrases == [greedy_phrases(text.encode(), sample) for text in texts]
 
 
 def test_languages_and_odd_texts(spark):
