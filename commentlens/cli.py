@@ -91,6 +91,7 @@ _TABLES = {
     "threads": ThreadStore,
     "leaderboard": monitors.CategoryLeaderboard,
     "deliveries": DeliveryLedger,
+    "batches": lambda spark, path: LoggedTable(spark, path).batches,
     "reconciliation": Reconciliation,
     **_MONITORS,
 }
@@ -158,21 +159,30 @@ def ingest_pages(
     topic: str,
     quarantine: str,
     page_format: str = "parquet",
+    ledger: str | None = None,
+    run: int = 1,
 ) -> Job:
     """Publish the comments on landed pages to the raw topic, without their emoji."""
     landed = stream_files(spark, pages, schemas.THREAD_PAGE, page_format)
     emoji = _vocabulary(spark, vocabulary).emoji
-    set_aside = tables.quarantine_table(spark, quarantine)
-    return ingest.start_page_ingest(landed, emoji, open_topic(spark, topic), set_aside, schedule)
+    sinks = _outputs(spark, open_topic(spark, topic), quarantine, ledger, "ingest-pages", run)
+    return ingest.start_page_ingest(landed, emoji, *sinks, schedule)
 
 
 def ingest_csv(
-    spark: SparkSession, schedule: Schedule, files: str, topic: str, quarantine: str, dataset: bool = False
+    spark: SparkSession,
+    schedule: Schedule,
+    files: str,
+    topic: str,
+    quarantine: str,
+    dataset: bool = False,
+    ledger: str | None = None,
+    run: int = 1,
 ) -> Job:
     """Publish the labelled comments in a CSV file of any size, or in arriving files, to a topic."""
     source = CsvFiles(spark, files, schemas.DATASET_RECORD if dataset else schemas.LABELLED_RECORD)
-    set_aside = tables.quarantine_table(spark, quarantine)
-    return ingest.start_csv_ingest(source, open_topic(spark, topic), set_aside, schedule)
+    sinks = _outputs(spark, open_topic(spark, topic), quarantine, ledger, "ingest-csv", run)
+    return ingest.start_csv_ingest(source, *sinks, schedule)
 
 
 def export_dataset(
@@ -220,13 +230,14 @@ def enrich(
     memo: str | None = None,
     detector: str | None = None,
     translator: str | None = None,
+    ledger: str | None = None,
+    run: int = 1,
 ) -> Job:
     """Clean, detect, locate and translate the raw topic into the preprocessed topic."""
     return stages.start_enrichment(
         open_topic(spark, source).stream(),
         _vocabulary(spark, vocabulary),
-        open_topic(spark, topic),
-        tables.quarantine_table(spark, quarantine),
+        *_outputs(spark, open_topic(spark, topic), quarantine, ledger, "enrich", run),
         schedule,
         _plugins(spark, backend, memo, detector, translator),
     )
@@ -327,6 +338,8 @@ def store(
     by_text: bool = False,
     connector: str | None = None,
     option: Sequence[tuple[str, str]] | None = None,
+    ledger: str | None = None,
+    run: int = 1,
 ) -> Job:
     """Store each non-empty comment of a topic, with its sentiment, in a table."""
     sink: Sink
@@ -334,8 +347,8 @@ def store(
         sink = _connector_table("comments", connector, table, option)
     else:
         sink = (tables.comments_by_text_table if by_text else tables.comments_table)(spark, table)
-    messages, set_aside = open_topic(spark, source).stream(), tables.quarantine_table(spark, quarantine)
-    return stages.start_storing(messages, sink, set_aside, schedule, member)
+    sinks = _outputs(spark, sink, quarantine, ledger, "store", run)
+    return stages.start_storing(open_topic(spark, source).stream(), *sinks, schedule, member)
 
 
 def upsert(
@@ -741,6 +754,12 @@ def _vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     return DataFolder(spark, folder).vocabulary
 
 
+def _outputs(spark: SparkSession, sink: Sink, quarantine: str, ledger: str | None, job: str, run: int) -> list[Sink]:
+    """A job's sink and its quarantine, both recorded if there is a ledger."""
+    sinks = [sink, tables.quarantine_table(spark, quarantine)]
+    return [DeliveryLedger(spark, ledger).recording(each, job, run) for each in sinks] if ledger else sinks
+
+
 def _connector_table(
     holding: str, connector: str | None, table: str, option: Sequence[tuple[str, str]] | None
 ) -> ConnectorTable:

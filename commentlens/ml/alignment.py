@@ -25,8 +25,8 @@ LETTER = "+"
 
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}ー"
 
-# The name of an emoji may be stuck to a word of another script, and is a unit of its own.
-_LATIN = r"\p{IsLatin}\p{N}_"
+# An emoji's name may be stuck to a word of another script, and is a unit of its own. U+0307 is the dot of a lowered İ.
+_LATIN = r"\p{IsLatin}\p{N}\x{307}_"
 _UNIT = rf"\{LETTER}.|{PAUSE}|[{_LATIN}]+|[^ {LETTER}{PAUSE}{_LATIN}]+"
 
 # The weight of an alignment halves with every so many words off the diagonal; that of none is fixed.

@@ -85,7 +85,8 @@ class Decoder:
                             stack[state] = total, (trail, lead, text)
                             limits[reached] = min(limits[reached], total + beam.margin)
 
-        ended = ((cost + self._english.read(state[2], [STOP])[0], trail) for state, (cost, trail) in stacks[units].items())
+        whole = stacks[units].items()
+        ended = ((cost + self._english.read(context, [STOP])[0], trail) for (_, _, context), (cost, trail) in whole)
         cost, trail = min(ended, key=lambda outcome: outcome[0])
         words = []
         while trail:

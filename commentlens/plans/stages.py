@@ -105,10 +105,11 @@ def stream_logged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What scoring and storing have on record as read and delivered, after handing over through a commit log."""
     data, work = DataFolder(spark, data_dir), Workspace(spark, "logged")
     results, table = LoggedTable(spark, work.path("results")), LoggedTable(spark, work.path("comments"), COMMENT)
-    stages.start_logged_scoring(data.stream("enriched_messages"), data.vocabulary.lexicon, results, work.schedule).wait()
+    enriched = data.stream("enriched_messages")
+    stages.start_logged_scoring(enriched, data.vocabulary.lexicon, results, work.schedule).wait()
     table.append(accepted(storable(results.stream(), "original_comment")), Schedule.once(work.path("storing"))).wait()
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(f"n_{name}") for name in ("read", "delivered")]
-    scored, stored = (output.batches().agg(*totals) for output in (results, table))
+    scored, stored = (output.batches.read().agg(*totals) for output in (results, table))
     return scored.selectExpr("'score' AS job", "*").union(stored.selectExpr("'store'", "*"))
 
 

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 # A backlog is worked off in batches of this size, so that progress is saved along the way.
 MAX_BYTES_PER_BATCH = 64 << 30
 
+# The options of a stream whose every batch takes all that has arrived.
+WHOLE_BACKLOG = {"maxBytesPerTrigger": str(1 << 62)}
+
 # By default Spark passes over files that are a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
 
@@ -41,7 +44,7 @@ def read_files(
 
 def stream_arrivals(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Follow Parquet files with ``ts`` set to when each was written. Every batch takes all that has arrived."""
-    files = stream_files(spark, path, schema, maxBytesPerTrigger=str(1 << 62))
+    files = stream_files(spark, path, schema, **WHOLE_BACKLOG)
     return files.withColumn("ts", F.col("_metadata.file_modification_time"))
 
 

@@ -69,7 +69,9 @@ class Relay:
     quarantine: Sink
     ledger: DeliveryLedger
 
-    def start(self, vocabulary: Vocabulary, run_no: int, schedule: Schedule, plugins: Plugins = NO_PLUGINS) -> list[Job]:
+    def start(
+        self, vocabulary: Vocabulary, run_no: int, schedule: Schedule, plugins: Plugins = NO_PLUGINS
+    ) -> list[Job]:
         """Start or resume the jobs. A restart after a crash gives the same ``run_no``."""
 
         def recorded(job: str, *sinks: Sink) -> list[Sink]:
@@ -88,6 +90,9 @@ class Relay:
             writes = decode_enriched(self.results.stream()).withColumns(write)
             return stages.start_copy(writes, *recorded("store", self.table), own)
 
+        for topic in (self.preprocessed, self.results):
+            if isinstance(topic, FolderTopic):
+                topic.create()
         return _start_in_turn({"enrich": enrich, "score": score, "store": store}, schedule)
 
 
@@ -99,6 +104,8 @@ def start_model_chain(files: CsvFiles, model: PipelineModel, path: str, table: S
     spark = files.spark
     raw, results = (FolderTopic(spark, f"{path}/{name}") for name in ("raw", "results"))
     malformed, unreadable = (quarantine_table(spark, f"{path}/quarantine/{name}") for name in ("csv", "raw"))
+    raw.create()
+    results.create()
     result = decode_record(F.col("value"), stages.CLASSIFIED_FIELDS).alias("result")
     parsed = results.stream().select("source_file", "record_no", result)
     to_store = parsed.select(*RECORD_KEY, *(f"result.{name}" for name in stages.CLASSIFIED_FIELDS))

@@ -33,13 +33,16 @@ _TOKEN = "_table"
 
 
 class LoggedTable:
-    """A table, by default a topic, that one stream appends to. Any job can follow it as a ``FolderTopic``."""
+    """A table, by default a topic, that one stream appends to. Any job can follow it as a ``FolderTopic``.
+
+    The table ``batches`` has a row for each batch of every run, and their ``delivered`` add up to the rows here.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = schemas.MESSAGE) -> None:
         self._spark = spark
         self._schema = schema
         self._folder = CommitFolder(spark, path)
-        self._batches = AppendTable(spark, f"{self.path}/_progress/batches", _BATCH)
+        self.batches = AppendTable(spark, f"{self.path}/_progress/batches", _BATCH)
 
     @property
     def path(self) -> str:
@@ -55,10 +58,6 @@ class LoggedTable:
         self._folder.make(SINK_LOG)
         return stream_files(self._spark, self.path, self._schema)
 
-    def batches(self) -> DataFrame:
-        """One row per batch of every run so far. Their ``delivered`` add up to the table's rows."""
-        return self._batches.read()
-
     def append(self, rows: DataFrame, schedule: Schedule) -> Job:
         """Start appending a stream, or resume it. The job counts the rows ``written`` since it was started.
 
@@ -72,7 +71,7 @@ class LoggedTable:
         self._folder.claim(Commit(stream=token))
         self._recover_reports()
 
-        recorder = _Recorder(self._batches)
+        recorder = _Recorder(self.batches)
         observed = rows.to(StructType.fromDDL(self._schema)).observe(recorder.name, F.count("*").alias("rows"))
         rows.sparkSession.streams.addListener(recorder)
         try:
@@ -85,10 +84,12 @@ class LoggedTable:
     def _recover_reports(self) -> None:
         """Spark reports a batch after committing it, so a crash can lose the report. The table still has the rows."""
         logged = [int(name.partition(".")[0]) for name in self._folder.names(SINK_LOG)]
-        lost = set(range(max(logged, default=-1) + 1)) - set(map(int, self._batches.commits()))
-        unreported = self.read().count() - (self.batches().agg(F.sum("delivered")).first()[0] or 0) if lost else 0
+        lost = set(range(max(logged, default=-1) + 1)) - set(map(int, self.batches.commits()))
+        if not lost:
+            return
+        unreported = self.read().count() - (self.batches.read().agg(F.sum("delivered")).first()[0] or 0)
         for number in sorted(lost):
-            _record(self._batches, batch_no=number, delivered=unreported)
+            _record(self.batches, batch_no=number, delivered=unreported)
             unreported = 0
 
 

@@ -52,7 +52,9 @@ def test_from_json_pages_to_stored_results_with_the_starter_vocabulary(spark, ru
 
     pages = "--pages @pages --page-format json --vocabulary @words"
     assert drain(f"ingest-pages {pages} --topic @raw --quarantine @q1") == {"sent": 4, "failed": 1}
-    assert drain("deduplicate --source @raw --topic @unique") == {"written": 4}
+    assert drain("deduplicate --source @raw --topic @unique --logged") == {"written": 4}
+    run("show --holding batches --table @unique --output @batches")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/batches"), "delivered") == [(4,)]
     enriched = drain("enrich --source @unique --vocabulary @words --topic @enriched --quarantine @q2")
     assert enriched == {"published": 3, "rejected": 1}
     assert drain("score --source @enriched --vocabulary @words --topic @scored --tap raw")["raw"] == 3
@@ -82,7 +84,10 @@ def test_from_csv_to_a_model_and_its_labels(spark, run, drain, tmp_path):
     (tmp_path / "files" / "a.csv").write_text("comment,sentiment\n" + "great,positive\nawful,negative\n" * 5 + "odd\n")
     training = run("train --examples @files --csv --model @model")
     assert training == {"usable": 10, "no_comment": 1, "held_out_accuracy": None}
-    assert drain("ingest-csv --files @files --topic @raw --quarantine @q1") == {"sent": 10, "failed": 1}
+    ingested = drain("ingest-csv --files @files --topic @raw --quarantine @q1 --ledger @ledger")
+    assert ingested == {"sent": 10, "failed": 1}
+    run("show --holding deliveries --table @ledger --output @sent")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/sent"), "outcome", "n") == [("delivered", 10), ("malformed", 1)]
     drain("classify --source @raw --model @model --topic @scored --table @table --quarantine @q2")
     labels = rows_of(comments_table(spark, f"{tmp_path}/table").read(), "comment", "sentiment")
     assert set(labels) == {("great", "positive"), ("awful", "negative")}

@@ -102,7 +102,7 @@ def test_files_are_published_once_across_restarts(spark, tmp_path):
 
 def awkward_texts(count: int) -> list[str]:
     chance = random.Random(count)
-    letters = [*'""",,\n\n\r\\ \t#a\x00\x85', "\r\n", "é", "👍", "null", "\u2028", "\ufeff", "\ufffe", "\uffff", "0", "1"]
+    letters = [*'""",,\n\n\r\\ \t#a01é👍\x00\x85', "\r\n", "null", "\u2028", "\ufeff", "\ufffe", "\uffff"]
     return ["".join(chance.choices(letters, k=chance.randint(1, 6))) for _ in range(count)]
 
 

@@ -22,7 +22,7 @@ NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 
 def test_the_ledger_and_the_report_agree_with_what_the_linked_jobs_wrote(spark, awkward_dir, tmp_path):
     places = f"--source {awkward_dir}/raw_messages.parquet --preprocessed @enriched --quarantine @quarantine --once"
-    relay = f"relay {places} --vocabulary {awkward_dir} --topic @results --table @table --ledger @ledger --checkpoint @p"
+    relay = f"relay {places} --vocabulary {awkward_dir} --topic @out --table @table --ledger @ledger --checkpoint @p"
 
     def run(line: str) -> None:
         cli.main(line.replace("@", f"{tmp_path}/").split())

@@ -31,6 +31,7 @@ def test_each_run_saves_a_version_and_a_replay_changes_nothing(spark, tmp_path,
     # The examples, unusable ones included, are made up for the test.
     examples = [{"comment": "great", "sentiment": " Positive"}, {"comment": "awful", "sentiment": "negative"}] * 5
     examples += [{"comment": "", "sentiment": "neutral"}, {"sentiment": "neutral"}, {"comment": "x", "sentiment": "?"}]
+    (tmp_path / "topic").mkdir()
     assert run() == {"version": 1}
     messages = numbered(spark, [b"\xff", *(json.dumps(example).encode() for example in examples)], "value")
     FolderTopic(spark, f"{tmp_path}/topic").write(messages, Commit())

@@ -32,7 +32,8 @@ def test_revisions_count_once_and_comments_are_forgotten_at_their_horizon(spark,
 
     def run(category: str, *writes: tuple) -> tuple[LiveDashboard, int]:
         log.write(spark.createDataFrame(writes, FIELDS).selectExpr("*", "1L video_id", "write_id like_count"), Commit())
-        board, videos = LiveDashboard(spark, f"{tmp_path}/board"), spark.sql(f"SELECT 1L video_id, '{category}' category")
+        board = LiveDashboard(spark, f"{tmp_path}/board")
+        videos = spark.sql(f"SELECT 1L video_id, '{category}' category")
         job = board.start(stream_files(spark, log.path, log.schema), videos, Schedule.once(f"{tmp_path}/progress"))
         job.wait()
         return board, job.query.lastProgress.stateOperators[0].numRowsTotal
@@ -65,7 +66,8 @@ def test_revisions_count_once_and_comments_are_forgotten_at_their_horizon(spark,
         (30, "out_of_order", None),
         (None, "no_id", POSTED),
     ]
-    assert rows_of(board.view("top_categories"), "sentiment", "category") == [("negative", "News"), ("positive", "News")]
+    leaders = rows_of(board.view("top_categories"), "sentiment", "category")
+    assert leaders == [("negative", "News"), ("positive", "News")]
 
 
 def test_a_flood_of_revisions_is_thinned_out_before_it_is_shuffled(spark):

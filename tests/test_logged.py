@@ -62,5 +62,5 @@ def test_recorded_totals_equal_the_rows_across_replays_and_lost_reports(spark, t
     run(10, 30)
     shutil.rmtree(tmp_path / "topic/_progress/batches/0000000001")
     topic = run(30, 70)
-    assert rows_of(topic.batches(), "batch_no", "delivered", "read") == [(0, 10, 10), (1, 20, None), (2, 40, 40)]
+    assert rows_of(topic.batches.read(), "batch_no", "delivered", "read") == [(0, 10, 10), (1, 20, None), (2, 40, 40)]
     assert topic.read().count() == 70 and not spark.streams._jsqm.listListeners()

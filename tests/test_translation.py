@@ -63,7 +63,8 @@ def test_order_and_articles_are_learnt_and_the_rest_is_left_alone(spark, model_p
 def test_a_word_beyond_the_band_is_found_only_without_it(spark, band, target):
     rows = [(["v"], ["verb"])] * 200 + [([f"f{n}"], [f"e{n}"]) for n in range(14)] * 200
     rows.append(([*(f"f{n}" for n in range(14)), "v"], ["verb", *(f"e{n}" for n in range(14))]))
-    pairs = spark.createDataFrame([(n, "xx", *row) for n, row in enumerate(rows)], ["pair", "language", "foreign", "english"])
+    columns = ["pair", "language", "foreign", "english"]
+    pairs = spark.createDataFrame([(n, "xx", *row) for n, row in enumerate(rows)], columns)
     assert rows_of(align(pairs, 1, band).where("place = 14"), "target") == [(target,)]
 
 
@@ -75,12 +76,13 @@ def test_a_stream_translates_each_text_once_across_batches_and_runs(spark, vocab
 
     source = FolderTopic(spark, f"{tmp_path}/source", maxFilesPerTrigger="1")
     topic, quarantine = FolderTopic(spark, f"{tmp_path}/topic"), quarantine_table(spark, f"{tmp_path}/quarantine")
+    schedule = Schedule.once(f"{tmp_path}/progress")
     for lots in ([["¡Uno!", "roto", "12"], ["UNO"]], [["uno", "roto"]]):
         for lot in lots:
             values = [json.dumps({"comment": text, "language": "es"}).encode() for text in lot]
             source.write(numbered(spark, values, "value").coalesce(1), Commit())
         memo = TranslationMemo(spark, f"{tmp_path}/memo", lambda rows: with_backend_translation(rows, backend))
-        job = start_translation(source.stream(), vocabulary.emoji, memo, topic, quarantine, Schedule.once(f"{tmp_path}/p"))
+        job = start_translation(source.stream(), vocabulary.emoji, memo, topic, quarantine, schedule)
         assert job.wait()["translation_failures"] == 1
     published = sorted(tuple(json.loads(value).values())[2:] for (value,) in rows_of(topic.read(), "value"))
     assert published == [("one", False), ("one", False), ("one", True), ("roto", False), ("roto", False)]
@@ -103,11 +105,11 @@ def scores(translated: DataFrame, data_dir: str, *together: str) -> dict[str, fl
     return dict(rows_of(translation.bigram_scores(grouped), "language", "score"))
 
 
-def test_held_out_pairs_and_landed_comments_with_the_export(spark, sample_dir, tmp_path, capsys, record_property):
+def test_held_out_pairs_and_landed_comments_with_the_export(spark, sample_dir, tmp_path, capsys):
     data, larger_dir = DataFolder(spark, sample_dir), str(Path(sample_dir).with_name("sf0.1"))
     held_out = translation_model(spark, larger_dir, f"{tmp_path}/model")
-    reached = scores(held_out.withColumnRenamed("translation", "translated_comment"), larger_dir, "hi", "pa", "ja", "ko")
-    record_property("scores", reached)
+    renamed = held_out.withColumnRenamed("translation", "translated_comment")
+    reached = scores(renamed, larger_dir, "hi", "pa", "ja", "ko")
     assert reached["all"] >= 0.7 and reached["together"] >= 0.68 and min(reached.values()) >= 0.6
     assert held_out.where("translation IS NULL").isEmpty()
 
