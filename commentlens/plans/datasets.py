@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.functions.payloads import decode_record
+from commentlens.operators.messages import decode_members
 from commentlens.plans.workspace import Workspace
 from commentlens.sources import schemas
 from commentlens.sources.csv_files import CsvFiles
@@ -20,5 +20,5 @@ def csv_dataset_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = CsvFiles(spark, work.path("dataset.csv"), schemas.DATASET_RECORD)
     export_dataset(data.table("video_comments"), data.vocabulary, dataset.path)
     start_csv_ingest(dataset, work.topic, work.quarantine, work.schedule).wait()
-    fed = work.topic.read().select("record_no", F.inline(F.array(decode_record(F.col("value"), dataset.fields))))
+    fed = decode_members(work.topic.read(), *dataset.fields)
     return fed.select("record_no", *dataset.fields).withColumn("comment_id", F.col("comment_id").cast("long"))
