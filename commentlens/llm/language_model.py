@@ -1,11 +1,12 @@
-"""Scoring texts with a log-bilinear language model (Mnih and Hinton, 2007) trained by noise-contrastive
-estimation (Mnih and Teh, 2012).
+"""Scoring texts with a log-bilinear language model, learnt from every token of a corpus.
 
-A corpus has far too many words for one softmax, so the model is factored by class:
-``P(word | history) = P(class | two previous classes) * P(word | class)``. The commonest words are classes of their
-own, and the others are classed by their first letters, which needs no lookup. The network predicts classes.
-Within a class, words go by their smoothed counts, with one more place for the class's unseen words. No word is
-left out: frequent ones are broadcast and the rest are joined.
+``P(word | history) = P(slot | two previous slots) * P(word | slot)``, where a slot is a place for a word vector in
+the network. Words are classed by their first letters. The commonest words of a class have a slot each, and its
+other words are hashed to the remaining slots, within which they go by their smoothed counts, with one more place
+for unseen words. No word is left out: the counts of frequent ones are broadcast and the rest are joined.
+
+The network is trained by parameter mixing (McDonald et al., 2010): after a short warm-up, every shard of the corpus
+trains a copy on all its tokens, and the copies are averaged.
 
 Tokens are runs of anything but ASCII white space, with A to Z in lower case, and then one end token.
 """
@@ -21,17 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.llm.adam import minimise, sigmoid
-from commentlens.llm.batches import offsets_of, row_slices, sums_by_text
-from commentlens.llm.workers import ids_and_texts, in_small_batches
+from commentlens.llm.batches import hash_runs, offsets_of, ranges, row_slices, sums_by_text, text_bytes
+from commentlens.llm.log_bilinear import Network, Trainer
+from commentlens.llm.workers import ids_and_texts
+from commentlens.operators.common import top_per_group
 from commentlens.session import materialize
 
 SMOOTHING = 0.1
-WORD_CLASSES = 64
-PREFIX_CLASSES = 127
-DIMENSIONS = 32
-NOISE_SAMPLES = 25
+CLASSES = 128
+CLASS_SLOTS = 128
 BROADCAST_WORDS = 400_000
+SHARD_TOKENS = 4_000_000
+WARM_UP_TOKENS = 600_000
 
 # No word is empty, so the empty string can stand for the end of a text. It is also the history at the start.
 END = ""
@@ -40,46 +42,33 @@ _PREFIX_LETTERS = 2
 _BROADCAST_WORD_BYTES = 40
 _SLICE_BYTES = 4 << 20
 _PENDING_WORDS = 1_000_000
-_TRAINING_STEPS = 1200
-_BATCH_HISTORIES = 256
+_STRETCH_TOKENS = 1024
+_WARM_UP_BATCH = 2048
+_MAX_WARM_UP_PASSES = 100
 
 
 @dataclass(frozen=True)
-class WordClasses:
-    """Classes are numbered: the ``words`` (the end first), then the ``prefixes``, then one for all the rest."""
+class WordSlots:
+    """Class 0 holds the end, in slot 0, and all words without one of the ``prefixes`` that name the other classes.
 
-    words: list[str]
-    prefixes: list[str]
+    ``words`` have the slots ``numbers`` to themselves, which are the first ``taken`` of each class's ``size``.
+    """
 
-    def __len__(self) -> int:
-        return len(self.words) + len(self.prefixes) + 1
+    prefixes: pa.Array
+    size: int
+    words: pa.Array
+    numbers: np.ndarray
+    taken: np.ndarray
 
     def of(self, words: pa.Array) -> np.ndarray:
-        """The class of each word."""
-        own = pc.index_in(words, pa.array(self.words, pa.string()))
-        prefix = pc.index_in(pc.utf8_slice_codeunits(words, 0, _PREFIX_LETTERS), pa.array(self.prefixes, pa.string()))
-        return pc.coalesce(own, pc.add(prefix.fill_null(len(self.prefixes)), len(self.words))).to_numpy()
-
-
-@dataclass(frozen=True)
-class Network:
-    """The features of two previous classes, each through its own matrix, add up to those expected next."""
-
-    history: np.ndarray
-    positions: np.ndarray
-    targets: np.ndarray
-    biases: np.ndarray
-
-    def expect(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The expected features after each history, and the two classes that its number encodes."""
-        classes = np.stack(np.divmod(histories, len(self.biases)))
-        return np.matmul(self.history[classes], self.positions).sum(axis=0), classes
-
-    def log_probabilities(self, histories: np.ndarray) -> np.ndarray:
-        """Normalised natural logarithms of the probability of every class, one row for each history."""
-        logits = self.expect(histories)[0] @ self.targets.T + self.biases
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        """The slot of each word."""
+        prefixes = pc.utf8_slice_codeunits(words, 0, _PREFIX_LETTERS)
+        classes = pc.index_in(prefixes, self.prefixes).fill_null(-1).to_numpy() + 1
+        data, offsets = text_bytes(words)
+        hashes, taken = (hash_runs(data, offsets[:-1], offsets[1:]) >> 1).view(np.int64), self.taken[classes]
+        own = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        shared = classes * self.size + taken + hashes % (self.size - taken)
+        return np.where(own >= 0, self.numbers[own], shared).astype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -90,8 +79,7 @@ class LanguageModel:
     frequent: pa.Table
     tokens: int
     distinct: int
-    classes: WordClasses
-    class_masses: np.ndarray
+    slots: WordSlots
     network: Network
 
 
@@ -105,11 +93,11 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), split.offsets.to_numpy()
 
 
-def _histories(classes: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
-    """The two classes before each token as one number. The token before a text's first is an end, class 0."""
-    last, before = np.roll(classes, 1), np.roll(classes, 2)
+def _trigrams(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each token's slot below the two before it. The token before a text's first is an end, slot 0."""
+    before = np.roll(slots, 2)
     before[offsets[:-1]] = 0
-    return before * count + last
+    return np.stack([before, np.roll(slots, 1), slots])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,93 +113,134 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"word": words, "n": counts})
 
 
-def _count_class_trigrams(texts: DataFrame, classes: WordClasses) -> np.ndarray:
-    """How often each class follows each history in all texts. The table's size is fixed by the classes."""
-    count = len(classes)
+def _choose_slots(counts: DataFrame, classes: int, size: int) -> WordSlots:
+    """Name classes after the commonest prefixes, and give up to three quarters of their slots to single words."""
+    words = counts.where(F.col("word") != END).withColumn("prefix", F.substring("word", 1, _PREFIX_LETTERS))
+    by_use = words.groupBy("prefix").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "prefix")
+    prefixes = [row.prefix for row in by_use.limit(classes - 1).collect()]
+    worthy = words.where((F.col("n") > 1) & (F.octet_length("word") <= _BROADCAST_WORD_BYTES))
+    classed = worthy.withColumn("prefix", F.when(F.col("prefix").isin(prefixes), F.col("prefix")))
+    own = top_per_group(classed, ["prefix"], [F.desc("n"), "word"], 3 * size // 4 - 1).toArrow()
 
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(count**3, np.uint32)
-        for rows in row_slices(batches, _SLICE_BYTES):
-            distinct, tokens, offsets = _tokenize(rows["text"])
-            targets = classes.of(distinct)[tokens]
-            np.add.at(table, _histories(targets, offsets, count) * count + targets, np.uint32(1))
-        cells = np.flatnonzero(table)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "n": table[cells].astype(np.int64)})
+    named = pa.array(prefixes, pa.string())
+    in_class = pc.index_in(own["prefix"], named).fill_null(-1).to_numpy() + 1
+    numbers = np.append(in_class * size + own["rank"].to_numpy() - (in_class > 0), 0)
+    taken = np.bincount(numbers // size, minlength=len(prefixes) + 1)
+    return WordSlots(named, size, pa.array([*own["word"].to_pylist(), END]), numbers, taken)
 
-    counted = texts.mapInArrow(count_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").cast("float").alias("n"))
-    cells, table = counted.toArrow(), np.zeros(count**3, np.float32)
-    table[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return table.reshape(count**2, count)
 
+def _slot_masses(counts: DataFrame, slots: WordSlots) -> np.ndarray:
+    """The smoothed counts of each slot's words, one row per class. A shared slot also holds one unseen word."""
+    masses = np.where(np.arange(slots.size) < slots.taken[:, None], 0, SMOOTHING).ravel()
+    count = len(masses)
 
-def fit_network(trigrams: np.ndarray, dimensions: int = DIMENSIONS, noise_samples: int = NOISE_SAMPLES) -> Network:
-    """Train the network to tell each history's observed classes from classes drawn from the unigram noise.
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(count)
+        for batch in batches:
+            sums += np.bincount(slots.of(batch["word"]), batch["n"].to_numpy() + SMOOTHING, count)
+        yield pa.record_batch({"slot": np.flatnonzero(sums), "mass": sums[sums > 0]})
 
-    ``trigrams`` counts classes (columns) by history (rows). A step draws histories as often as they occur and
-    takes all that followed them, so training costs the same for any corpus and still sees all of it.
-    """
-    random, count = np.random.default_rng(0), trigrams.shape[1]
-    by_class, by_history = trigrams.sum(axis=0, dtype=float) + SMOOTHING, trigrams.sum(axis=1, dtype=float)
-    noise = by_class / by_class.sum()
-    shapes = (count, dimensions), (2, dimensions, dimensions), (count, dimensions)
-    net = Network(*(random.normal(0, 0.1, shape) for shape in shapes), np.log(noise))
-    if not by_history.any():
-        return Network(net.history, net.positions, np.zeros_like(net.targets), net.biases)
-    # A Gaussian prior on the features, which matters less the more tokens there are.
-    decay, reach = 20 / by_history.sum(), np.cumsum(by_history)
-
-    def gradients() -> list[np.ndarray]:
-        histories = np.searchsorted(reach, random.random(_BATCH_HISTORIES) * reach[-1], "right")
-        observed = trigrams[histories] / by_history[histories, None]
-        drawn = random.multinomial(noise_samples * _BATCH_HISTORIES, noise) / _BATCH_HISTORIES
-        expected, classes = net.expect(histories)
-        believed_real = sigmoid(expected @ net.targets.T + net.biases - np.log(noise_samples * noise))
-        by_logit = (drawn * believed_real - observed * (1 - believed_real)) / _BATCH_HISTORIES
-        by_expected = by_logit @ net.targets
-        by_features = decay * net.history
-        np.add.at(by_features, classes, by_expected @ net.positions.transpose(0, 2, 1))
-        by_positions = net.history[classes].transpose(0, 2, 1) @ by_expected + decay * net.positions
-        return [by_features, by_positions, by_logit.T @ expected + decay * net.targets, by_logit.sum(axis=0)]
-
-    minimise([net.history, net.positions, net.targets, net.biases], gradients, _TRAINING_STEPS, rate=0.02)
-    return net
+    found = counts.mapInArrow(weigh, "slot long, mass double").groupBy("slot").sum("mass").toArrow()
+    masses[found[0].to_numpy()] += found[1].to_numpy()
+    return masses.clip(SMOOTHING).round(3).reshape(-1, slots.size)
+
+
+def _stretches(texts: DataFrame, slots: WordSlots) -> DataFrame:
+    """The texts as short runs of 16-bit ``slots``, each led by its history, with a hash ``key`` to shuffle them by."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_slices(batches, _SLICE_BYTES):
+            distinct, tokens, offsets = _tokenize(rows["text"])
+            trigrams = _trigrams(slots.of(distinct)[tokens], offsets)
+            counts = -(-np.diff(offsets) // _STRETCH_TOKENS)
+            owner, part = np.repeat(np.arange(len(rows)), counts), ranges(np.zeros_like(counts), counts)
+            starts = offsets[owner] + part * _STRETCH_TOKENS
+            led = np.insert(trigrams[2], np.repeat(starts, 2), trigrams[:2, starts].T.ravel())
+            bounds = 2 * np.append(starts + 2 * np.arange(len(starts)), len(led)).astype(np.int32)
+            runs = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(led)])
+            yield pa.record_batch({"doc_id": rows["doc_id"].take(owner), "part": part, "slots": runs})
+
+    stretches = texts.mapInArrow(cut, "doc_id long, part long, slots binary")
+    return stretches.select(F.xxhash64("doc_id", "part", "slots").alias("key"), "slots")
+
+
+def _trigrams_in(stretches: pa.Array) -> np.ndarray:
+    data, offsets = text_bytes(stretches)
+    slots, starts = data.view(np.uint16), offsets[:-1] // 2
+    targets = np.delete(np.arange(len(slots), dtype=np.int32), np.concatenate([starts, starts + 1]))
+    return np.stack([slots[targets - back] for back in (2, 1, 0)])
+
+
+def _warm_up(stretches: DataFrame, network: Network, tokens: int, warm_up_tokens: int) -> Trainer:
+    """Settle what the features mean on stretches drawn by hash, so that the shards' copies can be averaged."""
+    drawn = stretches.where(F.pmod("key", F.lit(tokens)) < warm_up_tokens).orderBy("key")
+    trigrams = _trigrams_in(drawn.limit(warm_up_tokens // 64 + 1).toArrow()["slots"].combine_chunks())
+    trainer = Trainer(network)
+    for _ in range(min(max(round(warm_up_tokens / tokens), 1), _MAX_WARM_UP_PASSES)):
+        trainer.learn(trigrams, _WARM_UP_BATCH)
+    return trainer
+
+
+def _train_in_shards(stretches: DataFrame, warmed: Trainer, tokens: int, shard_tokens: int) -> Network:
+    """One pass over all tokens. Shards and their order go by hash, so the input's layout changes nothing."""
+    start = stretches.sparkSession.sparkContext.broadcast((warmed.network, warmed.squares))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer, seen = Trainer(*start.value), 0
+        for batch in batches:
+            trigrams = _trigrams_in(batch["slots"])
+            trainer.learn(trigrams)
+            seen += trigrams.shape[1]
+        change = (trainer.network.weights - start.value[0].weights).ravel() * (seen / tokens)
+        moved = np.flatnonzero(change).astype(np.int32)
+        yield pa.record_batch({"place": moved, "change": change[moved]})
+
+    shards = stretches.repartition(-(-tokens // shard_tokens), "key").sortWithinPartitions("key")
+    mixed = shards.mapInArrow(train, "place int, change float").groupBy("place").sum("change").toArrow()
+    weights = warmed.network.weights.copy()
+    weights.ravel()[mixed[0].to_numpy()] += mixed[1].to_numpy()
+    return Network(warmed.network.masses, weights)
+
+
+def _frequent_words(counts: DataFrame, broadcast_words: int) -> pa.Table:
+    """The words that occur most for their size, where a long word takes the room of several."""
+    room = F.greatest(F.ceil(F.octet_length("word") / _BROADCAST_WORD_BYTES), F.lit(1))
+    level = F.floor(F.col("n") / room)
+    # N tokens have at most sqrt(2N) different levels.
+    spectrum = counts.groupBy(level.alias("level")).agg(F.sum(room)).toArrow().sort_by([("level", "descending")])
+    levels, rooms = (column.to_numpy() for column in spectrum.columns)
+    return counts.where(level > int(levels[np.cumsum(rooms) > broadcast_words].max(initial=0))).toArrow()
 
 
 def train_language_model(
     docs: DataFrame,
-    word_classes: int = WORD_CLASSES,
-    prefix_classes: int = PREFIX_CLASSES,
+    classes: int = CLASSES,
+    class_slots: int = CLASS_SLOTS,
     broadcast_words: int = BROADCAST_WORDS,
+    shard_tokens: int = SHARD_TOKENS,
+    warm_up_tokens: int = WARM_UP_TOKENS,
 ) -> LanguageModel:
     """Learn from every token of every ``text``; null is empty, and repeated rows count again.
 
-    What comes back from the cluster is bounded by the parameters: ``broadcast_words`` short words, which
-    changes no score, and a table of the cube of the number of classes. An empty table gives a model that
-    knows no token.
+    ``doc_id`` only helps to deal copies of a text to different shards, of about ``shard_tokens`` tokens. What comes
+    back from the cluster is bounded by the parameters: the counts of ``broadcast_words`` words, which changes no
+    score, about ``warm_up_tokens`` tokens, and the vectors of ``classes`` times ``class_slots`` slots. An empty table
+    gives a model that knows no token.
     """
-    texts = in_small_batches(docs).select(F.col("text").cast("string"))
+    if classes < 1 or class_slots < 4 or classes * class_slots >= 1 << 16:
+        raise ValueError("a model has at least one class of four slots, and fewer than 65,536 slots in all")
+    texts = ids_and_texts(docs)
     counted = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = materialize(counted, "word-counts")
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    # N tokens have at most sqrt(2N) different counts.
-    spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    levels, sizes = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
-    short = counts.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
-    frequent = short.where(F.col("n") > int(levels[np.cumsum(sizes) > broadcast_words].max(initial=0))).toArrow()
-
-    leading = short.orderBy((F.col("word") == END).desc(), F.desc("n"), "word").limit(word_classes).collect()
-    own = {END: 0} | dict(leading)
-    by_prefix = counts.where(~F.col("word").isin(*own)).groupBy(F.substring("word", 1, _PREFIX_LETTERS).alias("prefix"))
-    masses = by_prefix.agg((F.sum("n") + SMOOTHING * (F.count("*") + 1)).alias("mass"))
-    shared = dict(masses.orderBy(F.desc("mass"), "prefix").limit(prefix_classes).collect())
-
-    tokens, distinct = int(levels @ sizes), int(sizes.sum())
-    class_masses = [n + SMOOTHING for n in own.values()] + list(shared.values())
-    everything = tokens + SMOOTHING * (distinct + (not tokens) + len(shared) + 1)
-    class_masses.append(max(everything - sum(class_masses), SMOOTHING))
-    classes = WordClasses(list(own), list(shared))
-    network = fit_network(_count_class_trigrams(texts, classes))
-    return LanguageModel(counts, frequent, tokens, distinct, classes, np.array(class_masses), network)
+    slots = _choose_slots(counts, classes, class_slots)
+    network = Network.untrained(_slot_masses(counts, slots))
+    if tokens:
+        stretches = materialize(_stretches(texts, slots), "stretches")
+        warmed = _warm_up(stretches, network, tokens, warm_up_tokens)
+        network = _train_in_shards(stretches, warmed, tokens, shard_tokens)
+    return LanguageModel(counts, _frequent_words(counts, broadcast_words), tokens, distinct, slots, network)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -219,20 +248,21 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score``, ``score`` and
     ``perplexity``. A null or empty text is just the end token. Every row gives one row, also where ``doc_id`` is
-    null or repeated; other columns are ignored.
+    null or repeated; other columns are ignored, and an empty table stays empty. A text is scored in one piece, for
+    which a task needs about twenty times its size.
     """
-    bounded = model.frequent, model.classes, model.class_masses, model.network
+    bounded = model.frequent, model.slots, model.network
     shared = docs.sparkSession.sparkContext.broadcast(bounded)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, _SLICE_BYTES):
             yield _score_slice(rows, *shared.value)
 
-    fields = "doc_id long, n_tokens long, n_known long, counted double, classed double, rare array<string>"
+    fields = "doc_id long, n_tokens long, n_known long, counted double, predicted double, rare array<string>"
     scored = ids_and_texts(docs).mapInArrow(score, fields)
     partial = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "lm-scores")
 
-    # A rare word's count enters both scores in the same way, and after its class has been predicted.
+    # A rare word's count enters both scores in the same way, and after its slot has been predicted.
     found = partial.select("row", F.explode("rare").alias("word")).join(model.counts, "word")
     gain = F.sum(F.log10(1 + F.col("n") / SMOOTHING))
     gains = found.groupBy("row").agg(F.count("*").alias("found"), gain.alias("gain"))
@@ -243,24 +273,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         (counted - F.col("n_tokens") * base_mass).alias("base_score"),
-        (counted + F.col("classed")).alias("score"),
-        F.pow(10, -(counted + F.col("classed")) / F.col("n_tokens")).alias("perplexity"),
+        (counted + F.col("predicted")).alias("score"),
+        F.pow(10, -(counted + F.col("predicted")) / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _score_slice(
-    rows: pa.RecordBatch, frequent: pa.Table, classes: WordClasses, class_masses: np.ndarray, network: Network
-) -> pa.RecordBatch:
+def _score_slice(rows: pa.RecordBatch, frequent: pa.Table, slots: WordSlots, network: Network) -> pa.RecordBatch:
     """Score as though only the frequent words were known, and list the other words."""
     distinct, tokens, offsets = _tokenize(rows["text"])
     counts = frequent["n"].take(pc.index_in(distinct, frequent["word"])).fill_null(0).to_numpy()
-    targets = classes.of(distinct)[tokens]
-
-    # One matrix product serves all tokens that share a history.
-    coded = pa.array(_histories(targets, offsets, len(classes))).dictionary_encode()
-    batches = np.array_split(coded.dictionary.to_numpy(), len(coded.dictionary) // 2048 + 1)
-    by_history = np.concatenate([network.log_probabilities(histories) for histories in batches])
-    classed = (by_history[coded.indices.to_numpy(), targets] - np.log(class_masses)[targets]) / np.log(10)
+    lifts = network.log_lifts(_trigrams(slots.of(distinct)[tokens], offsets))
+    predicted = (lifts - np.log(network.masses.sum())) / np.log(10)
 
     rare = (counts == 0)[tokens]
     n_tokens, n_rare = np.diff(offsets).astype(np.int64), sums_by_text(rare, offsets)
@@ -270,7 +293,7 @@ def _score_slice(
             "n_tokens": n_tokens,
             "n_known": n_tokens - n_rare,
             "counted": sums_by_text(np.log10(counts + SMOOTHING)[tokens], offsets),
-            "classed": sums_by_text(classed, offsets),
+            "predicted": sums_by_text(predicted, offsets),
             "rare": pa.ListArray.from_arrays(offsets_of(n_rare), distinct.take(tokens[rare])),
         }
     )

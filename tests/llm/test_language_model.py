@@ -1,4 +1,4 @@
-"""Language-model scores: counts by brute force, and the network by normalisation and held-out likelihood."""
+"""Language-model scores: by brute force, by normalisation and by held-out likelihood."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from commentlens.llm import language_model, queries
-from commentlens.llm.language_model import score_texts, train_language_model
+from commentlens.llm import queries
+from commentlens.llm.language_model import LanguageModel, score_texts, train_language_model
+from commentlens.llm.log_bilinear import Network, Trainer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 
@@ -20,8 +22,7 @@ def tokens(text: str | None) -> list[bytes]:
     return [*re.findall(rb"[^ \t-\r]+", (text or "").encode().lower()), b""]
 
 
-def test_counts_and_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "_TRAINING_STEPS", 50)
+def test_counts_and_scores_do_not_depend_on_what_is_broadcast(spark):
     chance = random.Random(1)
     training = [*ODD_TEXTS, *(prose(chance, 6, chance.choice(["en", "de", "ru"])) for _ in range(60))]
     texts = [*training, *(prose(chance, 6) for _ in range(20))]
@@ -41,19 +42,85 @@ def test_counts_and_scores_do_not_depend_on_what_is_broadcast(spark, monkeypatch
     assert results[0] == pytest.approx(results[1]) == results[2]
 
 
+def expected_features(network: Network, before: int, last: int) -> np.ndarray:
+    slot_history, class_history, _, _, positions = network.parts()
+    size = network.masses.shape[1]
+    return sum((slot_history[s] + class_history[s // size]) @ matrix for s, matrix in zip((before, last), positions))
+
+
+def slot_probabilities(network: Network, before: int, last: int) -> np.ndarray:
+    (_, _, slot_targets, class_targets, _), masses = network.parts(), network.masses
+    expected = expected_features(network, before, last).astype(float)
+    by_class = masses.sum(axis=1) * np.exp(class_targets @ expected)
+    by_slot = masses * np.exp(slot_targets @ expected).reshape(masses.shape)
+    return (by_class[:, None] / by_class.sum() * by_slot / by_slot.sum(axis=1, keepdims=True)).ravel()
+
+
+def token_by_token(model: LanguageModel, counts: Counter, text: str | None) -> float:
+    found, score = tokens(text), 0.0
+    slots = [0, 0, *model.slots.of(pa.array(found).cast(pa.string())).tolist()]
+    for token, before, last, slot in zip(found, slots, slots[1:], slots[2:]):
+        share = (counts[token] + 0.1) / model.network.masses.flat[slot]
+        score += math.log10(slot_probabilities(model.network, before, last)[slot] * share)
+    return score
+
+
+def test_scores_are_those_of_brute_force_however_the_input_is_split(spark):
+    chance = random.Random(2)
+    training = [prose(chance, 300 if n == 0 else 6, chance.choice(["en", "de"])) for n in range(80)]
+    texts = [*ODD_TEXTS[:-1], *training[:5], *(prose(chance, 6) for _ in range(10))]
+    counts = Counter(token for text in training for token in tokens(text))
+    one, other = (
+        train_language_model(documents(spark, training).repartition(splits), 8, 16, 50, 2_000, 3_000)
+        for splits in (1, 5)
+    )
+    assert one.network.weights == pytest.approx(other.network.weights, abs=1e-6)
+    scored = by_id(score_texts(documents(spark, texts), one))
+    expected = [token_by_token(one, counts, text) for text in texts]
+    assert [scored[n].score for n in range(len(texts))] == pytest.approx(expected)
+
+
+def test_the_gradient_is_that_of_the_contrastive_loss():
+    chance = np.random.default_rng(3)
+    masses = chance.random((3, 4)) + 0.1
+    weights = chance.normal(0, 0.3, Network.untrained(masses).weights.shape)
+    trigrams, noise_classes = chance.integers(0, 12, (3, 20)), np.array([0, 2, 2])
+    noise_slots = trigrams[2] // 4 * 4 + chance.integers(0, 4, 20)
+
+    def loss(network: Network) -> float:
+        (_, _, slot_targets, class_targets, _), total = network.parts(), 0.0
+        for before, last, slot, noise in zip(*trigrams, noise_slots):
+            expected = expected_features(network, before, last)
+            classes, slots = class_targets @ expected - math.log(3), slot_targets @ expected
+            total += np.logaddexp(0, [-classes[slot // 4], *classes[noise_classes], -slots[slot], slots[noise]]).sum()
+        return total
+
+    gradient = Trainer(Network(masses, weights)).gradient(trigrams, noise_classes, noise_slots)
+    for nudge in chance.normal(0, 1e-6, (5, *weights.shape)):
+        change = loss(Network(masses, weights + nudge)) - loss(Network(masses, weights - nudge))
+        assert change == pytest.approx(2 * (gradient * nudge).sum(), rel=1e-5)
+
+
+def test_words_of_equal_prefix_and_count_are_told_apart_by_context(spark):
+    training = ["wet street", "taut string"] * 200
+    model = train_language_model(documents(spark, training), shard_tokens=400)
+    scored = by_id(score_texts(documents(spark, ["wet street", "wet string", "taut string", "taut street"]), model))
+    assert [row.base_score for row in scored.values()] == pytest.approx([scored[0].base_score] * 4)
+    assert scored[0].score > scored[1].score + 1 and scored[2].score > scored[3].score + 1
+
+
 def test_probabilities_add_up_to_one_and_follow_word_order(spark):
     cycle = "alpha beta gamma delta epsilon zeta".split()
     training = [" ".join((cycle * 4)[n % 6 :][: 6 + n % 11]) + f" rare{n % 40}" for n in range(300)]
-    model = train_language_model(documents(spark, training), word_classes=4, prefix_classes=2)
-    assert np.exp(model.network.log_probabilities(np.arange(49))).sum(axis=1) == pytest.approx(np.ones(49))
+    model = train_language_model(documents(spark, training), classes=4, class_slots=8)
 
-    # Each one-word text is that word and then the end. Each shared class has one place for unseen words.
+    # Each one-word text is that word and then the end. Each shared slot has one place for unseen words.
     vocabulary = [row.word for row in model.counts.collect() if row.word]
-    unseen = [f"{prefix}-unseen" for prefix in model.classes.prefixes] + ["?unseen"]
+    strangers = [f"{prefix}-{n}" for prefix in [*model.slots.prefixes.to_pylist(), "??"] for n in range(200)]
+    unseen = dict(zip(model.slots.of(pa.array(strangers)), strangers)).values()
     texts = ["", *vocabulary, *unseen, " ".join(cycle), " ".join(reversed(cycle))]
     scored = by_id(score_texts(documents(spark, texts), model))
-    classes = model.classes.of(documents(spark, texts[1:-2]).toArrow()["text"].combine_chunks())
-    ends = np.exp(model.network.log_probabilities(classes)[:, 0])
+    ends = [slot_probabilities(model.network, 0, slot)[0] for slot in model.slots.of(pa.array(texts[1:-2]))]
     firsts = [10 ** scored[n].score / end for n, end in enumerate(ends, 1)]
     assert 10 ** scored[0].score + sum(firsts) == pytest.approx(1)
     forwards, backwards = scored[len(texts) - 2], scored[len(texts) - 1]
