@@ -6,7 +6,8 @@
    prefix in any tree, however deep the region is crowded, and the smallest id in its regions.
 3. Candidates are confirmed on their full sets, and links are closed into components.
 4. A region that still holds several components may hide a link. Its documents are compared exactly, by prefix
-   filtering (Xiao et al., 2008) on the shingles that different components share.
+   filtering (Xiao et al., 2008) on the shingles that different components share. Where no shingle is rare, as in
+   form letters, parity bitmaps (Sandes et al., 2020) rule pairs out as they meet, before any set is fetched.
 
 So a group of any size costs about two comparisons per member, and a link is lost only if its documents share no
 region, which has a probability below ``MISS_PROBABILITY``.
@@ -38,6 +39,9 @@ MISS_PROBABILITY = 1e-6
 ROOT_DEPTH = 5
 _BRANCH_DEPTH = 8
 
+# A bitmap is this many 64-bit numbers. It tells apart sets of up to about twice as many shingles as it has bits.
+_BITMAP_FIELDS = [f"bits_{number}" for number in range(16)]
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity_percent: int = SIMILARITY_PERCENT, words_per_shingle: int = WORDS_PER_SHINGLE
@@ -46,7 +50,8 @@ def near_duplicate_groups(
 
     Returns, for every row, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``
     (whether that is its own). A null text, or one without words, has no shingles and no links. A row with a null
-    id is linked with nothing and kept; rows that share an id share their links. Other columns are ignored.
+    id is linked with nothing and kept; rows that share an id share their links. Other columns are ignored, and an
+    empty table stays empty. A text is shingled in one piece, for which a task needs about twenty times its size.
     """
     if not 0 < similarity_percent <= 100:
         raise ValueError("the similarity is a percentage above 0")
@@ -76,7 +81,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity_percent: int = SIMILARITY_PERCENT, words_per_shingle: int = WORDS_PER_SHINGLE
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns, and only one row of a repeated id."""
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns.
+
+    Of rows that share an id, the one with the longest text stays; ties go to the greatest text, and then to the
+    row that is greatest as JSON.
+    """
     groups = near_duplicate_groups(docs, similarity_percent, words_per_shingle).where(F.col("doc_id").isNotNull())
     outcomes = groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = materialize(outcomes.where("not kept or n > 1"), "ids")
@@ -84,7 +93,9 @@ def drop_near_duplicates(
     repeated = exceptions.where("kept").select("doc_id")
     if repeated.isEmpty():
         return plain
-    return plain.union(docs.join(_small(repeated), "doc_id", "left_semi").select(docs["*"]).dropDuplicates(["doc_id"]))
+    versions = docs.select("doc_id", F.struct("*").alias("row")).join(_small(repeated), "doc_id", "left_semi")
+    fullest = F.max_by("row", F.struct(F.length("row.text"), "row.text", F.to_json("row")))
+    return plain.union(versions.groupBy("doc_id").agg(fullest.alias("row")).select("row.*"))
 
 
 def _small(rows: DataFrame, row_bytes: int = KEY_ROW_BYTES) -> DataFrame:
@@ -189,8 +200,24 @@ def _in_mixed_regions(members: DataFrame) -> DataFrame:
     return join_lookup(members, mixed, ["region"], "inner").select("doc_id", "component_id").distinct()
 
 
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """The ``bitmap`` of each ``row``: every shingle flips one bit, so sets differ in at least as much as these do."""
+    bits = 64 * len(_BITMAP_FIELDS)
+
+    def flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, maps = batch["shingles"], np.zeros((len(_BITMAP_FIELDS), len(batch)), np.int64)
+            fields, places = np.divmod(shingles.flatten().to_numpy() % bits, 64)
+            owners = np.repeat(np.arange(len(batch)), np.diff(shingles.offsets.to_numpy()))
+            np.bitwise_xor.at(maps.ravel(), fields * len(batch) + owners, 1 << places)
+            yield pa.record_batch({"row": batch["row"], "bitmap": pa.StructArray.from_arrays(maps, _BITMAP_FIELDS)})
+
+    bitmap = ", ".join(f"{name}: long" for name in _BITMAP_FIELDS)
+    return sets.select("row", "shingles").mapInArrow(flip, f"row long, bitmap struct<{bitmap}>")
+
+
 def _possible_links(crowd: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different components that can be similar enough, and few others.
+    """Every pair from different components that can be similar enough, once, and few others.
 
     Order all shingles from rare to common. Two sets overlap in no more than what either has left from their
     first common shingle on, which bounds the size of a partner (``reach``). The smaller set of a link must reach
@@ -203,15 +230,20 @@ def _possible_links(crowd: DataFrame, percent: int) -> DataFrame:
     left = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("n"), F.desc("shingle"))).cast("long")
     reaching = join_lookup(postings, bridging, ["shingle"], "inner").withColumn("left", left)
     reaching = reaching.withColumn("reach", F.expr(f"left * {100 + percent} div {percent} - size"))
-    probes = materialize(reaching.where(f"100 * reach >= {percent} * size").drop("row", "n", "left"), "probes")
+    probes = materialize(reaching.where(f"100 * reach >= {percent} * size").drop("n", "left"), "probes")
+    bitmaps = materialize(_bitmaps(crowd), "bitmaps")
 
-    smaller = probes.where("reach >= size").toDF("shingle", "other", "other_component", "other_size", "other_reach")
+    as_other = {"doc_id": "other", "component_id": "other_component", "size": "other_size", "reach": "other_reach"}
+    smaller = probes.where("reach >= size").withColumnsRenamed(as_other)
     within_reach = F.expr("other_size <= least(size, reach) and size <= other_reach")
     # Components are tried as a whole first, so that the members of a large one never meet each other.
     best_case = smaller.groupBy("shingle", "other_component").agg(
         F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     )
     facing = join_lookup(probes, best_case, ["shingle"], "inner").where("component_id != other_component")
-    hopeful = facing.where(within_reach)
-    met = hopeful.drop("other_size", "other_reach").join(smaller, ["shingle", "other_component"])
-    return met.where(within_reach).select("doc_id", "other").distinct()
+    hopeful = facing.where(within_reach).drop("other_size", "other_reach").join(bitmaps, "row").drop("row")
+    partners = smaller.join(bitmaps.toDF("row", "other_bitmap"), "row").drop("row")
+    met = hopeful.join(partners, ["shingle", "other_component"]).where("other_size < size or other < doc_id")
+    differing = sum(F.expr(f"bit_count(bitmap.{name} ^ other_bitmap.{name})") for name in _BITMAP_FIELDS)
+    close = differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+    return met.where(within_reach & close).select("doc_id", "other").distinct()

@@ -7,10 +7,12 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from commentlens.llm import near_duplicates, queries, queries_sql
 from commentlens.llm.components import connected_components
 from commentlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from commentlens.session import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, run_sql, with_clashes, words
 
 
@@ -76,6 +78,24 @@ def test_the_exact_comparison_alone_settles_the_regions(spark, monkeypatch):
     assert sorted(near_duplicate_groups(documents(spark, texts), 85).collect()) == brute_force(texts, 85)
 
 
+def test_form_letters_are_not_compared_in_pairs(spark):
+    chance = random.Random(6)
+    letters = [" ".join(f"w{n}{chance.choice('ab') * (n % 10 == 5)}" for n in range(300)) for _ in range(800)]
+    texts = [*letters, *hard_corpus()]
+    crowd = near_duplicates._sets(documents(spark, texts), 5).withColumn("component_id", F.col("doc_id"))
+    proposed = near_duplicates._possible_links(materialize(crowd, "shingles"), 85).collect()
+    pairs, sets = {tuple(sorted(pair)) for pair in proposed}, enumerate(map(shingles, texts))
+    links = {(i, j) for (i, a), (j, b) in combinations(sets, 2) if a and 185 * len(a & b) >= 85 * (len(a) + len(b))}
+    assert len(pairs) == len(proposed) and links <= pairs
+    assert 0 < sum(other < len(letters) for _, other in pairs) < len(letters) / 10
+
+
+def test_the_longest_text_of_a_repeated_id_stays(spark):
+    rows = [(1, "short", "a"), (1, "the longer text", "a"), (1, "the longer text", "b"), (1, None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    assert drop_near_duplicates(docs).collect() == [rows[2]]
+
+
 def test_a_large_group_costs_a_few_comparisons_per_member(spark, monkeypatch):
     compared, confirmed = [], near_duplicates._confirmed
 
