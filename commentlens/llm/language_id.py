@@ -30,8 +30,11 @@ _STRETCH_BYTES = 256
 # Parses from different starts soon agree, so this many bytes before a stretch nearly always tell its first state.
 _LEAD_BYTES = 64
 
-# What text in none of the languages is taken to cost. It competes in the score, but is never predicted.
-_FOREIGN_BITS_PER_BYTE = 6.5
+# What text in none of the languages is taken to cost at most. It competes in the score, but is never predicted.
+FOREIGN_BITS_PER_BYTE = 6.5
+
+# A measured cost of foreign text is kept between these multiples of what unseen text of a learnt language costs.
+_FOREIGN_RATIOS = 1.6, 2.0
 
 # Phrases of one text are far from independent, so their bits count as this much evidence each.
 _EVIDENCE_PER_BIT = 0.25
@@ -183,7 +186,27 @@ def learn_languages(
     return {language: fold(pa.array([" ".join(parts)]))[0].tobytes() for language, parts in by_language.items()}
 
 
-def identify_languages(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFrame:
+def learn_foreign_cost(samples: Mapping[str, bytes]) -> float:
+    """The bits per byte beyond which a text is likelier foreign than in a language of ``samples``.
+
+    The last fifth of each sample is held out and parsed against the rest of every sample. Its own language shows what
+    unseen text costs, and the best of the others what it would cost had its language not been learnt.
+    """
+    pieces = [(sample[: -len(sample) // 5], sample[-len(sample) // 5 :]) for sample in samples.values() if sample]
+    if not pieces:
+        return FOREIGN_BITS_PER_BYTE
+    held_out, costs = pa.array([tail.decode(errors="ignore") for _, tail in pieces]), []
+    for rest, tail in pieces:
+        counter = PhraseCounter(rest or tail)
+        phrases, lengths = cross_parse(held_out, [counter])
+        costs.append(phrases[:, 0] * counter.bits_per_phrase / np.maximum(lengths, 1))
+    own, unlearnt = np.diagonal(costs).max(), np.where(np.eye(len(costs)), np.inf, costs).min(axis=0)
+    return float(min(np.clip(np.median(unlearnt), *(own * ratio for ratio in _FOREIGN_RATIOS)), FOREIGN_BITS_PER_BYTE))
+
+
+def identify_languages(
+    docs: DataFrame, samples: Mapping[str, bytes], foreign_bits_per_byte: float = FOREIGN_BITS_PER_BYTE
+) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and the ``bits_per_byte`` that it needs for the whole ``text``.
 
     The score is low where languages tie and where none of them fits. Ties go to the first code in order. A
@@ -201,7 +224,7 @@ def identify_languages(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFra
         phrases, lengths = cross_parse(texts, counters)
         bits = phrases * [counter.bits_per_phrase for counter in counters]
         least = bits.min(axis=1)
-        rivals = np.column_stack([bits, _FOREIGN_BITS_PER_BYTE * lengths]) - least[:, None]
+        rivals = np.column_stack([bits, foreign_bits_per_byte * lengths]) - least[:, None]
         score = 1 / np.exp2(np.minimum(-_EVIDENCE_PER_BIT * rivals, 1000)).sum(axis=1)
         lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
         return [

@@ -127,6 +127,18 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_piece
     return dealt.repartition(2 * shards, "offset").groupBy("offset").applyInArrow(pack, schema)
 
 
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The rows of ``cut_pieces``, placed by ``place_pieces``, with their ``ids`` and the ``ids_crc32`` of those.
+
+    Only lengths go to the tasks that pack. The ids wait in a table and rejoin their pieces by a number that no
+    two share, so repeated ids and copies make no hot key.
+    """
+    cut = cut_pieces(docs, tokenizer_path, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = materialize(cut.withColumn("number", F.monotonically_increasing_id()), "tokenised")
+    layout = place_pieces(pieces.drop("ids"), capacity)
+    return layout.hint("merge").join(pieces.select("number", "ids"), "number").drop("number")
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` joined, with the ``doc_ids`` and ``lengths`` of its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")

@@ -16,6 +16,9 @@ SYLLABLES = {
     "ru": "ст но ова ий ра пре ть ко мы чи".split(),
 }
 
+# A made-up text in the same script as two of the invented languages, and in neither of them.
+ITALIAN = "La città era silenziosa quando siamo arrivati alla stazione, e nessuno sapeva dove fosse finito il treno."
+
 # Nulls, nothing but space, no letters, other scripts, marks, NUL, and one very long word and text.
 ODD_TEXTS = [
     None,

@@ -11,8 +11,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from commentlens.llm import queries
-from commentlens.llm.language_id import PhraseCounter, cross_parse, fold, identify_languages, learn_languages
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashes
+from commentlens.llm.language_id import (
+    PhraseCounter,
+    cross_parse,
+    fold,
+    identify_languages,
+    learn_foreign_cost,
+    learn_languages,
+)
+from tests.llm.corpus import ITALIAN, ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashes
 
 
 def greedy_phrases(text: bytes, sample: bytes) -> int:
@@ -61,6 +68,17 @@ def test_languages_and_odd_texts(spark):
     assert all(0 <= row.score <= 1 and row.lang == "mine" for row in found.values())
 
 
+@pytest.mark.parametrize("codes", [["en"], ["en", "en"], ["en", "de", "ru"]])
+def test_the_learnt_cost_parts_unseen_text_from_an_unlearnt_language(codes):
+    chance = random.Random(2)
+    samples = {f"{code}{n}": fold(pa.array([prose(chance, 500, code)]))[0].tobytes() for n, code in enumerate(codes)}
+    counters = [PhraseCounter(sample) for sample in samples.values()]
+    phrases, lengths = cross_parse(pa.array([*(prose(chance, 5, code) for code in codes * 20), ITALIAN]), counters)
+    *learnt, foreign = (phrases * [counter.bits_per_phrase for counter in counters]).min(axis=1) / lengths
+    assert max(learnt) < learn_foreign_cost(samples) < min(foreign, 2.5 * max(learnt))
+    assert all(learn_foreign_cost(tiny) > 0 for tiny in ({}, {"a": b""}, {"a": b"x"}))
+
+
 def test_ties_no_samples_and_no_rows(spark):
     docs = documents(spark, ["same words", "same words"], [None, None])
     tied = identify_languages(docs, {"b": b"same words", "a": b"same words"}).collect()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +12,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from commentlens.llm.packing import cut_pieces
 from commentlens.session import materialize
-from tests.llm.corpus import documents, prose, with_clashes, words
+from tests.llm.corpus import ITALIAN, documents, prose, with_clashes, words
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = 200
-TOXIC, NULL, EMPTY, DIGITS, FOREIGN, COPY, NEAR_COPY, SECRET, LONG = range(1000, 1009)
+TOXIC, NULL, EMPTY, DIGITS, FOREIGN, COPY, NEAR_COPY, SECRET, LONG, UNLEARNT = range(1000, 1010)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,7 @@ def folder(spark, tmp_path_factory) -> str:
     rows += [(n, toxic(), "en") for n in range(CLEAN, CLEAN + 40)]
     labels = [(n, int(n >= CLEAN)) for n, _, _ in rows]
     planted = [toxic(), None, "", "12 34", "好看的电影" * 20, rows[0][1], rows[1][1] + " End."]
-    planted += [prose(chance, 9) + " password=example-only", prose(chance, 1500)]
+    planted += [prose(chance, 9) + " password=example-only", prose(chance, 1500), ITALIAN]
     rows += [(n, text, None) for n, text in enumerate(planted, TOXIC)] + [rows[2], (None, prose(chance, 9), None)]
     table = [(n, text, code, None, text and len(text) or None) for n, text, code in rows]
     spark.createDataFrame(table, COLUMNS).write.parquet(f"{path}/documents.parquet")
@@ -36,7 +38,7 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_does_its_part_and_no_more(spark, folder):
+def test_each_stage_does_its_part_and_no_more(spark, folder, tmp_path):
     docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), "score", "predicted", "lang_pred", "kept")
     before, dropped = docs.collect(), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -48,7 +50,7 @@ def test_each_stage_does_its_part_and_no_more(spark, folder):
 
     assert dropped == {
         "toxicity": {*range(CLEAN, CLEAN + 40), TOXIC},
-        "language_id": {NULL, EMPTY, DIGITS, FOREIGN},
+        "language_id": {NULL, EMPTY, DIGITS, FOREIGN, UNLEARNT},
         "near_dedup": {COPY, NEAR_COPY},
         "secret_scan": {SECRET},
     }
@@ -56,13 +58,20 @@ def test_each_stage_does_its_part_and_no_more(spark, folder):
     [masked] = [row for row in after if row.doc_id == SECRET]
     assert masked.text.endswith("password=[REDACTED]") and masked.n_chars == len(masked.text)
 
-    packed = corpus_pipeline.run(spark, folder)
+    packed = corpus_pipeline.run(spark, folder, f"{tmp_path}/sequences")
     expected = cut_pieces(docs).select("doc_id", "piece", "length", F.crc32("ids"))
     assert sorted(packed.select("doc_id", "piece", "length", "ids_crc32").collect(), key=repr) == sorted(
         expected.toDF("doc_id", "piece", "length", "ids_crc32").collect(), key=repr
     )
     assert packed.where(f"doc_id = {LONG}").count() > 1
 
+    read_back = [
+        (doc_id, row.ids[4 * (end - length) : 4 * end])
+        for row in spark.read.parquet(f"{tmp_path}/sequences").collect()
+        for doc_id, length, end in zip(row.doc_ids, row.lengths, accumulate(row.lengths))
+    ]
+    assert Counter(read_back) == Counter(map(tuple, cut_pieces(docs).select("doc_id", "ids").collect()))
+
 
 def test_later_stages_take_null_and_empty_texts(spark, folder):
     docs = documents(spark, [None, None, "", " "])
