@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm.language_id import identify_languages, learn_languages
+from commentlens.llm.language_id import identify_languages, learn_foreign_cost, learn_languages
 from commentlens.llm.near_duplicates import drop_near_duplicates
-from commentlens.llm.queries import packing_layout, read_table
+from commentlens.llm.packing import assemble_sequences, pack_documents
+from commentlens.llm.queries import read_table
 from commentlens.llm.secret_scan import redact_secrets
 from commentlens.llm.toxicity import score_toxicity, train_toxicity
 from commentlens.operators.common import spread
@@ -37,16 +38,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are in none of the languages of the folder's ``documents``.
 
-    If no document there has a language, there is nothing to judge by and all stay.
+    What counts as foreign is measured on held-out text of those languages. If no document there has a language,
+    there is nothing to judge by and all stay.
     """
     samples = learn_languages(read_table(spark, sf_dir, "documents"))
     if not samples:
         return docs
-    return identify_languages(_boxed(docs), samples).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    identified = identify_languages(_boxed(docs), samples, learn_foreign_cost(samples))
+    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, once. Texts without words and null ids stay."""
+    """Keep the smallest id of each group of near duplicates, and of a repeated id its longest text.
+
+    Texts without words and null ids stay.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -61,8 +67,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, placed in a sequence of 4,096 tokens. A null or empty text is just the end id."""
-    return packing_layout(spread(docs.select("doc_id", "text")))
+    """One row per piece, with its ``ids`` and its place in a sequence. A null or empty text is just the end id."""
+    return pack_documents(spread(docs.select("doc_id", "text")))
 
 
 STAGES = [
@@ -74,9 +80,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each one's result to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, sequences_path: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, writing each one's result to the shared folder.
+
+    Returns the placed pieces with their ids. Given ``sequences_path``, which must not exist yet, it also writes the
+    training sequences of up to 4,096 tokens there as Parquet, one row each.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
+    if sequences_path:
+        assemble_sequences(docs).write.parquet(sequences_path)
     return docs
