@@ -25,6 +25,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     fallback lacks one of its characters. A null or empty text has no ids. Each row is encoded on its own; other
     columns pass through, unless they are named like a result. The model is read where the job is submitted; by
     default it is ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``.
+    An empty table stays empty. A text is handled in one piece, for which a task needs a few dozen times its size.
     """
     transducer = _shared_transducer(docs.sparkSession, model_path)
 

@@ -229,6 +229,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     is likelier toxic than not. A text that is rejected without one lists all the milder sentences that add up to
     its score. Sentences end at ``.!?`` and line breaks. A null or empty text scores the leak. Each row is scored
     on its own; other columns pass through, unless they are named like a result.
+    An empty table stays empty. A text is handled in one piece, for which a task needs a few dozen times its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_analysis(docs, lambda texts: judge(texts, shared.value, threshold), _FIELDS)
