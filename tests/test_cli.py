@@ -199,3 +199,18 @@ def test_streams_look_for_input_every_ten_seconds_by_default():
 def test_kafka_locations(spark):
     topic = cli.open_topic(spark, "kafka://a.example:9092,b.example:9092/raw?failOnDataLoss=false")
     assert topic == KafkaTopic(spark, "a.example:9092,b.example:9092", "raw", {"failOnDataLoss": "false"})
+
+
+def test_from_one_dataset_file_to_a_tested_model_version(run, drain):
+    records = run("export-dataset --comments %video_comments.parquet --vocabulary % --file @dataset.csv")["records"]
+    assert drain("ingest-csv --files @dataset.csv --dataset --topic @training --quarantine @q1")["sent"] == records > 0
+    learnt = drain("learn --source @training --folder @model --quarantine @q2")
+    assert learnt["learnt"] + learnt["rejected"] == records
+    [version] = run("compare-versions --folder @model --examples %labelled_comments.parquet")["versions"]
+    assert version["n_learnt"] == learnt["learnt"] > 0 and 0 <= version["accuracy"] <= 1
+
+
+def test_scoring_through_the_commit_log(spark, awkward_dir, drain, tmp_path):
+    spark.read.parquet(f"{awkward_dir}/enriched_messages.parquet").write.parquet(f"{tmp_path}/enriched")
+    counts = drain("score --source @enriched --vocabulary % --topic @scored --logged")
+    assert 0 < spark.read.parquet(f"{tmp_path}/scored").count() in counts.values()
