@@ -214,3 +214,9 @@ def test_scoring_through_the_commit_log(spark, awkward_dir, drain, tmp_path):
     spark.read.parquet(f"{awkward_dir}/enriched_messages.parquet").write.parquet(f"{tmp_path}/enriched")
     counts = drain("score --source @enriched --vocabulary % --topic @scored --logged")
     assert 0 < spark.read.parquet(f"{tmp_path}/scored").count() in counts.values()
+
+
+def test_the_live_dashboard_takes_each_write_once(drain):
+    line = "live-dashboard --results %stored_results.parquet --videos %videos.parquet --table @board"
+    assert any(drain(line).values())
+    assert not any(drain(line).values())
