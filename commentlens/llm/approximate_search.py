@@ -1,8 +1,9 @@
-"""Approximate nearest neighbours by cross-polytope hashing (Andoni et al., 2015).
+"""Approximate nearest neighbours by cross-polytope hashing, as a join of probes with buckets.
 
-Each table turns a vector's direction by a pseudo-rotation, three times random signs and a fast Hadamard
-transform, and files it under the nearest signed axis. A query probes the buckets of all tables in the order of
-its own rotated coordinates, and what it finds there is ranked by the exact inner product.
+Every vector is hashed once, into an index in the shared folder. The more vectors there are, the more hashes a table
+concatenates, so buckets stay small and a query meets a falling share of the vectors. Neighbouring buckets form a
+segment, the unit of the join. A query travels only to the segments that it probes, and what it finds in its buckets
+there is ranked by the exact inner product. A crowded segment is split into parts of bounded size.
 
 How many probes a recall takes depends on the data, so it is measured: a sample of the queries is answered by
 brute force, and the number is the least that would have found enough of their true neighbours.
@@ -11,167 +12,243 @@ brute force, and the number is the least that would have found enough of their t
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlens.llm.batches import offsets_of, ranges
-from commentlens.llm.vector_tiles import BLOCK_QUERIES, SHARD_VECTORS, Tiling, Vectors, best_first, finite_vectors
+from commentlens.llm.cross_polytopes import CrossPolytopes
+from commentlens.llm.vectors import Vectors, best_first, finite_vectors
+from commentlens.llm.workers import in_small_batches
+from commentlens.operators.common import join_measured, top_per_group
+from commentlens.session import materialize
 
-TABLES = 32
+TABLES = 8
 TARGET_RECALL = 0.97
 SAMPLE_QUERIES = 128
 
-_QUERIES_PER_ROTATION = 256
-
-log = logging.getLogger(__name__)
-
-
-def hadamard(columns: np.ndarray) -> None:
-    """Transform each column in place, unscaled. The number of rows must be a power of two."""
-    half = 1
-    while half < len(columns):
-        pairs = columns.reshape(-1, 2, half * columns.shape[1])
-        difference = pairs[:, 0] - pairs[:, 1]
-        pairs[:, 0] += pairs[:, 1]
-        pairs[:, 1] = difference
-        half *= 2
-
-
-class CrossPolytopes:
-    """The hash functions. Buckets are numbered through all tables, each of which has two per axis."""
-
-    def __init__(self, width: int, tables: int, seed: int = 0) -> None:
-        self._axes = 1 << (width - 1).bit_length()
-        self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (tables, 3, self._axes, 1))
-        self.bucket_count = tables * 2 * self._axes
-
-    def _rotations(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        """The directions of the vectors as columns, turned for each table."""
-        directions = np.zeros((self._axes, len(vectors)), np.float32)
-        directions[: vectors.shape[1]] = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).T
-        directions /= np.linalg.norm(directions, axis=0)
-        for flips in self._signs:
-            turned = directions.copy()
-            for signs in flips:
-                turned *= signs
-                hadamard(turned)
-            yield turned
-
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """The bucket of each vector (columns) in each table (rows)."""
-        found = []
-        for table, turned in enumerate(self._rotations(vectors)):
-            axis = np.abs(turned).argmax(axis=0)
-            found.append((2 * table + (turned[axis, np.arange(len(axis))] < 0)) * self._axes + axis)
-        return np.stack(found)
-
-    def probe_orders(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query all buckets, the most promising first."""
-        for first in range(0, len(queries), _QUERIES_PER_ROTATION):
-            rotations = self._rotations(queries[first : first + _QUERIES_PER_ROTATION])
-            closeness = np.concatenate([side for turned in rotations for side in (turned, -turned)])
-            yield from np.argsort(np.ascontiguousarray(-closeness.T), axis=1)
-
-
-def _reranked(query: np.ndarray, shard: Vectors, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    # Summed row by row, so that equal vectors get equal scores wherever they stand.
-    scores = np.einsum("ij,j->i", shard.values.take(candidates, axis=0), query)
-    best = best_first(shard.ids[candidates], scores, k)
-    return candidates[best], scores[best]
+# The most vectors that a bucket and a segment hold on average.
+BUCKET_VECTORS = 8
+SEGMENT_VECTORS = 32_768
 
+# About the most queries that a task holds beside one segment.
+BLOCK_QUERIES = 16_384
 
-def _probe(
-    queries: Vectors, shard: Vectors, hashes: CrossPolytopes, probes: int, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    buckets = hashes.buckets(shard.values).ravel()
-    members = np.argsort(buckets, kind="stable") % len(shard.ids)
-    sizes = np.bincount(buckets, minlength=hashes.bucket_count)
-    starts = offsets_of(sizes)
-    for own_id, query, order in zip(queries.ids, queries.values, hashes.probe_orders(queries.values)):
-        found, probed, wanted = np.zeros(len(shard.ids), bool), 0, probes
-        # A query that has not met enough vectors goes on probing.
-        while probed < len(order) and np.count_nonzero(found) <= k:
-            found[members[ranges(starts[order[probed:wanted]], sizes[order[probed:wanted]])]] = True
-            probed, wanted = wanted, 2 * wanted
-        yield _reranked(query, shard, np.flatnonzero(found & (shard.ids != own_id)), k)
+_QUERIES_AT_ONCE = 256
+_SEGMENT = ["table", "segment"]
+_TASK = [*_SEGMENT, "part", "block"]
 
-
-def _scan(queries: Vectors, shard: Vectors, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for own_id, query in zip(queries.ids, queries.values):
-        yield _reranked(query, shard, np.flatnonzero(shard.ids != own_id), k)
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """A number of probes, and the recall that it gives the sample against brute force."""
+    """A number of corners to probe for each hash, and the recall that it gives the sample against brute force."""
 
     probes: int
     recall: float
 
 
-class CrossPolytopeSearch:
-    """A search of ``vectors`` for the ``k`` largest inner products of each of ``queries``.
+class CrossPolytopeIndex:
+    """Hash tables of ``vectors``, built once for any number of searches by largest inner product.
 
-    Both have ``vec_id`` and ``embedding``; other columns are ignored. Rows with a null id, and vectors that are
-    null or zero or have a null or non-finite component, take no part. Shorter vectors are padded with zeros,
-    and of rows that share an id the greatest vector counts.
+    Vectors and queries have ``vec_id`` and ``embedding``; other columns are ignored. Rows with a null id, and
+    vectors that are null or zero or have a null or non-finite component, take no part. Shorter vectors are padded
+    with zeros, and of rows that share an id the greatest vector counts. A search shuffles each vector once per
+    table: fewer ``tables`` move less and rank more.
     """
 
     def __init__(
         self,
         vectors: DataFrame,
-        queries: DataFrame,
-        k: int,
         tables: int = TABLES,
-        shard_vectors: int = SHARD_VECTORS,
+        segment_vectors: int = SEGMENT_VECTORS,
         block_queries: int = BLOCK_QUERIES,
     ) -> None:
-        self._k = k
-        self._tiling = Tiling(_with_direction(vectors), _with_direction(queries), shard_vectors, block_queries)
-        self._hashes = CrossPolytopes(self._tiling.width, tables)
-
-    def calibrate(self, target_recall: float = TARGET_RECALL, sample_queries: int = SAMPLE_QUERIES) -> Calibration:
+        count, width = finite_vectors(vectors).agg(F.count("*"), F.max(F.size("embedding"))).first()
+        self.hashes = CrossPolytopes(width or 1, tables, count // BUCKET_VECTORS)
+        self._part_vectors, self._block_queries = 2 * segment_vectors, block_queries
+        # A cell is the buckets that differ only in the last hash. A segment is a range of whole cells.
+        cells, segments = self.hashes.corners ** (self.hashes.depth - 1), max(1, -(-count // segment_vectors))
+        self._segment_cells = -(-cells // segments)
+        rows = _usable(vectors)
+        schema = rows.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
+        self._rows = materialize(rows.mapInArrow(partial(_hashed, hashes=self.hashes), schema), "hashed-vectors")
+
+    def calibrate(
+        self, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL, sample_queries: int = SAMPLE_QUERIES
+    ) -> Calibration:
         """The fewest probes with which ``sample_queries`` queries, chosen by hash, reach ``target_recall``."""
-        tiling, k = self._tiling, self._k
-        asked = tiling.queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries).toArrow()
-        sample = tiling.queries.sparkSession.createDataFrame(asked)
-        truth = tiling.nearest(lambda block, shard: _scan(block, shard, k), k, pa.float64(), sample)
-        neighbours = tiling.vectors.join(F.broadcast(truth), "vec_id").toArrow().sort_by("vec_id")
-        if not len(neighbours):
+        asked = _usable(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries).toArrow()
+        if not len(asked):
+            return Calibration(1, 1.0)
+        sample = _padded(asked, self.hashes.width)
+        schema = "query_id bigint, vec_id bigint, score double, buckets array<bigint>"
+        scanned = self._rows.mapInArrow(partial(_scan, sample=sample, k=k), schema)
+        truth = top_per_group(scanned, ["query_id"], [F.desc("score"), "vec_id"], k).toArrow()
+        if not len(truth):
             return Calibration(1, 1.0)
 
-        queries = Vectors.of(asked, tiling.width)
-        turn_of_bucket = np.argsort(np.stack(list(self._hashes.probe_orders(queries.values))), axis=1)
-        asker = np.searchsorted(queries.ids, neighbours["query_id"].to_numpy())
-        buckets = self._hashes.buckets(Vectors.of(neighbours, tiling.width).values)
-        needed = 1 + turn_of_bucket[asker, buckets].min(axis=0)
+        askers, buckets = truth["query_id"].to_numpy(), np.stack(truth["buckets"].to_numpy())
+        by_query = zip(sample.ids, _with_direction(sample.values))
+        needed = np.concatenate([self.hashes.probes_needed(query, buckets[askers == own]) for own, query in by_query])
         probes = int(np.quantile(needed, target_recall, method="higher"))
         return Calibration(probes, float((needed <= probes).mean()))
 
-    def nearest(self, probes: int) -> DataFrame:
+    def nearest(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """``query_id``, ``rank`` (from 1), ``vec_id`` and exact ``score`` of the nearest found, ties to the smaller id.
 
-        A query never finds its own id, and gets all candidates if there are fewer than ``k``.
+        A query never finds its own id. One that meets fewer than ``k`` vectors tries again with twice the probes,
+        until it has enough or has seen all.
         """
-        hashes, k = self._hashes, self._k
-        return self._tiling.nearest(lambda block, shard: _probe(block, shard, hashes, probes, k), k, pa.float64())
+        if probes < 1:
+            raise ValueError("a query probes at least one corner of each hash")
+        # A neighbour that several tables hold comes as equal rows, which share a rank.
+        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        met = self.visits(queries, k, probes).select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
+        best = met.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+        found = materialize(best, "neighbours")
+
+        served = found.where(F.col("rank") == k).select("query_id")
+        short = _usable(queries).join(served.toDF("vec_id"), "vec_id", "left_anti")
+        if probes >= self.hashes.corners or short.isEmpty():
+            return found
+        return found.join(served, "query_id", "left_semi").unionByName(self.nearest(short, k, 2 * probes))
+
+    def visits(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        """A row per query and task that it reaches: the number of vectors ``ranked``, and the ``k`` best of them."""
+        asked = _usable(queries)
+        kind = asked.schema["embedding"].dataType.simpleString()
+        schema = f"vec_id bigint, embedding {kind}, table int, segment bigint, cells array<bigint>, last array<int>"
+        route = partial(_routed, hashes=self.hashes, probes=probes, segment_cells=self._segment_cells)
+        probing = materialize(asked.mapInArrow(route, schema), "probes")
+        filed = self._rows.select("vec_id", "embedding", F.posexplode("buckets").alias("table", "bucket"))
+        filed = filed.withColumn("segment", F.expr(f"bucket div {self._segment_cells * self.hashes.corners}"))
+
+        parts = filed.groupBy(*_SEGMENT).agg(F.ceil(F.count("*") / self._part_vectors).alias("parts"))
+        blocks = probing.groupBy(*_SEGMENT).agg(F.ceil(F.count("*") / self._block_queries).alias("blocks"))
+        splits = materialize(parts.join(blocks, _SEGMENT), "segments")
+        tasks = splits.agg(F.sum(F.col("parts") * F.col("blocks"))).first()[0] or 1
+
+        def dealt(rows: DataFrame, one: str, every: str):
+            sized = join_measured(rows, splits, _SEGMENT, F.col("vec_id"))
+            placed = sized.withColumn(one, F.pmod(F.xxhash64("vec_id"), F.col(f"{one}s")))
+            copied = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
+            return copied.drop("parts", "blocks").repartition(tasks, *_TASK).groupBy(*_TASK)
+
+        hashes = self.hashes
+        return dealt(probing, "block", "part").cogroup(dealt(filed, "part", "block")).applyInArrow(
+            lambda block, part: _rerank(block, part, hashes, k),
+            "query_id bigint, ranked bigint, vec_id array<bigint>, score array<double>",
+        )
 
 
 def approximate_top_k(
     vectors: DataFrame, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL
 ) -> DataFrame:
-    """Calibrate a ``CrossPolytopeSearch`` and run it. If either input is empty, so is the result."""
-    search = CrossPolytopeSearch(vectors, queries, k)
-    calibration = search.calibrate(target_recall)
+    """Build a ``CrossPolytopeIndex``, calibrate it and search it. If either input is empty, so is the result."""
+    index = CrossPolytopeIndex(vectors)
+    calibration = index.calibrate(queries, k, target_recall)
     log.info("%d probes give the sample a recall of %.3f", calibration.probes, calibration.recall)
-    return search.nearest(calibration.probes)
+    return index.nearest(queries, k, calibration.probes)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    directed = finite_vectors(in_small_batches(rows)).where(F.exists("embedding", lambda x: x != 0))
+    return directed.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+
+
+def _padded(rows: pa.Table, width: int) -> Vectors:
+    """The rows in double precision. A query's components beyond ``width`` would only meet zeros."""
+    whole = Vectors.of(rows, max(width, rows["embedding"].combine_chunks().value_lengths().to_numpy().max()))
+    return Vectors(whole.ids, whole.values[:, :width].astype(float))
+
+
+def _with_direction(queries: np.ndarray) -> np.ndarray:
+    """A query at right angles to the whole index is equally near to all of it, so any direction serves."""
+    return np.where(queries.any(axis=1, keepdims=True), queries, 1.0)
+
+
+def _lists(rows: list[np.ndarray] | np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of([len(row) for row in rows]), np.concatenate(rows))
+
+
+def _hashed(batches: Iterable[pa.RecordBatch], hashes: CrossPolytopes) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.table(batch).sort_by("vec_id")
+        buckets = hashes.buckets(_padded(rows, hashes.width).values)
+        yield from rows.append_column("buckets", _lists(buckets)).to_batches()
+
+
+def _best(query: np.ndarray, held: Vectors, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    # Summed row by row, so that equal vectors get equal scores wherever they stand.
+    scores = np.einsum("ij,j->i", held.values.take(candidates, axis=0), query)
+    best = best_first(held.ids[candidates], scores, k)
+    return candidates[best], scores[best]
 
 
-def _with_direction(rows: DataFrame) -> DataFrame:
-    directed = finite_vectors(rows).where(F.exists("embedding", lambda x: x != 0))
-    return directed.withColumn("embedding", F.col("embedding").cast("array<double>"))
+def _scan(batches: Iterable[pa.RecordBatch], sample: Vectors, k: int) -> Iterator[pa.RecordBatch]:
+    """The true neighbours of the sample within each batch, with their buckets."""
+    for batch in batches:
+        rows = pa.table(batch).sort_by("vec_id")
+        held = _padded(rows, sample.values.shape[1])
+        by_query = zip(sample.ids, sample.values)
+        places, scores = zip(*(_best(query, held, np.flatnonzero(held.ids != own), k) for own, query in by_query))
+        askers, best = np.repeat(sample.ids, [len(some) for some in places]), rows.take(np.concatenate(places))
+        found = {"query_id": askers, "vec_id": best["vec_id"], "score": np.concatenate(scores)}
+        yield from pa.table({**found, "buckets": best["buckets"]}).to_batches()
+
+
+def _routed(
+    batches: Iterable[pa.RecordBatch], hashes: CrossPolytopes, probes: int, segment_cells: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query once per segment that it probes, with its ``cells`` there and its corners of the ``last`` hash."""
+    cells_per_table = min(probes, hashes.corners) ** (hashes.depth - 1)
+    step = max(1, min(_QUERIES_AT_ONCE, BLOCK_QUERIES // cells_per_table))
+    for some in (batch[first : first + step] for batch in batches for first in range(0, len(batch), step)):
+        rows = pa.table(some).sort_by("vec_id")
+        corners = hashes.nearest_corners(_with_direction(_padded(rows, hashes.width).values), probes)
+        cells = np.zeros((*corners.shape[:2], 1), np.int64)
+        for level in range(hashes.depth - 1):
+            cells = cells[..., None] * hashes.corners + np.sort(corners[:, :, level, None, :])
+            cells = cells.reshape(*corners.shape[:2], -1)
+        segments = cells // segment_cells
+        opens = np.diff(segments, prepend=-1) > 0
+        query, table, _ = np.nonzero(opens)
+        routes = {
+            "vec_id": rows["vec_id"].take(query),
+            "embedding": rows["embedding"].take(query),
+            "table": table.astype(np.int32),
+            "segment": segments[opens],
+            "cells": pa.ListArray.from_arrays(np.append(np.flatnonzero(opens), cells.size), cells.ravel()),
+            "last": _lists(corners[query, table, -1].astype(np.int32)),
+        }
+        yield from pa.table(routes).to_batches()
+
+
+def _rerank(block: pa.Table, part: pa.Table, hashes: CrossPolytopes, k: int) -> pa.Table:
+    """Rank, for each query of the block, the vectors in the buckets that it probes in this part of a segment."""
+    ids, scores = pa.list_(pa.int64()), pa.list_(pa.float64())
+    schema = pa.schema({"query_id": pa.int64(), "ranked": pa.int64(), "vec_id": ids, "score": scores})
+    if not (len(block) and len(part)):
+        return schema.empty_table()
+    block, part = block.sort_by("vec_id"), part.sort_by("vec_id")
+    asked, held = _padded(block, hashes.width), _padded(part, hashes.width)
+    by_bucket = np.argsort(part["bucket"].to_numpy())
+    held = Vectors(held.ids[by_bucket], held.values[by_bucket])
+    filled, sizes = np.unique(part["bucket"].to_numpy(), return_counts=True)
+    starts, visits = offsets_of(sizes), []
+    for own, query, cells, last in zip(asked.ids, asked.values, block["cells"].to_numpy(), block["last"].to_numpy()):
+        probed = (cells[:, None] * hashes.corners + np.sort(last)).ravel()
+        places = np.searchsorted(filled[:-1], probed)
+        places = places[filled[places] == probed]
+        candidates = ranges(starts[places], sizes[places])
+        best, best_scores = _best(query, held, candidates[held.ids[candidates] != own], k)
+        visits.append((len(candidates), held.ids[best], best_scores))
+    ranked, found_ids, found_scores = zip(*visits)
+    return pa.table([asked.ids, np.array(ranked), _lists(found_ids), _lists(found_scores)], schema=schema)

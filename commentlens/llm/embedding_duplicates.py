@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from commentlens.llm.batches import offsets_of, ranges
 from commentlens.llm.binary_codes import CODE_FIELDS, Rotation, may_reach, rescaled
 from commentlens.llm.components import connected_components
-from commentlens.llm.vector_tiles import Vectors, is_finite
+from commentlens.llm.vectors import Vectors, is_finite
 from commentlens.llm.workers import in_small_batches
 from commentlens.operators.common import join_measured
 from commentlens.session import materialize

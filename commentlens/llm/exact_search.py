@@ -21,11 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlens.llm.vector_tiles import SHARD_VECTORS, Vectors, best_first, finite_vectors
+from commentlens.llm.vectors import Vectors, best_first, finite_vectors
 from commentlens.llm.workers import in_small_batches
 from commentlens.operators.common import MAX_BROADCAST_BYTES, top_per_group
 from commentlens.session import materialize
 
+PAGE_VECTORS = 16_384
 SCALE = 1024
 CELL_BITS = 6
 
@@ -100,7 +101,7 @@ def exact_top_k(
     queries: DataFrame,
     k: int,
     scale: int = SCALE,
-    page_vectors: int = SHARD_VECTORS,
+    page_vectors: int = PAGE_VECTORS,
     block_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each query's ``k`` highest integer inner products, after each component x became ``floor(scale * x)``.

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from commentlens.llm import queries, queries_sql
-from commentlens.llm.approximate_search import CrossPolytopeSearch, approximate_top_k, hadamard
+from commentlens.llm.approximate_search import TABLES, CrossPolytopeIndex, approximate_top_k
+from commentlens.llm.cross_polytopes import hadamard
 from commentlens.llm.exact_search import Page, exact_top_k, read_until_certain
-from commentlens.llm.vector_tiles import Vectors
+from commentlens.llm.vectors import Vectors
 from tests.llm.corpus import embeddings, run_sql, with_clashes
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
@@ -76,7 +77,7 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 
 
 @pytest.mark.parametrize("shape", ["clustered", "uneven lengths"])
-def test_hashing_reaches_its_recall_in_many_tiles(spark, shape):
+def test_hashing_reaches_its_recall_in_many_segments(spark, shape):
     chance = np.random.default_rng(3)
     vectors = chance.normal(size=(4000, 24))
     if shape == "clustered":
@@ -85,16 +86,53 @@ def test_hashing_reaches_its_recall_in_many_tiles(spark, shape):
         vectors *= chance.lognormal(0, 0.7, (4000, 1))
     vectors = vectors.astype(np.float32)
     table = embeddings(spark, list(vectors))
-    search = CrossPolytopeSearch(table, table.where("vec_id % 20 = 0"), 20, shard_vectors=1500, block_queries=120)
-    calibration = search.calibrate()
-    found = sorted(search.nearest(calibration.probes).collect())
+    index, asked = CrossPolytopeIndex(table, segment_vectors=1500, block_queries=120), table.where("vec_id % 20 = 0")
+    calibration = index.calibrate(asked, 20)
+    found = sorted(index.nearest(asked, 20, calibration.probes).collect())
 
     assert recall(found, brute_force(vectors.astype(float), range(0, 4000, 20), 20)) > 0.94
-    assert calibration.recall >= 0.97 and calibration.probes < (40 if shape == "clustered" else 400)
+    tables_read = TABLES * (calibration.probes / index.hashes.corners) ** index.hashes.depth
+    assert calibration.recall >= 0.97 and tables_read < (0.05 if shape == "clustered" else 1)
     assert [row.rank for row in found] == list(range(1, 21)) * 200
     assert [row.score for row in found] == pytest.approx([vectors[r[0]].astype(float) @ vectors[r[2]] for r in found])
 
 
+def test_the_join_ranks_exactly_the_probed_buckets_with_a_third_of_copies(spark):
+    vectors = np.random.default_rng(4).integers(-99, 100, (3000, 8)).astype(float)
+    vectors[::3] = vectors[0]
+    table = embeddings(spark, list(vectors.astype(np.float32)))
+    index = CrossPolytopeIndex(table, tables=2, segment_vectors=200, block_queries=30)
+    asked, buckets = table.where("vec_id % 20 = 0"), index.hashes.buckets(vectors)
+
+    expected = []
+    for query in range(0, 3000, 20):
+        met = np.flatnonzero(index.hashes.probes_needed(vectors[query], buckets) <= 4).tolist()
+        best = sorted((-vectors[n] @ vectors[query], n) for n in met if n != query)[:5]
+        expected += [(query, rank, n, -negated) for rank, (negated, n) in enumerate(best, 1)]
+    assert index.hashes.depth == 3 and sorted(index.nearest(asked, 5, 4).collect()) == expected
+    assert max(row.ranked for row in index.visits(asked, 5, 4).collect()) < 500
+
+
+def test_the_share_that_is_ranked_falls_as_the_table_grows(spark):
+    shares = []
+    for count in (1_000, 30_000):
+        vectors = np.random.default_rng(5).normal(size=(count, 32)).astype(np.float32)
+        table = embeddings(spark, list(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
+        index, asked = CrossPolytopeIndex(table), table.where("vec_id < 50")
+        visits = index.visits(asked, 10, index.calibrate(asked, 10).probes)
+        shares.append(sum(row.ranked for row in visits.collect()) / (50 * count))
+    assert shares[1] < shares[0] / 3
+
+
+def test_a_query_with_too_few_candidates_probes_further(spark):
+    table = embeddings(spark, list(np.random.default_rng(6).normal(size=(60, 4)).astype(np.float32)))
+    asked = embeddings(spark, [[1.0, 2.0], [0.0, 0.0, 0.0, 0.0, 1.0]], [100, 101])
+    found = CrossPolytopeIndex(table, tables=1).nearest(asked, 20, 1)
+    assert sorted((row.query_id, row.rank) for row in found.collect()) == [
+        (query, rank) for query in (100, 101) for rank in range(1, 21)
+    ]
+
+
 def test_hashing_on_odd_rows(spark):
     vectors = [[1.0, 0.0], [2.0], [2.0, 0.0], [2.0, 0.0], [-1.0, 1.0], [0.0, 0.0], [], [5.0], *UNUSABLE]
     table = with_clashes(embeddings(spark, vectors, [0, 2, 1, 1, 3, 4, 5, None, 6, 7, 8, 9]), "score", "query_id")
