@@ -1,10 +1,13 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-Cues are words and their stems, so that an insult is known in any inflection. Each cued word makes its sentence
-toxic with its own probability, and a document's score is the noisy-or of its sentences',
-``1 - (1 - leak) * prod(1 - p)``, where the leak stands for labels that no sentence explains. Only documents are
-labelled; fitting the noisy-or to them teaches the sentence model, which then points at the offenders. A
-sentence without a cue adds nothing, so length alone never makes a document toxic.
+A logistic model scores each sentence from its hashed words and stems, so that an insult is known in any inflection,
+and from how many insults stand in the sentences around it, which tells an ambiguous word in a tirade from the same
+word in calm prose. A document's score is the noisy-or of its sentences', ``1 - (1 - leak) * prod(1 - p)``, where the
+leak stands for labels that no sentence explains. Only documents are labelled: the sentence model is trained through
+the noisy-or, and then points at the offenders.
+
+Few labels cannot fix a weight for every word, so only cues get one: the features that lean towards toxic texts. A
+sentence without a cue adds nothing, and length alone never makes a document toxic.
 """
 
 from __future__ import annotations
@@ -47,9 +50,16 @@ _DOUBTFUL_MARGIN = 4.0
 _PRIOR_DOCUMENTS = 3.0
 _PRIOR_PROBABILITY = 0.55
 
-# Cues weaker than this are noise, which would add up over a long document.
+# Sentences milder than this are noise, which would add up over a long document.
 _MIN_PROBABILITY = 0.05
 
+# A sentence's surroundings are this many sentences on either side, within its text.
+CONTEXT_SENTENCES = 8
+
+# The bias and the weight of the surroundings have standard normal priors around these values.
+_PRIOR_BIAS = -3.0
+_PRIOR_CONTEXT_WEIGHT = 0.0
+
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _IN_SENTENCE = np.array([chr(byte) not in ".!?\n\r" for byte in range(256)])
 
@@ -62,11 +72,46 @@ _FIELDS = "score double, predicted int, toxic_sentences array<struct<start: long
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashes of ``cues``, the surest first, the hazard ``-log(1 - p)`` of each, and the leak."""
+    """Hashes of ``cues``, the surest first, with their ``weights``, and the leak.
+
+    A sentence's log-odds are ``bias``, plus the weight of each word's first cue, plus ``context_weight`` times
+    ``log(1 + n)`` for the ``n`` words around it whose cue is ``trusted``.
+    """
+
+    cues: np.ndarray
+    trusted: np.ndarray
+    weights: np.ndarray
+    bias: float = _PRIOR_BIAS
+    context_weight: float = _PRIOR_CONTEXT_WEIGHT
+    leak: float = 0.0
 
+
+@dataclass(frozen=True)
+class _Instances:
+    """The ``sentences`` that hold a cue, with their ``texts`` and ``contexts``, and each cued word's row and cue."""
+
+    sentences: np.ndarray
+    texts: np.ndarray
+    contexts: np.ndarray
+    rows: np.ndarray
     cues: np.ndarray
-    hazards: np.ndarray
-    leak: float
+
+    @classmethod
+    def of(cls, texts: np.ndarray, sentences: np.ndarray, cues: np.ndarray, trusted: np.ndarray) -> _Instances:
+        """From the text, sentence and cue of each cued word, in reading order."""
+        distinct, first, rows = np.unique(sentences, return_index=True, return_inverse=True)
+        # Texts are set so far apart that no surroundings reach from one into the next.
+        places = sentences + CONTEXT_SENTENCES * texts
+        centres, insults = places[first], places[trusted[cues]]
+        near, within = (
+            np.searchsorted(insults, centres + reach, "right") - np.searchsorted(insults, centres - reach)
+            for reach in (CONTEXT_SENTENCES, 0)
+        )
+        return cls(distinct, texts[first], np.log1p(near - within), rows, cues)
+
+    def logits(self, weights: np.ndarray, bias: float, context_weight: float) -> np.ndarray:
+        """The log-odds that each sentence is toxic."""
+        return bias + np.bincount(self.rows, weights[self.cues]) + context_weight * self.contexts
 
 
 def _cues(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -144,7 +189,7 @@ def train_toxicity(
 
     toxic = examples["toxic"].to_numpy().astype(bool)
     if not toxic.any():
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0, bool), np.empty(0))
     # Weights that give the classes the shares which they have among all labels.
     importance = np.array([class_sizes.get(label, 0) / max((toxic == label).sum(), 1) for label in (0, 1)])[1 * toxic]
     return fit_noisy_or(examples["text"].combine_chunks(), toxic, importance / importance.mean())
@@ -156,28 +201,32 @@ def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) ->
     A word counts by its surest cue alone, since a word and its stems are one piece of evidence.
     """
     cues, belief = _screen(texts, toxic)
-    in_text, numbers, seen = [], [], 0
+    cued_words, texts_seen, sentences_seen = [], 0, 0
     for part in text_slices(texts):
         split = _Sentences(part)
         sentences, found = split.find(cues)
-        in_text.append(seen + split.text_of[sentences])
-        numbers.append(found)
-        seen += len(part)
-    pairs, times = np.unique(np.concatenate(numbers) * len(texts) + np.concatenate(in_text), return_counts=True)
-    cue, text = np.divmod(pairs, len(texts))
-    logits, leak_logit = np.full(len(cues), -2.0), np.array([-4.0])
+        cued_words.append([texts_seen + split.text_of[sentences], sentences_seen + sentences, found])
+        texts_seen, sentences_seen = texts_seen + len(part), sentences_seen + len(split.text_of)
+    trusted = belief > 0.5
+    instances = _Instances.of(*np.hstack(cued_words), trusted)
+    usual = np.array([_PRIOR_BIAS, _PRIOR_CONTEXT_WEIGHT])
+    weights, shared, leak_logit = np.ones(len(cues)), usual.copy(), np.array([-4.0])
 
     def gradients() -> list[np.ndarray]:
-        hazard = np.logaddexp(0, leak_logit) + np.bincount(text, times * np.logaddexp(0, logits)[cue], len(texts))
+        logits = instances.logits(weights, *shared)
+        hazard = np.logaddexp(0, leak_logit) + np.bincount(instances.texts, np.logaddexp(0, logits), len(texts))
         # The log-likelihood of a document is -hazard if it is clean and log(1 - exp(-hazard)) if it is toxic.
         slope = importance * np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-9, 50)), 1)
-        by_cue = np.bincount(cue, times * slope[text], len(cues))
-        by_prior = _PRIOR_DOCUMENTS * (sigmoid(logits) - _PRIOR_PROBABILITY * belief)
-        return [sigmoid(logits) * by_cue + by_prior, sigmoid(leak_logit) * (slope.sum() + 1)]
+        by_sentence = slope[instances.texts] * sigmoid(logits)
+        by_prior = _PRIOR_DOCUMENTS * (sigmoid(shared[0] + weights) - _PRIOR_PROBABILITY * belief)
+        return [
+            np.bincount(instances.cues, by_sentence[instances.rows], len(cues)) + by_prior,
+            shared - usual + [by_sentence.sum() + by_prior.sum(), by_sentence @ instances.contexts],
+            sigmoid(leak_logit) * (slope.sum() + 1),
+        ]
 
-    minimise([logits, leak_logit], gradients, steps=300, rate=0.2)
-    strong = sigmoid(logits) >= _MIN_PROBABILITY
-    return ToxicityModel(cues, np.logaddexp(0, logits) * strong, float(sigmoid(leak_logit)[0]))
+    minimise([weights, shared, leak_logit], gradients, steps=300, rate=0.2)
+    return ToxicityModel(cues, trusted, weights, *shared.tolist(), float(sigmoid(leak_logit)[0]))
 
 
 def _screen(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,12 +288,13 @@ def judge(texts: pa.Array, model: ToxicityModel, threshold: float = THRESHOLD) -
     """The results of ``score_toxicity`` for a slice of texts."""
     split = _Sentences(texts)
     sentences, cues = split.find(model.cues)
-    hazards = np.bincount(sentences, model.hazards[cues], len(split.text_of)).astype(float)
-    scores = 1 - (1 - model.leak) * np.exp(-np.bincount(split.text_of, hazards, len(texts)))
-    is_likely = hazards > np.log(2)
-    is_unexplained = (scores >= threshold) & (np.bincount(split.text_of, is_likely, len(texts)) == 0)
-    offending = np.flatnonzero(is_likely | is_unexplained[split.text_of] & (hazards > 0))
-    probabilities = -np.expm1(-hazards[offending])
-    spans = pa.StructArray.from_arrays([*split.spans(offending), probabilities], fields=list(_SENTENCE))
-    per_text = offsets_of(np.bincount(split.text_of[offending], minlength=len(texts)))
+    instances = _Instances.of(split.text_of[sentences], sentences, cues, model.trusted)
+    logits = instances.logits(model.weights, model.bias, model.context_weight)
+    hazards = np.logaddexp(0, logits) * (sigmoid(logits) >= _MIN_PROBABILITY)
+    scores = 1 - (1 - model.leak) * np.exp(-np.bincount(instances.texts, hazards, len(texts)))
+    is_unexplained = (scores >= threshold) & (np.bincount(instances.texts, logits > 0, len(texts)) == 0)
+    offending = (logits > 0) | is_unexplained[instances.texts] & (hazards > 0)
+    fields = [*split.spans(instances.sentences[offending]), sigmoid(logits[offending])]
+    spans = pa.StructArray.from_arrays(fields, fields=list(_SENTENCE))
+    per_text = offsets_of(np.bincount(instances.texts[offending], minlength=len(texts)))
     return [scores, (scores >= threshold).astype(np.int32), pa.ListArray.from_arrays(per_text, spans)]

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from commentlens.llm import queries
-from commentlens.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from commentlens.llm.batches import hash_runs, scramble
+from commentlens.llm.toxicity import CONTEXT_SENTENCES, ToxicityModel, fit_noisy_or, score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 
 
@@ -46,8 +49,55 @@ def test_offending_sentences_are_found_in_unseen_texts(spark, model):
         assert scored[doc_id].score == pytest.approx(1 - (1 - model.leak) * (1 - sentence.score))
 
 
+def brute_force(text: str, model: ToxicityModel) -> float:
+    """The score of a text, worked out word by word and sentence by sentence."""
+    numbers = {cue: number for number, cue in enumerate(model.cues.tolist())}
+
+    def first_cue(word: bytes) -> int | None:
+        whole = hash_runs(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))
+        stems = [int.from_bytes(word[:length], "little") for length in range(4, min(9, len(word)))]
+        features = [*whole.tolist(), *scramble(np.array(stems, np.uint64)).tolist()]
+        return min((numbers[feature] for feature in features if feature in numbers), default=None)
+
+    sentences = [
+        [cue for word in re.findall(r"\w+", sentence) if (cue := first_cue(word.encode())) is not None]
+        for sentence in re.findall(r"[^.!?\n\r]+", text.lower())
+    ]
+    insults, clean = [sum(model.trusted[cues]) for cues in sentences], 1 - model.leak
+    for n, cues in enumerate(sentences):
+        around = sum(insults[max(0, n - CONTEXT_SENTENCES) : n + CONTEXT_SENTENCES + 1]) - insults[n]
+        logit = model.bias + sum(model.weights[cues]) + model.context_weight * math.log(1 + around)
+        probability = 1 / (1 + math.exp(-logit))
+        if cues and probability >= 0.05:
+            clean *= 1 - probability
+    return 1 - clean
+
+
+def test_scores_equal_brute_force(spark, model):
+    chance = random.Random(4)
+    weights = np.array([chance.uniform(0, 2) for _ in model.cues])
+    varied = replace(model, weights=weights, bias=-4.5, context_weight=0.8)
+    pieces = [*words(chance, 30), "Blorp", "zangfu", "GRÖMPer", *".!?\n" * 4]
+    texts = [" ".join(chance.choices(pieces, k=chance.randint(0, 150))) for _ in range(100)]
+    scored = by_id(score_toxicity(documents(spark, texts), varied))
+    expected = [brute_force(text, varied) for text in texts]
+    assert len(set(expected)) > 50 and [scored[n].score for n in range(100)] == pytest.approx(expected)
+
+
+def test_an_ambiguous_word_is_learnt_to_offend_only_in_a_tirade(spark):
+    chance = random.Random(5)
+
+    def text(times: int, gap: int) -> str:
+        return " ".join(f"{prose(chance, gap)} Wibble {prose(chance, 1)}" for _ in range(times))
+
+    texts = [text(4, 2) for _ in range(60)] + [text(2, 20) for _ in range(30)] + [prose(chance, 12) for _ in range(200)]
+    learnt = fit_noisy_or(pa.array(texts), np.arange(len(texts)) < 60, np.ones(len(texts)))
+    scored = by_id(score_toxicity(documents(spark, [text(4, 2), text(4, 30)]), learnt))
+    assert scored[0].score > 0.9 and scored[1].score < 0.3
+
+
 def test_a_text_rejected_for_mild_sentences_lists_them_all(spark, model):
-    mild = replace(model, hazards=np.where(model.hazards > 0, -math.log(0.6), 0), leak=0.0)
+    mild = replace(model, weights=np.ones(len(model.cues)), bias=math.log(0.4 / 0.6) - 1, context_weight=0.0, leak=0.0)
     texts = ["Blorp. Fine. Zangfu!\nBlorp", "Blorp. Fine. Zangfu!", "Blorp zangfu. Blorp."]
     scored = by_id(score_toxicity(documents(spark, texts), mild))
     found = [[text[start:end] for start, end, _ in scored[n].toxic_sentences] for n, text in enumerate(texts)]
