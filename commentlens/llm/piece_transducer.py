@@ -4,7 +4,8 @@ It is the composition of three machines. The normaliser applies the model's char
 The lexicon, a trie of the pieces with a loop that spells any other character as its bytes (or a run of them as
 the unknown piece, if the model has no byte fallback), offers an arc wherever a piece matches. The grammar weighs
 each piece, given the one before. Encoding composes them with a text and takes the shortest path in the
-tropical semiring: weights add along a path, and the least sum wins.
+tropical semiring: weights add along a path, and the least sum wins. The normaliser and the fallback loop have only
+one path each, so they run as passes around the search instead of as arcs within it.
 
 In a unigram model a piece weighs its negated log-probability. The scores of a BPE model are only an order of
 merges, and their sum would pick other pieces than the model does. But a sequence is the BPE encoding exactly if

@@ -115,7 +115,7 @@ def test_the_join_ranks_exactly_the_probed_buckets_with_a_third_of_copies(spark)
 
 def test_the_share_that_is_ranked_falls_as_the_table_grows(spark):
     shares = []
-    for count in (1_000, 30_000):
+    for count in (1_000, 40_000):
         vectors = np.random.default_rng(5).normal(size=(count, 32)).astype(np.float32)
         table = embeddings(spark, list(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
         index, asked = CrossPolytopeIndex(table), table.where("vec_id < 50")
