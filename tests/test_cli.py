@@ -12,9 +12,12 @@ from collections.abc import Callable
 import pytest
 
 from commentlens import cli
+from commentlens.operators import messages as M
 from commentlens.plans import ingest_sql, reports_sql, stages_sql
 from commentlens.plans.catalog import named_queries
-from commentlens.sources.topics import KafkaTopic
+from commentlens.sources import schemas
+from commentlens.sources.commits import Commit
+from commentlens.sources.topics import FolderTopic, KafkaTopic
 from commentlens.stores.dashboard import Dashboard
 from commentlens.stores.tables import comments_table, current_results_table, results_log_table
 from tests.comparing import assert_matches_sql, rows_of, run_sql
@@ -220,3 +223,20 @@ def test_the_live_dashboard_takes_each_write_once(drain):
     line = "live-dashboard --results %stored_results.parquet --videos %videos.parquet --table @board"
     assert any(drain(line).values())
     assert not any(drain(line).values())
+
+
+def test_a_restarted_translation_stream_remembers_its_texts(spark, run, drain, tmp_path):
+    # The comments are made up for the test.
+    pairs = [(pair_id, "es", "Hola mundo", "Hello world", pair_id == 0) for pair_id in range(6)]
+    spark.createDataFrame(pairs, schemas.TABLES["translation_pairs"]).write.parquet(f"{tmp_path}/pairs")
+    run("train-translator --pairs @pairs --vocabulary % --model @translator")
+    places = "--source @foreign --translator @translator --memo @memo --topic @english --quarantine @q"
+    source, fields = FolderTopic(spark, f"{tmp_path}/foreign"), "message_id bigint, comment string, language string"
+    for lot in ([(1, "Hola, mundo!", "es"), (2, "12", "es")], [(3, "hola MUNDO", "es"), (4, None, "es")]):
+        source.write(M.encode(spark.createDataFrame(lot, fields), "comment", "language"), Commit())
+        counts = drain(f"translate {places} --vocabulary %")
+        assert (counts["published"], counts["rejected"]) == (1, 1)
+
+    published = M.decode_members(FolderTopic(spark, f"{tmp_path}/english").read(), "translation", "from_memo")
+    first, second = published.orderBy("message_id").collect()
+    assert first.translation == second.translation and (first.from_memo, second.from_memo) == ("false", "true")
