@@ -60,7 +60,7 @@ class CrossPolytopeIndex:
     Vectors and queries have ``vec_id`` and ``embedding``; other columns are ignored. Rows with a null id, and
     vectors that are null or zero or have a null or non-finite component, take no part. Shorter vectors are padded
     with zeros, and of rows that share an id the greatest vector counts. A search shuffles each vector once per
-    table: fewer ``tables`` move less and rank more.
+    table and per ``block_queries`` queries that probe its segment there. Fewer ``tables`` move less and rank more.
     """
 
     def __init__(
