@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseVector, SparseMatrix
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,10 +123,8 @@ def with_buckets(rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 
 def from_weights(weights: np.ndarray, intercepts: Sequence[float] = (0.0,) * len(LABELS)) -> PipelineModel:
     """The model that has these weights, in a row for each bucket and a column for each label."""
-    bucket, label = np.nonzero(weights)
-    starts = np.searchsorted(bucket, np.arange(len(weights) + 1))
-    # Stored by bucket, so that a prediction visits only the weights of its own terms.
-    matrix = SparseMatrix(len(LABELS), len(weights), starts, label, weights[bucket, label])
+    # Dense, so that a prediction visits only the weights of its own terms. MLlib walks all buckets of a sparse matrix.
+    matrix = DenseMatrix(len(LABELS), len(weights), weights.ravel())
     estimator = classifier(0.0)
     # MLlib offers no constructor in Python.
     arguments = estimator.uid, matrix, DenseVector(intercepts), len(LABELS), True

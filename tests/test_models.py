@@ -7,7 +7,9 @@ import random
 from collections import Counter
 from functools import partial
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import functions as F
 
 from commentlens.functions.polarity import LABELS
@@ -54,6 +56,17 @@ def test_a_loaded_model_predicts_exactly_as_before_export(spark, awkward_dir):
     assert rows and all(row.before_export == row.after_loading and row.same_probabilities for row in rows)
 
 
+def test_an_exported_model_looks_up_the_weights_of_a_texts_terms_directly(spark, tmp_path):
+    rows, weights = numbered(spark, ["not so good"]), np.zeros((sentiment.BUCKETS, len(LABELS)))
+    buckets = sentiment.with_buckets(rows).first()["_buckets"]
+    weights[buckets] = np.random.default_rng(1).normal(size=(len(buckets), len(LABELS)))
+    model = load_model(export_model(sentiment.from_weights(weights, (0.1, 0.2, 0.3)), f"{tmp_path}/model"))
+    assert isinstance(model.stages[-2].coefficientMatrix, DenseMatrix)
+    odds = np.exp(weights.sum(axis=0) + (0.1, 0.2, 0.3))
+    predicted = sentiment.predict(rows, model).first()
+    assert [predicted[f"p_{label}"] for label in LABELS] == pytest.approx(odds / odds.sum(), abs=1e-12)
+
+
 def test_an_export_is_never_overwritten(trained):
     path, _ = trained
     with pytest.raises(Exception, match="already exists"):
