@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.polarity import LABELS, UNKNOWN
 from commentlens.functions.text import is_substantial
+from commentlens.ml.sharded_validation import cross_validate
 from commentlens.operators.calibration import usable, with_label
 from commentlens.operators.common import cached, spread
 
@@ -32,6 +33,9 @@ BUCKETS = 1 << 18
 # Fitting runs a job per iteration, so a task should have at least this many examples to work on.
 EXAMPLES_PER_TASK = 20_000
 
+# MLlib sends every gradient of every fit to the driver. Cross-validation leaves that to it up to this many features.
+MAX_CENTRAL_FEATURES = 1 << 15
+
 # Words that negate what follows, in the languages that the library detects.
 NEGATIONS = tuple(
     "not no never dont doesnt didnt isnt wasnt cant wont nunca não pas jamais nicht nie kein "
@@ -96,23 +100,38 @@ def train(examples: DataFrame, strength: float | None = None, buckets: int = BUC
         return assemble(classifier(strength or 1 / count).fit(features))
 
 
-def tune(examples: DataFrame, strengths: Sequence[float], folds: int = 3, buckets: int = BUCKETS) -> Tuning:
-    """Choose among L2 strengths by cross-validation. A hash of ``example_id`` deals the folds."""
-    fold = F.pmod(F.xxhash64("example_id"), F.lit(folds)).cast("int").alias("_fold")
-    with _featurized(examples.select("comment", "label", fold), buckets) as (features, assemble, count):
-        estimator = classifier(strengths[0])
-        validated = CrossValidator(
-            estimator=estimator,
-            estimatorParamMaps=ParamGridBuilder().addGrid(estimator.regParam, strengths).build(),
-            evaluator=MulticlassClassificationEvaluator(
-                predictionCol="_choice", labelCol="_class", metricName="accuracy"
-            ),
-            numFolds=folds,
-            foldCol="_fold",
-            parallelism=len(strengths),
-        ).fit(features.select("_features", "_class", "_fold"))
-    accuracies = [float(accuracy) for accuracy in validated.avgMetrics]
-    return Tuning(assemble(validated.bestModel), count, accuracies)
+def tune(
+    examples: DataFrame,
+    strengths: Sequence[float],
+    folds: int = 3,
+    buckets: int = BUCKETS,
+    max_central_features: int = MAX_CENTRAL_FEATURES,
+) -> Tuning:
+    """Choose among L2 strengths by cross-validation. A hash of ``example_id`` deals the folds.
+
+    If more than ``max_central_features`` buckets occur, the folds' models stay on the executors, and only the best
+    candidate is refitted through the driver. Both ways take the same steps, and differ by rounding alone.
+    """
+    lot = F.xxhash64("example_id").alias("_lot")
+    with _featurized(examples.select("comment", "label", lot), buckets) as (features, assemble, count):
+        features, estimator = features.select("_features", "_class", "_lot"), classifier(strengths[0])
+        if features.first()["_features"].size > max_central_features:
+            steps = estimator.getMaxIter(), estimator.getTol()
+            accuracies = cross_validate(features, len(LABELS), strengths, folds, *steps)
+            best = classifier(strengths[np.argmax(accuracies)]).fit(features)
+        else:
+            validated = CrossValidator(
+                estimator=estimator,
+                estimatorParamMaps=ParamGridBuilder().addGrid(estimator.regParam, strengths).build(),
+                evaluator=MulticlassClassificationEvaluator(
+                    predictionCol="_choice", labelCol="_class", metricName="accuracy"
+                ),
+                numFolds=folds,
+                foldCol="_fold",
+                parallelism=len(strengths),
+            ).fit(features.select("_features", "_class", F.pmod("_lot", F.lit(folds)).cast("int").alias("_fold")))
+            accuracies, best = validated.avgMetrics, validated.bestModel
+    return Tuning(assemble(best), count, [float(accuracy) for accuracy in accuracies])
 
 
 def with_buckets(rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
