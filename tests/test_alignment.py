@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from commentlens.ml import alignment
 from commentlens.ml.alignment import PAUSE, align
@@ -74,3 +75,30 @@ def test_what_is_stored_grows_with_the_pairs_and_not_with_their_links(spark, mon
 
 def test_no_pairs_give_no_alignment(spark):
     assert align(spark.createDataFrame([], PAIRS)).isEmpty()
+
+
+def shuffled(rows: DataFrame, metric: str = "shuffleBytesWritten") -> int:
+    """What the shuffles of a plan write while its rows are collected. One that is read again counts once."""
+    rows.collect()
+    sizes, pending = {}, [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            sizes[node.id()] = node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += [node.children().apply(n) for n in range(node.children().size())]
+    return sum(sizes.values())
+
+
+def test_a_further_pass_shuffles_neither_keys_nor_each_blocks_own_counts(spark):
+    chance, kinds = random.Random(1), 100
+    texts = [[chance.choices(range(kinds), k=20) for _ in "fe"] for _ in range(1_000)]
+    rows = [(n, "xx", [f"f{k}" for k in units], [f"e{k}" for k in words]) for n, (units, words) in enumerate(texts)]
+    pairs = spark.createDataFrame(rows, PAIRS)
+    # Each of the seven blocks has nearly every link. A count takes 8 bytes on its way there, and 8 on its way back.
+    two, three = (shuffled(align(pairs, passes, None, 60_000)) for passes in (2, 3))
+    assert 0 < three - two < 20 * kinds**2
