@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from commentlens.ml import alignment
-from commentlens.ml.alignment import PAUSE, align
+from commentlens.ml.alignment import PAUSE, align, count_phrases
 from commentlens.ml.english import STOP
 from commentlens.session import materialize
 from tests.comparing import rows_of
@@ -102,3 +102,45 @@ def test_a_further_pass_shuffles_neither_keys_nor_each_blocks_own_counts(spark):
     # Each of the seven blocks has nearly every link. A count takes 8 bytes on its way there, and 8 on its way back.
     two, three = (shuffled(align(pairs, passes, None, 60_000)) for passes in (2, 3))
     assert 0 < three - two < 20 * kinds**2
+
+
+def phrases_by_hand(rows: list[tuple], links: dict[tuple[int, int], tuple[float, int]]) -> list[tuple]:
+    seen, moved = Counter(), Counter()
+    for pair, language, foreign, english in rows:
+        runs, claims = [], {}
+        for place, unit in enumerate(foreign or []):
+            weight, target = links[pair, place]
+            if target == -1:
+                seen[language, unit, ""] += 1
+            elif place and links[pair, place - 1][1] == target:
+                runs[-1] = (runs[-1][0], target, runs[-1][2] + weight, f"{runs[-1][3]} {unit}")
+            else:
+                runs.append((place, target, weight, unit))
+        for place, target, _, units in sorted(runs, key=lambda run: -run[2]):
+            claims.setdefault(target, (place, target, units))
+        previous = -1
+        for _, target, units in sorted(claims.values()):
+            seen[language, units, english[target]] += 1
+            moved[language, units, english[target]] += previous > target
+            previous = target
+        seen.update((language, "", word) for target, word in enumerate(english or []) if target not in claims)
+    return sorted((*phrase, n, moved[phrase]) for phrase, n in seen.items())
+
+
+def test_phrases_are_the_strongest_runs_and_what_they_leave(spark):
+    chance, rows = random.Random(2), random_pairs([0, 1, 2, 5, 9, 20] * 20, ("xx", "yy"))
+    rows += [(200, "xx", ["f1", "f2"], None), (201, "xx", None, ["e1"]), (202, "xx", ["f1"], []), (203, "xx", [], [])]
+    links = {
+        (pair, place): (chance.choice([0.25, 0.5]), chance.randrange(-1, min(len(english or []), 5)))
+        for pair, _, foreign, english in rows
+        for place in range(len(foreign or []))
+    }
+    listed = [(*unit, *link) for unit, link in chance.sample(sorted(links.items()), len(links))]
+    aligned = spark.createDataFrame(listed, "pair long, place int, weight float, target int")
+    assert sorted(rows_of(count_phrases(spark.createDataFrame(rows, PAIRS), aligned))) == phrases_by_hand(rows, links)
+
+
+def test_counting_phrases_shuffles_no_row_for_each_unit_or_word(spark):
+    pairs = spark.createDataFrame(random_pairs([40] * 200), PAIRS)
+    phrases = count_phrases(pairs, align(pairs, 2))
+    assert shuffled(phrases, "shuffleRecordsWritten") < 200 * 40 / 2
