@@ -144,3 +144,9 @@ def test_counting_phrases_shuffles_no_row_for_each_unit_or_word(spark):
     pairs = spark.createDataFrame(random_pairs([40] * 200), PAIRS)
     phrases = count_phrases(pairs, align(pairs, 2))
     assert shuffled(phrases, "shuffleRecordsWritten") < 200 * 40 / 2
+
+
+def test_the_shuffles_of_all_passes_hold_a_few_times_the_text(spark):
+    rows = random_pairs([40] * 2_000)
+    pairs, text = spark.createDataFrame(rows, PAIRS), sum(len(" ".join(row[2] + row[3])) for row in rows)
+    assert shuffled(count_phrases(pairs, align(pairs)), "dataSize") < 7 * text
